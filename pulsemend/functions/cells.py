@@ -18,7 +18,10 @@ def has_cells(line: Column | str, count: int) -> Column:
 
     Spark's CSV reader mends stray and unclosed quotes without telling, so it cannot be the judge.
     """
-    return as_column(line).rlike(rf"\A{_CELL}(?:,{_CELL}){{{count - 1}}}\z")
+    line = as_column(line)
+    well_formed = line.rlike(rf"\A{_CELL}(?:,{_CELL}){{{count - 1}}}\z")
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), well_formed).otherwise(commas == count - 1)
 
 
 def split_cells(line: Column | str, names: Iterable[str]) -> Column:

@@ -1,18 +1,22 @@
-"""Strict decoding and encoding of JSON message payloads."""
+"""Strict decoding and encoding of JSON message payloads.
+
+A payload is decodable if it is one complete JSON array of objects and nulls, or a lone object;
+bare ``NaN``, ``Infinity`` and ``-Infinity`` are allowed. Decoding takes two steps: put the result
+of ``parse_readings`` or ``parse_entries`` in a column, then apply ``records_of`` to that column.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulsemend.functions.values import as_column, finite
+from pulsemend.functions.values import any_of, as_column, finite
 from pulsemend.schema import FIELDS, MEASURES, TEXT_FIELDS, WIRE_RECORD
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"-?+(?:(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|Infinity)"
-_NUMBER_IN_TEXT_FIELD = rf'("(?:{"|".join(TEXT_FIELDS)})"\s*+:\s*+)({_NUMBER})'
-_END_MARK = "end of payload"
+_AFTER_ARRAY, _AFTER_OBJECT = "end of array", "end of object"
 _STRING_MARK = "s"
 
 
@@ -21,26 +25,36 @@ def payload_text(value: Column | str) -> Column:
     return F.try_validate_utf8(as_column(value).cast("string"))
 
 
-def parse_records(text: Column | str) -> Column:
-    """The payload's records as an array of all-text structs, or null if it is not decodable.
+def parse_readings(text: Column | str) -> Column:
+    """Parse each record into a struct of the eleven fields, all as text.
 
-    Decodable is one complete JSON array of objects and nulls, or a lone object; bare ``NaN``,
-    ``Infinity`` and ``-Infinity`` are allowed. A number in a text field keeps its spelling.
+    A bare number in ``id``, ``date`` or a label is quoted first, or Spark would respell it.
     """
     text = as_column(text)
-    quoted = F.regexp_replace(text, _NUMBER_IN_TEXT_FIELD, '$1"$2"')
-    return _parse_strictly(text, quoted, f"struct<{WIRE_RECORD}>")
+    # Five searches for a fixed word each are several times faster than one for any of them.
+    has_bare_number = any_of(text.rlike(_bare_number_in(name)) for name in TEXT_FIELDS)
+    quoted = F.regexp_replace(text, _bare_number_in(f"(?:{'|'.join(TEXT_FIELDS)})", True), '$1"$2"')
+    body = F.when(has_bare_number, quoted).otherwise(text)
+    return _parse_with_end_mark(text, body, f"struct<{WIRE_RECORD}>")
 
 
 def parse_entries(text: Column | str) -> Column:
-    """Like ``parse_records``, but each record is a map of every key sent, repeats included.
+    """Parse each record into a map of every key sent, repeats included.
 
     Read its entries with ``entry_key`` and ``entry_type``: all quoted text carries a mark, which
     is what tells ``"7"`` from ``7`` once both are strings.
     """
     text = as_column(text)
     marked = F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1"')
-    return _parse_strictly(text, marked, "map<string,string>")
+    return _parse_with_end_mark(text, marked, "map<string,string>")
+
+
+def records_of(parsed: Column | str) -> Column:
+    """The array of records of a parsed payload, or null if it was not decodable."""
+    parsed = as_column(parsed)
+    records, end_mark = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)["id"]
+    is_complete = (end_mark == _AFTER_ARRAY) | ((end_mark == _AFTER_OBJECT) & (F.size(records) == 1))
+    return F.when((F.size(parsed) == 2) & is_complete, records)
 
 
 def entry_key(key: Column | str) -> Column:
@@ -72,29 +86,27 @@ def encode_array(records: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(records, ","), F.lit("]"))
 
 
-def _parse_strictly(text: Column, body: Column, record_type: str) -> Column:
-    """Parse ``body``, a rewritten form of ``text``, into an array of ``record_type``.
+def _bare_number_in(key: str, capture_key: bool = False) -> str:
+    start = rf'"{key}"\s*+:\s*+'
+    return f"({start})({_NUMBER})" if capture_key else start + _NUMBER
+
 
-    ``from_json`` stops at the end of the first value and ignores the rest. The payload is therefore
-    parsed as the first element of a pair: the second is reached only if nothing trails it.
+def _parse_with_end_mark(text: Column, body: Column, record_type: str) -> Column:
+    """Parse ``body``, a rewritten form of ``text``, as the first element of a pair of arrays.
+
+    ``from_json`` stops at the end of the first value and ignores the rest. The mark in the second
+    array is reached only if nothing trails the payload.
     """
-    is_lone_object = text.rlike(r"\A\s*+\{")
+    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
     pair = F.concat(
-        F.when(is_lone_object, "[[").otherwise("["),
+        F.when(is_object, "[[").otherwise("["),
         body,
-        F.when(is_lone_object, "]").otherwise(""),
-        F.lit(f',[{{"id":"{_END_MARK}"}}]]'),
+        F.when(is_object, f'],[{{"id":"{_AFTER_OBJECT}"}}]]').otherwise(
+            f',[{{"id":"{_AFTER_ARRAY}"}}]]'
+        ),
     )
-
-    def first_if_complete(parsed: Column) -> Column:
-        records = F.get(parsed, 0)
-        reached_end = (F.size(parsed) == 2) & (F.get(F.get(parsed, 1), 0)["id"] == _END_MARK)
-        return F.when(reached_end & ((F.size(records) == 1) | ~is_lone_object), records)
-
-    parsed = F.from_json(pair, f"array<array<{record_type}>>", _OPTIONS)
-    # A lambda over a one-element array names the parsed value, so the payload is parsed once.
-    records = F.get(F.transform(F.array(parsed), first_if_complete), 0)
-    return F.when(~_has_foreign_infinity(text), records)
+    strict = F.when(~_has_foreign_infinity(text), pair)
+    return F.from_json(strict, f"array<array<{record_type}>>", _OPTIONS)
 
 
 def _has_foreign_infinity(text: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pulsemend.schema import GAP_SPELLINGS
 
 # Spark's casts also take forms such as "1d", "0x1p3" and "2024-2", so text is matched first.
-_DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_DECIMAL_CHARACTERS = r"\A[0123456789.eE+ -]++\z"
 _DIGITS = r"\A[+-]?+\d++\z"
 _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]|\z)"
 
@@ -39,9 +39,10 @@ def without_gaps(text: Column | str, spellings: Sequence[str] = GAP_SPELLINGS) -
 def parse_number(text: Column | str) -> Column:
     """The finite decimal number that the text spells; an exponent and outer spaces are allowed."""
     text = as_column(text)
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    # Naming the number once keeps Spark from parsing the text a second time to test it.
-    return F.get(F.array_remove(F.array_remove(F.array(number), math.inf), -math.inf), 0)
+    number = F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
+    # Modulo infinity keeps finite numbers and makes NaN of an overflow. Unlike ``finite`` it names
+    # the number once, so the text is parsed once.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_count(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemend.operators.conform import conform, with_verdict
+from pulsemend.operators.conform import conform, is_usable, with_verdict
 from pulsemend.operators.groups import broadcast_if_small
 from pulsemend.operators.offsets import misread_messages
 from pulsemend.rules import STANDARD_RULES, CleaningRules
@@ -25,7 +25,7 @@ def split_records(
     Raises:
         RuntimeError: If the two tables do not add up to the input.
     """
-    unusable = with_verdict(records, rules).where(F.isnotnull("reason")).drop("typed")
+    unusable = with_verdict(records.where(~is_usable(rules)), rules).drop("typed")
     kept = write_table(conform(records, rules), accepted)
     rejected = write_table(unusable, quarantine)
     n_input, n_kept, n_rejected = records.count(), kept.count(), rejected.count()

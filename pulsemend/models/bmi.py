@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions.values import finite
 from pulsemend.models.features import band_value, is_male
-from pulsemend.models.moments import array_literal, moment_aggregates, pseudo_inverse, symmetric
+from pulsemend.models.moments import (
+    array_literal,
+    inner,
+    moment_aggregates,
+    pseudo_inverse,
+    symmetric,
+)
 from pulsemend.operators.conform import mark_gaps
 from pulsemend.operators.groups import aggregate, lookup_table
 from pulsemend.operators.labels import commonest, label_counts
@@ -38,7 +44,7 @@ def predict_bands(readings: DataFrame, min_readings: int = MIN_READINGS) -> Data
         F.pmod(F.xxhash64("id"), F.lit(_FOLDS)).cast("int").alias("fold"),
         F.array(*_FEATURES).alias("features"),
     )
-    fit = _inner(F.col("weights"), F.col("features")) + F.col("bias")
+    fit = inner(F.col("weights"), F.col("features")) + F.col("bias")
     best = aggregate(
         subjects.join(lookup_table(_discriminants(subjects)), "fold", "left"),
         ["id", "known_bmi"],
@@ -112,8 +118,8 @@ def _discriminants(subjects: DataFrame) -> DataFrame:
         precisions[fold] = pseudo_inverse(symmetric(covariance))
 
     mean, precision = F.col("mean"), array_literal(precisions)[F.col("fold")]
-    weighted = bands.withColumn("weights", F.transform(precision, lambda row: _inner(row, mean)))
-    bias = F.log("n") - _inner(F.col("weights"), mean) / 2
+    weighted = bands.withColumn("weights", F.transform(precision, lambda row: inner(row, mean)))
+    bias = F.log("n") - inner(F.col("weights"), mean) / 2
     return weighted.select("fold", "band", "weights", bias.alias("bias"))
 
 
@@ -122,8 +128,3 @@ def _band_of_someone_else(subjects: DataFrame) -> Column:
     examples = subjects.where(F.isnotnull("known_bmi")).orderBy("id").take(2)
     choices = [F.when(F.col("id") != other["id"], other["known_bmi"]) for other in examples]
     return F.coalesce(*choices, F.lit(None).cast("string"))
-
-
-def _inner(left: Column, right: Column) -> Column:
-    products = F.zip_with(left, right, lambda a, b: a * b)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemend.functions.values import clamp, count_true, total
-from pulsemend.models.moments import Moments, array_literal, dot, moment_aggregates
+from pulsemend.models.moments import Moments, array_literal, inner, moment_aggregates
 from pulsemend.operators.conform import mark_gaps
 from pulsemend.operators.groups import aggregate
 from pulsemend.operators.quantiles import coarse_quantiles
@@ -56,7 +56,7 @@ def fit_joint_moments(rows: DataFrame, variables: Sequence[Column]) -> Moments:
     size = len(variables)
     zeroed = {f"_x{i}": F.coalesce(variable, F.lit(0.0)) for i, variable in enumerate(variables)}
     coded = rows.withColumns({"_pattern": gap_pattern(variables), **zeroed})
-    found = aggregate(coded, ["_pattern"], **moment_aggregates(list(zeroed))).collect()
+    found = aggregate(coded, ["_pattern"], **moment_aggregates([*map(F.col, zeroed)])).collect()
     groups = [_GapGroup(row["_pattern"], Moments.from_row(row)) for row in sorted(found)]
     if not groups:
         return Moments(1, np.zeros(size), np.zeros((size, size)))
@@ -94,7 +94,7 @@ def fill_jointly(readings: DataFrame, key: str = "reading_id", seed: int = 0) ->
     for target, name in enumerate(MEASURES):
         known = [F.coalesce(column, F.lit(0.0)) for column in working]
         weights = array_literal(_draw_weights(joint, target))[F.col("_pattern")]
-        draw = dot(weights, [F.lit(1.0), _standard_normal(key, seed, name), *known])
+        draw = inner(weights, F.array(F.lit(1.0), _standard_normal(key, seed, name), *known))
         rows = rows.withColumn(working[target], F.coalesce(working[target], draw))
     filled = {name: F.coalesce(name, clamp(f"_{name}", *ranges[name])) for name in MEASURES}
     return rows.withColumns(filled).drop("_pattern", *working)

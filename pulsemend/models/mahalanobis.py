@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemend.functions.values import all_present, total
-from pulsemend.models.moments import Moments, array_literal, dot, moment_aggregates
+from pulsemend.models.moments import array_literal, dot, symmetric
 from pulsemend.models.storage import load_arrays, save_arrays
 from pulsemend.operators.conform import mark_gaps
 from pulsemend.operators.groups import aggregate
@@ -32,12 +33,17 @@ class MahalanobisModel:
     @classmethod
     def fit(cls, readings: DataFrame) -> MahalanobisModel:
         """Learn from the complete readings, in one aggregation."""
-        found = aggregate(_complete(readings), [], **moment_aggregates(VARIABLES)).first()
-        size = len(VARIABLES)
-        if found["n"] <= size:
+        size, pairs = len(VARIABLES), combinations_with_replacement(VARIABLES, 2)
+        n, mean, covariances = aggregate(
+            _complete(readings),
+            [],
+            n=F.count("*"),
+            mean=F.array(*map(F.avg, VARIABLES)),
+            covariances=F.array(*[F.covar_samp(a, b) for a, b in pairs]),
+        ).first()
+        if n <= size:
             return cls(np.zeros(size), np.zeros((size, size)))
-        moments = Moments.from_row(found)
-        return cls(moments.mean, moments.scatter / (moments.n - 1))
+        return cls(np.array(mean), symmetric(covariances))
 
     def score(self, readings: DataFrame) -> DataFrame:
         """The complete readings with ``score`` and ``is_outlier``; null if the model is singular."""

@@ -45,11 +45,19 @@ class Moments:
         return self.mean[target] - weights @ self.mean, weights, max(unexplained, 0.0) / self.n
 
 
-def moment_aggregates(variables: Sequence[Column | str]) -> dict[str, Column]:
-    """Aggregates ``n``, ``mean`` and ``scatter`` (the upper triangle) of non-null variables."""
-    n = F.count("*")
-    products = [F.covar_pop(a, b) * n for a, b in combinations_with_replacement(variables, 2)]
-    return {"n": n, "mean": F.array(*map(F.avg, variables)), "scatter": F.array(*products)}
+def moment_aggregates(variables: Sequence[Column]) -> dict[str, Column]:
+    """Aggregates ``n``, ``mean`` and ``scatter`` (the upper triangle) of non-null variables.
+
+    These are plain sums, which are fast but need variables of a moderate size. What is left of a
+    sum after cancellation counts as 0, so a constant variable is recognised as one.
+    """
+    n, scatter = F.count("*"), []
+    for a, b in combinations_with_replacement(variables, 2):
+        products = F.sum(a * b)
+        centred = products - F.try_divide(F.sum(a) * F.sum(b), n)
+        scatter.append(F.when(F.abs(centred) > 1e-10 * F.abs(products), centred).otherwise(0.0))
+    means = [F.try_divide(F.sum(variable), n) for variable in variables]
+    return {"n": n, "mean": F.array(*means), "scatter": F.array(*scatter)}
 
 
 def symmetric(upper_triangle: Sequence[float]) -> np.ndarray:
@@ -73,6 +81,12 @@ def dot(weights: Column, variables: Sequence[Column]) -> Column:
     return total(weights[i] * variable for i, variable in enumerate(variables))
 
 
+def inner(left: Column, right: Column) -> Column:
+    """The inner product of two arrays. Slower per row than ``dot``, but far less generated code."""
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+
+
 def array_literal(values: np.ndarray) -> Column:
     """A NumPy array of any rank as one constant, built with one call instead of one per element."""
     element = "array<" * values.ndim + "double" + ">" * values.ndim

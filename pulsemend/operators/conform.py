@@ -34,11 +34,14 @@ def typed_field(
     return parse_count(text) if name == "steps" else parse_number(text)
 
 
-def is_usable(record: Column, rules: CleaningRules = STANDARD_RULES) -> Column:
-    """Whether ``conform`` would keep a record that is given as a struct of text fields."""
-    typed = {name: typed_field(name, rules, record) for name in FIELDS}
-    n_present = count_true(value.isNotNull() for value in typed.values())
-    return all_present(typed[name] for name in KEY_FIELDS) & (n_present >= rules.min_fields)
+def is_usable(rules: CleaningRules = STANDARD_RULES, record: Column | None = None) -> Column:
+    """Whether ``conform`` would keep the text fields of the row, or of the struct ``record``."""
+    present = {name: typed_field(name, rules, record).isNotNull() for name in FIELDS}
+    needed = rules.min_fields - len(KEY_FIELDS)
+    labels, measures = (count_true(present[name] for name in names) for names in (LABELS, MEASURES))
+    # The labels usually settle it, and then no measure has to be parsed.
+    enough = (labels >= needed) | (labels + measures >= needed)
+    return present["id"] & present["date"] & present["hour"] & enough
 
 
 def type_fields(records: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:

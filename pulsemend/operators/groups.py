@@ -13,29 +13,36 @@ from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS, checkpoint, lim
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_GROUPS_INSPECTED = 256
+_GROUPS_INSPECTED = 1024
 
 
 def by_group_size(
-    rows: DataFrame, by: Sequence[str], small: Transform, large: Transform
+    rows: DataFrame,
+    by: Sequence[str],
+    small: Transform,
+    large: Transform,
+    large_saves_shuffle: bool = False,
 ) -> DataFrame:
     """Apply ``small`` to the groups that fit in one task and ``large`` to the others.
 
     Both must compute the same thing. ``small`` may bring a group together, as a window does, since
     it never sees one above ``spark.pulsemend.largeGroupRows``. ``large`` must keep groups spread
-    out and be right for any size: it gets all rows when large groups are the rule, or when ``by``
-    is empty. The sizes cost one pre-aggregated pass over the key columns, run at once.
+    out and be right for any size, as it gets all rows if large groups are the rule or ``by`` is
+    empty. With ``large_saves_shuffle`` it also gets all rows of a big table with few groups.
+
+    The sizes cost one pre-aggregated pass over the key columns, which runs at once.
     """
     if not by:
         return large(rows)
     fingerprint = F.xxhash64(*by)
-    sizes = rows.groupBy(fingerprint).count()
-    biggest = sizes.orderBy(F.desc("count")).take(_GROUPS_INSPECTED)
+    sizes = dict(rows.groupBy(fingerprint).count().orderBy(F.desc("count")).take(_GROUPS_INSPECTED))
     max_rows = limit(rows.sparkSession, LARGE_GROUP_ROWS)
-    oversized = [group for group, size in biggest if size > max_rows]
+    if large_saves_shuffle and len(sizes) < _GROUPS_INSPECTED and sum(sizes.values()) > 4 * max_rows:
+        return large(rows)
+    oversized = [group for group, size in sizes.items() if size > max_rows]
     if not oversized:
         return small(rows)
-    if len(oversized) == len(biggest):
+    if len(oversized) == len(sizes):
         return large(rows)
     is_large = fingerprint.isin(oversized)
     return small(rows.where(~is_large)).unionByName(large(rows.where(is_large)))
@@ -117,12 +124,18 @@ def latest(
     return winners.select(*by, "_winner.*", *aggregates).select(*rows.columns, *aggregates)
 
 
-def stack(name: str, cases: Mapping[str, Mapping[str, Column]]) -> Column:
+def stack(name: str, cases: Mapping[str | int, Mapping[str, Column]]) -> Column:
     """A generator of one row per case: the case's key in column ``name``, then its columns."""
     rows = [F.struct(F.lit(key).alias(name), *named(columns)) for key, columns in cases.items()]
     return F.inline(F.array(*rows))
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls. Aggregates ignore it, but ``stack`` then names every case even of no rows."""
+    blank = rows.sparkSession.range(1, numPartitions=1).select()
+    return rows.unionByName(blank, allowMissingColumns=True)
+
+
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` for costly expressions that a filter is going to test.
 
@@ -130,8 +143,9 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     several times. It leaves the output of a generator alone.
     """
     untouched = [name for name in rows.columns if name not in columns]
-    generated = rows.select(*untouched, F.inline(F.array(F.struct(*named(columns)))))
-    return generated.select(*dict.fromkeys([*rows.columns, *columns]))
+    computed = rows.withColumns(dict(columns))
+    generated = computed.select(*untouched, F.inline(F.array(F.struct(*columns))))
+    return generated.select(*computed.columns)
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:

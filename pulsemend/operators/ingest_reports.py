@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemend.functions.clock import HOUR_SECONDS, hour_of_day, hours, seconds_between
-from pulsemend.functions.payload import entry_key, entry_type, parse_entries, payload_text
+from pulsemend.functions.payload import (
+    entry_key,
+    entry_type,
+    parse_entries,
+    payload_text,
+    records_of,
+)
 from pulsemend.operators.conform import is_usable, typed_field, with_verdict
 from pulsemend.operators.groups import aggregate, join_groups, stack
 from pulsemend.operators.messages import with_records, with_text
@@ -32,7 +38,7 @@ def dead_letters(messages: DataFrame, rules: CleaningRules = STANDARD_RULES) ->
         .when(F.size("records") == 0, "empty_array")
         .otherwise("no_usable_record")
     )
-    alive = F.exists("records", lambda record: is_usable(record, rules))
+    alive = F.exists("records", lambda record: is_usable(rules, record))
     dead = with_records(messages).where(~F.coalesce(alive, F.lit(False)))
     return dead.withColumns({"reason": reason, "n_bytes": n_bytes}).drop("records")
 
@@ -78,9 +84,8 @@ def funnel(
 
 def field_census(messages: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every top-level key and JSON type in use, how often, since when, and whether it is read."""
-    records = with_text(messages).select(
-        *by, "sent_at", F.explode(parse_entries("text")).alias("record")
-    )
+    parsed = with_text(messages).withColumn("parsed", parse_entries("text"))
+    records = parsed.select(*by, "sent_at", F.explode(records_of("parsed")).alias("record"))
     keys, entries = F.map_keys("record"), F.map_entries("record")
     last_of_each_key = F.filter(
         entries,

@@ -53,24 +53,21 @@ def lottery_ticket(label: Column | str, by: Sequence[str], seed: int) -> Column:
     return F.md5(F.concat_ws("|", *[part.cast("string") for part in parts]))
 
 
-def label_fills(
-    rows: DataFrame, by: Sequence[str], labels: Sequence[str], rules: CleaningRules
-) -> DataFrame:
-    """``<label>_fill`` for each group: the commonest age and gender, and a drawn bmi."""
-    fills = {
-        f"{label}_fill": drawn(label, by, rules) if label == DRAW_FILLED else _mode(label, rules)
-        for label in labels
-    }
-    return aggregate(label_counts(rows, by, labels), by, **fills)
-
+def label_statistics(
+    labels: Sequence[str], by: Sequence[str], rules: CleaningRules
+) -> dict[str, Column]:
+    """Aggregates over ``label_counts``: ``<label>_mode``, ``<label>_fill`` and ``bmi_values``.
 
-def label_profile(
-    rows: DataFrame, by: Sequence[str], rules: CleaningRules = STANDARD_RULES
-) -> DataFrame:
-    """Each group's ``<label>_mode`` for all three labels, and its sorted ``bmi_values``."""
-    modes = {f"{label}_mode": _mode(label, rules) for label in LABELS}
-    bands = F.sort_array(F.collect_list(F.when(F.col("field") == "bmi", F.col("label"))))
-    return aggregate(label_counts(rows, by), by, **modes, bmi_values=bands)
+    The fill is the mode for age and gender, and a draw from the sorted values for bmi.
+    """
+    statistics = {}
+    for label in labels:
+        statistics[f"{label}_mode"] = statistics[f"{label}_fill"] = _mode(label, rules)
+    if DRAW_FILLED in labels:
+        values = F.collect_list(F.when(F.col("field") == DRAW_FILLED, F.col("label")))
+        statistics[f"{DRAW_FILLED}_values"] = F.sort_array(values)
+        statistics[f"{DRAW_FILLED}_fill"] = drawn(DRAW_FILLED, by, rules)
+    return statistics
 
 
 def fill_mode(

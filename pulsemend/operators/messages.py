@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemend.functions.payload import parse_records, payload_text
+from pulsemend.functions.payload import parse_readings, payload_text, records_of
 from pulsemend.functions.values import parse_number
 from pulsemend.operators.groups import computed_once
 from pulsemend.schema import NUMBER_FIELDS
@@ -20,7 +20,7 @@ def with_text(messages: DataFrame) -> DataFrame:
 
 def with_records(messages: DataFrame) -> DataFrame:
     """Add ``records``: the array of all-text records, or null if the payload is not decodable."""
-    return computed_once(with_text(messages), {"records": parse_records("text")}).drop("text")
+    return computed_once(_parsed(messages), {"records": records_of("_parsed")}).drop("_parsed")
 
 
 def unpack(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -> DataFrame:
@@ -28,10 +28,14 @@ def unpack(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -> DataFr
 
     A null element gives a row of nulls. An empty or undecodable message gives no rows.
     """
-    records = F.posexplode(parse_records("text")).alias("pos", "record")
-    return with_text(messages).select(*keep, records).select(*keep, "pos", "record.*")
+    records = F.posexplode(records_of("_parsed")).alias("pos", "record")
+    return _parsed(messages).select(*keep, records).select(*keep, "pos", "record.*")
 
 
 def decode(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -> DataFrame:
     """``unpack`` with the hour and the measures read as numbers. Nothing is filtered out."""
     return unpack(messages, keep).withColumns({name: parse_number(name) for name in NUMBER_FIELDS})
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    return with_text(messages).withColumn("_parsed", parse_readings("text")).drop("text")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulsemend.operators.groups import (
@@ -37,15 +37,15 @@ def approximate_quantiles(column: str, percents: Mapping[str, int]) -> dict[str,
     return {f"{column}_{name}": sketch[i] for i, name in enumerate(percents)}
 
 
-def small_group_quantiles(column: str, percents: Mapping[str, int]) -> Column:
-    """An aggregate or window function for an array of exact quantiles; it holds the group's values.
+def window_quantiles(column: str, percents: Mapping[str, int], group: WindowSpec) -> Column:
+    """An array of the exact quantiles of a small group, for each of its rows.
 
     A sketch whose rank error is far below one row keeps every value. It is cheaper than
     ``percentile_disc``, which builds a hash table for each quantile. The fractions are lowered by
     a hair so that floating-point error cannot lift a whole rank to the next one.
     """
     fractions = [percent / 100 - 1e-12 for percent in percents.values()]
-    return F.percentile_approx(column, fractions, 2**31 - 1)
+    return F.percentile_approx(column, fractions, 2**31 - 1).over(group)
 
 
 def exact_quantiles(
@@ -58,11 +58,12 @@ def exact_quantiles(
     """One row per group with the exact quantiles of ``columns``, and any further aggregates."""
 
     def in_memory(part: DataFrame) -> DataFrame:
-        quantiles = {
-            f"{column}_{name}": small_group_quantiles(column, percents)[i].cast("double")
-            for column in columns
-            for i, name in enumerate(percents)
-        }
+        quantiles = {}
+        for column in columns:
+            ascending = F.sort_array(F.collect_list(F.col(column).cast("double")))
+            for name, percent in percents.items():
+                rank = F.ceil(F.count(column) * percent / 100).cast("int")
+                quantiles[f"{column}_{name}"] = F.get(ascending, rank - 1)
         return aggregate(part, by, **aggregates, **quantiles)
 
     def by_selection(part: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions.values import clamp, count_true
 from pulsemend.operators.conform import mark_gaps
-from pulsemend.operators.groups import aggregate, attach, by_group_size, side_by_side
-from pulsemend.operators.labels import DRAW_FILLED, label_fills, lottery_ticket
+from pulsemend.operators.groups import aggregate, attach, by_group_size
+from pulsemend.operators.labels import DRAW_FILLED, label_statistics, lottery_ticket
 from pulsemend.operators.quantiles import (
     QUARTILES,
     approximate_quantiles,
     exact_quantiles,
-    small_group_quantiles,
+    window_quantiles,
 )
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import LABELS, MEASURES
@@ -35,36 +35,63 @@ def repair(
     groups are shuffled once and repaired in a window. The rows of large groups never move: their
     statistics are aggregated and sent to them.
     """
-    rows = mark_gaps(rows, rules)
-
-    def large(part: DataFrame) -> DataFrame:
-        return apply_statistics(attach(part, _aggregated(part, by, rules), by), rows.columns)
-
-    return by_group_size(rows, by, lambda part: _repair_in_window(part, by, rules), large)
+    return by_group_size(
+        rows,
+        by,
+        lambda part: repair_bounded_groups(part, by, rules),
+        lambda part: repair_with(part, repair_statistics(part, by, rules), by, rules),
+        large_saves_shuffle=True,
+    )
 
 
 def repair_bounded_groups(
     rows: DataFrame, by: Sequence[str], rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
     """``repair`` in a single pass, for groups that are small by nature, such as one message."""
-    return _repair_in_window(mark_gaps(rows, rules), by, rules)
+    return apply_statistics(_windowed(mark_gaps(rows, rules), by, rules), rows.columns)
 
 
 def repair_statistics(
     rows: DataFrame, by: Sequence[str] = (), rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
-    """What ``repair`` would use, one row per group.
+    """What ``repair`` uses, one row per group: one scan for the fences, and one for the fills.
 
-    The columns are ``n_rows``; ``<measure>_low`` and ``_high``, with the ``_q1`` and ``_q3`` or
-    the ``_mean`` and ``_stddev`` they come from; and ``<measure or label>_fill``.
+    The columns are ``n_rows``; ``<measure>_low`` and ``_high``, with the ``_q1`` and ``_q3`` or the
+    ``_mean`` and ``_stddev`` they come from; ``<measure>_fill``; and the ``label_statistics``.
     """
     rows = mark_gaps(rows, rules)
+    skewed, normal = _present(rows, rules.iqr_measures), _present(rows, rules.sigma_measures)
+    spreads = quartiles(rows, by, skewed, rules, n_rows=F.count("*"), **mean_and_deviation(normal))
+    fences = spreads.withColumns(iqr_fences(skewed, rules) | sigma_fences(normal, rules))
+    fences = fences.withColumnRenamed("n_rows", "_size")
+    carried = {name: F.first(name) for name in fences.columns if name not in by}
+
+    sums, means = {"n_rows": F.count("*")}, {}
+    for name, capped in _capped_measures(rows, skewed + normal).items():
+        sums |= {f"_{name}_sum": F.sum(capped), f"_{name}_n": F.count(name)}
+        means[f"{name}_fill"] = _or_zero(F.try_divide(F.sum(f"_{name}_sum"), F.sum(f"_{name}_n")))
+
+    # The rows are summed per combination of labels, from which means and modes both follow.
+    labels = _present(rows, LABELS)
+    counts = aggregate(attach(rows, fences, by), [*by, *labels], **carried, **sums)
+    if labels:
+        stacked = counts.unpivot([*by, *carried, *sums], labels, "field", "label")
+        added = {name: F.sum(name) for name in sums}
+        counts = aggregate(stacked, [*by, "field", "label"], **carried, **added)
+    statistics = aggregate(counts, by, **carried, **means, **label_statistics(labels, by, rules))
+    return statistics.withColumnRenamed("_size", "n_rows").fillna({"n_rows": 0})
 
-    def small(part: DataFrame) -> DataFrame:
-        readings = [name for name in rows.columns if name not in by]
-        return _windowed(part, by, rules).drop(*readings).distinct()
 
-    return by_group_size(rows, by, small, lambda part: _aggregated(part, by, rules))
+def repair_with(
+    rows: DataFrame,
+    statistics: DataFrame,
+    by: Sequence[str] = (),
+    rules: CleaningRules = STANDARD_RULES,
+) -> DataFrame:
+    """Repair rows with the given ``repair_statistics``, which may stem from other rows."""
+    needed = [name for name in statistics.columns if name.endswith(("_low", "_high", "_fill"))]
+    informed = attach(mark_gaps(rows, rules), statistics.select(*by, *needed), by)
+    return apply_statistics(informed, rows.columns)
 
 
 def apply_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -94,7 +121,7 @@ def cap_iqr(
     def large(part: DataFrame) -> DataFrame:
         return capped(attach(part, quartiles(part, by, rules.iqr_measures, rules), by))
 
-    return by_group_size(rows, by, small, large)
+    return by_group_size(rows, by, small, large, large_saves_shuffle=True)
 
 
 def cap_sigma(
@@ -160,37 +187,20 @@ def sigma_fences(measures: Sequence[str], rules: CleaningRules) -> dict[str, Col
     return fences
 
 
-def _repair_in_window(rows: DataFrame, by: Sequence[str], rules: CleaningRules) -> DataFrame:
-    return apply_statistics(_windowed(rows, by, rules), rows.columns)
-
-
-def _aggregated(rows: DataFrame, by: Sequence[str], rules: CleaningRules) -> DataFrame:
-    """The statistics by aggregation: first the fences, then the means of the capped values."""
-    skewed, normal = _present(rows, rules.iqr_measures), _present(rows, rules.sigma_measures)
-    spreads = quartiles(rows, by, skewed, rules, n_rows=F.count("*"), **mean_and_deviation(normal))
-    fences = spreads.withColumns(iqr_fences(skewed, rules) | sigma_fences(normal, rules))
-    kept = {name: F.first(name) for name in fences.columns if name not in (*by, "n_rows")}
-    means = {name: _or_zero(mean) for name, mean in _capped_means(rows, skewed + normal).items()}
-    statistics = aggregate(attach(rows, fences, by), by, n_rows=F.count("*"), **kept, **means)
-    labels = _present(rows, LABELS)
-    if not labels:
-        return statistics
-    return side_by_side(statistics, label_fills(rows, by, labels, rules), by)
-
-
 def _windowed(rows: DataFrame, by: Sequence[str], rules: CleaningRules) -> DataFrame:
-    """The same statistics as columns of every row, from two windows that share one shuffle."""
+    """Fences and fills as columns of every row, from two windows that share one shuffle."""
     skewed, normal = _present(rows, rules.iqr_measures), _present(rows, rules.sigma_measures)
     group = Window.partitionBy(*by)
     plain = {"n_rows": F.count("*"), **mean_and_deviation(normal)}
     first = {name: statistic.over(group) for name, statistic in plain.items()}
     for label in _present(rows, LABELS):
         first[f"{label}_fill"] = _window_label_fill(label, by, group, rules)
-    means = _capped_means(rows, skewed + normal)
+    capped = _capped_measures(rows, skewed + normal)
+    second = {f"{name}_fill": _or_zero(F.avg(value).over(group)) for name, value in capped.items()}
     return (
         _with_window_quartiles(rows, group, skewed, first)
         .withColumns(iqr_fences(skewed, rules) | sigma_fences(normal, rules))
-        .withColumns({name: _or_zero(mean.over(group)) for name, mean in means.items()})
+        .withColumns(second)
     )
 
 
@@ -198,7 +208,7 @@ def _with_window_quartiles(
     rows: DataFrame, group: WindowSpec, measures: Sequence[str], others: dict[str, Column]
 ) -> DataFrame:
     """Add the quartile columns and ``others``, all in one window operator."""
-    pairs = {f"_{name}": small_group_quantiles(name, QUARTILES).over(group) for name in measures}
+    pairs = {f"_{name}": window_quantiles(name, QUARTILES, group) for name in measures}
     apart = {
         f"{name}_{quartile}": F.col(f"_{name}")[i]
         for name in measures
@@ -223,11 +233,9 @@ def _window_label_fill(
     return F.coalesce(mode, F.lit(rules.default_label(label)))
 
 
-def _capped_means(rows: DataFrame, fenced: Sequence[str]) -> dict[str, Column]:
-    return {
-        f"{name}_fill": F.avg(_capped(name) if name in fenced else name)
-        for name in _present(rows, MEASURES)
-    }
+def _capped_measures(rows: DataFrame, fenced: Sequence[str]) -> dict[str, Column]:
+    measures = _present(rows, MEASURES)
+    return {name: _capped(name) if name in fenced else F.col(name) for name in measures}
 
 
 def _capped(name: str) -> Column:

@@ -9,7 +9,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemend.functions.values import all_present
 from pulsemend.operators.conform import mark_gaps
 from pulsemend.operators.groups import (
     aggregate,
@@ -17,23 +16,20 @@ from pulsemend.operators.groups import (
     attach,
     by_group_size,
     per_measure,
-    side_by_side,
     stack,
+    with_blank_row,
 )
-from pulsemend.operators.labels import label_profile
 from pulsemend.operators.repair import iqr_fences, quartiles, repair
 from pulsemend.rules import NEGLIGIBLE, STANDARD_RULES, CleaningRules
-from pulsemend.schema import MEASURES
+from pulsemend.schema import LABELS, MEASURES
 
 
-def profile(
-    rows: DataFrame, statistics: DataFrame, by: Sequence[str], rules: CleaningRules = STANDARD_RULES
-) -> DataFrame:
-    """Each group's size and fill values, from its rows and their ``repair_statistics``."""
+def profile(statistics: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What people want to see of ``repair_statistics``: sizes, means, modes and bmi values."""
     means = [F.col(f"{name}_fill").alias(f"{name}_mean") for name in MEASURES]
-    deviations = [f"{name}_stddev" for name in rules.sigma_measures]
-    labels = label_profile(mark_gaps(rows, rules), by, rules)
-    return side_by_side(statistics.select(*by, "n_rows", *means, *deviations), labels, by)
+    deviations = [name for name in statistics.columns if name.endswith("_stddev")]
+    modes = [f"{name}_mode" for name in LABELS]
+    return statistics.select(*by, "n_rows", *means, *deviations, *modes, "bmi_values")
 
 
 def quartile_table(
@@ -142,6 +138,7 @@ def backtest_mean_fills(rows: DataFrame, scopes: Mapping[str, Sequence[str]]) ->
             by,
             lambda part: part.withColumns({name: t.over(group) for name, t in totals.items()}),
             lambda part: attach(part, aggregate(part, by, **totals), by),
+            large_saves_shuffle=True,
         )
         return aggregate_per_measure(with_totals, [], scores).withColumn("scope", F.lit(scope))
 
@@ -151,19 +148,30 @@ def backtest_mean_fills(rows: DataFrame, scopes: Mapping[str, Sequence[str]]) ->
 
 def correlations(repaired: DataFrame) -> DataFrame:
     """Pearson correlations of the ten pairs of measures, before and after the repair."""
-    pairs = [
-        F.struct(
-            F.lit(a).alias("measure_a"),
-            F.lit(b).alias("measure_b"),
-            F.count_if(all_present([f"raw_{a}", f"raw_{b}"])).alias("n_pairs"),
-            _pearson(f"raw_{a}", f"raw_{b}").alias("corr_raw"),
-            _pearson(a, b).alias("corr_repaired"),
-        )
-        for a, b in combinations(sorted(MEASURES), 2)
-    ]
-    return repaired.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    pairs = list(combinations(sorted(MEASURES), 2))
+    columns = {
+        i: {"a": F.col(a), "b": F.col(b), "raw_a": F.col(f"raw_{a}"), "raw_b": F.col(f"raw_{b}")}
+        for i, (a, b) in enumerate(pairs)
+    }
+    # Side by side, the ten pairs would be too many aggregates for whole-stage code generation.
+    figures = aggregate(
+        with_blank_row(repaired).select(stack("pair", columns)),
+        ["pair"],
+        n_pairs=F.regr_count("raw_a", "raw_b"),
+        corr_raw=_pearson("raw_a", "raw_b"),
+        corr_repaired=_pearson("a", "b"),
+    )
+    firsts, seconds = (F.lit(list(names))[F.col("pair")] for names in zip(*pairs))
+    return figures.select(firsts.alias("measure_a"), seconds.alias("measure_b"), "*").drop("pair")
 
 
 def _pearson(a: str, b: str) -> Column:
-    """``corr``, except that a constant measure gives null where ANSI mode would raise an error."""
-    return F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b)))
+    """``corr``, except that a constant measure gives null where ANSI mode would raise an error.
+
+    A constant that was filled with its own mean may differ in the last digit, and is one still.
+    """
+    n = F.regr_count(a, b)
+    spread_a, spread_b = F.sqrt(F.regr_syy(a, b)), F.sqrt(F.regr_sxx(a, b))
+    a_varies = spread_a > 1e-12 * F.sqrt(n) * F.abs(F.regr_avgy(a, b))
+    b_varies = spread_b > 1e-12 * F.sqrt(n) * F.abs(F.regr_avgx(a, b))
+    return F.when(a_varies & b_varies, F.try_divide(F.regr_sxy(a, b), spread_a * spread_b))

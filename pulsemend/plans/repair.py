@@ -12,6 +12,7 @@ from pulsemend.jobs import repair as jobs
 from pulsemend.operators import labels, repair, repair_reports, series
 from pulsemend.operators.conform import mark_gaps
 from pulsemend.operators.drift import daily_drift
+from pulsemend.operators.groups import with_blank_row
 from pulsemend.rules import STANDARD_RULES
 from pulsemend.schema import LABELS, MEASURES, TIMED_FIELDS
 from pulsemend.session import new_folder
@@ -57,15 +58,14 @@ def repair_scope_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each micro-batch's size, and the means, modes and bands that its repair fills in."""
     rows = _readings(spark, data_dir, "batch_id", *MEASURES, *LABELS)
-    statistics = repair.repair_statistics(rows.drop(*LABELS), ["batch_id"])
-    return repair_reports.profile(rows, statistics, ["batch_id"])
+    return repair_reports.profile(repair.repair_statistics(rows, ["batch_id"]), ["batch_id"])
 
 
 def quartile_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, fences and outlier counts for each date and for ``all`` readings."""
     rows = _readings(spark, data_dir, "date", *STANDARD_RULES.iqr_measures)
-    scopes = F.explode(F.array(F.col("date").cast("string"), F.lit("all")))
-    return repair_reports.fence_table(rows.withColumn("scope", scopes), ["scope"])
+    scopes = F.explode(F.array_compact(F.array(F.col("date").cast("string"), F.lit("all"))))
+    return repair_reports.fence_table(with_blank_row(rows).withColumn("scope", scopes), ["scope"])
 
 
 def quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pulsemend.plans.sql_parts import (
 )
 
 _VALUES = stacked(READINGS, MEASURES, "measure", "value")
+_NEVER_EMPTY = f"(FROM {READINGS} UNION ALL BY NAME SELECT NULL AS reading_id)"
 _BY_BATCH = repaired(READINGS, "batch_id")
 _VALUES_BY_BATCH = stacked(_BY_BATCH, MEASURES, "measure", "value")
 
@@ -64,7 +65,7 @@ FROM {with_statistics(READINGS, "batch_id")} LEFT JOIN bands USING (batch_id)
 QUARTILE_FENCES = f"""
 WITH scoped AS (
     SELECT unnest([date::VARCHAR, 'all']) AS scope, measure, value
-    FROM {stacked(READINGS, SKEWED, "measure", "value")}),
+    FROM {stacked(_NEVER_EMPTY, SKEWED, "measure", "value")}),
 fences AS (
     SELECT scope, measure, count(value) AS n,
         {at_rank("value", 1, 4)} AS q1, {at_rank("value", 3, 4)} AS q3,
@@ -148,7 +149,7 @@ FROM (SELECT *, unnest(range(1, span)) AS step FROM legs WHERE span BETWEEN 2 AN
 _LEFT_OUT_ERRORS = " UNION ALL ".join(
     f"""SELECT measure, '{scope}' AS scope, value - avg(value) OVER (PARTITION BY measure, {keys}
         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS miss
-    FROM {_VALUES}"""
+    FROM {stacked(_NEVER_EMPTY, MEASURES, "measure", "value")}"""
     for scope, keys in [("batch", "batch_id"), ("subject", "id"), ("subject_hour", "id, floor(hour)")]
 )
 

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemend.functions.cells import has_cells, split_cells
 from pulsemend.functions.values import parse_digits, parse_flag, parse_number, without_gaps
-from pulsemend.operators.groups import aggregate, computed_once, stack
+from pulsemend.operators.groups import aggregate, computed_once, named, stack, with_blank_row
 from pulsemend.schema import EXPORT_COLUMNS
 
 # The texts that exports use for a missing value.
 CELL_GAPS = ("", "NaN", "NA")
 
-_PARSERS = {"string": F.col, "double": parse_number, "bigint": parse_digits, "boolean": parse_flag}
+_PARSERS = {
+    "string": partial(without_gaps, spellings=CELL_GAPS),
+    "double": parse_number,
+    "bigint": parse_digits,
+    "boolean": parse_flag,
+}
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -44,17 +50,17 @@ def rejected_lines(lines: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS
     return lines.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
-def text_cells(lines: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -> DataFrame:
-    """One row of texts per well-formed data line, with gaps as null."""
+def typed_cells(lines: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -> DataFrame:
+    """One row per well-formed data line. A gap, or a cell that does not fit its type, is null."""
     data = lines.where(~_is_header(columns) & has_cells("line", len(columns)))
     split = computed_once(data, {"cells": split_cells("line", columns)})
-    return split.select(*[without_gaps(split.cells[name], CELL_GAPS).alias(name) for name in columns])
+    typed = {name: _PARSERS[kind](F.col("cells")[name]) for name, kind in columns.items()}
+    return split.select(*named(typed))
 
 
-def typed_cells(lines: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -> DataFrame:
-    """``text_cells`` in the declared types. A cell that does not fit is null, and its row stays."""
-    typed = [_PARSERS[kind](name).alias(name) for name, kind in columns.items()]
-    return text_cells(lines, columns).select(*typed)
+def text_cells(lines: DataFrame, names: Iterable[str] = EXPORT_COLUMNS) -> DataFrame:
+    """``typed_cells`` with every column left as text."""
+    return typed_cells(lines, dict.fromkeys(names, "string"))
 
 
 def infer_types(cells: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def infer_types(cells: DataFrame) -> DataFrame:
     }
     readable = {kind: F.count(_PARSERS[kind]("cell")) for kind in ("bigint", "double", "boolean")}
     counts = aggregate(
-        cells.select(stack("column_name", columns)),
+        with_blank_row(cells).select(stack("column_name", columns)),
         ["pos", "column_name"],
         n_filled=F.count("cell"),
         **readable,

@@ -112,15 +112,17 @@ class KeyedTable:
             replaced = broadcast_if_small(new.select(*self.keys).distinct())
             return join_groups(stored, replaced, self.keys, "left_anti").unionByName(new)
 
-        self.merge(changes, replace)
+        self.merge(checkpoint(changes), replace)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``."""
+        """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``.
+
+        ``changes`` are read twice, first for their keys alone.
+        """
         stored = self._stored(changes.sparkSession)
         if exists(changes.sparkSession, self.path):
-            changes = checkpoint(changes)
             stored = stored.where(F.col(_PART).isin(self.partitions_of(changes)))
         replace_partitions(self._placed(combine(stored.drop(_PART), changes)), self.path, [_PART])
 

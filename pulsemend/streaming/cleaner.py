@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemend.operators.conform import conform, mark_gaps
-from pulsemend.operators.groups import attach
+from pulsemend.operators.conform import conform
 from pulsemend.operators.messages import unpack
 from pulsemend.operators.repair import (
-    apply_statistics,
     repair,
     repair_bounded_groups,
     repair_statistics,
+    repair_with,
 )
 from pulsemend.operators.repair_reports import profile
 from pulsemend.rules import STANDARD_RULES, CleaningRules
@@ -59,9 +58,7 @@ def clean_per_message(
     """
 
     def clean(messages: DataFrame, batch: MicroBatch) -> None:
-        # The only shuffle: it spreads the parsing, and the repair's window reuses its partitioning.
-        spread = messages.repartition(*message_key)
-        readings = conform(unpack(spread, message_key), rules)
+        readings = _readings(messages, message_key, rules)
         _store(repair_bounded_groups(readings, message_key, rules), store, batch, report)
 
     return for_each_batch(_messages(spark, source, message_key), clean, checkpoint, every)
@@ -87,19 +84,18 @@ def clean_per_trigger(
     its own limit.
     """
 
-    def clean(readings: DataFrame, batch: MicroBatch) -> None:
+    def clean(messages: DataFrame, batch: MicroBatch) -> None:
         batch_id = F.lit(batch.number).cast("bigint").alias("batch_id")
         with_own_draw = replace(rules, seed=rules.seed + batch.number)
-        with cached(mark_gaps(readings, rules)) as rows:
-            statistics = computed(repair_statistics(rows, (), with_own_draw))
+        with cached(_readings(messages, message_key, rules)) as readings:
+            statistics = computed(repair_statistics(readings, (), with_own_draw))
             if profiles:
-                summary = profile(rows, statistics, (), rules)
-                as_sink(profiles).write(summary.select(batch_id, "*"), batch)
-            repaired = apply_statistics(attach(rows, statistics, ()), rows.columns)
+                as_sink(profiles).write(profile(statistics, ()).select(batch_id, "*"), batch)
+            repaired = repair_with(readings, statistics, (), rules)
             _store(repaired.select(batch_id, "*"), store, batch, report)
 
     messages = _messages(spark, source, message_key, files_per_trigger)
-    return for_each_batch(conform(unpack(messages, message_key), rules), clean, checkpoint, every)
+    return for_each_batch(messages, clean, checkpoint, every)
 
 
 def clean_per_slot(
@@ -137,6 +133,14 @@ def _messages(
     return source.select(*key, "value")
 
 
+def _readings(messages: DataFrame, key: Sequence[str], rules: CleaningRules) -> DataFrame:
+    """Parsing costs ten times a shuffle, so even a topic of one partition is parsed on all cores.
+
+    A window over each message then reuses this partitioning.
+    """
+    return conform(unpack(messages.repartition(*key), key), rules)
+
+
 def _store(rows: DataFrame, store: Sink | str, batch: MicroBatch, report: Report) -> None:
     """Write the rows and report their number, counted on the way rather than in another pass."""
     counter = Observation()

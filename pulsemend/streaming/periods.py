@@ -16,6 +16,7 @@ from pulsemend.functions.values import finite
 from pulsemend.operators.groups import aggregate, broadcast_if_small
 from pulsemend.operators.series import merge_periods, timed_values
 from pulsemend.rules import MIN_SIGMA_VALUES, STANDARD_RULES, CleaningRules
+from pulsemend.session import checkpoint as computed
 from pulsemend.session import stage
 from pulsemend.sources.files import KeyedTable, hash_partition
 from pulsemend.sources.sinks import MicroBatch
@@ -93,6 +94,9 @@ def track_bpm_alerts(
     table = _run_table(path)
     figures = {"bpm_peak": F.max("bpm_peak"), "bpm_limit": F.min("bpm_limit")}
 
+    def join_neighbours(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return merge_periods(stored.unionByName(new), max_gap_hours=1, **figures)
+
     def add(rows: DataFrame, _: MicroBatch) -> None:
         hour = start_of_hour("time").alias("first_time")
         high_hours = (
@@ -102,7 +106,7 @@ def track_bpm_alerts(
             .where(F.col("bpm_peak") > F.col("bpm_limit"))
             .select("id", "first_time", F.col("first_time").alias("last_time"), *figures)
         )
-        table.merge(high_hours, lambda old, new: merge_periods(old.unionByName(new), 1, **figures))
+        table.merge(computed(high_hours), join_neighbours)
 
     measured = timed_values(readings, "bpm").select("id", "time", "bpm")
     return for_each_batch(measured, add, checkpoint, every)
