@@ -12,7 +12,7 @@ from pulsemend.rules import BLANK_LABEL_RULES, STANDARD_RULES, CleaningRules
 from pulsemend.schema import CLEAN_READING, MEASURES, TYPED_READING
 from pulsemend.session import new_folder
 from pulsemend.sources.files import read_or_empty
-from pulsemend.sources.services import BROKER_KEY, json_document_sink
+from pulsemend.sources.services import json_document_sink
 from pulsemend.sources.sinks import BatchTable
 from pulsemend.sources.tables import read_table, stream_table
 from pulsemend.streaming import cleaner, landing
@@ -66,11 +66,9 @@ def stream_clean_live_services(spark: SparkSession, data_dir: str) -> DataFrame:
     run ``python -m pulsemend clean`` with their addresses.
     """
     work = new_folder(spark, "documents")
-    key = ("message_id", *BROKER_KEY)
-    sink = json_document_sink(f"{work}/collection", (*key, "pos"))
+    sink = json_document_sink(f"{work}/collection", ("message_id", "pos"))
     messages = stream_table(spark, data_dir, "topic_messages")
-    job = cleaner.clean_per_message(spark, messages, sink, f"{work}/checkpoint", message_key=key)
-    job.awaitTermination()
+    cleaner.clean_per_message(spark, messages, sink, f"{work}/checkpoint").awaitTermination()
     document = f"_id string, {_PLACE}, {CLEAN_READING.replace('timestamp_ntz', 'timestamp_ltz')}"
     documents = spark.read.schema(document).json(f"{work}/collection")
     return documents.withColumn("time", utc_clock("time"))

@@ -60,8 +60,10 @@ def increments(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     lowest, highest = rows.agg(F.min(column), F.max(column)).first()
     if lowest is None:
         return [rows] * count
-    starts = [lowest + (highest - lowest + 1) * i // count for i in range(count + 1)]
-    return [rows.where(F.col(column).between(start, end - 1)) for start, end in pairwise(starts)]
+    ends = [lowest + (highest - lowest) * (i + 1) // count for i in range(count)]
+    value = F.col(column)
+    later = [rows.where((value > start) & (value <= end)) for start, end in pairwise(ends)]
+    return [rows.where(value <= ends[0]), *later]
 
 
 def _share(items: int, parts: int) -> int:

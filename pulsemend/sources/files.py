@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from pulsemend.operators.groups import broadcast_if_small, join_groups
 from pulsemend.session import checkpoint
@@ -21,17 +21,19 @@ _PART = "part"
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return location.getFileSystem(settings).exists(location)
+    return bool(_existing(spark, [path]))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at ``path``, or no rows if nothing was written there yet."""
-    if exists(spark, path):
-        return spark.read.schema(schema).parquet(path).select(*_as_struct(schema).names)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
-    return spark.range(1).select(*nulls).limit(0)
+    return _read_existing(spark, [path], schema)
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, column: str, values: Sequence[str]
+) -> DataFrame:
+    """Some top-level partitions of a table, without listing the files of all the others."""
+    return _read_existing(spark, [f"{path}/{column}={value}" for value in values], schema)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -85,7 +87,7 @@ class KeyedTable:
     Attributes:
         path: The table's folder.
         keys: The columns that identify what an update replaces.
-        partition: A non-null text that never changes for a key, and has few values.
+        partition: A folder name that never changes for a key, and has few values.
         schema: The table's columns.
     """
 
@@ -96,7 +98,7 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table."""
-        return self._stored(spark).drop(_PART)
+        return read_or_empty(spark, self.path, self.schema)
 
     def create(self, rows: DataFrame) -> None:
         """Write the first rows of a table that does not exist yet."""
@@ -121,23 +123,34 @@ class KeyedTable:
 
         ``changes`` are read twice, first for their keys alone.
         """
-        stored = self._stored(changes.sparkSession)
-        if exists(changes.sparkSession, self.path):
-            stored = stored.where(F.col(_PART).isin(self.partitions_of(changes)))
-        replace_partitions(self._placed(combine(stored.drop(_PART), changes)), self.path, [_PART])
+        spark = changes.sparkSession
+        touched = self.partitions_of(changes) if exists(spark, self.path) else []
+        stored = read_partitions(spark, self.path, self.schema, _PART, touched)
+        replace_partitions(self._placed(combine(stored, changes)), self.path, [_PART])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` belong in."""
         return [name for (name,) in rows.select(self.partition).distinct().collect()]
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        schema = StructType([*_as_struct(self.schema), StructField(_PART, StringType())])
-        return read_or_empty(spark, self.path, schema)
-
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*_as_struct(self.schema).names, self.partition.alias(_PART))
 
 
+def _existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    as_location = spark._jvm.org.apache.hadoop.fs.Path
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    locations = {path: as_location(path) for path in paths}
+    return [path for path, at in locations.items() if at.getFileSystem(settings).exists(at)]
+
+
+def _read_existing(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    schema, found = _as_struct(schema), _existing(spark, paths)
+    if found:
+        return spark.read.schema(schema).parquet(*found).select(*schema.names)
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     if not partition_by:
         return rows.write

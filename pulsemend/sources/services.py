@@ -20,6 +20,11 @@ from pulsemend.functions.clock import epoch_microseconds, utc_clock
 from pulsemend.schema import TIMED_FIELDS
 from pulsemend.sources.sinks import MicroBatch
 
+# The names under which the connectors register with Spark.
+KAFKA_FORMAT = "kafka"
+MONGODB_FORMAT = "mongodb"
+CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
+
 # What identifies a message that comes from a broker.
 BROKER_KEY = ("topic", "partition_no", "offset_no")
 
@@ -48,7 +53,7 @@ class KafkaSource:
         else:
             subscription = {"subscribePattern": self.pattern}
         options = {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
-        return from_broker(spark.readStream.format("kafka").options(**options).load())
+        return from_broker(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
 
 def from_broker(records: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def mongodb_sink(
         "operationType": "replace",
         "upsertDocument": "true",
     }
-    return ConnectorSink("mongodb", options, partial(as_documents, key=document_key))
+    return ConnectorSink(MONGODB_FORMAT, options, partial(as_documents, key=document_key))
 
 
 def json_document_sink(path: str, document_key: Sequence[str]) -> ConnectorSink:
@@ -121,7 +126,7 @@ def cassandra_sink(
         "spark.cassandra.auth.password": password,
     }
     return ConnectorSink(
-        "org.apache.spark.sql.cassandra",
+        CASSANDRA_FORMAT,
         {name: value for name, value in options.items() if value is not None},
         lambda rows: with_instants(rows.select(*columns)),
     )
@@ -130,7 +135,7 @@ def cassandra_sink(
 def kafka_sink(servers: str, topic: str, options: Mapping[str, str] | None = None) -> ConnectorSink:
     """A Kafka topic for packed messages, which are keyed by their ``slot``."""
     settings = {"kafka.bootstrap.servers": servers, "topic": topic, **(options or {})}
-    return ConnectorSink("kafka", settings, as_keyed_records)
+    return ConnectorSink(KAFKA_FORMAT, settings, as_keyed_records)
 
 
 def console_sink(max_rows: int = 20) -> ConnectorSink:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,11 +11,11 @@ from pulsemend.operators.conform import mark_gaps
 from pulsemend.operators.groups import join_groups, lookup_table
 from pulsemend.operators.repair import apply_statistics, repair, repair_statistics
 from pulsemend.rules import STANDARD_RULES, CleaningRules
-from pulsemend.schema import CLEAN_READING, MEASURES, TIMED_FIELDS, TYPED_READING
+from pulsemend.schema import CLEAN_READING, MEASURES, TIMED_FIELDS
 from pulsemend.sources.files import (
     KeyedTable,
     day_partition,
-    read_or_empty,
+    read_partitions,
     replace_partitions,
     write_table,
 )
@@ -50,7 +50,7 @@ def keep_slots_repaired(
         place = {"day": table.partition, "micro_batch": F.lit(str(batch))}
         replace_partitions(rows.withColumns(place), raw, list(place))
         slots = lookup_table(rows.select("time").distinct())
-        days = _raw_days(rows.sparkSession, raw, table.partitions_of(slots))
+        days = read_partitions(rows.sparkSession, raw, rows.schema, "day", table.partitions_of(slots))
         table.upsert(repair(join_groups(days, slots, ["time"], "left_semi"), ["time"], rules))
 
     needed = readings.select("reading_id", *TIMED_FIELDS)
@@ -82,8 +82,3 @@ def repair_from_baseline(
     matched = rows.join(statistics, hour_of_day("hour") == F.col("hour_of_day"), "left")
     repaired = apply_statistics(matched, rows.columns).fillna(0.0, list(MEASURES))
     return start(appending(repaired, table), checkpoint, every)
-
-
-def _raw_days(spark: SparkSession, raw: str, days: list[str]) -> DataFrame:
-    stored = read_or_empty(spark, raw, f"reading_id bigint, {TYPED_READING}, day string")
-    return stored.where(F.col("day").isin(days)).drop("day")

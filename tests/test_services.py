@@ -1,4 +1,4 @@
-"""The connectors and the command line, run against stand-ins registered under the real format names.
+"""The connectors and the command line, run against stand-ins for the services.
 
 The stand-ins record the options and rows they are given. All addresses and secrets are made up.
 """
@@ -26,6 +26,13 @@ from tests.support import RECORD, assert_same_table, frame, reading, run_sql, se
 from tests.test_history import HEADER, LINE
 
 
+@pytest.fixture(autouse=True)
+def free_kafka_format(monkeypatch):
+    """Spark keeps the name "kafka" for its own connector, even where that is not installed."""
+    assert services.KAFKA_FORMAT == "kafka"
+    monkeypatch.setattr(services, "KAFKA_FORMAT", "kafka_stand_in")
+
+
 def register_stand_in(spark, format_name: str, folder: Path, payloads=()):
     """Register a source of ``payloads`` and a sink, which both leave notes in ``folder``."""
     folder.mkdir()
@@ -82,7 +89,7 @@ def register_stand_in(spark, format_name: str, folder: Path, payloads=()):
 
 def test_cleaning_from_a_broker_into_a_document_database(spark, tmp_path, monkeypatch):
     payloads = ["oops", json.dumps([RECORD, RECORD | {"bpm": "NaN"}])]
-    broker = register_stand_in(spark, "kafka", tmp_path / "kafka", payloads)
+    broker = register_stand_in(spark, services.KAFKA_FORMAT, tmp_path / "kafka", payloads)
     database = register_stand_in(spark, "mongodb", tmp_path / "mongodb")
     monkeypatch.setenv("MONGODB_URI", "mongodb://user:made-up@db.invalid")
     monkeypatch.setenv("KAFKA_OPTIONS", '{"kafka.security.protocol": "SSL"}')
@@ -103,7 +110,7 @@ def test_cleaning_from_a_broker_into_a_document_database(spark, tmp_path, monkey
 
 
 def test_publishing_to_a_broker_keys_messages_by_slot(spark, tmp_path):
-    broker = register_stand_in(spark, "kafka", tmp_path / "kafka")
+    broker = register_stand_in(spark, services.KAFKA_FORMAT, tmp_path / "kafka")
     export = tmp_path / "export.csv"
     export.write_text(f"{HEADER}\n{LINE}\n{LINE}\n")
     cli.main(["publish", str(export), "kafka://a.invalid:9092/vitals", str(tmp_path / "rejects")])
