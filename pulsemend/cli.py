@@ -158,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     cleaning_options.add_argument(
         "--per-trigger", action="store_true", help="pool statistics over each micro-batch"
     )
-    cleaning_options.add_argument("--profiles", help="with --per-trigger, a folder for their values")
+    cleaning_options.add_argument("--profiles", help="a folder for the --per-trigger statistics")
     add(conform, stream, rules)
     add(dead_letters, stream, rules)
     add(archive, stream).add_argument("--preview", action="store_true", help="print each batch")
@@ -182,7 +182,9 @@ def _rules(args: argparse.Namespace) -> CleaningRules:
     return replace(BLANK_LABEL_RULES if args.blank_labels else STANDARD_RULES, seed=args.seed)
 
 
-def _open_messages(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Sequence[str]]:
+def _open_messages(
+    spark: SparkSession, args: argparse.Namespace
+) -> tuple[DataFrame, Sequence[str]]:
     """The stream of messages, and the columns that identify one."""
     if not args.source.startswith("kafka://"):
         return stream_files(spark, args.source, MESSAGE, args.limit), ("message_id",)
@@ -201,7 +203,7 @@ def _target(location: str, document_key: Sequence[str] = ()) -> services.Connect
         case "kafka:":
             return services.kafka_sink(*_kafka_address(location), _kafka_options())
         case "mongodb:" | "cassandra:" if not (outer and inner) or "/" in outer:
-            raise SystemExit(f"write {service}:DATABASE.NAME, and put the address in the environment")
+            raise SystemExit(f"write {service}:DATABASE.NAME; the address goes in the environment")
         case "mongodb:":
             if "MONGODB_URI" not in os.environ:
                 raise SystemExit("set MONGODB_URI to the connection string")

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pulsemend.functions.values import as_column
 
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_DIALECT = {"quote": '"', "escape": '"'}
+# Left unset, the escape's own escape is NUL, which would vanish from quoted cells. A line break
+# cannot occur in a line.
+_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": "\n"}
 
 
 def has_cells(line: Column | str, count: int) -> Column:
     """Whether the line is exactly ``count`` well-formed cells.
 
-    Spark's CSV reader mends stray and unclosed quotes without telling, so it cannot be the judge.
+    Spark's CSV reader mends stray and unclosed quotes silently, so it cannot tell.
     """
     line = as_column(line)
     well_formed = line.rlike(rf"\A{_CELL}(?:,{_CELL}){{{count - 1}}}\z")

@@ -53,7 +53,8 @@ def records_of(parsed: Column | str) -> Column:
     """The array of records of a parsed payload, or null if it was not decodable."""
     parsed = as_column(parsed)
     records, end_mark = F.get(parsed, 0), F.get(F.get(parsed, 1), 0)["id"]
-    is_complete = (end_mark == _AFTER_ARRAY) | ((end_mark == _AFTER_OBJECT) & (F.size(records) == 1))
+    is_lone_object = (end_mark == _AFTER_OBJECT) & (F.size(records) == 1)
+    is_complete = (end_mark == _AFTER_ARRAY) | is_lone_object
     return F.when((F.size(parsed) == 2) & is_complete, records)
 
 

@@ -9,6 +9,7 @@ from operator import add, and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType
 
 from pulsemend.schema import GAP_SPELLINGS
 
@@ -80,6 +81,12 @@ def clamp(number: Column | str, low: Column | float, high: Column | float) -> Co
     return F.when(number > high, high).when(number < low, low).otherwise(number)
 
 
+def literal(value: object, kind: DataType) -> Column:
+    """A collected value as a constant again. A zoneless time goes as text, which no zone shifts."""
+    is_zoneless = value is not None and isinstance(kind, TimestampNTZType)
+    return F.lit(str(value) if is_zoneless else value).cast(kind)
+
+
 def total(terms: Iterable[Column]) -> Column:
     """The sum of one or more expressions."""
     return reduce(add, terms)

@@ -26,7 +26,7 @@ from pulsemend.sources.files import (
 def append_repaired_batches(
     readings: DataFrame, path: str, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
-    """Repair each ``batch_id`` on its own, append the rows the table lacks, and return the table."""
+    """Repair each ``batch_id`` alone, append the rows the table lacks, and return the table."""
     spark = readings.sparkSession
     repaired = repair(readings.select("reading_id", "batch_id", *TIMED_FIELDS), ["batch_id"], rules)
     same_batches = None

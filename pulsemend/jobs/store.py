@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemend.operators import sketches, store
-from pulsemend.operators.groups import broadcast_if_small, stack
+from pulsemend.operators.groups import broadcast_if_small, one_row, stack
 from pulsemend.schema import KEY_FIELDS, TIMED_FIELDS
 from pulsemend.session import checkpoint
 from pulsemend.sources.files import KeyedTable, day_partition, write_table
@@ -55,7 +55,7 @@ def reconcile(feed: DataFrame, documents: DataFrame, backlog: str) -> DataFrame:
 def publish_sample(
     documents: DataFrame, path: str, size: int = SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:
-    """Write a repeatable sample to ``documents`` and its ``fields`` with their types, under ``path``.
+    """Write a repeatable sample to ``path/documents``, and its types to ``path/fields``.
 
     Returns how well each reading field is filled in the sample.
     """
@@ -63,7 +63,7 @@ def publish_sample(
     sample = sketches.sample_exactly(documents, "doc_id", size, n_docs, seed)
     sample = write_table(sample, f"{path}/documents")
     types = {f.name: {"type": F.lit(f.dataType.simpleString())} for f in sample.schema}
-    fields = sample.sparkSession.range(1, numPartitions=1).select(stack("field", types))
+    fields = one_row(sample.sparkSession).select(stack("field", types))
     write_table(fields, f"{path}/fields")
     return sketches.filled_shares(sample, TIMED_FIELDS).select(
         "field",

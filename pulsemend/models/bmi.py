@@ -86,7 +86,8 @@ def _subjects(rows: DataFrame, min_readings: int) -> DataFrame:
         years=F.avg(band_value("age")),
     )
     median = {name: F.col(f"{name}_median") for name in signals}
-    extra_burn = F.try_divide(median["walk_calories"] - median["rest_calories"], median["walk_steps"])
+    extra_calories = median["walk_calories"] - median["rest_calories"]
+    extra_burn = F.try_divide(extra_calories, median["walk_steps"])
     ratios = {
         "resting_burn": median["rest_calories"],
         "step_burn": extra_burn,

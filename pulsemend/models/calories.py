@@ -73,7 +73,7 @@ class CalorieModel:
 
 
 def with_role(rows: DataFrame) -> DataFrame:
-    """Add ``role``: ``fill`` without calories, ``test`` on the last quarter of dates, or ``train``."""
+    """Add ``role``: ``fill`` for a gap, ``test`` on the last quarter of dates, else ``train``."""
     day = F.unix_date("date")
     days = sorted(number for (number,) in rows.select(day).distinct().collect())
     n_held_out = len(days) // 4

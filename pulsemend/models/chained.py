@@ -25,6 +25,8 @@ from pulsemend.schema import MEASURES
 Range = tuple[float, float]
 
 _MAX_SWEEPS = 200
+# Sums of squares of values up to this size do not overflow.
+_LARGEST = 1e100
 
 
 def plausible_ranges(rows: DataFrame, measures: Sequence[str]) -> dict[str, Range]:
@@ -36,8 +38,9 @@ def plausible_ranges(rows: DataFrame, measures: Sequence[str]) -> dict[str, Rang
     ranges = dict.fromkeys(measures, (0.0, 0.0))
     for name, at in found.items():
         low, high = 2 * at["low"] - at["median"], 2 * at["high"] - at["median"]
-        margin = 0.02 * (1 + abs(at["high"]))
-        ranges[name] = (max(low, 0.0) if at["low"] >= 0 else low, high + margin)
+        # A coarse quantile is the lowest value of its bucket; the margin takes in the rest of it.
+        high += 0.02 * (1 + abs(at["high"]))
+        ranges[name] = (max(low, 0.0 if at["low"] >= 0 else -_LARGEST), min(high, _LARGEST))
     return ranges
 
 
@@ -133,7 +136,7 @@ def _sweep(groups: Sequence[_GapGroup], size: int, use_others: bool) -> None:
 
 
 def _draw_weights(joint: Moments, target: int) -> np.ndarray:
-    """For each pattern of gaps: the intercept, the size of the noise, and the variables' weights."""
+    """For each pattern of gaps: the intercept, the size of the noise, and the weights."""
     size = len(joint.mean)
     table = []
     for pattern in range(2**size):
@@ -144,7 +147,7 @@ def _draw_weights(joint: Moments, target: int) -> np.ndarray:
 
 
 def _standard_normal(key: str, seed: int, stream: str) -> Column:
-    """A normal deviate that is a function of the row, unlike ``randn``, by the Box-Muller method."""
+    """A Box-Muller normal deviate that, unlike ``randn``, is a function of the row."""
 
     def uniform(part: int) -> Column:
         bits = F.xxhash64(F.lit(seed), F.lit(stream), F.lit(part), key)

@@ -65,7 +65,8 @@ def _clip_in_memory(values: DataFrame, by: Sequence[str], factor: float) -> Data
                 kept, passes = kept[~outlying], passes + 1
             results.append((len(group), passes, len(kept), mean, stddev))
         counts = {"n_values": pa.int64(), "n_rounds": pa.int32(), "n_kept": pa.int64()}
-        return pa.array(results, pa.struct({**counts, "mean": pa.float64(), "stddev": pa.float64()}))
+        moments = {"mean": pa.float64(), "stddev": pa.float64()}
+        return pa.array(results, pa.struct(counts | moments))
 
     gathered = aggregate(values, by, values=F.collect_list("value"))
     return gathered.select(*by, clip("values").alias("result")).select(*by, "result.*")

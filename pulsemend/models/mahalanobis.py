@@ -46,7 +46,7 @@ class MahalanobisModel:
         return cls(np.array(mean), symmetric(covariances))
 
     def score(self, readings: DataFrame) -> DataFrame:
-        """The complete readings with ``score`` and ``is_outlier``; null if the model is singular."""
+        """The complete readings with ``score`` and ``is_outlier``; null for a singular model."""
         scored = _complete(readings).withColumn("score", self._squared_distance())
         return scored.withColumn("is_outlier", F.col("score") > OUTLIER_SCORE)
 

@@ -36,7 +36,7 @@ class Moments:
         return cls(n, mean, sum(part.scatter for part in parts) + sum(between))
 
     def regress(self, target: int, inputs: Sequence[int]) -> tuple[float, np.ndarray, float]:
-        """Least squares: the intercept, a weight per variable (0 if no input), and error variance."""
+        """Least squares: the intercept, each variable's weight, and the variance of the error."""
         inputs, weights = list(inputs), np.zeros(len(self.mean))
         if inputs:
             covariances = self.scatter[inputs, target]

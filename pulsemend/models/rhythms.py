@@ -23,7 +23,7 @@ _TOLERANCE = 1e-5
 
 
 def activity_profiles(readings: DataFrame) -> DataFrame:
-    """``id``, ``n_rows`` and ``profile``: for each hour of the day, the share of readings with steps.
+    """``id``, ``n_rows`` and ``profile``: the share of readings with steps, by hour of the day.
 
     Only subjects who were seen in all 24 hours have a profile.
     """
@@ -60,7 +60,7 @@ def cluster_profiles(
 
 
 def _refine(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iteration over all profiles: the final centres, and the means of what they attract."""
+    """Lloyd's iteration over all profiles: the final centres, and the means of their members."""
     mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(DAY_HOURS)])
     accepted = (centres, centres)
     while True:

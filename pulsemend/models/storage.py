@@ -6,12 +6,13 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from pulsemend.models.moments import array_literal
+from pulsemend.operators.groups import one_row
 
 
 def save_arrays(spark: SparkSession, path: str, **parameters: np.ndarray) -> None:
     """Write the parameters to a new location."""
     columns = [array_literal(values).alias(name) for name, values in parameters.items()]
-    spark.range(1, numPartitions=1).select(*columns).write.parquet(path)
+    one_row(spark).select(*columns).write.parquet(path)
 
 
 def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:

@@ -23,7 +23,7 @@ from pulsemend.schema import FIELDS, KEY_FIELDS, LABELS, MEASURES
 def typed_field(
     name: str, rules: CleaningRules = STANDARD_RULES, record: Column | None = None
 ) -> Column:
-    """The typed value of a text field of the row or of ``record``; null if missing or unreadable."""
+    """A text field of the row or of ``record`` in its type; null if missing or unreadable."""
     text = F.col(name) if record is None else record[name]
     if name == "id":
         return without_gaps(text, rules.id_gaps)
@@ -70,7 +70,7 @@ def conform(records: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFr
 
 
 def with_verdict(records: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
-    """Judge text records as ``conform`` does, but keep them all and leave them unchanged.
+    """Assess text records as ``conform`` does, but keep them all and leave them unchanged.
 
     Adds ``typed`` (a struct of the typed fields), ``n_present`` and ``reason``, which is null for
     a usable record and otherwise the first of ``sparse``, ``no_id``, ``no_date`` and ``no_hour``.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsemend.operators.conform import mark_gaps
 from pulsemend.operators.groups import aggregate, aggregate_per_measure, attach, join_groups
-from pulsemend.operators.ordering import BLOCK, ordered_blocks
+from pulsemend.operators.ordering import BLOCK, one_task_per_block, ordered_blocks
 from pulsemend.schema import MEASURES
 
 _SAMPLE = ("measure", "is_baseline", "date")
@@ -40,7 +40,7 @@ def _distances(readings: DataFrame, baseline: DataFrame) -> DataFrame:
     blocks = ordered_blocks(points, ["measure", "value"])
 
     block = Window.partitionBy("measure", BLOCK).orderBy("value")
-    in_block = blocks.withColumns(
+    in_block = one_task_per_block(blocks).withColumns(
         {
             "old_so_far": F.sum(_of_baseline("copies")).over(block),
             "old_copies": F.sum(_of_baseline("copies")).over(block.rangeBetween(0, 0)),

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from pulsemend.functions.values import total
+from pulsemend.functions.values import literal, total
 from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS, checkpoint, limit
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -37,7 +37,8 @@ def by_group_size(
     fingerprint = F.xxhash64(*by)
     sizes = dict(rows.groupBy(fingerprint).count().orderBy(F.desc("count")).take(_GROUPS_INSPECTED))
     max_rows = limit(rows.sparkSession, LARGE_GROUP_ROWS)
-    if large_saves_shuffle and len(sizes) < _GROUPS_INSPECTED and sum(sizes.values()) > 4 * max_rows:
+    is_big_with_few_groups = len(sizes) < _GROUPS_INSPECTED and sum(sizes.values()) > 4 * max_rows
+    if large_saves_shuffle and is_big_with_few_groups:
         return large(rows)
     oversized = [group for group, size in sizes.items() if size > max_rows]
     if not oversized:
@@ -65,13 +66,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give every row the columns of its group's row in ``statistics``, or nulls if it has none."""
+    return attaching(statistics, by)(rows)
+
+
+def attaching(statistics: DataFrame, by: Sequence[str]) -> Transform:
+    """Compute ``statistics`` now, and return a function that does ``attach`` with them.
+
+    Without keys there is a single row, which is attached as constants and not by a join.
+    """
     if by:
-        return join_groups(rows, lookup_table(statistics), by)
+        table = lookup_table(statistics)
+        return lambda rows: join_groups(rows, table, by)
     only = statistics.first()
-    values = only.asDict() if only else {}
-    return rows.withColumns(
-        {f.name: F.lit(values.get(f.name)).cast(f.dataType) for f in statistics.schema}
-    )
+    constants = {f.name: literal(only and only[f.name], f.dataType) for f in statistics.schema}
+    return lambda rows: rows.withColumns(constants)
 
 
 def join_groups(
@@ -130,10 +138,14 @@ def stack(name: str, cases: Mapping[str | int, Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def with_blank_row(rows: DataFrame) -> DataFrame:
-    """Add a row of nulls. Aggregates ignore it, but ``stack`` then names every case even of no rows."""
-    blank = rows.sparkSession.range(1, numPartitions=1).select()
-    return rows.unionByName(blank, allowMissingColumns=True)
+    """Add a row of nulls. Aggregates skip it, but ``stack`` then has its cases on empty input."""
+    return rows.unionByName(one_row(rows.sparkSession), allowMissingColumns=True)
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

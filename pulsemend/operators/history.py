@@ -71,8 +71,8 @@ def gap_patterns(history: DataFrame, rules: CleaningRules = STANDARD_RULES) -> D
 
 def trim_lead_in(rows: DataFrame, measure: str = "calories") -> DataFrame:
     """Drop the slots before the first in which ``measure`` was recorded; all, if it never was."""
-    cutoff = rows.agg(_first_recorded(measure)).scalar()
-    return rows.where(F.col("slot") >= cutoff)
+    marked = with_lead_in_cutoff(rows, (), measure)
+    return marked.where(F.col("slot") >= F.col("cutoff")).select(*map(column_named, rows.columns))
 
 
 def with_lead_in_cutoff(rows: DataFrame, by: Sequence[str], measure: str = "calories") -> DataFrame:

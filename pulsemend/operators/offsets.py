@@ -31,14 +31,15 @@ def misread_messages(messages: DataFrame, consumed: DataFrame) -> DataFrame:
     """The messages that committed ranges cover never or more than once, with a ``status``.
 
     It is ``repeated``, ``skipped`` (a later range shows that reading went on past the message) or
-    ``pending``. Ranges are not joined to the messages they cover. Each one raises a counter where it
+    ``pending``. Ranges are not joined to the messages they cover. Each raises a counter where it
     starts and lowers it where it ends, and the running total along the log is ``n_reads``, so long
     and overlapping ranges cost no more than short ones.
     """
     ranges = consumed.where(
         F.isnotnull("committed_at") & (F.col("from_offset") < F.col("until_offset"))
     )
-    edges = ranges.unpivot(list(LOG_PARTITION), ["from_offset", "until_offset"], "edge", "offset_no")
+    bounds = ["from_offset", "until_offset"]
+    edges = ranges.unpivot(list(LOG_PARTITION), bounds, "edge", "offset_no")
     change = F.sum(F.when(F.col("edge") == "from_offset", 1).otherwise(-1))
     steps = aggregate(edges, [*LOG_PARTITION, "offset_no"], step=change)
     log = messages.select(*LOG_PARTITION, "offset_no", "message_id", F.lit(0).alias("step"))

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulsemend.operators.groups import aggregate, attach, by_group_size
+from pulsemend.operators.groups import aggregate, attach, by_group_size, join_groups, lookup_table
 from pulsemend.session import checkpoint
 
 BLOCK = "_block"
@@ -35,7 +35,9 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
         sizes = aggregate(blocks, [*by, BLOCK], size=F.count("*"), first=F.min(name))
         rows_before = F.coalesce(F.sum("size").over(_before(by, [BLOCK])), F.lit(0))
         shifts = sizes.select(*by, BLOCK, (rows_before + 1 - F.col("first")).alias("_shift"))
-        shifted = attach(blocks, shifts, [*by, BLOCK])
+        # Without groups there is one shift per partition, and broadcasting it keeps the order.
+        shifts = lookup_table(shifts) if by else F.broadcast(shifts)
+        shifted = join_groups(blocks, shifts, [*by, BLOCK])
         return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(BLOCK, "_shift")
 
     return by_group_size(rows, by, in_window, in_blocks)
@@ -76,7 +78,7 @@ def running_totals(
             {c: F.coalesce(F.sum(c).over(_before(by, [BLOCK])), F.lit(0)) for c in carried.values()}
         )
         return (
-            attach(in_window(blocks, keys), before, keys)
+            attach(in_window(one_task_per_block(blocks), keys), before, keys)
             .withColumns({name: F.col(name) + F.col(c) for name, c in carried.items()})
             .drop(BLOCK, *carried.values())
         )
@@ -127,7 +129,7 @@ def previous_values(
         firsts = {carried[name]: f"_first_{name}" for name in values} if or_first else None
         before = scan(aggregate(blocks, keys, **ends), by, [BLOCK], lasts, firsts).drop(*ends)
         return (
-            attach(scan(blocks, keys, order, values, None), before, keys)
+            attach(scan(one_task_per_block(blocks), keys, order, values, None), before, keys)
             .withColumns({name: F.coalesce(name, c) for name, c in carried.items()})
             .drop(BLOCK, *carried.values())
         )
@@ -143,6 +145,11 @@ def ordered_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpoint(_ranged(rows, order))
 
 
+def one_task_per_block(blocks: DataFrame) -> DataFrame:
+    """Ready ``ordered_blocks`` for a window. Its own hashing would put several in some tasks."""
+    return blocks.repartitionById(blocks.rdd.getNumPartitions(), BLOCK)
+
+
 def _ranged(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemend.functions.payload import encode_array, encode_record
-from pulsemend.operators.groups import aggregate, attach
+from pulsemend.operators.groups import aggregate, attach, by_group_size
 from pulsemend.operators.ordering import number_rows
 
 MAX_MESSAGE_BYTES = 1_000_000
 
-# How many messages' worth of one slot a task packs at a time.
-_MESSAGES_PER_SHARD = 32
+# A task packs one record of a slot for every so many bytes of the message limit. Records are over
+# 100 bytes long, so a slot is only shared between tasks if it needs dozens of messages anyway.
+_LIMIT_BYTES_PER_SHARD_RECORD = 5
 
 
 def pack_by_count(rows: DataFrame, max_records: int, order: str = "row_index") -> DataFrame:
-    """Cut each slot, in ``order``, into JSON arrays of ``max_records``; only the last is shorter."""
+    """Cut each slot, in ``order``, into JSON arrays of ``max_records``; the last may be short."""
     if max_records < 1:
         raise ValueError("max_records must be at least 1")
     numbered = number_rows(rows, ["slot"], [order], "_place")
@@ -36,33 +37,24 @@ def pack_by_size(rows: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFra
     """One message per slot, or several if one would exceed ``max_bytes``.
 
     The columns are ``slot``, ``n_records`` and the UTF-8 ``value``. A record that is
-    itself over the limit is not dropped, but sent alone. ``rows`` are read twice and dealt out by
+    itself over the limit is not dropped, but sent alone. The rows of a huge slot are dealt out by
     their position, so they should come straight from a stored table.
     """
-    # A record costs its text and a comma or closing bracket; the opening bracket takes one more.
-    room = max_bytes - 1
-    size = F.col("_size")
-    records = _with_record(rows).select("slot", "_record")
-    records = records.withColumn("_size", F.octet_length("_record") + 1)
-    is_bulky = size > room // 4
-    slots = aggregate(
-        records, ["slot"], _total=F.sum(size), _longest=F.max(F.when(~is_bulky, size).otherwise(1))
-    )
-    # Dealing by position spreads even a slot of identical copies over many tasks.
-    shards = F.ceil(F.col("_total") / (max_bytes * _MESSAGES_PER_SHARD))
-    dealt = attach(records.withColumn("_position", F.monotonically_increasing_id()), slots, ["slot"])
-    dealt = dealt.withColumn("_shard", F.pmod(F.xxhash64("_position"), shards))
-
-    # A record joins the message in which it starts, so each stops short by the longest record.
-    shard = Window.partitionBy("slot", "_shard").orderBy("_position")
-    start = F.sum(F.when(~is_bulky, size)).over(shard) - size
-    message = (
-        F.when(F.col("_total") <= room, 0)
-        .when(is_bulky, -F.row_number().over(shard))
-        .otherwise(F.floor(start / (room - F.col("_longest") + 1)))
-    )
+    shard_rows = max(max_bytes // _LIMIT_BYTES_PER_SHARD_RECORD, 1)
+
+    def dealt(part: DataFrame) -> DataFrame:
+        shards = aggregate(part, ["slot"], _shards=F.ceil(F.count("*") / shard_rows))
+        # Unlike a hash of the content, the position also spreads a slot of identical copies.
+        numbered = part.withColumn("_place", F.monotonically_increasing_id())
+        placed = attach(numbered, shards, ["slot"])
+        shard = F.pmod(F.xxhash64("_place"), F.col("_shards"))
+        return placed.withColumn("_shard", shard).drop("_place", "_shards")
+
+    sharded = by_group_size(rows, ["slot"], lambda part: part.withColumn("_shard", F.lit(0)), dealt)
+    gathered = sharded.repartition("slot", "_shard")
+    records = _with_record(gathered).select("slot", "_shard", "_record")
     messages = aggregate(
-        dealt.withColumn("_message", message),
+        _with_message_number(records, max_bytes),
         ["slot", "_shard", "_message"],
         n_records=F.count("*").cast("int"),
         value=encode_array(F.collect_list("_record")).cast("binary"),
@@ -70,6 +62,29 @@ def pack_by_size(rows: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFra
     return messages.drop("_shard", "_message")
 
 
+def _with_message_number(records: DataFrame, max_bytes: int) -> DataFrame:
+    """Add ``_message``, which cuts the records of each shard into messages by their running size.
+
+    A record joins the message in which it starts, so messages stop short by the longest record.
+    Bulky records would make that wasteful, and get a message each.
+    """
+    # A record costs its text and a comma or closing bracket; the opening bracket takes one more.
+    room, size = max_bytes - 1, F.col("_size")
+    is_bulky = size > room // 4
+    packed_size = F.when(~is_bulky, size)
+    in_order = Window.partitionBy("slot", "_shard").orderBy("_size")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start = F.sum(packed_size).over(so_far) - size
+    message = (
+        F.when(F.sum(size).over(whole) <= room, 0)
+        .when(is_bulky, -F.row_number().over(in_order))
+        .otherwise(F.floor(start / (room - F.max(packed_size).over(whole) + 1)))
+    )
+    measured = records.withColumn("_size", F.octet_length("_record") + 1)
+    return measured.withColumn("_message", message)
+
+
 def _with_record(rows: DataFrame) -> DataFrame:
     """Add ``_record``, the row as a JSON object whose hour is the whole hour of its slot."""
     return rows.withColumn("hour", F.hour("slot")).withColumn("_record", encode_record())

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions.values import clamp, count_true
 from pulsemend.operators.conform import mark_gaps
-from pulsemend.operators.groups import aggregate, attach, by_group_size
-from pulsemend.operators.labels import DRAW_FILLED, label_statistics, lottery_ticket
+from pulsemend.operators.groups import aggregate, attach, attaching, by_group_size, side_by_side
+from pulsemend.operators.labels import DRAW_FILLED, label_counts, label_statistics, lottery_ticket
 from pulsemend.operators.quantiles import (
     QUARTILES,
     approximate_quantiles,
@@ -31,9 +31,9 @@ def repair(
 ) -> DataFrame:
     """Cap outliers, then fill measures with their capped means and labels with modes or a draw.
 
-    Whichever measures and labels ``rows`` has are repaired; other columns pass through. Small
-    groups are shuffled once and repaired in a window. The rows of large groups never move: their
-    statistics are aggregated and sent to them.
+    ``rows`` needs at least one measure. Whichever measures and labels it has are repaired, and
+    other columns pass through. Small groups are shuffled once and repaired in a window. The rows
+    of large groups never move: their statistics are aggregated and sent to them.
     """
     return by_group_size(
         rows,
@@ -63,23 +63,16 @@ def repair_statistics(
     skewed, normal = _present(rows, rules.iqr_measures), _present(rows, rules.sigma_measures)
     spreads = quartiles(rows, by, skewed, rules, n_rows=F.count("*"), **mean_and_deviation(normal))
     fences = spreads.withColumns(iqr_fences(skewed, rules) | sigma_fences(normal, rules))
-    fences = fences.withColumnRenamed("n_rows", "_size")
-    carried = {name: F.first(name) for name in fences.columns if name not in by}
+    with_fences = attaching(fences, by)
 
-    sums, means = {"n_rows": F.count("*")}, {}
-    for name, capped in _capped_measures(rows, skewed + normal).items():
-        sums |= {f"_{name}_sum": F.sum(capped), f"_{name}_n": F.count(name)}
-        means[f"{name}_fill"] = _or_zero(F.try_divide(F.sum(f"_{name}_sum"), F.sum(f"_{name}_n")))
-
-    # The rows are summed per combination of labels, from which means and modes both follow.
-    labels = _present(rows, LABELS)
-    counts = aggregate(attach(rows, fences, by), [*by, *labels], **carried, **sums)
-    if labels:
-        stacked = counts.unpivot([*by, *carried, *sums], labels, "field", "label")
-        added = {name: F.sum(name) for name in sums}
-        counts = aggregate(stacked, [*by, "field", "label"], **carried, **added)
-    statistics = aggregate(counts, by, **carried, **means, **label_statistics(labels, by, rules))
-    return statistics.withColumnRenamed("_size", "n_rows").fillna({"n_rows": 0})
+    capped = _capped_measures(rows, skewed + normal)
+    means = {f"{name}_fill": _or_zero(F.avg(value)) for name, value in capped.items()}
+    fills = aggregate(with_fences(rows), by, **means)
+    if labels := _present(rows, LABELS):
+        counts = label_counts(rows, by, labels)
+        label_fills = aggregate(counts, by, **label_statistics(labels, by, rules))
+        fills = side_by_side(fills, label_fills, by)
+    return with_fences(fills)
 
 
 def repair_with(
@@ -191,8 +184,7 @@ def _windowed(rows: DataFrame, by: Sequence[str], rules: CleaningRules) -> DataF
     """Fences and fills as columns of every row, from two windows that share one shuffle."""
     skewed, normal = _present(rows, rules.iqr_measures), _present(rows, rules.sigma_measures)
     group = Window.partitionBy(*by)
-    plain = {"n_rows": F.count("*"), **mean_and_deviation(normal)}
-    first = {name: statistic.over(group) for name, statistic in plain.items()}
+    first = {name: moment.over(group) for name, moment in mean_and_deviation(normal).items()}
     for label in _present(rows, LABELS):
         first[f"{label}_fill"] = _window_label_fill(label, by, group, rules)
     capped = _capped_measures(rows, skewed + normal)

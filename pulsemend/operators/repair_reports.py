@@ -93,7 +93,7 @@ def compare_scopes(
     by: Sequence[str],
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
-    """How far measures repaired in groups of ``one`` lie from those repaired in groups of ``other``.
+    """How much the measures differ when repaired in groups of ``one`` and of ``other``.
 
     The first result rides along through the second repair, so the two are never joined.
     """

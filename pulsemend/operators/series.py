@@ -90,7 +90,8 @@ def merge_periods(periods: DataFrame, max_gap_hours: int, **aggregates: Column)
     in_order = Window.partitionBy("id").orderBy("first_time", "last_time")
     reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("first_time") <= reached + hours(max_gap_hours), 0).otherwise(1)
-    numbered = periods.withColumn("_opens", opens).withColumn("_run", F.sum("_opens").over(in_order))
+    marked = periods.withColumn("_opens", opens)
+    numbered = marked.withColumn("_run", F.sum("_opens").over(in_order))
     bounds = {"first_time": F.min("first_time"), "last_time": F.max("last_time")}
     return aggregate(numbered, ["id", "_run"], **bounds, **aggregates).drop("_run")
 

@@ -45,7 +45,9 @@ SELECT pos, column_name, count(cell) AS n_filled, count({number("cell")}) AS n_n
         WHEN n_numeric THEN 'double'
         WHEN count({each(_READ_AS["boolean"], ["cell"])}) THEN 'boolean'
         ELSE 'string' END AS inferred_type
-FROM (SELECT unnest(range(20))::INTEGER AS pos, unnest([{each("'@'", EXPORT_COLUMNS)}]) AS column_name)
+FROM (
+    SELECT unnest(range(20))::INTEGER AS pos,
+        unnest([{each("'@'", EXPORT_COLUMNS)}]) AS column_name)
 LEFT JOIN (SELECT unnest(range(20)) AS place, unnest(cells) AS cell FROM {_CELLS}) ON pos = place
 GROUP BY pos, column_name
 """

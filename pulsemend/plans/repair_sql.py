@@ -146,11 +146,12 @@ SELECT id, time + to_hours(step), bpm + (next_bpm - bpm) * step / span, true
 FROM (SELECT *, unnest(range(1, span)) AS step FROM legs WHERE span BETWEEN 2 AND 6)
 """
 
+_SCOPES = {"batch": "batch_id", "subject": "id", "subject_hour": "id, floor(hour)"}
 _LEFT_OUT_ERRORS = " UNION ALL ".join(
     f"""SELECT measure, '{scope}' AS scope, value - avg(value) OVER (PARTITION BY measure, {keys}
         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS miss
     FROM {stacked(_NEVER_EMPTY, MEASURES, "measure", "value")}"""
-    for scope, keys in [("batch", "batch_id"), ("subject", "id"), ("subject_hour", "id, floor(hour)")]
+    for scope, keys in _SCOPES.items()
 )
 
 FILL_METHOD_BACKTEST = f"""
@@ -180,7 +181,8 @@ shares AS (
     SELECT *, count(of_day) OVER up_to / nullif(count(of_day) OVER whole, 0)
         - count(of_baseline) OVER up_to / nullif(count(of_baseline) OVER whole, 0) AS gap
     FROM pooled
-    WINDOW whole AS (PARTITION BY date, measure), up_to AS (PARTITION BY date, measure ORDER BY value))
+    WINDOW whole AS (PARTITION BY date, measure),
+        up_to AS (PARTITION BY date, measure ORDER BY value))
 SELECT date, measure, count(of_day) AS n_day, count(of_baseline) AS n_baseline,
     max(abs(gap)) AS ks_distance
 FROM shares GROUP BY date, measure

@@ -96,7 +96,9 @@ def stacked(rows: str, names: Iterable[str], name_column: str, value_column: str
     return f"(WITH stacked_rows AS (FROM {rows}) {each(one, names, ' UNION ALL ')})"
 
 
-def with_statistics(rows: str, key: str, default_age: str = "<30", gaps_compete: bool = False) -> str:
+def with_statistics(
+    rows: str, key: str, default_age: str = "<30", gaps_compete: bool = False
+) -> str:
     """Readings whose gaps are null, each with the fences and fill values of its ``key``."""
 
     def first_label(label: str, order: str) -> str:
@@ -146,7 +148,8 @@ SLOT = at_hour(day("date"), "trunc(hour)")
 
 # Every message with its text and, if it is decodable, the list of its elements.
 MESSAGES = """(
-    SELECT *, CASE WHEN len(list_filter(parts, lambda p: json_type(p) NOT IN ('OBJECT', 'NULL'))) = 0
+    SELECT *, CASE
+        WHEN len(list_filter(parts, lambda p: json_type(p) NOT IN ('OBJECT', 'NULL'))) = 0
         THEN parts END AS elements
     FROM (
         SELECT *, CASE json_type(body) WHEN 'OBJECT' THEN [body]

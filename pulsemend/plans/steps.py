@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions.values import without_gaps
 from pulsemend.operators import conform, history, labels, messages, repair, repair_reports
-from pulsemend.operators.groups import aggregate
 from pulsemend.operators.packing import pack_by_size
 from pulsemend.schema import FIELDS, LABELS, MEASURES
 from pulsemend.session import stage
@@ -17,7 +16,8 @@ from pulsemend.sources.tables import read_table
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's length as text and number of records; null where that step fails."""
-    parsed = messages.with_text(messages.with_records(read_table(spark, data_dir, "topic_messages")))
+    received = read_table(spark, data_dir, "topic_messages")
+    parsed = messages.with_text(messages.with_records(received))
     n_records = F.array_size("records").alias("n_records")
     return parsed.select("message_id", F.length("text").alias("n_chars"), n_records)
 
@@ -60,7 +60,8 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles from which each micro-batch's fences are set."""
-    return repair_reports.quartile_table(read_table(spark, data_dir, "batch_readings"), ["batch_id"])
+    readings = read_table(spark, data_dir, "batch_readings")
+    return repair_reports.quartile_table(readings, ["batch_id"])
 
 
 def batch_repair_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

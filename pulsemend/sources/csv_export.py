@@ -12,6 +12,7 @@ from pulsemend.functions.cells import has_cells, split_cells
 from pulsemend.functions.values import parse_digits, parse_flag, parse_number, without_gaps
 from pulsemend.operators.groups import aggregate, computed_once, named, stack, with_blank_row
 from pulsemend.schema import EXPORT_COLUMNS
+from pulsemend.sources.files import folder_name
 
 # The texts that exports use for a missing value.
 CELL_GAPS = ("", "NaN", "NA")
@@ -27,7 +28,7 @@ _PARSERS = {
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``file_name`` and ``line`` for every line of the files under ``path``, headers included."""
     lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-    return lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return lines.select("_metadata.file_path", "value").toDF("file_name", "line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -35,12 +36,13 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
     Each file becomes a folder of parts, so a huge one is not funnelled through a single task.
     """
-    in_order = lines.sortWithinPartitions("file_name", "line_id").select("file_name", "line")
+    placed = lines.withColumn("file_name", folder_name("file_name"))
+    in_order = placed.sortWithinPartitions("file_name", "line_id").select("file_name", "line")
     in_order.write.partitionBy("file_name").text(path, lineSep="\n")
 
 
 def rejected_lines(lines: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -> DataFrame:
-    """The lines that do not fit the schema, with the ``reason`` ``malformed`` or ``wrong_header``."""
+    """The lines that do not fit the schema; ``reason`` is ``malformed`` or ``wrong_header``."""
     line, is_header = F.col("line"), _is_header(columns)
     expected = ",".join(["", *list(columns)[1:]])
     reason = (

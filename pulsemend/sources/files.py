@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulsemend.operators.groups import broadcast_if_small, join_groups
+from pulsemend.operators.groups import broadcast_if_small, join_groups, one_row
 from pulsemend.session import checkpoint
 
 _PART = "part"
@@ -62,6 +62,12 @@ def append_missing(
     rows.write.mode("append").parquet(path)
 
 
+def folder_name(text: str) -> Column:
+    """The column's text if any file system takes it as a name, and otherwise its SHA-256."""
+    is_plain = F.col(text).rlike(r"\A[\w.-]{1,200}\z")
+    return F.when(is_plain, F.col(text)).otherwise(F.sha2(text, 256))
+
+
 def day_partition(time: str) -> Column:
     """A ``KeyedTable`` partition for each day of ``time``, and one for rows without it."""
     return F.coalesce(F.col(time).cast("date").cast("string"), F.lit("undated"))
@@ -143,12 +149,14 @@ def _existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return [path for path, at in locations.items() if at.getFileSystem(settings).exists(at)]
 
 
-def _read_existing(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+def _read_existing(
+    spark: SparkSession, paths: Sequence[str], schema: StructType | str
+) -> DataFrame:
     schema, found = _as_struct(schema), _existing(spark, paths)
     if found:
         return spark.read.schema(schema).parquet(*found).select(*schema.names)
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    return one_row(spark).select(*nulls).limit(0)
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:

@@ -102,7 +102,7 @@ def mongodb_sink(
 
 
 def json_document_sink(path: str, document_key: Sequence[str]) -> ConnectorSink:
-    """The documents of ``mongodb_sink`` as JSON lines, for a dry run or a later import by ``_id``."""
+    """The documents of ``mongodb_sink`` as JSON lines, for a dry run or a later import."""
     return ConnectorSink("json", {"path": path}, partial(as_documents, key=document_key))
 
 
@@ -157,4 +157,5 @@ def as_documents(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def with_instants(rows: DataFrame) -> DataFrame:
     """Read zoneless timestamps as UTC, for databases that only store instants."""
     zoneless = [f.name for f in rows.schema if isinstance(f.dataType, TimestampNTZType)]
-    return rows.withColumns({name: F.timestamp_micros(epoch_microseconds(name)) for name in zoneless})
+    instants = {name: F.timestamp_micros(epoch_microseconds(name)) for name in zoneless}
+    return rows.withColumns(instants)

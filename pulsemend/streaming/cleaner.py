@@ -16,17 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemend.operators.conform import conform
+from pulsemend.operators.groups import attaching, one_row
 from pulsemend.operators.messages import unpack
 from pulsemend.operators.repair import (
+    apply_statistics,
     repair,
     repair_bounded_groups,
     repair_statistics,
-    repair_with,
 )
 from pulsemend.operators.repair_reports import profile
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import MESSAGE
-from pulsemend.session import checkpoint as computed
 from pulsemend.sources.feeds import stream_files
 from pulsemend.sources.sinks import MicroBatch, Sink, as_sink
 from pulsemend.streaming.runner import cached, for_each_batch
@@ -88,10 +88,11 @@ def clean_per_trigger(
         batch_id = F.lit(batch.number).cast("bigint").alias("batch_id")
         with_own_draw = replace(rules, seed=rules.seed + batch.number)
         with cached(_readings(messages, message_key, rules)) as readings:
-            statistics = computed(repair_statistics(readings, (), with_own_draw))
+            with_statistics = attaching(repair_statistics(readings, (), with_own_draw), ())
             if profiles:
-                as_sink(profiles).write(profile(statistics, ()).select(batch_id, "*"), batch)
-            repaired = repair_with(readings, statistics, (), rules)
+                summary = profile(with_statistics(one_row(readings.sparkSession)), ())
+                as_sink(profiles).write(summary.select(batch_id, "*"), batch)
+            repaired = apply_statistics(with_statistics(readings), readings.columns)
             _store(repaired.select(batch_id, "*"), store, batch, report)
 
     messages = _messages(spark, source, message_key, files_per_trigger)

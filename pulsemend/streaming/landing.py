@@ -15,7 +15,7 @@ from pulsemend.operators.ingest_reports import dead_letters
 from pulsemend.operators.messages import unpack
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import FIELDS, MESSAGE
-from pulsemend.sources.files import read_or_empty
+from pulsemend.sources.files import folder_name, read_or_empty
 from pulsemend.sources.services import ConnectorSink, console_sink
 from pulsemend.sources.sinks import Sink, as_sink
 from pulsemend.streaming.runner import for_each_update, start
@@ -65,11 +65,10 @@ def archive_topics(
 
     With ``preview``, a second query prints the start of each batch to the console.
     """
-    # A folder name cannot hold every text (an empty one reads back as null), so rows keep a copy.
-    placed = messages.withColumns(
-        {"exact_topic": F.col("topic"), "sent_date": F.col("sent_at").cast("date")}
-    )
-    writers = {"archive": appending(placed, archive).partitionBy("topic", "sent_date")}
+    # Not every text can be a folder name, so the rows keep their own copy of the topic.
+    folders = {"topic": folder_name("topic"), "sent_date": F.col("sent_at").cast("date")}
+    placed = messages.withColumns({"exact_topic": F.col("topic"), **folders})
+    writers = {"archive": appending(placed, archive).partitionBy(*folders)}
     if preview:
         readable = messages.withColumn("value", payload_text("value"))
         writers["preview"] = console_sink().stream_writer(readable)

@@ -43,7 +43,8 @@ def track_hourly_vitals(
     readings: DataFrame, path: str, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the totals of every hour that a micro-batch changed."""
-    return _upserting(monitors.hourly_vitals(readings), hourly_vitals_table(path), checkpoint, every)
+    view = monitors.hourly_vitals(readings)
+    return _upserting(view, hourly_vitals_table(path), checkpoint, every)
 
 
 def latest_vitals_table(path: str) -> KeyedTable:
@@ -55,7 +56,8 @@ def track_latest_vitals(
     readings: DataFrame, path: str, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the current vitals of every subject that a micro-batch heard from."""
-    return _upserting(monitors.latest_vitals(readings), latest_vitals_table(path), checkpoint, every)
+    view = monitors.latest_vitals(readings)
+    return _upserting(view, latest_vitals_table(path), checkpoint, every)
 
 
 def track_sliding_activity(
@@ -75,7 +77,8 @@ def track_paired_topics(
     messages: DataFrame, path: str, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Log the joint view of the heart and sleep topics as it changes."""
-    return for_each_update(monitors.pair_topics(messages), BatchTable(path).write, checkpoint, every)
+    pairs = monitors.pair_topics(messages)
+    return for_each_update(pairs, BatchTable(path).write, checkpoint, every)
 
 
 def read_paired_topics(spark: SparkSession, path: str) -> DataFrame:

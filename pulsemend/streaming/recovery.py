@@ -14,7 +14,9 @@ class PlannedStop(Exception):
     """Ends a stream at the worst moment: a batch is stored but not yet recorded as done."""
 
 
-def clean_across_a_stop(messages: DataFrame, inbox: str, store: Sink | str, checkpoint: str) -> None:
+def clean_across_a_stop(
+    messages: DataFrame, inbox: str, store: Sink | str, checkpoint: str
+) -> None:
     """Deliver ``messages`` to a new ``inbox`` in thirds, and clean them despite a stop midway.
 
     The first third is finished before the stop and is not read again. The second is stored but not

@@ -50,7 +50,8 @@ def keep_slots_repaired(
         place = {"day": table.partition, "micro_batch": F.lit(str(batch))}
         replace_partitions(rows.withColumns(place), raw, list(place))
         slots = lookup_table(rows.select("time").distinct())
-        days = read_partitions(rows.sparkSession, raw, rows.schema, "day", table.partitions_of(slots))
+        touched = table.partitions_of(slots)
+        days = read_partitions(rows.sparkSession, raw, rows.schema, "day", touched)
         table.upsert(repair(join_groups(days, slots, ["time"], "left_semi"), ["time"], rules))
 
     needed = readings.select("reading_id", *TIMED_FIELDS)

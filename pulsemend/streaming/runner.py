@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pulsemend.session import temporary_settings
 from pulsemend.sources.sinks import MicroBatch
 
 BatchHandler = Callable[[DataFrame, MicroBatch], None]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STREAM_ID = "sql.streaming.queryId"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,8 +50,18 @@ def for_each_update(
     No reading is ever dropped for lateness, so there is no watermark and the state keeps growing.
     It is therefore held in RocksDB rather than on the heap, unless the session says otherwise.
     """
-    with _defaults(aggregation.sparkSession, _STATE_ON_DISK):
-        return start(_handled_by(aggregation, handle).outputMode("update"), checkpoint, every)
+    spark = aggregation.sparkSession
+
+    def handle_adaptively(rows: DataFrame, batch: MicroBatch) -> None:
+        # A stateful stream turns adaptive execution off, also for the batch queries of its sink.
+        with temporary_settings(rows.sparkSession, {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}):
+            handle(rows, batch)
+
+    writer = _handled_by(aggregation, handle_adaptively).outputMode("update")
+    chosen = {name: spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
+    # A stream copies the session's settings when it starts.
+    with temporary_settings(spark, chosen):
+        return start(writer, checkpoint, every)
 
 
 @contextmanager
@@ -68,16 +80,3 @@ def _handled_by(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
         handle(rows, MicroBatch(stream_id, number))
 
     return stream.writeStream.foreachBatch(identify_and_handle)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Supply the settings that the session lacks while a stream starts and copies them."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

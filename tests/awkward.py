@@ -1,4 +1,4 @@
-"""Small tables full of corner cases. Every value, broken ones included, is made up for the tests."""
+"""Small tables full of corner cases. Every value, broken or not, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -25,6 +25,7 @@ LABEL_VALUES = {
 ODD_HOURS = [7.5, 23.99, 24.0, -1.0, -0.5, 123.0, 1e30]
 ODD_NUMBER_TEXTS = [" 71.5 ", "1.2e2", "12,5", "err", "Infinity", "1e999", "1d", "0x1p3", "+.5"]
 ODD_NUMBER_TEXTS += ["5.", "-", "2147483647.9", "2147483648", "-2147483648.9", "1 2", "\t7"]
+ODD_NOTES = ['say "hi", \\ twice', '"', "a\\", " #x ", "NA", "a\rb", "🏃"]
 ODD_DATES = ["2024-03-10T05:00", "2024-03-10 x", "2024-02-30", "2024-3-9", "9/3/2024", "2010-01-01"]
 ODD_DATES += ["2024-03-091", " 2024-03-09"]
 
@@ -92,7 +93,7 @@ def _record(rng: random.Random) -> dict:
 def _messages(rng: random.Random) -> list[dict]:
     def sent() -> dict | None:
         record = _record(rng) | (_measures(rng) if rng.random() < 0.5 else {})
-        extras = [{"BPM": 1}, {"tags": [1]}, {"device": {"id": "w"}}, {"on": True}, {"bmi": math.nan}]
+        extras = [{"BPM": 1}, {"tags": [1], "on": True}, {"device": {"id": "w"}}, {"bmi": math.nan}]
         return _sometimes(rng, record | _sometimes(rng, {}, extras), [None, {}], 0.05)
 
     whole = [[sent() for _ in range(rng.choice([1, 2, 3, 14]))] for _ in range(50)]
@@ -101,7 +102,7 @@ def _messages(rng: random.Random) -> list[dict]:
     return [
         message(
             payload,
-            topic=rng.choice(["heart", "heart", "sleep", "sleep", "Heart", "", "a/b=007"]),
+            topic=rng.choice(["heart", "heart", "sleep", "sleep", "Heart", "", "a/é=007"]),
             partition_no=rng.randrange(2),
             offset_no=2 * i + rng.randrange(2),
             sent_at=_moment(rng),
@@ -133,7 +134,7 @@ def _history_row(rng: random.Random) -> dict:
         "ecg": rng.choice([None, math.nan]),
         "floors": _sometimes(rng, None, [0.0], 0.3),
         "charging": rng.choice([True, False, None]),
-        "note": _sometimes(rng, None, ['say "hi", \\ twice', '"', "a\\", " #x ", "NA", "a\rb", "🏃"]),
+        "note": _sometimes(rng, None, ODD_NOTES),
     }
 
 

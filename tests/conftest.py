@@ -8,9 +8,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from pulsemend.session import LARGE_GROUP_ROWS, build_session
+from pulsemend.session import LARGE_GROUP_ROWS, build_session, temporary_settings
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -55,5 +55,6 @@ def any_data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture(params=["small groups", "large groups"])
 def either_path(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: as it is, and with every group of over three rows counting as large."""
-    with settings(spark, {LARGE_GROUP_ROWS: 3} if request.param == "large groups" else {}):
+    overrides = {LARGE_GROUP_ROWS: 3} if request.param == "large groups" else {}
+    with temporary_settings(spark, overrides):
         yield

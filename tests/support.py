@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -97,20 +98,11 @@ def values(rows: DataFrame, *columns: str, order: str | Sequence[str] | None = N
     return [row[0] if len(columns) == 1 else tuple(row) for row in found]
 
 
-@contextmanager
-def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in overrides}
-    for name, value in overrides.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -135,7 +127,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    """Rows ordered by their exact columns first, so that noise in the others cannot reorder them."""
+    """Rows ordered by their exact columns first, so that noise in the others cannot swap them."""
     floating = [pa.types.is_floating(field.type) for field in table.schema]
 
     def key(row: tuple) -> tuple:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pulsemend.operators import ordering, quantiles
 from pulsemend.operators.groups import attach, by_group_size, latest
-from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS
-from tests.support import frame, settings, values
+from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS, temporary_settings
+from tests.support import frame, plan_of, values
 
 SCHEMA = "row_index bigint, key string, x double, weight bigint"
 
@@ -25,7 +25,8 @@ def table():
     def value(i, key):
         if key == "blank" or i < 90 or 200 < i < 330:
             return None
-        return rng.choice([0.0, -0.0, rng.gauss(0, 1e-6), 70 + rng.random() / 100, rng.gauss(0, 1e9)])
+        crowded = 70 + rng.random() / 100
+        return rng.choice([0.0, -0.0, rng.gauss(0, 1e-6), crowded, rng.gauss(0, 1e9)])
 
     return [
         {"row_index": i, "key": key, "x": value(i, key), "weight": rng.randrange(-2, 5)}
@@ -35,7 +36,7 @@ def table():
 
 @pytest.fixture
 def rows(spark, table):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield frame(spark, SCHEMA, table)
 
 
@@ -52,7 +53,7 @@ def test_only_oversized_groups_take_the_large_path(spark, rows):
     def tagging(path):
         return lambda part: part.withColumn("path", F.lit(path))
 
-    with settings(spark, {LARGE_GROUP_ROWS: 60}):
+    with temporary_settings(spark, {LARGE_GROUP_ROWS: 60}):
         routed = by_group_size(rows, ["key"], tagging("small"), tagging("large"))
     assert routed.count() == rows.count()
     assert set(values(routed.where("path = 'large'"), "key")) == {"hot", None}
@@ -66,10 +67,11 @@ def test_a_hot_key_is_spread_over_blocks(rows):
 
 @pytest.mark.parametrize(("allowed", "broadcast"), [(10_000, True), (100, False)])
 def test_statistics_are_broadcast_only_if_measured_small(spark, rows, allowed, broadcast):
-    with settings(spark, {BROADCAST_BYTES: allowed, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    overrides = {BROADCAST_BYTES: allowed, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with temporary_settings(spark, overrides):
         informed = attach(rows, rows.groupBy("key").count(), ["key"])
         assert set(values(informed.where("key is null"), "count")) == {120}
-        assert ("Broadcast" in informed._jdf.queryExecution().executedPlan().toString()) == broadcast
+        assert ("Broadcast" in plan_of(informed)) == broadcast
 
 
 def test_latest_takes_a_whole_row_nulls_included(rows, table):
@@ -138,5 +140,6 @@ def test_exact_quantiles_of_a_whole_table(rows, table):
 
 
 def test_coarse_quantiles_are_within_a_bucket(rows, table):
-    found = quantiles.coarse_quantiles(rows.withColumn("none", F.lit(None)), ["x", "none"], {"p": 80})
+    with_empty_column = rows.withColumn("none", F.lit(None))
+    found = quantiles.coarse_quantiles(with_empty_column, ["x", "none"], {"p": 80})
     assert found == {"x": {"p": pytest.approx(at_percent(table, 80), rel=0.01)}}

@@ -16,10 +16,11 @@ from pulsemend.operators import history, packing
 from pulsemend.plans import history as plans
 from pulsemend.plans import history_sql, steps
 from pulsemend.schema import CLEAN_READING, EXPORT_COLUMNS, FIELDS, MEASURES
+from pulsemend.session import temporary_settings
 from pulsemend.sources import csv_export
 from pulsemend.sources.sinks import BatchTable
 from pulsemend.sources.tables import read_table
-from tests.support import assert_same_table, at, frame, run_sql, settings, values
+from tests.support import assert_same_table, at, frame, run_sql, values
 
 HEADER = ",".join(["", *list(EXPORT_COLUMNS)[1:]])
 LINE = "0,ann,2024-02-12,7.0,-1.5,,80.5,100.0,,70.0,,134.0,,,,False,,<30,FEMALE,21.0"
@@ -44,7 +45,8 @@ def as_sent(slotted_row):
 def test_cells_survive_a_csv_writer(spark):
     rng, names = random.Random(5), ["index", "id", "note"]
     table = [
-        ["".join(rng.choices('a,"\\ #\té🏃\'', k=rng.randrange(5))) for _ in names] for _ in range(800)
+        ["".join(rng.choices("a,\"'\\ #\t\r\0é🏃", k=rng.randrange(5))) for _ in names]
+        for _ in range(800)
     ]
 
     def as_line(cells):
@@ -106,11 +108,12 @@ def test_each_subject_loses_only_their_own_lead_in(spark, tmp_path):
 
 def test_files_in_name_order_follow_the_sequence(spark, awkward_dir, tmp_path):
     rows = read_table(spark, awkward_dir, "history_rows")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         jobs.write_in_time_order(rows, str(tmp_path / "t"))
     files = [pq.read_table(path) for path in sorted((tmp_path / "t").glob("*.parquet"))]
     assert len(files) > 1 and set(FIELDS) < set(files[0].column_names)
-    assert [n for file in files for n in file["seq_no"].to_pylist()] == list(range(1, rows.count() + 1))
+    sequence = [n for file in files for n in file["seq_no"].to_pylist()]
+    assert sequence == list(range(1, rows.count() + 1))
 
 
 def test_messages_of_bounded_count_hold_their_slot_in_order(spark, awkward_dir, either_path):
@@ -157,7 +160,9 @@ def test_a_huge_slot_is_packed_tightly_and_loses_nothing(spark):
 def test_a_slot_of_many_messages_is_still_repaired_as_one(spark, awkward_dir, tmp_path):
     export, store = str(tmp_path / "export"), BatchTable(str(tmp_path / "store"))
     csv_export.write_lines(read_table(spark, awkward_dir, "export_lines"), export)
-    published = jobs.replay_history(spark, export, store, str(tmp_path), line_end="\n", max_bytes=900)
+    published = jobs.replay_history(
+        spark, export, store, str(tmp_path), line_end="\n", max_bytes=900
+    )
 
     topic = spark.read.parquet(str(tmp_path / "topic"))
     assert topic.count() > published.n_slots == topic.select("slot").distinct().count()

@@ -44,7 +44,8 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, path):
     untouched = files_in(path("out/part=2024-02-12"))
     keyed.upsert(frame(spark, schema, [{"time": t, "x": 2} for t in (at(24), at(48), None)]))
 
-    assert values(keyed.read(spark)) == [(None, 2), (at(0), 1), (at(24), 2), (at(25), 1), (at(48), 2)]
+    assert dict(values(keyed.read(spark))) == {None: 2, at(0): 1, at(24): 2, at(25): 1, at(48): 2}
+    assert keyed.read(spark).count() == 5
     assert files_in(path("out/part=2024-02-12")) == untouched != []
 
 
@@ -118,7 +119,8 @@ def test_upserts_may_repeat_and_come_out_of_order(spark, table, path, awkward_di
 
     expected = run_sql(store_sql.KEYED_TABLE_UPSERT, awkward_dir)
     assert_same_table(incremental.read_subject_hours(spark, path()), expected)
-    assert_same_table(spark.read.parquet(path("rejects/readings")), readings.where(F.isnull("time")))
+    quarantined = spark.read.parquet(path("rejects/readings"))
+    assert_same_table(quarantined, readings.where(F.isnull("time")))
 
 
 def test_the_rollup_counts_each_batch_once_however_it_is_offered(spark, table, path, awkward_dir):

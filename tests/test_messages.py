@@ -47,7 +47,10 @@ def test_only_one_complete_array_or_object_is_decodable(spark):
 
 def test_randomly_damaged_payloads_decode_like_python(spark):
     rng = random.Random(1)
-    seeds = ['[{"id": 1.50, "bpm": NaN, "x": {"id": [2e1, "a\\"b"]}}, null]', '{"bmi":-7,"age":"3"}']
+    seeds = [
+        '[{"id": 1.50, "bpm": NaN, "x": {"id": [2e1, "a\\"b"]}}, null]',
+        '{"bmi":-7,"age":"3"}',
+    ]
     damaged = set()
     while len(damaged) < 1500:
         text = rng.choice(seeds)
@@ -72,12 +75,14 @@ def test_keys_match_exactly_and_the_last_repeat_counts(spark):
 
 
 def test_quoted_records_unpack_to_themselves(spark):
-    assert values(unpack(messages(spark, [[RECORD, RECORD]])), *FIELDS) == [tuple(RECORD.values())] * 2
+    unpacked = unpack(messages(spark, [[RECORD, RECORD]]))
+    assert values(unpacked, *FIELDS) == [tuple(RECORD.values())] * 2
 
 
 def test_one_bad_byte_spoils_a_message(spark):
     payload = json.dumps([RECORD]).encode().replace(b"ann", b"an\xff")
-    assert values(dead_letters(messages(spark, [payload])), "reason", "value") == [("not_utf8", payload)]
+    dead = dead_letters(messages(spark, [payload]))
+    assert values(dead, "reason", "value") == [("not_utf8", payload)]
 
 
 def test_dead_letters_give_the_first_reason_that_applies(spark):
@@ -120,7 +125,8 @@ def test_a_reading_needs_its_keys_and_two_more_fields(spark):
 
 
 def test_blank_label_rules_take_nan_for_text(spark):
-    records = frame(spark, "wire_readings", [KEYS | {"id": "", "age": "NaN", "bmi": '"NaN"', "gender": ""}])
+    record = KEYS | {"id": "", "age": "NaN", "bmi": '"NaN"', "gender": ""}
+    records = frame(spark, "wire_readings", [record])
     assert conform(records).isEmpty()
     kept = conform(records, BLANK_LABEL_RULES)
     assert values(kept, "id", "age", "gender", "bmi") == [("", "NaN", None, '"NaN"')]

@@ -53,7 +53,8 @@ def ridge_fills(readings):
     known = used.bpm.notna().to_numpy()
     design = pd.get_dummies(used[["id", "time"]].astype(str)).to_numpy(float)
     seen, mean = design[known], used.bpm.mean()
-    effects = np.linalg.solve(seen.T @ seen + np.eye(seen.shape[1]), seen.T @ (used.bpm[known] - mean))
+    penalised = seen.T @ seen + np.eye(seen.shape[1])
+    effects = np.linalg.solve(penalised, seen.T @ (used.bpm[known] - mean))
     has_both = design @ seen.any(axis=0) == 2
     fills = np.where(has_both, mean + design @ effects, None)
     return dict(zip(used.reading_id[~known], fills[~known]))
@@ -66,10 +67,11 @@ def test_effects_reach_the_minimum(spark, any_data_dir):
 
 
 def test_effects_of_too_many_slots_are_found_by_iteration(spark):
-    bpm = {("a", 0): 60.0, ("a", 1): 64.0, ("b", 1): 90.0, ("b", 2): 250.0, ("c", 2): 71.0, ("c", 3): 55.0}
+    bpm = {("a", 0): 60.0, ("a", 1): 64.0, ("b", 1): 90.0, ("b", 2): 250.0}
+    bpm |= {("c", 2): 71.0, ("c", 3): 55.0}
     gaps = dict.fromkeys([("a", 3), ("c", 0), ("stranger", 0), ("a", 9)])
     cells = [*bpm.items(), *gaps.items(), (("a", 0), 61.0)]
-    rows = frame(spark, "batch_readings", [reading(hour, id=who, bpm=x) for (who, hour), x in cells])
+    rows = frame(spark, "batch_readings", [reading(h, id=who, bpm=x) for (who, h), x in cells])
     found = values(fill_from_effects(rows, max_direct_slots=2), "reading_id", "bpm_fill")
     assert dict(found) == pytest.approx(ridge_fills(rows.toPandas()), abs=1e-7)
 
@@ -77,7 +79,8 @@ def test_effects_of_too_many_slots_are_found_by_iteration(spark):
 def test_chained_fills_keep_the_spread_and_correlations_of_hidden_values(spark):
     rng = np.random.default_rng(0)
     effort = rng.normal(size=(20_000, 1))
-    truth = pd.DataFrame(100 + 10 * effort + rng.normal(size=(20_000, 5)) * [20, 5, 2, 8, 2], columns=MEASURES)
+    noise = rng.normal(size=(20_000, 5)) * [20, 5, 2, 8, 2]
+    truth = pd.DataFrame(100 + 10 * effort + noise, columns=MEASURES)
     hidden = truth.mask(rng.random(truth.shape) < 0.4)
     rows = spark.createDataFrame(hidden.reset_index(names="reading_id"))
     filled = fill_jointly(rows).orderBy("reading_id").toPandas()[list(MEASURES)]
@@ -112,7 +115,8 @@ def test_learned_calories_beat_the_mean_on_later_dates(spark, data_root):
 def test_held_out_calories_do_not_reach_the_model(spark, awkward_dir, tmp_path):
     readings = read_table(spark, awkward_dir, "batch_readings")
     is_last_date = F.col("date") == readings.agg(F.max("date")).first()[0]
-    altered = readings.withColumn("calories", F.when(is_last_date, 5.0).otherwise(F.col("calories")))
+    other_calories = F.when(is_last_date, 5.0).otherwise(F.col("calories"))
+    altered = readings.withColumn("calories", other_calories)
     first, second = (
         values(predict_calories(rows, str(tmp_path / name)), "reading_id", "predicted")
         for name, rows in {"first": readings, "second": altered.repartition(3)}.items()
@@ -122,7 +126,8 @@ def test_held_out_calories_do_not_reach_the_model(spark, awkward_dir, tmp_path):
 
 def test_without_known_calories_the_prediction_is_zero(spark, tmp_path):
     rows = frame(spark, "batch_readings", [reading(calories=None), reading(calories=math.nan)])
-    assert values(predict_calories(rows, str(tmp_path / "m")), "role", "predicted") == [("fill", 0)] * 2
+    predicted = predict_calories(rows, str(tmp_path / "model"))
+    assert values(predicted, "role", "predicted") == [("fill", 0)] * 2
 
 
 def test_learned_bands_beat_the_commonest_band(spark, data_root):
@@ -138,7 +143,8 @@ def test_a_subjects_own_band_does_not_reach_their_prediction(spark, data_root):
     subject, _, predicted = bmi.predict_bands(readings).first()
     is_subject = F.col("id") == subject
     relabelled = readings.withColumn("bmi", F.when(is_subject, "unique").otherwise(F.col("bmi")))
-    assert values(bmi.predict_bands(relabelled).where(is_subject)) == [(subject, "unique", predicted)]
+    again = bmi.predict_bands(relabelled).where(is_subject)
+    assert values(again) == [(subject, "unique", predicted)]
 
 
 @pytest.mark.parametrize(
@@ -173,12 +179,14 @@ def test_rhythm_clusters_rival_the_best_of_ten_starts(spark, data_root, seeding_
     offsets = profiles - profiles.groupby(found.cluster).transform("mean")
     assert np.allclose(found.sq_distance, (offsets**2).sum(axis=1))
     rng = np.random.default_rng(1)
-    assert found.sq_distance.sum() <= 1.05 * min(lloyd_cost(profiles.to_numpy(), rng) for _ in range(10))
+    best_of_ten = min(lloyd_cost(profiles.to_numpy(), rng) for _ in range(10))
+    assert found.sq_distance.sum() <= 1.05 * best_of_ten
 
 
 def test_equal_rhythms_share_a_cluster(spark, empty_dir):
     rows = [reading(h, id=f"s{i}", steps=int(h % 2 == i % 2)) for i in range(5) for h in range(24)]
-    found = rhythms.cluster_profiles(rhythms.activity_profiles(frame(spark, "batch_readings", rows)))
+    profiles = rhythms.activity_profiles(frame(spark, "batch_readings", rows))
+    found = rhythms.cluster_profiles(profiles)
     assert values(found, "cluster", order="id") in ([0, 1, 0, 1, 0], [1, 0, 1, 0, 1])
     assert set(values(found, "sq_distance")) == {0}
     assert models.daily_rhythm_clusters(spark, empty_dir).isEmpty()
@@ -195,7 +203,12 @@ def test_mahalanobis_scores(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     ("distance", "n_rows", "is_defined"),
-    [("distance * 1e-9", 99, True), ("0.1D", 99, False), ("0.7 * steps", 99, False), ("distance", 4, False)],
+    [
+        ("distance * 1e-9", 99, True),
+        ("0.1D", 99, False),
+        ("0.7 * steps", 99, False),
+        ("distance", 4, False),
+    ],
 )
 def test_a_singular_model_scores_nothing(spark, tmp_path, distance, n_rows, is_defined):
     noise = np.random.default_rng(0).normal(70, 9, (n_rows, len(VARIABLES)))

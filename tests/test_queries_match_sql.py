@@ -6,8 +6,8 @@ from importlib import import_module
 
 import pytest
 
-from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS
-from tests.support import assert_same_table, run_sql, settings
+from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS, temporary_settings
+from tests.support import assert_same_table, run_sql
 
 AREAS = ("cleaning", "history", "ingest", "repair", "store", "monitoring", "steps")
 
@@ -40,7 +40,7 @@ def test_on_awkward_tables_in_an_unfriendly_session(spark, awkward_dir, query, s
     }
     expected = run_sql(sql, awkward_dir)
     assert expected.num_rows > 0
-    with settings(spark, unfriendly):
+    with temporary_settings(spark, unfriendly):
         assert_same_table(query(spark, awkward_dir), expected)
 
 

@@ -30,9 +30,10 @@ def test_gaps_are_filled_with_means_taken_after_capping(spark, either_path):
     blank = dict.fromkeys((*MEASURES, "bmi"))
     *unchanged, capped, filled = repaired(spark, {"one": [*usual, outlier, blank]})["one"]
 
-    assert [(row.calories, row.steps) for row in unchanged] == [(r["calories"], r["steps"]) for r in usual]
+    assert [{name: row[name] for name in usual[0]} for row in unchanged] == usual
     assert [capped[name] for name in MEASURES] == pytest.approx([-1.5, 270, 5, 189.453175, -70])
-    assert [filled[name] for name in MEASURES] == pytest.approx([-1.5, 74.545455, 5, 80.85938, 125.454545])
+    means = [-1.5, 74.545455, 5, 80.85938, 125.454545]
+    assert [filled[name] for name in MEASURES] == pytest.approx(means)
     assert filled.bmi == "21.0"
 
 
@@ -49,7 +50,8 @@ def test_degenerate_batches(spark, either_path):
         },
     )
     assert [(row.bpm, row.temperature) for row in found["alone"]] == [(250, 36)]
-    assert {(r.bpm, r.age, r.gender, r.bmi) for r in found["no values"]} == {(0, "<30", "MALE", None)}
+    defaults = {(row.bpm, row.age, row.gender, row.bmi) for row in found["no values"]}
+    assert defaults == {(0, "<30", "MALE", None)}
     assert {row.bpm for row in found["not finite"]} == {60}
     assert (found["no spread"][-1].steps, found["no spread"][-1].temperature) == (0, 36)
     assert {row.gender for row in found["mostly gaps"]} == {"male"}
@@ -71,8 +73,9 @@ def test_window_quartiles_are_exact_for_every_size(spark):
     sizes = spark.range(1, 41).union(spark.range(120_001, 120_005)).withColumnRenamed("id", "n")
     rows = sizes.select("n", F.explode(F.sequence(F.lit(1), "n")).alias("steps"))
     tight = replace(STANDARD_RULES, iqr_factor=0.0)
-    bounds = repair_bounded_groups(rows, ["n"], tight).groupBy("n").agg(F.min("steps"), F.max("steps"))
-    assert all((low, high) == (math.ceil(n / 4), math.ceil(3 * n / 4)) for n, low, high in bounds.collect())
+    capped = repair_bounded_groups(rows, ["n"], tight)
+    for n, low, high in capped.groupBy("n").agg(F.min("steps"), F.max("steps")).collect():
+        assert (low, high) == (math.ceil(n / 4), math.ceil(3 * n / 4))
 
 
 def test_the_draw_is_uniform_over_distinct_values_and_fixed_by_the_seed(spark):

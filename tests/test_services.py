@@ -20,9 +20,10 @@ from pyspark.sql.datasource import (
 from pulsemend import cli
 from pulsemend.plans import cleaning, cleaning_sql
 from pulsemend.schema import TIMED_FIELDS
+from pulsemend.session import temporary_settings
 from pulsemend.sources import services
 from pulsemend.sources.tables import table_path
-from tests.support import RECORD, assert_same_table, frame, reading, run_sql, settings, values
+from tests.support import RECORD, assert_same_table, frame, reading, run_sql, values
 from tests.test_history import HEADER, LINE
 
 
@@ -94,7 +95,8 @@ def test_cleaning_from_a_broker_into_a_document_database(spark, tmp_path, monkey
     monkeypatch.setenv("MONGODB_URI", "mongodb://user:made-up@db.invalid")
     monkeypatch.setenv("KAFKA_OPTIONS", '{"kafka.security.protocol": "SSL"}')
     source = "kafka://a.invalid:9092,b.invalid:9092/heart,sleep"
-    cli.main(["clean", source, "mongodb:health.readings", str(tmp_path / "progress"), "--limit", "9"])
+    checkpoint = str(tmp_path / "progress")
+    cli.main(["clean", source, "mongodb:health.readings", checkpoint, "--limit", "9"])
 
     assert broker()[0] == {
         "kafka.bootstrap.servers": "a.invalid:9092,b.invalid:9092",
@@ -106,7 +108,8 @@ def test_cleaning_from_a_broker_into_a_document_database(spark, tmp_path, monkey
     options, documents = database()
     assert options["connection.uri"] == "mongodb://user:made-up@db.invalid"
     assert (options["database"], options["collection"]) == ("health", "readings")
-    assert sorted((d["_id"], d["bpm"]) for d in documents) == [("heart:3:1:0", 70), ("heart:3:1:1", 70)]
+    assert sorted(document["_id"] for document in documents) == ["heart:3:1:0", "heart:3:1:1"]
+    assert {document["bpm"] for document in documents} == {70}
 
 
 def test_publishing_to_a_broker_keys_messages_by_slot(spark, tmp_path):
@@ -144,7 +147,7 @@ def test_a_subscription_names_topics_or_a_pattern():
 
 
 def test_rehearsed_documents_hold_the_clean_readings(spark, any_data_dir):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         documents = cleaning.stream_clean_live_services(spark, any_data_dir)
         expected = run_sql(cleaning_sql.STREAM_CLEAN_TO_STORE, any_data_dir)
         assert_same_table(documents.drop("_id"), expected)

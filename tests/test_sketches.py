@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from pulsemend.jobs.store import publish_sample
 from pulsemend.operators import sketches
 from pulsemend.plans import store
+from pulsemend.plans.sql_parts import each
 from pulsemend.schema import MEASURES, TIMED_FIELDS
 from pulsemend.sources.tables import read_table
 from tests.plain import near_quantile, present
-from tests.support import frame, reading, run_sql, values
+from tests.support import DAY, frame, reading, run_sql, values
 
 
 def test_trailing_quartiles(spark, any_data_dir):
     readings = run_sql("FROM batch_readings", any_data_dir).to_pandas()
     estimates = store.quantile_summary_rollup(spark, any_data_dir).collect()
     assert len(estimates) == readings.date.nunique() * len(MEASURES)
-    weeks = {d: readings[readings.date.between(d - timedelta(6), d)] for d in readings.date.unique()}
+    dates = readings.date
+    weeks = {day: readings[dates.between(day - timedelta(6), day)] for day in dates.unique()}
     for day, measure, n, *quartiles in estimates:
         ascending = sorted(present(weeks[day][measure]))
         assert n == len(ascending)
@@ -28,18 +30,20 @@ def test_trailing_quartiles(spark, any_data_dir):
 
 
 def test_a_week_without_values_has_no_quartiles(spark):
-    rows = frame(spark, "batch_readings", [reading(0), reading(6 * 24, bpm=None), reading(7 * 24, bpm=None)])
-    weeks = sketches.trailing_quartiles(sketches.daily_quantile_sketches(rows)).where("measure = 'bpm'")
+    days = [reading(0), reading(6 * 24, bpm=None), reading(7 * 24, bpm=None)]
+    daily = sketches.daily_quantile_sketches(frame(spark, "batch_readings", days))
+    weeks = sketches.trailing_quartiles(daily).where("measure = 'bpm'")
     assert values(weeks, "n", "median", order="date") == [(1, 70), (1, 70), (0, None)]
 
 
 def test_sketches_stay_small_and_accurate_on_many_rows(spark):
     rows = spark.range(2_000_000).select(
-        "id", F.lit("2024-02-12").cast("date").alias("date"), *[F.col("id").alias(m) for m in MEASURES]
+        "id", F.lit(DAY).alias("date"), *[F.col("id").alias(name) for name in MEASURES]
     )
     daily = sketches.daily_quantile_sketches(rows)
     assert max(map(len, values(daily, "sketch"))) < 60_000
-    assert values(sketches.trailing_quartiles(daily), "q1") == pytest.approx([500_000] * 5, abs=20_000)
+    first_quartiles = values(sketches.trailing_quartiles(daily), "q1")
+    assert first_quartiles == pytest.approx([500_000] * 5, abs=20_000)
     assert sketches.active_subjects(rows).first()[1:] == pytest.approx([2_000_000] * 3, rel=0.03)
 
 
@@ -65,7 +69,7 @@ def test_a_sample_is_exact_in_size_uniform_and_fixed_by_its_seed(spark):
 
 def test_the_sample_profile_resembles_the_store(spark, any_data_dir):
     gap = """('', 'NaN', '"NaN"', 'nan', '-nan', 'inf', '-inf')"""
-    shares = ", ".join(f"avg(coalesce({f}::TEXT NOT IN {gap}, false)::INT) {f}_" for f in TIMED_FIELDS)
+    shares = each(f"avg(coalesce(@::TEXT NOT IN {gap}, false)::INT) AS @_", TIMED_FIELDS)
     (true,) = run_sql(f"SELECT count(*) n, {shares} FROM stored_readings", any_data_dir).to_pylist()
     profile = store.store_sample_profile(spark, any_data_dir)
     assert set(values(profile, "n_docs", "n_sampled")) == {(true["n"], min(true["n"], 5000))}

@@ -40,7 +40,8 @@ class Scene:
 
     def __init__(self, spark, folder: Path, table: str):
         self.spark, self.table, self.inbox = spark, table, folder / "inbox"
-        self.out, self.side, self.checkpoint = (str(folder / n) for n in ("out", "side", "progress"))
+        self.out, self.side = str(folder / "out"), str(folder / "side")
+        self.checkpoint = str(folder / "checkpoint")
         self.inbox.mkdir()
 
     def deliver(self, rows):
@@ -142,7 +143,8 @@ def test_any_order_a_crash_and_a_restart_change_nothing(
     spark, awkward_dir, tmp_path, crash_after_second_batch, job
 ):
     table, start, read, sql = JOBS[job]
-    scene, documents = Scene(spark, tmp_path, table), read_table(spark, awkward_dir, "stored_readings")
+    scene = Scene(spark, tmp_path, table)
+    documents = read_table(spark, awkward_dir, "stored_readings")
     first, second, third = shuffled_thirds(awkward_dir, table)
     scene.deliver(first)
     scene.deliver(second)
@@ -162,7 +164,8 @@ def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     def sessions_after(*hours):
         scene.deliver([reading(hour) for hour in hours])
         periods.track_wear_sessions(scene.stream(), scene.out, scene.checkpoint).awaitTermination()
-        return values(periods.read_wear_sessions(spark, scene.out), "first_time", "last_time", "n_rows")
+        sessions = periods.read_wear_sessions(spark, scene.out)
+        return values(sessions, "first_time", "last_time", "n_rows")
 
     assert sessions_after(0, 1, 5) == [(at(0), at(1), 2), (at(5), at(5), 1)]
     assert sessions_after(3) == [(at(0), at(5), 4)]
@@ -206,7 +209,8 @@ def test_batches_without_readings_are_reported_and_stop_nothing(spark, tmp_path)
     ).awaitTermination()
 
     assert counts == [(0, 0), (1, 0), (2, 2)]
-    assert values(spark.read.parquet(scene.side), "batch_id", "n_rows", "bpm_mean", "bmi_values") == [
+    profiles = spark.read.parquet(scene.side)
+    assert values(profiles, "batch_id", "n_rows", "bpm_mean", "bmi_values") == [
         (0, 0, 0.0, []),
         (1, 0, 0.0, []),
         (2, 2, 70.0, ["19.0", "21.0"]),
@@ -247,14 +251,17 @@ def test_a_new_checkpoint_does_not_overwrite_earlier_batches(spark, tmp_path):
 
 def test_a_running_job_picks_up_later_deliveries(spark, tmp_path):
     scene = Scene(spark, tmp_path, "topic_messages")
-    job = cleaner.clean_per_message(spark, str(scene.inbox), scene.out, scene.checkpoint, every="0 seconds")
+    job = cleaner.clean_per_message(
+        spark, str(scene.inbox), scene.out, scene.checkpoint, every="0 seconds"
+    )
     try:
         frame(spark, MESSAGE, [message([RECORD])]).write.mode("append").parquet(str(scene.inbox))
         job.processAllAvailable()
         assert job.isActive
     finally:
         job.stop()
-    assert values(BatchTable(scene.out).read(spark, "id string, stream string")) == [("ann", job.id)]
+    stored = BatchTable(scene.out).read(spark, "id string, stream string")
+    assert values(stored) == [("ann", job.id)]
 
 
 def test_a_checkpoint_is_required(spark, tmp_path):

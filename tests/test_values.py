@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions import clock
 from pulsemend.functions import values as v
-from tests.support import frame, settings, values
+from pulsemend.session import temporary_settings
+from tests.support import frame, values
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -21,15 +22,17 @@ def check(request, spark):
         assert dict(zip(cases, found)) == cases
 
     zone = "America/New_York"
-    with settings(spark, {"spark.sql.ansi.enabled": request.param, "spark.sql.session.timeZone": zone}):
+    overrides = {"spark.sql.ansi.enabled": request.param, "spark.sql.session.timeZone": zone}
+    with temporary_settings(spark, overrides):
         yield run
 
 
 def test_numbers_are_finite_decimals(check):
-    readable = {"134.0": 134.0, " 71.5 ": 71.5, "1.2e2": 120.0, "+.5": 0.5, "5.": 5.0, "-1E-2": -0.01}
+    readable = {"134.0": 134, " 71.5 ": 71.5, "1.2e2": 120, "+.5": 0.5, "5.": 5, "-1E-2": -0.01}
     readable |= {"1.7976931348623157e308": 1.7976931348623157e308, "1e-999": 0.0}
-    junk = [None, "", " ", "NaN", '"NaN"', "Infinity", "inf", "1e999", "-1e999", "12,5", "err", "1d"]
-    junk += ["1f", "0x1p3", "1 2", "--", ".", "e5", "1e", "1-2", "7\n", "\t7", "٣", "9" * 400]
+    junk = [None, "", " ", "NaN", '"NaN"', "Infinity", "inf", "1e999", "-1e999", "12,5", "1d"]
+    junk += ["1f", "err", "0x1p3", "1 2", "--", ".", "e5", "1e", "1-2", "7\n", "\t7", "٣"]
+    junk += ["9" * 400]
     check(v.parse_number("x"), "string", readable | dict.fromkeys(junk))
 
 
@@ -60,7 +63,7 @@ def test_clamp_keeps_null_and_ignores_a_null_fence(check):
 
 
 def test_a_reading_floors_its_hour_even_where_the_zone_skips_it(check):
-    cases = {2.9: datetime(2024, 3, 10, 2), 0.0: datetime(2024, 3, 10), 23.9: datetime(2024, 3, 10, 23)}
+    cases = {hour: datetime(2024, 3, 10, int(hour)) for hour in (0.0, 2.9, 23.9)}
     impossible = dict.fromkeys([24.0, -0.5, -1.0, 123.0, 1e300, math.inf, math.nan, None])
     check(clock.reading_time(F.lit("2024-03-10").cast("date"), "x"), "double", cases | impossible)
 
@@ -74,6 +77,7 @@ def test_clock_arithmetic_ignores_daylight_saving(check):
     skipped, before_1970 = datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59)
     starts = {skipped: datetime(2024, 3, 10, 2), before_1970: datetime(1969, 12, 31, 23)}
     check(clock.start_of_hour("x"), "timestamp_ntz", starts)
-    check(clock.seconds_between(clock.start_of_hour("x"), "x"), "timestamp_ntz", {skipped: 1800.000001})
+    past_the_hour = clock.seconds_between(clock.start_of_hour("x"), "x")
+    check(past_the_hour, "timestamp_ntz", {skipped: 1800.000001})
     there_and_back = clock.utc_clock(F.timestamp_micros(clock.epoch_microseconds("x")))
     check(there_and_back, "timestamp_ntz", {time: time for time in starts})
