@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,28 +44,30 @@ def pack_by_size(rows: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFra
     """
     shard_rows = max(max_bytes // _LIMIT_BYTES_PER_SHARD_RECORD, 1)
 
-    def dealt(part: DataFrame) -> DataFrame:
+    def pack(part: DataFrame, together: Sequence[str] = ("slot",)) -> DataFrame:
+        # Rows are shuffled before they are encoded, while they are a third of the size.
+        records = _with_record(part.repartition(*together)).select(*together, "_record")
+        messages = aggregate(
+            _with_message_number(records, together, max_bytes),
+            [*together, "_message"],
+            n_records=F.count("*").cast("int"),
+            value=encode_array(F.collect_list("_record")).cast("binary"),
+        )
+        return messages.select("slot", "n_records", "value")
+
+    def pack_in_shards(part: DataFrame) -> DataFrame:
         shards = aggregate(part, ["slot"], _shards=F.ceil(F.count("*") / shard_rows))
         # Unlike a hash of the content, the position also spreads a slot of identical copies.
         numbered = part.withColumn("_place", F.monotonically_increasing_id())
-        placed = attach(numbered, shards, ["slot"])
         shard = F.pmod(F.xxhash64("_place"), F.col("_shards"))
-        return placed.withColumn("_shard", shard).drop("_place", "_shards")
-
-    sharded = by_group_size(rows, ["slot"], lambda part: part.withColumn("_shard", F.lit(0)), dealt)
-    gathered = sharded.repartition("slot", "_shard")
-    records = _with_record(gathered).select("slot", "_shard", "_record")
-    messages = aggregate(
-        _with_message_number(records, max_bytes),
-        ["slot", "_shard", "_message"],
-        n_records=F.count("*").cast("int"),
-        value=encode_array(F.collect_list("_record")).cast("binary"),
-    )
-    return messages.drop("_shard", "_message")
+        dealt = attach(numbered, shards, ["slot"]).withColumn("_shard", shard)
+        return pack(dealt, ["slot", "_shard"])
+
+    return by_group_size(rows, ["slot"], pack, pack_in_shards)
 
 
-def _with_message_number(records: DataFrame, max_bytes: int) -> DataFrame:
-    """Add ``_message``, which cuts the records of each shard into messages by their running size.
+def _with_message_number(records: DataFrame, together: Sequence[str], max_bytes: int) -> DataFrame:
+    """Add ``_message``, which cuts the records of each group into messages by their running size.
 
     A record joins the message in which it starts, so messages stop short by the longest record.
     Bulky records would make that wasteful, and get a message each.
@@ -72,7 +76,7 @@ def _with_message_number(records: DataFrame, max_bytes: int) -> DataFrame:
     room, size = max_bytes - 1, F.col("_size")
     is_bulky = size > room // 4
     packed_size = F.when(~is_bulky, size)
-    in_order = Window.partitionBy("slot", "_shard").orderBy("_size")
+    in_order = Window.partitionBy(*together).orderBy("_size")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     start = F.sum(packed_size).over(so_far) - size

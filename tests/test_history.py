@@ -147,7 +147,7 @@ def test_a_slot_is_split_only_when_it_outgrows_a_message(spark):
     assert len(parts) > 1 and max(map(len, parts)) < len(whole)
 
 
-def test_a_huge_slot_is_packed_tightly_and_loses_nothing(spark):
+def test_a_huge_slot_is_packed_tightly_and_loses_nothing(spark, either_path):
     rng = random.Random(2)
     ids = ["copy"] * 1500 + ["é" * rng.randrange(60) for _ in range(500)] + ["x" * 900, "y" * 3000]
     rows = history.slotted(frame(spark, "history_rows", [row(id=name) for name in ids]))

@@ -29,7 +29,7 @@ def test_conforming_messages_is_one_pass_without_python(table):
     plan = plan_of(conform(unpack(table("topic_messages"))))
     assert shuffles(plan) == 0
     assert plan.count("from_json(") == 1
-    assert len(re.findall(r"try_cast\(bpm#", plan)) == 1
+    assert len(re.findall(r"try_cast\([\w#.]*bpm", plan)) == 1
     assert "Python" not in plan
 
 
