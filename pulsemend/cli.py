@@ -32,6 +32,7 @@ from pulsemend.rules import BLANK_LABEL_RULES, STANDARD_RULES, CleaningRules
 from pulsemend.schema import MESSAGE
 from pulsemend.session import build_session
 from pulsemend.sources import services
+from pulsemend.sources.csv_export import Export
 from pulsemend.sources.feeds import stream_files
 from pulsemend.sources.tables import TABLE_SCHEMAS
 from pulsemend.streaming import cleaner, landing
@@ -99,12 +100,14 @@ def archive(args: argparse.Namespace) -> None:
 
 def publish(args: argparse.Namespace) -> None:
     """Publish a CSV history export as hourly JSON messages."""
-    publish_history(build_session(), args.export, _target(args.topic), args.quarantine)
+    spark = build_session()
+    publish_history(spark, _export(spark, args), _target(args.topic), args.quarantine)
 
 
 def replay(args: argparse.Namespace) -> None:
     """Take a CSV history export through messages and the cleaner into a store."""
-    replay_history(build_session(), args.export, _target(args.store), args.work, rules=_rules(args))
+    spark = build_session()
+    replay_history(spark, _export(spark, args), _target(args.store), args.work, rules=_rules(args))
 
 
 def backfill(args: argparse.Namespace) -> None:
@@ -163,9 +166,12 @@ def _parser() -> argparse.ArgumentParser:
     add(dead_letters, stream, rules)
     add(archive, stream).add_argument("--preview", action="store_true", help="print each batch")
 
-    export = "a folder of CSV files"
-    add(publish, export=export, topic="a folder or kafka:// address", quarantine="for rejects")
-    add(replay, rules, export=export, store="the location to append to", work="a new folder")
+    export = argparse.ArgumentParser(add_help=False)
+    export.add_argument("export", help="a CSV file, or a folder of them")
+    export.add_argument("--infer", action="store_true", help="take the columns from the files")
+    add(publish, export, topic="a folder or a kafka:// address", quarantine="a new folder")
+    add(replay, export, rules, store="the location to append to", work="a new folder")
+
     days = add(backfill, rules, records="a table of landed records", table="the clean table")
     days.add_argument("--first-day", type=date.fromisoformat)
     days.add_argument("--last-day", type=date.fromisoformat)
@@ -182,6 +188,10 @@ def _rules(args: argparse.Namespace) -> CleaningRules:
     return replace(BLANK_LABEL_RULES if args.blank_labels else STANDARD_RULES, seed=args.seed)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> Export:
+    return Export.inferred(spark, args.export) if args.infer else Export(args.export)
+
+
 def _open_messages(
     spark: SparkSession, args: argparse.Namespace
 ) -> tuple[DataFrame, Sequence[str]]:

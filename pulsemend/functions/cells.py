@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulsemend.functions.values import as_column
+from pulsemend.functions.values import as_column, quoted
 
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 # Left unset, the escape's own escape is NUL, which would vanish from quoted cells. A line break
@@ -28,4 +28,4 @@ def has_cells(line: Column | str, count: int) -> Column:
 
 def split_cells(line: Column | str, names: Iterable[str]) -> Column:
     """A well-formed line as a struct of unquoted texts. A backslash is an ordinary character."""
-    return F.from_csv(line, ", ".join(f"`{name}` string" for name in names), _DIALECT)
+    return F.from_csv(line, ", ".join(f"{quoted(name)} string" for name in names), _DIALECT)

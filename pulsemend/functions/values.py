@@ -110,3 +110,13 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def as_column(value: Column | str) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def column_named(name: str) -> Column:
+    """The column with exactly this name, which in an export may hold dots or backticks."""
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """The name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"

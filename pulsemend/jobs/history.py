@@ -9,13 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsemend.functions.values import column_named
 from pulsemend.operators import history
 from pulsemend.operators.groups import aggregate
 from pulsemend.operators.packing import MAX_MESSAGE_BYTES, pack_by_size
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import FIELDS, SLOT_MESSAGE
-from pulsemend.session import checkpoint, stage
-from pulsemend.sources.csv_export import read_lines, rejected_lines, typed_cells
+from pulsemend.session import checkpointed, stage
+from pulsemend.sources.csv_export import Export, rejected_lines, typed_cells
 from pulsemend.sources.files import write_table
 from pulsemend.sources.services import ConnectorSink
 from pulsemend.sources.sinks import Sink
@@ -33,27 +34,22 @@ class Publication:
 
 
 def load_export(
-    spark: SparkSession,
-    export: str,
-    quarantine: str,
-    *,
-    line_end: str | None = None,
-    strict_headers: bool = False,
+    spark: SparkSession, export: Export, quarantine: str, *, strict_headers: bool = False
 ) -> DataFrame:
-    """The typed rows of the CSV files under ``export``. Lines that do not fit go to ``quarantine``.
+    """The typed rows of an export. Lines that do not fit its layout go to ``quarantine``.
 
     A header that differs from the schema is quarantined and logged, or with ``strict_headers``
     raises a ``ValueError``.
     """
-    lines = read_lines(spark, export, line_end)
-    rejected = write_table(rejected_lines(lines), quarantine)
+    lines = export.lines(spark)
+    rejected = write_table(rejected_lines(lines, export.layout), quarantine)
     wrong_header = rejected.where(F.col("reason") == "wrong_header").first()
     if wrong_header:
         complaint = f"the header of {wrong_header.file_name} does not match the declared schema"
         if strict_headers:
             raise ValueError(complaint)
         log.warning("%s; see %s for all such lines", complaint, quarantine)
-    return typed_cells(lines)
+    return typed_cells(lines, export.layout)
 
 
 def prune_columns(table: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -61,14 +57,14 @@ def prune_columns(table: DataFrame, path: str, keep: Sequence[str] = ()) -> Data
 
     Columns in ``keep`` are written however sparse they are.
     """
-    density = checkpoint(history.column_density(table.drop("row_index")))
+    density = checkpointed(history.column_density(table.drop("row_index")))
     verdicts = density.collect()
     too_sparse = [v.column_name for v in verdicts if v.required and not v.kept]
     if too_sparse:
         log.warning("required columns are too sparse: %s", ", ".join(too_sparse))
     wanted = {v.column_name for v in verdicts if v.kept}.union(keep)
     if wanted:
-        columns = [history.column_named(name) for name in table.columns if name in wanted]
+        columns = [column_named(name) for name in table.columns if name in wanted]
         table.select(*columns).write.parquet(path)
     return density
 
@@ -96,11 +92,10 @@ def write_in_time_order(rows: DataFrame, path: str) -> DataFrame:
 
 def publish_history(
     spark: SparkSession,
-    export: str,
+    export: Export,
     topic: ConnectorSink | str,
     quarantine: str,
     *,
-    line_end: str | None = None,
     max_bytes: int = MAX_MESSAGE_BYTES,
 ) -> Publication:
     """Publish a CSV export, from its first hour with calories on, as one JSON message per hour.
@@ -108,7 +103,7 @@ def publish_history(
     ``topic`` is a broker's sink or a folder that stands in for it. Malformed lines and rows without
     a slot go to ``lines`` and ``rows`` under ``quarantine``. The CSV is typed only once.
     """
-    typed = load_export(spark, export, f"{quarantine}/lines", line_end=line_end)
+    typed = load_export(spark, export, f"{quarantine}/lines")
     rows = stage(history.with_slot(typed), "history")
     write_table(rows.where(F.isnull("slot")).drop("slot"), f"{quarantine}/rows")
 
@@ -128,11 +123,10 @@ def publish_history(
 
 def replay_history(
     spark: SparkSession,
-    export: str,
+    export: Export,
     store: Sink | str,
     work: str,
     *,
-    line_end: str | None = None,
     max_bytes: int = MAX_MESSAGE_BYTES,
     rules: CleaningRules = STANDARD_RULES,
 ) -> Publication:
@@ -141,9 +135,7 @@ def replay_history(
     The messages, the quarantine and the stream's checkpoint are kept under ``work``.
     """
     topic = f"{work}/topic"
-    published = publish_history(
-        spark, export, topic, f"{work}/quarantine", line_end=line_end, max_bytes=max_bytes
-    )
+    published = publish_history(spark, export, topic, f"{work}/quarantine", max_bytes=max_bytes)
     # The topic is complete by now. Without a limit per trigger, no slot is torn between batches.
     messages = spark.readStream.schema(SLOT_MESSAGE).parquet(topic)
     clean_per_slot(spark, messages, store, f"{work}/checkpoint", rules=rules).awaitTermination()

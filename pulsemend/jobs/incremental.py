@@ -12,6 +12,7 @@ from pulsemend.functions.values import finite
 from pulsemend.operators import rollup
 from pulsemend.operators.groups import latest
 from pulsemend.schema import LABELS, MEASURES
+from pulsemend.session import checkpointed
 from pulsemend.sources.files import KeyedTable, append_missing, day_partition, month_partition
 
 _HOUR_KEY = ("id", "time")
@@ -57,7 +58,7 @@ def create_rollup(documents: DataFrame, path: str) -> None:
 
 def add_to_rollup(readings: DataFrame, path: str) -> None:
     """Merge whole batches into the rollup, reading nothing but them and the rollup."""
-    _rollup(path).merge(rollup.batch_moments(readings), rollup.merge_batches)
+    _rollup(path).merge(checkpointed(rollup.batch_moments(readings)), rollup.merge_batches)
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pulsemend.operators.conform import conform, is_usable, with_verdict
 from pulsemend.operators.groups import broadcast_if_small
 from pulsemend.operators.offsets import misread_messages
 from pulsemend.rules import STANDARD_RULES, CleaningRules
-from pulsemend.session import checkpoint
+from pulsemend.session import checkpointed
 from pulsemend.sources.files import append_missing, write_table
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def queue_skipped(messages: DataFrame, consumed: DataFrame, replay: str) -> Data
     Returns every message that was not read exactly once. Payloads stay out of that search, and are
     fetched only for the skipped messages.
     """
-    misread = checkpoint(misread_messages(messages, consumed))
+    misread = checkpointed(misread_messages(messages, consumed))
     skipped = broadcast_if_small(misread.where(F.col("status") == "skipped").select("message_id"))
     append_missing(messages.join(skipped, "message_id", "left_semi"), replay, ["message_id"])
     return misread

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsemend.operators import sketches, store
 from pulsemend.operators.groups import broadcast_if_small, one_row, stack
 from pulsemend.schema import KEY_FIELDS, TIMED_FIELDS
-from pulsemend.session import checkpoint
+from pulsemend.session import checkpointed
 from pulsemend.sources.files import KeyedTable, day_partition, write_table
 
 SAMPLE_SIZE = 5000
@@ -16,7 +16,7 @@ SAMPLE_SIZE = 5000
 
 def compact(documents: DataFrame, path: str) -> DataFrame:
     """Write the newest copy of each reading by date, and return those with their copy counts."""
-    survivors = checkpoint(store.newest_copies(documents))
+    survivors = checkpointed(store.newest_copies(documents))
     write_table(survivors.select(*documents.columns), path, ["date"])
     return survivors
 
@@ -33,7 +33,7 @@ def migrate(documents: DataFrame, working_copy: KeyedTable) -> DataFrame:
 
     Returns the working copy, with ``changed`` set on the corrected documents.
     """
-    corrections = checkpoint(store.migrate(documents).where("changed"))
+    corrections = checkpointed(store.migrate(documents).where("changed"))
     working_copy.upsert(corrections.drop("changed"))
     corrected = broadcast_if_small(corrections.select("doc_id", "changed"))
     migrated = working_copy.read(documents.sparkSession)
@@ -47,7 +47,7 @@ def validate(documents: DataFrame, path: str) -> DataFrame:
 
 def reconcile(feed: DataFrame, documents: DataFrame, backlog: str) -> DataFrame:
     """Write the keys that were received but never stored, and return the comparison per date."""
-    keys = checkpoint(store.match_keys(feed, documents))
+    keys = checkpointed(store.match_keys(feed, documents))
     write_table(keys.where(F.col("in_store") == 0).select(*KEY_FIELDS), backlog)
     return store.match_summary(keys)
 

@@ -25,7 +25,7 @@ from pulsemend.operators.groups import aggregate, lookup_table
 from pulsemend.operators.labels import commonest, label_counts
 from pulsemend.operators.quantiles import exact_quantiles
 from pulsemend.operators.repair import fill_mean
-from pulsemend.session import checkpoint
+from pulsemend.session import checkpointed
 
 MIN_READINGS = 24
 
@@ -37,7 +37,7 @@ _WALKING_STEPS = 200
 
 def predict_bands(readings: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
     """``id``, ``known_bmi`` and ``predicted_bmi`` of each subject with enough readings."""
-    subjects = checkpoint(_subjects(mark_gaps(readings), min_readings))
+    subjects = checkpointed(_subjects(mark_gaps(readings), min_readings))
     subjects = fill_mean(subjects, (), _FEATURES).select(
         "id",
         "known_bmi",
@@ -111,7 +111,7 @@ def _discriminants(subjects: DataFrame) -> DataFrame:
     )
     size = len(_FEATURES)
     moments = moment_aggregates([F.col("features")[i] for i in range(size)])
-    bands = checkpoint(aggregate(examples, ["fold", "band"], **moments))
+    bands = checkpointed(aggregate(examples, ["fold", "band"], **moments))
 
     within = [F.sum(F.col("scatter")[i]) / F.sum("n") for i in range(size * (size + 1) // 2)]
     precisions = np.zeros((_FOLDS, size, size))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemend.functions.values import clamp, count_true, total
-from pulsemend.models.moments import Moments, array_literal, inner, moment_aggregates
+from pulsemend.models.moments import Moments, array_literal, inner, moment_aggregates, symmetric
 from pulsemend.operators.conform import mark_gaps
 from pulsemend.operators.groups import aggregate
 from pulsemend.operators.quantiles import coarse_quantiles
@@ -60,15 +60,14 @@ def fit_joint_moments(rows: DataFrame, variables: Sequence[Column]) -> Moments:
     zeroed = {f"_x{i}": F.coalesce(variable, F.lit(0.0)) for i, variable in enumerate(variables)}
     coded = rows.withColumns({"_pattern": gap_pattern(variables), **zeroed})
     found = aggregate(coded, ["_pattern"], **moment_aggregates([*map(F.col, zeroed)])).collect()
-    groups = [_GapGroup(row["_pattern"], Moments.from_row(row)) for row in sorted(found)]
-    if not groups:
+    if not found:
         return Moments(1, np.zeros(size), np.zeros((size, size)))
+    patterns, counts, means, triangles = map(np.array, zip(*sorted(found)))
+    groups = _GapGroups(patterns, counts, means, np.array([*map(symmetric, triangles)]))
 
-    _sweep(groups, size, use_others=False)
-    joint = Moments.pooled([group.moments for group in groups])
+    joint = groups.sweep(use_others=False)
     for _ in range(_MAX_SWEEPS):
-        _sweep(groups, size, use_others=True)
-        before, joint = joint, Moments.pooled([group.moments for group in groups])
+        before, joint = joint, groups.sweep()
         if np.allclose(before.scatter, joint.scatter, rtol=1e-10):
             break
     return joint
@@ -104,35 +103,34 @@ def fill_jointly(readings: DataFrame, key: str = "reading_id", seed: int = 0) ->
 
 
 @dataclass
-class _GapGroup:
-    """The rows with one pattern of gaps, as the moments that they have with their current fills."""
-
-    pattern: int
-    moments: Moments
-
-    def lacks(self, variable: int) -> bool:
-        return bool(self.pattern >> variable & 1)
-
-    def refill(self, target: int, intercept: float, weights: np.ndarray, variance: float) -> None:
-        """Follow what setting ``target`` to a prediction plus noise in every row would do."""
+class _GapGroups:
+    """For each pattern of gaps, the moments that its rows have with their current fills."""
+
+    patterns: np.ndarray
+    counts: np.ndarray
+    means: np.ndarray
+    scatters: np.ndarray
+
+    def sweep(self, use_others: bool = True) -> Moments:
+        """Refit each variable where it was measured, refill it where it was not, and pool all."""
+        variables = range(self.means.shape[1])
+        for target in variables:
+            known = self.patterns >> target & 1 == 0
+            if known.any():
+                parts = self.counts[known], self.means[known], self.scatters[known]
+                others = [i for i in variables if use_others and i != target]
+                self._refill(~known, target, *Moments.pooled(*parts).regress(target, others))
+        return Moments.pooled(self.counts, self.means, self.scatters)
+
+    def _refill(
+        self, gaps: np.ndarray, target: int, intercept: float, weights: np.ndarray, variance: float
+    ) -> None:
+        """Follow what setting ``target`` to a prediction plus noise in these groups would do."""
         change = np.eye(len(weights))
         change[target] = weights
-        mean, scatter = change @ self.moments.mean, change @ self.moments.scatter @ change.T
-        mean[target] += intercept
-        scatter[target, target] += self.moments.n * variance
-        self.moments = Moments(self.moments.n, mean, scatter)
-
-
-def _sweep(groups: Sequence[_GapGroup], size: int, use_others: bool) -> None:
-    """Refit each variable where it was measured, and refill it where it was not."""
-    for target in range(size):
-        measured = [group.moments for group in groups if not group.lacks(target)]
-        if measured:
-            others = [i for i in range(size) if use_others and i != target]
-            fit = Moments.pooled(measured).regress(target, others)
-            for group in groups:
-                if group.lacks(target):
-                    group.refill(target, *fit)
+        self.means[gaps, target] = self.means[gaps] @ weights + intercept
+        self.scatters[gaps] = change @ self.scatters[gaps] @ change.T
+        self.scatters[gaps, target, target] += self.counts[gaps] * variance
 
 
 def _draw_weights(joint: Moments, target: int) -> np.ndarray:

@@ -17,7 +17,7 @@ from pulsemend.operators.groups import (
     join_groups,
 )
 from pulsemend.rules import NEGLIGIBLE
-from pulsemend.session import checkpoint
+from pulsemend.session import checkpointed
 
 
 def clip_until_stable(
@@ -91,11 +91,11 @@ def _clip_by_scanning(values: DataFrame, by: Sequence[str], factor: float) -> Da
     survives &= F.abs(value - F.col("mean")) <= allowed
 
     start = aggregate(values, by, n_values=F.count(value), **figures)
-    state = checkpoint(start.withColumn("n_rounds", F.lit(0)))
+    state = checkpointed(start.withColumn("n_rounds", F.lit(0)))
     while not state.where(has_outliers).isEmpty():
         changing = broadcast_if_small(state.where(has_outliers))
         remaining = join_groups(values, changing, by, "inner").where(survives)
         carried = {"n_values": F.first("n_values"), "n_rounds": F.first("n_rounds") + 1}
         clipped = aggregate(remaining, by, **carried, **figures)
-        state = checkpoint(state.where(~has_outliers).unionByName(clipped))
+        state = checkpointed(state.where(~has_outliers).unionByName(clipped))
     return state.drop("lowest", "highest")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pulsemend.functions.clock import epoch_microseconds
 from pulsemend.functions.values import finite
 from pulsemend.operators.groups import aggregate, attach
-from pulsemend.session import checkpoint
+from pulsemend.session import checkpointed
 
 # The direct solution holds a square matrix of this side in each task: 32 MB at most.
 MAX_DIRECT_SLOTS = 2048
@@ -45,7 +45,7 @@ def fill_from_effects(
     is_known = finite(measure).isNotNull()
     mean = timed.where(is_known).agg(F.avg(measure)).first()[0] or 0.0
     sums = {"n": F.count("*"), "residual": F.sum(F.col(measure) - mean)}
-    cells = checkpoint(aggregate(timed.where(is_known), ["id", "slot"], **sums))
+    cells = checkpointed(aggregate(timed.where(is_known), ["id", "slot"], **sums))
 
     slots = aggregate(cells, ["slot"], n=F.sum("n"), residual=F.sum("residual"))
     listed = slots.orderBy("slot").take(max_direct_slots + 1)
@@ -112,7 +112,7 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
     scaled = error / F.col("weight")
     image = F.col("response") + direction
     start = left_to_slots(cells, F.col("residual"), "error")
-    state = checkpoint(start.withColumns({"b": F.lit(0.0), "direction": F.lit(0.0)}))
+    state = checkpointed(start.withColumns({"b": F.lit(0.0), "direction": F.lit(0.0)}))
     previous = 1.0
     while True:
         progress, length = state.agg(F.sum(error * scaled), F.sqrt(F.sum(error * error))).first()
@@ -121,7 +121,7 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
         state = state.withColumn("direction", scaled + progress / previous * direction)
         moved = attach(cells, state.select("slot", "direction"), ["slot"])
         response = left_to_slots(moved, F.col("n") * direction, "response").drop("weight")
-        state = checkpoint(state.join(response, "slot"))
+        state = checkpointed(state.join(response, "slot"))
         step = progress / state.agg(F.sum(direction * image)).first()[0]
         advanced = {"b": F.col("b") + step * direction, "error": error - step * image}
         state, previous = state.withColumns(advanced).drop("response"), progress

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, Row
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pulsemend.functions.values import total
@@ -23,17 +23,11 @@ class Moments:
     scatter: np.ndarray
 
     @classmethod
-    def from_row(cls, row: Row) -> Moments:
-        """Read the result of ``moment_aggregates``."""
-        return cls(row["n"], np.array(row["mean"], dtype=float), symmetric(row["scatter"]))
-
-    @classmethod
-    def pooled(cls, parts: Sequence[Moments]) -> Moments:
-        """The moments of the rows of all ``parts`` together."""
-        n = sum(part.n for part in parts)
-        mean = sum(part.n * part.mean for part in parts) / n
-        between = [part.n * np.outer(part.mean - mean, part.mean - mean) for part in parts]
-        return cls(n, mean, sum(part.scatter for part in parts) + sum(between))
+    def pooled(cls, counts: np.ndarray, means: np.ndarray, scatters: np.ndarray) -> Moments:
+        """The moments of several groups of rows together, from those of each group."""
+        mean = counts @ means / counts.sum()
+        offsets = means - mean
+        return cls(counts.sum(), mean, scatters.sum(axis=0) + (counts * offsets.T) @ offsets)
 
     def regress(self, target: int, inputs: Sequence[int]) -> tuple[float, np.ndarray, float]:
         """Least squares: the intercept, each variable's weight, and the variance of the error."""

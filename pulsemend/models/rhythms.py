@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pulsemend.models.moments import array_literal
 from pulsemend.operators.groups import aggregate
-from pulsemend.session import checkpoint
+from pulsemend.operators.sketches import sample_exactly
+from pulsemend.session import checkpointed
 
 DAY_HOURS = 24
 
@@ -45,9 +46,10 @@ def cluster_profiles(
 
     There are ``k`` non-empty clusters, or as many as there are distinct profiles.
     """
-    profiles = checkpoint(profiles)
+    profiles = checkpointed(profiles)
     distinct = aggregate(profiles, ["profile"], copies=F.count("*"))
-    sample = distinct.orderBy(F.xxhash64(F.lit(seed), "profile")).take(max(seeding_sample, k))
+    size = max(seeding_sample, k)
+    sample = sorted(sample_exactly(distinct, "profile", size, distinct.count(), seed).collect())
     centres = means = np.zeros((1, DAY_HOURS))
     if sample:
         points, copies = (np.array(column, dtype=float) for column in zip(*sample))

@@ -12,7 +12,7 @@ from pulsemend.operators.ordering import rank_rows
 from pulsemend.operators.quantiles import exact_quantiles
 from pulsemend.operators.store import current_labels, newest_copies
 from pulsemend.schema import KEY_FIELDS, LABELS, MEASURES
-from pulsemend.session import checkpoint
+from pulsemend.session import checkpointed
 
 
 def subject_days(documents: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def subject_days(documents: DataFrame) -> DataFrame:
     # Totals are compared to three decimals, so that the order of addition cannot break a tie.
     standing = {"_no_steps": F.isnull("steps_total"), "_behind": -F.round("steps_total", 3)}
     trended = days.withColumns({"steps_week_mean": F.avg("steps_total").over(week), **standing})
-    ranked = rank_rows(checkpoint(trended), ["date"], list(standing), "steps_rank")
+    ranked = rank_rows(checkpointed(trended), ["date"], list(standing), "steps_rank")
     steps_rank = F.when(~F.col("_no_steps"), F.col("steps_rank"))
     return ranked.withColumn("steps_rank", steps_rank).drop(*standing)
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from pulsemend.functions.values import literal, total
-from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS, checkpoint, limit
+from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS, checkpointed, limit
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_GROUPS_INSPECTED = 1024
+# Up to this many large groups are picked out by a filter. With more, large groups are the rule.
+_FEW_GROUPS = 1024
 
 
 def by_group_size(
@@ -34,16 +35,20 @@ def by_group_size(
     """
     if not by:
         return large(rows)
-    fingerprint = F.xxhash64(*by)
-    sizes = dict(rows.groupBy(fingerprint).count().orderBy(F.desc("count")).take(_GROUPS_INSPECTED))
-    max_rows = limit(rows.sparkSession, LARGE_GROUP_ROWS)
-    is_big_with_few_groups = len(sizes) < _GROUPS_INSPECTED and sum(sizes.values()) > 4 * max_rows
-    if large_saves_shuffle and is_big_with_few_groups:
+    fingerprint, max_rows = F.xxhash64(*by), limit(rows.sparkSession, LARGE_GROUP_ROWS)
+    sizes = aggregate(rows, [fingerprint.alias("group")], size=F.count("*"))
+    # One row for all small groups together, which sorts first, and one for each large group.
+    if_large = F.when(F.col("size") > max_rows, F.col("group")).alias("group")
+    census = aggregate(sizes, [if_large], n_groups=F.count("*"), n_rows=F.sum("size"))
+    found = census.orderBy("group").take(_FEW_GROUPS + 2)
+
+    oversized = [entry.group for entry in found if entry.group is not None]
+    n_groups, n_rows = (sum(entry[name] for entry in found) for name in ("n_groups", "n_rows"))
+    if large_saves_shuffle and n_groups <= _FEW_GROUPS and n_rows > 4 * max_rows:
         return large(rows)
-    oversized = [group for group, size in sizes.items() if size > max_rows]
     if not oversized:
         return small(rows)
-    if len(oversized) == len(sizes):
+    if len(oversized) == n_groups or len(oversized) > _FEW_GROUPS:
         return large(rows)
     is_large = fingerprint.isin(oversized)
     return small(rows.where(~is_large)).unionByName(large(rows.where(is_large)))
@@ -55,7 +60,7 @@ def lookup_table(table: DataFrame) -> DataFrame:
     It is broadcast only if its measured size is within ``spark.pulsemend.broadcastBytes``. A bigger
     one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    return broadcast_if_small(checkpoint(table))
+    return broadcast_if_small(checkpointed(table))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from pulsemend.functions.clock import HOUR_SECONDS, history_slot, seconds_between
-from pulsemend.functions.values import all_present, count_true, without_nan
+from pulsemend.functions.values import all_present, column_named, count_true, without_nan
 from pulsemend.operators.groups import aggregate, attach, stack
 from pulsemend.operators.ordering import number_rows
 from pulsemend.rules import STANDARD_RULES, CleaningRules
@@ -107,11 +107,6 @@ def slot_coverage(rows: DataFrame) -> DataFrame:
     )
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, which in an export may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _first_recorded(measure: str) -> Column:
     return F.min(F.when(without_nan(measure).isNotNull(), F.col("slot")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulsemend.operators.groups import aggregate, attach, by_group_size, join_groups, lookup_table
-from pulsemend.session import checkpoint
+from pulsemend.session import checkpointed
 
 BLOCK = "_block"
 
@@ -31,7 +31,7 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
     def in_blocks(part: DataFrame) -> DataFrame:
         ranged = _ranged(part, [*by, *order]).sortWithinPartitions(*by, *order)
         # These ids are consecutive within a partition, so no second shuffle is needed.
-        blocks = checkpoint(ranged.withColumn(name, F.monotonically_increasing_id()))
+        blocks = checkpointed(ranged.withColumn(name, F.monotonically_increasing_id()))
         sizes = aggregate(blocks, [*by, BLOCK], size=F.count("*"), first=F.min(name))
         rows_before = F.coalesce(F.sum("size").over(_before(by, [BLOCK])), F.lit(0))
         shifts = sizes.select(*by, BLOCK, (rows_before + 1 - F.col("first")).alias("_shift"))
@@ -52,7 +52,7 @@ def rank_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: st
 
     def by_ties(part: DataFrame) -> DataFrame:
         tie = [*by, *order]
-        ties = checkpoint(aggregate(part, tie, _tied=F.count("*")))
+        ties = checkpointed(aggregate(part, tie, _tied=F.count("*")))
         counted = running_totals(ties, by, order, {"_reached": "_tied"})
         ranks = counted.select(*tie, (F.col("_reached") - F.col("_tied") + 1).alias(name))
         return attach(part, ranks, tie)
@@ -142,7 +142,7 @@ def ordered_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The bounds come from a sample, so the result is checkpointed to look the same to every reader.
     """
-    return checkpoint(_ranged(rows, order))
+    return checkpointed(_ranged(rows, order))
 
 
 def one_task_per_block(blocks: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pulsemend.operators.groups import (
     side_by_side,
 )
 from pulsemend.operators.ordering import running_totals
-from pulsemend.session import checkpoint
+from pulsemend.session import checkpointed
 
 QUARTILES = {"q1": 25, "q3": 75}
 
@@ -116,7 +116,7 @@ def _select(
         [*target, "_rank", "_value"],
         _copies=F.count("*"),
     )
-    ranked = running_totals(checkpoint(candidates), target, ["_value"], {"_reached": "_copies"})
+    ranked = running_totals(checkpointed(candidates), target, ["_value"], {"_reached": "_copies"})
     quantiles = {
         f"{column}_{name}": F.min(
             F.when((F.col("_column") == column) & (F.col("_quantile") == name), F.col("_value"))

@@ -20,7 +20,7 @@ from pulsemend.sources.tables import read_table
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the CSV export in their declared types; malformed lines are quarantined."""
     export = _export_files(spark, data_dir)
-    return jobs.load_export(spark, export, new_folder(spark, "quarantine"), line_end="\n")
+    return jobs.load_export(spark, export, new_folder(spark, "quarantine"))
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_history_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the CSV export as hourly JSON messages, and return their records as read back."""
     export, work = _export_files(spark, data_dir), new_folder(spark, "publication")
-    jobs.publish_history(spark, export, f"{work}/topic", f"{work}/quarantine", line_end="\n")
+    jobs.publish_history(spark, export, f"{work}/topic", f"{work}/quarantine")
     records = decode(read_or_empty(spark, f"{work}/topic", SLOT_MESSAGE), ["slot"])
     return records.withColumn("hour", F.col("hour").cast("int")).drop("pos")
 
@@ -41,7 +41,7 @@ def history_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the CSV export through messages and the streaming cleaner, and return the store."""
     export, work = _export_files(spark, data_dir), new_folder(spark, "replay")
     store = BatchTable(f"{work}/store")
-    jobs.replay_history(spark, export, store, work, line_end="\n")
+    jobs.replay_history(spark, export, store, work)
     return store.read(spark, CLEAN_READING)
 
 
@@ -86,8 +86,7 @@ def pack_bounded_messages(spark: SparkSession, data_dir: str, max_records: int =
     return pack_by_count(history.slotted(rows), max_records)
 
 
-def _export_files(spark: SparkSession, data_dir: str) -> str:
+def _export_files(spark: SparkSession, data_dir: str) -> csv_export.Export:
     """The export is kept as a table of lines; give it back its form of CSV files."""
-    path = new_folder(spark, "export")
-    csv_export.write_lines(read_table(spark, data_dir, "export_lines"), path)
-    return path
+    lines = read_table(spark, data_dir, "export_lines")
+    return csv_export.write_lines(lines, new_folder(spark, "export"))

@@ -15,7 +15,7 @@ from pulsemend.models.effects import fill_from_effects
 from pulsemend.models.mahalanobis import MahalanobisModel
 from pulsemend.operators.groups import aggregate
 from pulsemend.schema import MEASURES
-from pulsemend.session import checkpoint, new_folder
+from pulsemend.session import checkpointed, new_folder
 from pulsemend.sources.files import write_table
 from pulsemend.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def learned_calorie_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_bmi_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's bmi band as predicted from their readings and other people's bands."""
-    predictions = checkpoint(bmi.predict_bands(_readings(spark, data_dir)))
+    predictions = checkpointed(bmi.predict_bands(_readings(spark, data_dir)))
     log.info("held-out accuracy: %s; of the commonest band: %s", *bmi.accuracy(predictions))
     return predictions
 

@@ -78,7 +78,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/pulsemend/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them, partition by partition, safe from executor loss."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

@@ -1,17 +1,25 @@
-"""Reading a history export: CSV files with a header, an unnamed index and a declared schema."""
+"""Reading a history export: CSV files with a header, in which no cell spans lines."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import csv
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemend.functions.cells import has_cells, split_cells
-from pulsemend.functions.values import parse_digits, parse_flag, parse_number, without_gaps
+from pulsemend.functions.values import (
+    column_named,
+    parse_digits,
+    parse_flag,
+    parse_number,
+    without_gaps,
+)
 from pulsemend.operators.groups import aggregate, computed_once, named, stack, with_blank_row
-from pulsemend.schema import EXPORT_COLUMNS
+from pulsemend.schema import EXPORT_COLUMNS, FIELDS
 from pulsemend.sources.files import folder_name
 
 # The texts that exports use for a missing value.
@@ -25,50 +33,100 @@ _PARSERS = {
 }
 
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """``file_name`` and ``line`` for every line of the files under ``path``, headers included."""
-    lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-    return lines.select("_metadata.file_path", "value").toDF("file_name", "line")
+@dataclass(frozen=True)
+class Layout:
+    """The header line that every file starts with, and the type of each column in file order."""
 
+    header: str
+    columns: Mapping[str, str]
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Turn a table of ``file_name``, ``line_id`` and ``line`` back into files with Unix line ends.
+    def is_header(self, line: Column) -> Column:
+        """Headers are known by their first two cells, as joined exports repeat them in mid-file."""
+        start = ",".join(self.header.split(",")[:2])
+        return line.startswith(f"{start},") | (line == self.header)
+
+
+STANDARD_LAYOUT = Layout(",".join(["", *list(EXPORT_COLUMNS)[1:]]), EXPORT_COLUMNS)
+
+
+@dataclass(frozen=True)
+class Export:
+    """A CSV file or a folder of them. Without ``line_end``, any usual line end is accepted."""
+
+    path: str
+    layout: Layout = STANDARD_LAYOUT
+    line_end: str | None = None
+
+    @classmethod
+    def inferred(cls, spark: SparkSession, path: str) -> Export:
+        """An export with the columns that its header names, typed by a pass over all values.
+
+        An unnamed first column is ``row_index``. The reading fields keep their usual types, so one
+        stray word does not turn a measure into text.
+        """
+        lines = cls(path).lines(spark)
+        first = lines.where(F.col("_metadata.file_block_start") == 0).first()
+        if first is None:
+            raise ValueError(f"there is no header in {path}")
+        index, *others = next(csv.reader([first.line]))
+        names = [index or "row_index", *others]
+        if len({name.lower() for name in names if name}) < len(names):
+            raise ValueError(f"the header of {first.file_name} has blank or repeated names")
+
+        cells = text_cells(lines, Layout(first.line, dict.fromkeys(names, "string")))
+        found = infer_types(cells).replace("empty", "string", ["inferred_type"]).orderBy("pos")
+        columns = {
+            name: EXPORT_COLUMNS[name] if name in FIELDS else kind
+            for name, kind in found.select("column_name", "inferred_type").collect()
+        }
+        return cls(path, Layout(first.line, columns))
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """``file_name`` and ``line`` for every line of the files, headers included."""
+        text = spark.read.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
+        file_name = F.col("_metadata.file_path").alias("file_name")
+        return text.select(file_name, F.col("value").alias("line"))
+
+
+def write_lines(lines: DataFrame, path: str) -> Export:
+    """Turn a table of ``file_name``, ``line_id`` and ``line`` back into files.
 
     Each file becomes a folder of parts, so a huge one is not funnelled through a single task.
     """
     placed = lines.withColumn("file_name", folder_name("file_name"))
     in_order = placed.sortWithinPartitions("file_name", "line_id").select("file_name", "line")
     in_order.write.partitionBy("file_name").text(path, lineSep="\n")
+    return Export(path, line_end="\n")
 
 
-def rejected_lines(lines: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -> DataFrame:
-    """The lines that do not fit the schema; ``reason`` is ``malformed`` or ``wrong_header``."""
-    line, is_header = F.col("line"), _is_header(columns)
-    expected = ",".join(["", *list(columns)[1:]])
-    reason = (
-        F.when(is_header, F.when(line != expected, "wrong_header"))
-        .when((line != "") & ~has_cells(line, len(columns)), "malformed")
-    )
+def rejected_lines(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """The lines that do not fit the layout; ``reason`` is ``malformed`` or ``wrong_header``."""
+    line = F.col("line")
+    header_fault = F.when(line != layout.header, "wrong_header")
+    line_fault = F.when((line != "") & ~has_cells(line, len(layout.columns)), "malformed")
+    reason = F.when(layout.is_header(line), header_fault).otherwise(line_fault)
     return lines.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
-def typed_cells(lines: DataFrame, columns: Mapping[str, str] = EXPORT_COLUMNS) -> DataFrame:
+def typed_cells(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """One row per well-formed data line. A gap, or a cell that does not fit its type, is null."""
-    data = lines.where(~_is_header(columns) & has_cells("line", len(columns)))
-    split = computed_once(data, {"cells": split_cells("line", columns)})
-    typed = {name: _PARSERS[kind](F.col("cells")[name]) for name, kind in columns.items()}
+    line = F.col("line")
+    data = lines.where(~layout.is_header(line) & has_cells(line, len(layout.columns)))
+    split = computed_once(data, {"cells": split_cells(line, layout.columns)})
+    typed = {name: _PARSERS[kind](F.col("cells")[name]) for name, kind in layout.columns.items()}
     return split.select(*named(typed))
 
 
-def text_cells(lines: DataFrame, names: Iterable[str] = EXPORT_COLUMNS) -> DataFrame:
+def text_cells(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """``typed_cells`` with every column left as text."""
-    return typed_cells(lines, dict.fromkeys(names, "string"))
+    return typed_cells(lines, Layout(layout.header, dict.fromkeys(layout.columns, "string")))
 
 
 def infer_types(cells: DataFrame) -> DataFrame:
     """The narrowest type that fits every value of each text column, with the counts behind it."""
     columns = {
-        name: {"pos": F.lit(pos), "cell": F.col(name)} for pos, name in enumerate(cells.columns)
+        name: {"pos": F.lit(pos), "cell": column_named(name)}
+        for pos, name in enumerate(cells.columns)
     }
     readable = {kind: F.count(_PARSERS[kind]("cell")) for kind in ("bigint", "double", "boolean")}
     counts = aggregate(
@@ -87,8 +145,3 @@ def infer_types(cells: DataFrame) -> DataFrame:
         F.col("double").alias("n_numeric"),
         inferred.otherwise("string").alias("inferred_type"),
     )
-
-
-def _is_header(columns: Mapping[str, str]) -> Column:
-    """Headers are known by their start, because joined exports repeat them in mid-file."""
-    return F.col("line").startswith(f",{list(columns)[1]},")

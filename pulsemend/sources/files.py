@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulsemend.functions.values import column_named
 from pulsemend.operators.groups import broadcast_if_small, join_groups, one_row
-from pulsemend.session import checkpoint
+from pulsemend.session import checkpointed
 
 _PART = "part"
 
@@ -26,14 +27,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at ``path``, or no rows if nothing was written there yet."""
-    return _read_existing(spark, [path], schema)
+    return _read_existing(spark, path, [path], schema)
 
 
 def read_partitions(
     spark: SparkSession, path: str, schema: StructType | str, column: str, values: Sequence[str]
 ) -> DataFrame:
     """Some top-level partitions of a table, without listing the files of all the others."""
-    return _read_existing(spark, [f"{path}/{column}={value}" for value in values], schema)
+    return _read_existing(spark, path, [f"{path}/{column}={value}" for value in values], schema)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -112,15 +113,20 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Replace all stored rows of each key in ``changes`` with its rows there."""
-        if not exists(changes.sparkSession, self.path):
+        if exists(changes.sparkSession, self.path):
+            changes = checkpointed(changes)
+            self.replace(changes, changes)
+        else:
             self.create(changes)
-            return
 
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            replaced = broadcast_if_small(new.select(*self.keys).distinct())
-            return join_groups(stored, replaced, self.keys, "left_anti").unionByName(new)
+    def replace(self, outdated: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the keys in ``outdated``, which should be a stored table."""
+        keys = broadcast_if_small(outdated.select(*self.keys))
 
-        self.merge(checkpoint(changes), replace)
+        def swap(stored: DataFrame, _: DataFrame) -> DataFrame:
+            return join_groups(stored, keys, self.keys, "left_anti").unionByName(rows)
+
+        self.merge(outdated, swap)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -150,11 +156,12 @@ def _existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
 
 
 def _read_existing(
-    spark: SparkSession, paths: Sequence[str], schema: StructType | str
+    spark: SparkSession, table: str, paths: Sequence[str], schema: StructType | str
 ) -> DataFrame:
     schema, found = _as_struct(schema), _existing(spark, paths)
     if found:
-        return spark.read.schema(schema).parquet(*found).select(*schema.names)
+        reader = spark.read.schema(schema).option("basePath", table)
+        return reader.parquet(*found).select(*map(column_named, schema.names))
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return one_row(spark).select(*nulls).limit(0)
 

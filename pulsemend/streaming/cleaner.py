@@ -84,10 +84,10 @@ def clean_per_trigger(
     its own limit.
     """
 
-    def clean(messages: DataFrame, batch: MicroBatch) -> None:
+    def clean(readings: DataFrame, batch: MicroBatch) -> None:
         batch_id = F.lit(batch.number).cast("bigint").alias("batch_id")
         with_own_draw = replace(rules, seed=rules.seed + batch.number)
-        with cached(_readings(messages, message_key, rules)) as readings:
+        with cached(readings):
             with_statistics = attaching(repair_statistics(readings, (), with_own_draw), ())
             if profiles:
                 summary = profile(with_statistics(one_row(readings.sparkSession)), ())
@@ -96,7 +96,7 @@ def clean_per_trigger(
             _store(repaired.select(batch_id, "*"), store, batch, report)
 
     messages = _messages(spark, source, message_key, files_per_trigger)
-    return for_each_batch(messages, clean, checkpoint, every)
+    return for_each_batch(_readings(messages, message_key, rules), clean, checkpoint, every)
 
 
 def clean_per_slot(
@@ -116,8 +116,8 @@ def clean_per_slot(
     """
 
     def clean(readings: DataFrame, batch: MicroBatch) -> None:
-        with cached(readings) as rows:
-            _store(repair(rows, ["time"], rules), store, batch, report)
+        with cached(readings):
+            _store(repair(readings, ["time"], rules), store, batch, report)
 
     readings = conform(unpack(_messages(spark, source, ()), ()), rules).drop("pos")
     return for_each_batch(readings, clean, checkpoint, every)

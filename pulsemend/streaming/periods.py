@@ -16,8 +16,7 @@ from pulsemend.functions.values import finite
 from pulsemend.operators.groups import aggregate, broadcast_if_small
 from pulsemend.operators.series import merge_periods, timed_values
 from pulsemend.rules import MIN_SIGMA_VALUES, STANDARD_RULES, CleaningRules
-from pulsemend.session import checkpoint as computed
-from pulsemend.session import stage
+from pulsemend.session import checkpointed, stage
 from pulsemend.sources.files import KeyedTable, hash_partition
 from pulsemend.sources.sinks import MicroBatch
 from pulsemend.streaming.runner import for_each_batch
@@ -106,7 +105,7 @@ def track_bpm_alerts(
             .where(F.col("bpm_peak") > F.col("bpm_limit"))
             .select("id", "first_time", F.col("first_time").alias("last_time"), *figures)
         )
-        table.merge(computed(high_hours), join_neighbours)
+        table.merge(checkpointed(high_hours), join_neighbours)
 
     measured = timed_values(readings, "bpm").select("id", "time", "bpm")
     return for_each_batch(measured, add, checkpoint, every)

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsemend.functions.clock import hour_of_day
 from pulsemend.operators.conform import mark_gaps
-from pulsemend.operators.groups import join_groups, lookup_table
+from pulsemend.operators.groups import broadcast_if_small, join_groups
 from pulsemend.operators.repair import apply_statistics, repair, repair_statistics
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import CLEAN_READING, MEASURES, TIMED_FIELDS
+from pulsemend.session import checkpointed
 from pulsemend.sources.files import (
     KeyedTable,
     day_partition,
@@ -49,10 +50,11 @@ def keep_slots_repaired(
     def repair_touched_slots(rows: DataFrame, batch: MicroBatch) -> None:
         place = {"day": table.partition, "micro_batch": F.lit(str(batch))}
         replace_partitions(rows.withColumns(place), raw, list(place))
-        slots = lookup_table(rows.select("time").distinct())
+        slots = checkpointed(rows.select("time").distinct())
         touched = table.partitions_of(slots)
         days = read_partitions(rows.sparkSession, raw, rows.schema, "day", touched)
-        table.upsert(repair(join_groups(days, slots, ["time"], "left_semi"), ["time"], rules))
+        whole_slots = join_groups(days, broadcast_if_small(slots), ["time"], "left_semi")
+        table.replace(slots, repair(whole_slots, ["time"], rules))
 
     needed = readings.select("reading_id", *TIMED_FIELDS)
     return for_each_batch(needed, repair_touched_slots, checkpoint, every)

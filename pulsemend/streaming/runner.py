@@ -65,11 +65,11 @@ def for_each_update(
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[None]:
     """Keep a micro-batch in memory while several passes read it."""
     rows.persist()
     try:
-        yield rows
+        yield
     finally:
         rows.unpersist()
 

@@ -18,9 +18,10 @@ from pulsemend.plans import history_sql, steps
 from pulsemend.schema import CLEAN_READING, EXPORT_COLUMNS, FIELDS, MEASURES
 from pulsemend.session import temporary_settings
 from pulsemend.sources import csv_export
+from pulsemend.sources.csv_export import Export, Layout
 from pulsemend.sources.sinks import BatchTable
 from pulsemend.sources.tables import read_table
-from tests.support import assert_same_table, at, frame, run_sql, values
+from tests.support import RECORD, assert_same_table, at, frame, run_sql, values
 
 HEADER = ",".join(["", *list(EXPORT_COLUMNS)[1:]])
 LINE = "0,ann,2024-02-12,7.0,-1.5,,80.5,100.0,,70.0,,134.0,,,,False,,<30,FEMALE,21.0"
@@ -55,7 +56,8 @@ def test_cells_survive_a_csv_writer(spark):
         csv.writer(text, lineterminator="", quoting=quoting).writerow(cells)
         return {"line": text.getvalue()}
 
-    found = csv_export.text_cells(frame(spark, "line string", map(as_line, table)), names)
+    layout = Layout(",".join(names), dict.fromkeys(names, "string"))
+    found = csv_export.typed_cells(frame(spark, "line string", map(as_line, table)), layout)
     assert Counter(values(found)) == Counter(tuple(c or None for c in cells) for cells in table)
 
 
@@ -66,7 +68,7 @@ def test_an_export_is_checked_line_by_line(spark, tmp_path, caplog):
     (export / "a.csv").write_bytes(f"{HEADER}\r\n{LINE}\r\n\r\n{LINE},surplus\r\n".encode())
     (export / "b.csv").write_text(f'{swapped}\n{LINE.replace("80.5", "lots")}\n"{LINE}')
 
-    rows = jobs.load_export(spark, str(export), str(tmp_path / "rejects"))
+    rows = jobs.load_export(spark, Export(str(export)), str(tmp_path / "rejects"))
     assert values(rows, "calories", "bmi") == [(None, "21.0"), (80.5, "21.0")]
     assert values(spark.read.parquet(str(tmp_path / "rejects")), "reason", "line") == [
         ("malformed", f'"{LINE}'),
@@ -75,7 +77,28 @@ def test_an_export_is_checked_line_by_line(spark, tmp_path, caplog):
     ]
     assert "b.csv" in caplog.text
     with pytest.raises(ValueError, match="b.csv"):
-        jobs.load_export(spark, str(export), str(tmp_path / "again"), strict_headers=True)
+        jobs.load_export(spark, Export(str(export)), str(tmp_path / "again"), strict_headers=True)
+
+
+def test_an_export_of_unknown_layout_is_read_by_its_header(spark, tmp_path):
+    file = tmp_path / "export.csv"
+    reading = ",".join(RECORD.values())
+    header = f',{",".join(FIELDS)},"mood, am",v1.level,worn,unused'
+    file.write_text(f"{header}\n0,{reading},1,2,True,\n1,{reading},glum,2.5,False,NA\n")
+
+    export = Export.inferred(spark, str(file))
+    rows = jobs.load_export(spark, export, str(tmp_path / "rejects"), strict_headers=True)
+    assert rows.dtypes == [
+        ("row_index", "bigint"),
+        *[(name, EXPORT_COLUMNS[name]) for name in FIELDS],
+        ("mood, am", "string"),
+        ("v1.level", "double"),
+        ("worn", "boolean"),
+        ("unused", "string"),
+    ]
+    store = BatchTable(str(tmp_path / "store"))
+    assert jobs.replay_history(spark, export, store, str(tmp_path)).sparse_columns == ("unused",)
+    assert values(store.read(spark, CLEAN_READING), "bmi", "time") == [("21.0", at(7))] * 2
 
 
 def test_exactly_thirty_percent_keeps_a_column(spark, tmp_path, caplog):
@@ -158,11 +181,10 @@ def test_a_huge_slot_is_packed_tightly_and_loses_nothing(spark, either_path):
 
 
 def test_a_slot_of_many_messages_is_still_repaired_as_one(spark, awkward_dir, tmp_path):
-    export, store = str(tmp_path / "export"), BatchTable(str(tmp_path / "store"))
-    csv_export.write_lines(read_table(spark, awkward_dir, "export_lines"), export)
-    published = jobs.replay_history(
-        spark, export, store, str(tmp_path), line_end="\n", max_bytes=900
-    )
+    lines = read_table(spark, awkward_dir, "export_lines")
+    export = csv_export.write_lines(lines, str(tmp_path / "export"))
+    store = BatchTable(str(tmp_path / "store"))
+    published = jobs.replay_history(spark, export, store, str(tmp_path), max_bytes=900)
 
     topic = spark.read.parquet(str(tmp_path / "topic"))
     assert topic.count() > published.n_slots == topic.select("slot").distinct().count()

@@ -242,6 +242,21 @@ def test_a_small_backlog_still_makes_three_batches(spark, tmp_path, n_messages):
     assert sum(size > 0 for size in sizes) >= min(n_messages, 3)
 
 
+@pytest.mark.parametrize("min_batches", [1, 3])
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, min_batches):
+    folder, files = table_path(tmp_path, "topic_messages"), []
+    messages = frame(spark, MESSAGE, [message([RECORD])] * 12)
+    messages.repartitionByRange(6, "message_id").write.parquet(folder)
+    stream = stream_table(spark, str(tmp_path), "topic_messages", min_batches)
+    runner.for_each_batch(
+        stream.select("_metadata.file_path"),
+        lambda rows, _: files.append(values(rows)),
+        str(tmp_path / "checkpoint"),
+    ).awaitTermination()
+    assert len(files) == min_batches
+    assert [folder in file for batch in files for file in batch] == [True] * 12
+
+
 def test_a_new_checkpoint_does_not_overwrite_earlier_batches(spark, tmp_path):
     table = BatchTable(str(tmp_path / "table"))
     for stream, value in [("old", 1), ("new", 2), ("new", 3)]:
