@@ -20,6 +20,7 @@ from pulsemend.models.moments import Moments, array_literal, inner, moment_aggre
 from pulsemend.operators.conform import mark_gaps
 from pulsemend.operators.groups import aggregate
 from pulsemend.operators.quantiles import coarse_quantiles
+from pulsemend.rules import STANDARD_RULES
 from pulsemend.schema import MEASURES
 
 Range = tuple[float, float]
@@ -82,7 +83,21 @@ def fill_jointly(readings: DataFrame, key: str = "reading_id", seed: int = 0) ->
     """
     rows = mark_gaps(readings)
     ranges = plausible_ranges(rows, MEASURES)
-    variables = [trusted(name, ranges) for name in MEASURES]
+    # On the scale of square roots the skewed measures are close to normal, and their noise is as
+    # small at rest and as large in motion as it should be.
+    floors = {name: ranges[name][0] for name in STANDARD_RULES.iqr_measures}
+
+    def to_model(name: str) -> Column:
+        value = trusted(name, ranges)
+        return F.sqrt(value - floors[name]) if name in floors else value
+
+    def from_model(name: str) -> Column:
+        value = F.col(f"_{name}")
+        if name in floors:
+            value = floors[name] + F.greatest(value, F.lit(0.0)) ** 2
+        return clamp(value, *ranges[name])
+
+    variables = [to_model(name) for name in MEASURES]
     joint = fit_joint_moments(rows, variables)
 
     working = [f"_{name}" for name in MEASURES]
@@ -98,7 +113,7 @@ def fill_jointly(readings: DataFrame, key: str = "reading_id", seed: int = 0) ->
         weights = array_literal(_draw_weights(joint, target))[F.col("_pattern")]
         draw = inner(weights, F.array(F.lit(1.0), _standard_normal(key, seed, name), *known))
         rows = rows.withColumn(working[target], F.coalesce(working[target], draw))
-    filled = {name: F.coalesce(name, clamp(f"_{name}", *ranges[name])) for name in MEASURES}
+    filled = {name: F.coalesce(name, from_model(name)) for name in MEASURES}
     return rows.withColumns(filled).drop("_pattern", *working)
 
 
