@@ -15,9 +15,9 @@ from pulsemend.schema import FIELDS, MEASURES, TEXT_FIELDS, WIRE_RECORD
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_COLON = r"\s*+:\s*+"
 _NUMBER = r"-?+(?:(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|Infinity)"
 _AFTER_ARRAY, _AFTER_OBJECT = "end of array", "end of object"
-_STRING_MARK = "s"
 
 
 def payload_text(value: Column | str) -> Column:
@@ -32,8 +32,9 @@ def parse_readings(text: Column | str) -> Column:
     """
     text = as_column(text)
     # Five searches for a fixed word each are several times faster than one for any of them.
-    has_bare_number = any_of(text.rlike(_bare_number_in(name)) for name in TEXT_FIELDS)
-    quoted = F.regexp_replace(text, _bare_number_in(f"(?:{'|'.join(TEXT_FIELDS)})", True), '$1"$2"')
+    has_bare_number = any_of(text.rlike(f'"{name}"{_COLON}{_NUMBER}') for name in TEXT_FIELDS)
+    any_text_field = f'"(?:{"|".join(TEXT_FIELDS)})"'
+    quoted = F.regexp_replace(text, f"({any_text_field}{_COLON})({_NUMBER})", '$1"$2"')
     body = F.when(has_bare_number, quoted).otherwise(text)
     return _parse_with_end_mark(text, body, f"struct<{WIRE_RECORD}>")
 
@@ -41,11 +42,14 @@ def parse_readings(text: Column | str) -> Column:
 def parse_entries(text: Column | str) -> Column:
     """Parse each record into a map of every key sent, repeats included.
 
-    Read its entries with ``entry_key`` and ``entry_type``: all quoted text carries a mark, which
-    is what tells ``"7"`` from ``7`` once both are strings.
+    Read its entries with ``entry_key`` and ``entry_type``. All quoted text gains a leading space,
+    which is what tells ``"7"`` from ``7`` once both are strings.
     """
     text = as_column(text)
-    marked = F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1"')
+    # A space after a closing quote is harmless, so only escaped quotes call for the slow pattern.
+    marked = F.when(text.contains('\\"'), F.regexp_replace(text, _STRING, '" $1"')).otherwise(
+        F.replace(text, F.lit('"'), F.lit('" '))
+    )
     return _parse_with_end_mark(text, marked, "map<string,string>")
 
 
@@ -60,7 +64,7 @@ def records_of(parsed: Column | str) -> Column:
 
 def entry_key(key: Column | str) -> Column:
     """A key of ``parse_entries`` as it was sent."""
-    return F.substr(key, F.lit(len(_STRING_MARK) + 1))
+    return F.substr(key, F.lit(2))
 
 
 def entry_type(value: Column | str) -> Column:
@@ -68,7 +72,7 @@ def entry_type(value: Column | str) -> Column:
     initial = F.substring(value, 1, 1)
     return (
         F.when(initial.isNull(), "null")
-        .when(initial == _STRING_MARK, "string")
+        .when(initial == " ", "string")
         .when(initial == "{", "object")
         .when(initial == "[", "array")
         .when(initial.isin("t", "f"), "boolean")
@@ -87,11 +91,6 @@ def encode_array(records: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(records, ","), F.lit("]"))
 
 
-def _bare_number_in(key: str, capture_key: bool = False) -> str:
-    start = rf'"{key}"\s*+:\s*+'
-    return f"({start})({_NUMBER})" if capture_key else start + _NUMBER
-
-
 def _parse_with_end_mark(text: Column, body: Column, record_type: str) -> Column:
     """Parse ``body``, a rewritten form of ``text``, as the first element of a pair of arrays.
 

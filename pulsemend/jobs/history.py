@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions.values import column_named
 from pulsemend.operators import history
-from pulsemend.operators.groups import aggregate
 from pulsemend.operators.packing import MAX_MESSAGE_BYTES, pack_by_size
+from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import FIELDS, SLOT_MESSAGE
 from pulsemend.session import checkpointed, stage

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions.values import finite
 from pulsemend.operators import rollup
-from pulsemend.operators.groups import latest
+from pulsemend.operators.shaping import latest
 from pulsemend.schema import LABELS, MEASURES
 from pulsemend.session import checkpointed
 from pulsemend.sources.files import KeyedTable, append_missing, day_partition, month_partition

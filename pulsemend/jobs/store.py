@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemend.operators import sketches, store
-from pulsemend.operators.groups import broadcast_if_small, one_row, stack
+from pulsemend.operators.groups import broadcast_if_small
+from pulsemend.operators.shaping import one_row, stack
 from pulsemend.schema import KEY_FIELDS, TIMED_FIELDS
 from pulsemend.session import checkpointed
 from pulsemend.sources.files import KeyedTable, day_partition, write_table

@@ -21,10 +21,11 @@ from pulsemend.models.moments import (
     symmetric,
 )
 from pulsemend.operators.conform import mark_gaps
-from pulsemend.operators.groups import aggregate, lookup_table
+from pulsemend.operators.groups import attach
 from pulsemend.operators.labels import commonest, label_counts
 from pulsemend.operators.quantiles import exact_quantiles
 from pulsemend.operators.repair import fill_mean
+from pulsemend.operators.shaping import aggregate
 from pulsemend.session import checkpointed
 
 MIN_READINGS = 24
@@ -46,7 +47,7 @@ def predict_bands(readings: DataFrame, min_readings: int = MIN_READINGS) -> Data
     )
     fit = inner(F.col("weights"), F.col("features")) + F.col("bias")
     best = aggregate(
-        subjects.join(lookup_table(_discriminants(subjects)), "fold", "left"),
+        attach(subjects, _discriminants(subjects), ["fold"]),
         ["id", "known_bmi"],
         band=F.min_by("band", F.struct(-F.round(fit, 6), "band")),
     )

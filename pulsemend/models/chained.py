@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pulsemend.functions.values import clamp, count_true, total
 from pulsemend.models.moments import Moments, array_literal, inner, moment_aggregates, symmetric
 from pulsemend.operators.conform import mark_gaps
-from pulsemend.operators.groups import aggregate
 from pulsemend.operators.quantiles import coarse_quantiles
+from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import STANDARD_RULES
 from pulsemend.schema import MEASURES
 

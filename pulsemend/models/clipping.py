@@ -10,12 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemend.functions.values import finite
-from pulsemend.operators.groups import (
-    aggregate,
-    broadcast_if_small,
-    by_group_size,
-    join_groups,
-)
+from pulsemend.operators.groups import broadcast_if_small, by_group_size, join_groups
+from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import NEGLIGIBLE
 from pulsemend.session import checkpointed
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions.clock import epoch_microseconds
 from pulsemend.functions.values import finite
-from pulsemend.operators.groups import aggregate, attach
+from pulsemend.operators.groups import Lookup, attach
+from pulsemend.operators.shaping import aggregate
 from pulsemend.session import checkpointed
 
 # The direct solution holds a square matrix of this side in each task: 32 MB at most.
@@ -54,9 +55,10 @@ def fill_from_effects(
     else:
         slot_effects = _solve_iteratively(cells)
 
+    by_slot = Lookup(slot_effects, ["slot"])
     unexplained = F.col("residual") - F.col("n") * F.col("b")
-    subject_effects = _subject_levels(attach(cells, slot_effects, ["slot"]), unexplained)
-    gaps = attach(attach(timed.where(~is_known), slot_effects, ["slot"]), subject_effects, ["id"])
+    subject_effects = _subject_levels(by_slot.onto(cells), unexplained)
+    gaps = by_slot.onto(attach(timed.where(~is_known), subject_effects, ["id"]))
     fill = mean + F.col("level") + F.col("b")
     return gaps.select(*readings.columns, fill.alias(f"{measure}_fill"))
 
@@ -104,7 +106,7 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
 
     def left_to_slots(rows: DataFrame, amount: Column, name: str) -> DataFrame:
         """Per slot, the part of ``amount`` that the subjects' levels do not take up."""
-        levelled = attach(rows, _subject_levels(rows, amount), ["id"])
+        levelled = Lookup(_subject_levels(rows, amount), ["id"]).onto_even(rows)
         left = F.sum(amount - F.col("n") * F.col("level"))
         return aggregate(levelled, ["slot"], **{name: left}, weight=F.sum("n") + 1)
 

@@ -13,7 +13,7 @@ from pulsemend.functions.values import all_present, total
 from pulsemend.models.moments import array_literal, dot, symmetric
 from pulsemend.models.storage import load_arrays, save_arrays
 from pulsemend.operators.conform import mark_gaps
-from pulsemend.operators.groups import aggregate
+from pulsemend.operators.shaping import aggregate
 
 VARIABLES = ("calories", "distance", "bpm", "steps")
 # The 99.9% point of the chi-squared distribution with four degrees of freedom.

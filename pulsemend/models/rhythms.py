@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemend.models.moments import array_literal
-from pulsemend.operators.groups import aggregate
+from pulsemend.operators.shaping import aggregate
 from pulsemend.operators.sketches import sample_exactly
 from pulsemend.session import checkpointed
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from pulsemend.models.moments import array_literal
-from pulsemend.operators.groups import one_row
+from pulsemend.operators.shaping import one_row
 
 
 def save_arrays(spark: SparkSession, path: str, **parameters: np.ndarray) -> None:

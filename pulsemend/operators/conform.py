@@ -15,7 +15,7 @@ from pulsemend.functions.values import (
     parse_number,
     without_gaps,
 )
-from pulsemend.operators.groups import computed_once
+from pulsemend.operators.shaping import computed_once
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import FIELDS, KEY_FIELDS, LABELS, MEASURES
 

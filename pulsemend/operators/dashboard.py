@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions.clock import hour_of_day
 from pulsemend.operators.conform import mark_gaps
-from pulsemend.operators.groups import aggregate, named
 from pulsemend.operators.ordering import rank_rows
 from pulsemend.operators.quantiles import exact_quantiles
+from pulsemend.operators.shaping import aggregate, named
 from pulsemend.operators.store import current_labels, newest_copies
 from pulsemend.schema import KEY_FIELDS, LABELS, MEASURES
 from pulsemend.session import checkpointed

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemend.operators.conform import mark_gaps
-from pulsemend.operators.groups import aggregate, aggregate_per_measure, attach, join_groups
+from pulsemend.operators.groups import Lookup, join_groups
 from pulsemend.operators.ordering import BLOCK, one_task_per_block, ordered_blocks
+from pulsemend.operators.shaping import aggregate, aggregate_per_measure
 from pulsemend.schema import MEASURES
 
 _SAMPLE = ("measure", "is_baseline", "date")
@@ -53,7 +54,7 @@ def _distances(readings: DataFrame, baseline: DataFrame) -> DataFrame:
     old_up_to = F.col("old_before") + F.col("old_so_far")
     at_value = _share_gap(new_up_to, old_up_to)
     just_before = _share_gap(new_up_to - F.col("copies"), old_up_to - F.col("old_copies"))
-    placed = attach(in_block, _block_offsets(blocks), [*_SAMPLE, BLOCK])
+    placed = Lookup(_block_offsets(blocks), [*_SAMPLE, BLOCK]).onto_even(in_block)
     widest = F.max(F.greatest(at_value, just_before))
     return aggregate(placed, ["date", "measure"], ks_distance=widest)
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from pulsemend.functions.values import literal, total
+from pulsemend.operators.shaping import aggregate
 from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS, checkpointed, limit
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -54,37 +55,60 @@ def by_group_size(
     return small(rows.where(~is_large)).unionByName(large(rows.where(is_large)))
 
 
-def lookup_table(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once and ready it to be joined to many rows.
+class Lookup:
+    """Statistics per group, computed once and then handed to the rows of their groups.
 
-    It is broadcast only if its measured size is within ``spark.pulsemend.broadcastBytes``. A bigger
-    one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
+    They are broadcast only if their measured size is within ``spark.pulsemend.broadcastBytes``.
+    Without keys there is a single row of them, which is handed out as constants.
     """
-    return broadcast_if_small(checkpointed(table))
+
+    def __init__(self, statistics: DataFrame, by: Sequence[str]) -> None:
+        self._by = by
+        if by:
+            self._table = checkpointed(statistics)
+            self._is_small = _fits_broadcast(self._table)
+        else:
+            only = statistics.first()
+            self._is_small = True
+            self._constants = {
+                field.name: literal(only and only[field.name], field.dataType)
+                for field in statistics.schema
+            }
+
+    def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join to rows that may have hot keys.
+
+        If the statistics are too many to broadcast, only the rows of small groups are shuffled to
+        them. The few statistics of large groups are picked out and broadcast after all.
+        """
+        if self._is_small:
+            return self.onto_even(rows, how)
+
+        def onto_large(part: DataFrame) -> DataFrame:
+            keys = part.select(*self._by).distinct()
+            theirs = join_groups(self._table, keys, self._by, "left_semi")
+            return Lookup(theirs, self._by).onto_even(part, how)
+
+        return by_group_size(rows, self._by, lambda part: self.onto_even(part, how), onto_large)
+
+    def onto_even(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join to rows that are known to have no hot key, without counting them."""
+        if not self._by:
+            return rows.withColumns(self._constants)
+        table = F.broadcast(self._table) if self._is_small else self._table
+        return join_groups(rows, table, self._by, how)
+
+
+def attach(
+    rows: DataFrame, statistics: DataFrame, by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Give every row the columns of its group's row in ``statistics``, through a ``Lookup``."""
+    return Lookup(statistics, by).onto(rows, how)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a stored table, and mark it for broadcast if it is within the session's limit."""
-    size = table.agg(F.sum(total(map(_bytes_of, table.schema)))).first()[0] or 0
-    return F.broadcast(table) if size <= limit(table.sparkSession, BROADCAST_BYTES) else table
-
-
-def attach(rows: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give every row the columns of its group's row in ``statistics``, or nulls if it has none."""
-    return attaching(statistics, by)(rows)
-
-
-def attaching(statistics: DataFrame, by: Sequence[str]) -> Transform:
-    """Compute ``statistics`` now, and return a function that does ``attach`` with them.
-
-    Without keys there is a single row, which is attached as constants and not by a join.
-    """
-    if by:
-        table = lookup_table(statistics)
-        return lambda rows: join_groups(rows, table, by)
-    only = statistics.first()
-    constants = {f.name: literal(only and only[f.name], f.dataType) for f in statistics.schema}
-    return lambda rows: rows.withColumns(constants)
+    return F.broadcast(table) if _fits_broadcast(table) else table
 
 
 def join_groups(
@@ -101,73 +125,9 @@ def side_by_side(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFr
     return join_groups(left, right, by) if by else attach(left, right, by)
 
 
-def aggregate(rows: DataFrame, by: Sequence[Column | str], **aggregates: Column) -> DataFrame:
-    """``groupBy(*by).agg(...)`` with the results named by keyword."""
-    return rows.groupBy(*by).agg(*named(aggregates))
-
-
-def aggregate_per_measure(
-    rows: DataFrame, by: Sequence[str], figures: Mapping[str, Mapping[str, Column]]
-) -> DataFrame:
-    """Aggregate all measures side by side in one pass, then give each a row of its own."""
-    wide = {
-        f"{measure}_{name}": figure
-        for measure, own in figures.items()
-        for name, figure in own.items()
-    }
-    names = list(next(iter(figures.values())))
-    return aggregate(rows, by, **wide).select(*by, per_measure(list(figures), names))
-
-
-def per_measure(measures: Sequence[str], figures: Sequence[str]) -> Column:
-    """A generator that turns ``<measure>_<figure>`` columns into one row per ``measure``."""
-    return stack("measure", {m: {name: F.col(f"{m}_{name}") for name in figures} for m in measures})
-
-
-def latest(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], **aggregates: Column
-) -> DataFrame:
-    """Each group's last row in ``order``, and any further aggregates over the whole group.
-
-    Every task reduces its own rows first, so a key with millions of copies costs one row per task.
-    """
-    rest = [name for name in rows.columns if name not in by]
-    winner = F.max_by(F.struct(*rest), F.struct(*order))
-    winners = aggregate(rows, by, _winner=winner, **aggregates)
-    return winners.select(*by, "_winner.*", *aggregates).select(*rows.columns, *aggregates)
-
-
-def stack(name: str, cases: Mapping[str | int, Mapping[str, Column]]) -> Column:
-    """A generator of one row per case: the case's key in column ``name``, then its columns."""
-    rows = [F.struct(F.lit(key).alias(name), *named(columns)) for key, columns in cases.items()]
-    return F.inline(F.array(*rows))
-
-
-def one_row(spark: SparkSession) -> DataFrame:
-    """A row without columns, to select constants from."""
-    return spark.range(1, numPartitions=1).select()
-
-
-def with_blank_row(rows: DataFrame) -> DataFrame:
-    """Add a row of nulls. Aggregates skip it, but ``stack`` then has its cases on empty input."""
-    return rows.unionByName(one_row(rows.sparkSession), allowMissingColumns=True)
-
-
-def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """``withColumns`` for costly expressions that a filter is going to test.
-
-    The optimizer copies a projected expression into every filter on it, and would parse each text
-    several times. It leaves the output of a generator alone.
-    """
-    untouched = [name for name in rows.columns if name not in columns]
-    computed = rows.withColumns(dict(columns))
-    generated = computed.select(*untouched, F.inline(F.array(F.struct(*columns))))
-    return generated.select(*computed.columns)
-
-
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The columns, each under its key."""
-    return [column.alias(name) for name, column in columns.items()]
+def _fits_broadcast(table: DataFrame) -> bool:
+    size = table.agg(F.sum(total(map(_bytes_of, table.schema)))).first()[0] or 0
+    return size <= limit(table.sparkSession, BROADCAST_BYTES)
 
 
 def _bytes_of(field: StructField) -> Column:

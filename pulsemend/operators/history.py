@@ -10,8 +10,9 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from pulsemend.functions.clock import HOUR_SECONDS, history_slot, seconds_between
 from pulsemend.functions.values import all_present, column_named, count_true, without_nan
-from pulsemend.operators.groups import aggregate, attach, stack
+from pulsemend.operators.groups import attach
 from pulsemend.operators.ordering import number_rows
+from pulsemend.operators.shaping import aggregate, stack
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import FIELDS, KEY_FIELDS
 

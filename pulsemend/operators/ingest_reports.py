@@ -16,9 +16,10 @@ from pulsemend.functions.payload import (
     records_of,
 )
 from pulsemend.operators.conform import is_usable, typed_field, with_verdict
-from pulsemend.operators.groups import aggregate, join_groups, stack
+from pulsemend.operators.groups import join_groups
 from pulsemend.operators.messages import with_records, with_text
 from pulsemend.operators.quantiles import exact_quantiles
+from pulsemend.operators.shaping import aggregate, stack
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import FIELDS, GAP_SPELLINGS
 
@@ -92,9 +93,8 @@ def field_census(messages: DataFrame, by: Sequence[str]) -> DataFrame:
         lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]),
     )
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    fields = records.select(
-        *by, "sent_at", F.inline(F.when(has_repeats, last_of_each_key).otherwise(entries))
-    )
+    record = F.when(has_repeats, F.map_from_entries(last_of_each_key)).otherwise(F.col("record"))
+    fields = records.withColumn("record", record).select(*by, "sent_at", F.explode("record"))
     census = aggregate(
         fields,
         [*by, entry_key("key").alias("field"), entry_type("value").alias("json_type")],

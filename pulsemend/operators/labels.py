@@ -1,7 +1,7 @@
 """Statistics and fills for the text labels ``age``, ``gender`` and ``bmi``.
 
 Everything starts from counts per group and value, so neither a huge group nor a column full of
-stray spellings is ever held in one place. Gaps must already be null; see ``mark_gaps``.
+stray spellings is ever held in one place. Every spelling of a gap counts as null.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemend.functions.values import as_column, count_true
-from pulsemend.operators.groups import aggregate, attach
+from pulsemend.operators.conform import mark_gaps
+from pulsemend.operators.groups import attach
 from pulsemend.operators.ordering import previous_values
+from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import LABELS
 
@@ -22,7 +24,7 @@ DRAW_FILLED = "bmi"
 
 
 def label_counts(rows: DataFrame, by: Sequence[str], labels: Sequence[str] = LABELS) -> DataFrame:
-    """``n_rows`` for each group, ``field`` and ``label``. Null is a label of its own."""
+    """``n_rows`` for each group, ``field`` and ``label`` as it stands; null is a label too."""
     stacked = rows.unpivot(list(by), list(labels), "field", "label")
     return aggregate(stacked, [*by, "field", "label"], n_rows=F.count("*"))
 
@@ -77,6 +79,7 @@ def fill_mode(
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
     """Fill each label with its group's commonest value, and flag that in ``<label>_filled``."""
+    rows = mark_gaps(rows, rules)
     modes = {f"_{label}": _mode(label, rules) for label in labels}
     flags = {f"{label}_filled": F.col(label).isNull() for label in labels}
     fills = {label: F.coalesce(label, f"_{label}") for label in labels}
@@ -91,6 +94,7 @@ def fill_by_draw(
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
     """Fill a label with one seeded draw per group. Adds ``was_filled`` and ``n_candidates``."""
+    rows = mark_gaps(rows, rules)
     counts = label_counts(rows, by, [label])
     draws = aggregate(counts, by, _drawn=drawn(label, by, rules), n_candidates=F.count("label"))
     was_filled = F.col(label).isNull() & F.col("_drawn").isNotNull()
@@ -107,16 +111,19 @@ def fill_from_subject(
     Adds ``n_filled``, the number of the row's labels that received a value.
     """
     known = {f"_known_{label}": label for label in LABELS}
-    found = previous_values(rows, ["id"], order, known, or_first=True)
+    found = previous_values(mark_gaps(rows), ["id"], order, known, or_first=True)
     n_filled = count_true(F.isnull(label) & F.isnotnull(name) for name, label in known.items())
     fills = {label: F.coalesce(label, name) for name, label in known.items()}
     return found.withColumns({"n_filled": n_filled, **fills}).drop(*known)
 
 
 def label_frequencies(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Every label of each group with its rows, subjects, ``share`` and ``freq_rank``."""
+    """Every label of each group with its rows, subjects, ``share`` and ``freq_rank``.
+
+    The window holds one row per distinct label, not per reading.
+    """
     counts = aggregate(
-        label_counts(rows, [*by, "id"]),
+        label_counts(mark_gaps(rows), [*by, "id"]),
         [*by, "field", "label"],
         n_rows=F.sum("n_rows"),
         n_subjects=F.count("id"),
@@ -139,7 +146,7 @@ def label_periods(rows: DataFrame) -> DataFrame:
 
     The windows see one row per subject, field and date, however many readings lie behind it.
     """
-    counts = label_counts(rows, ["id", "date"]).where(F.col("label").isNotNull())
+    counts = label_counts(mark_gaps(rows), ["id", "date"]).where(F.col("label").isNotNull())
     days = aggregate(counts, ["id", "field", "date"], label=commonest())
     history = Window.partitionBy("id", "field").orderBy("date")
     all_days = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions.payload import parse_readings, payload_text, records_of
 from pulsemend.functions.values import parse_number
-from pulsemend.operators.groups import computed_once
+from pulsemend.operators.shaping import computed_once
 from pulsemend.schema import NUMBER_FIELDS
 
 

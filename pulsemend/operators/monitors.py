@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pulsemend.functions.clock import hours, start_of_hour
 from pulsemend.functions.values import finite
 from pulsemend.operators.conform import conform
-from pulsemend.operators.groups import aggregate
 from pulsemend.operators.messages import unpack
+from pulsemend.operators.shaping import aggregate
 
 
 def hourly_vitals(readings: DataFrame, grace_hours: int = 6) -> DataFrame:

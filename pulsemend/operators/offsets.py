@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemend.operators.groups import aggregate, attach
+from pulsemend.operators.groups import attach
 from pulsemend.operators.ordering import previous_values, running_totals
+from pulsemend.operators.shaping import aggregate
 
 LOG_PARTITION = ("topic", "partition_no")
 

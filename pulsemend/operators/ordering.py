@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulsemend.operators.groups import aggregate, attach, by_group_size, join_groups, lookup_table
+from pulsemend.operators.groups import Lookup, attach, by_group_size
+from pulsemend.operators.shaping import aggregate
 from pulsemend.session import checkpointed
 
 BLOCK = "_block"
@@ -35,9 +36,11 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
         sizes = aggregate(blocks, [*by, BLOCK], size=F.count("*"), first=F.min(name))
         rows_before = F.coalesce(F.sum("size").over(_before(by, [BLOCK])), F.lit(0))
         shifts = sizes.select(*by, BLOCK, (rows_before + 1 - F.col("first")).alias("_shift"))
-        # Without groups there is one shift per partition, and broadcasting it keeps the order.
-        shifts = lookup_table(shifts) if by else F.broadcast(shifts)
-        shifted = join_groups(blocks, shifts, [*by, BLOCK])
+        if by:
+            shifted = Lookup(shifts, [*by, BLOCK]).onto_even(blocks)
+        else:
+            # There is one shift per partition, and broadcasting them keeps the rows in order.
+            shifted = blocks.join(F.broadcast(shifts), BLOCK)
         return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(BLOCK, "_shift")
 
     return by_group_size(rows, by, in_window, in_blocks)
@@ -78,7 +81,8 @@ def running_totals(
             {c: F.coalesce(F.sum(c).over(_before(by, [BLOCK])), F.lit(0)) for c in carried.values()}
         )
         return (
-            attach(in_window(one_task_per_block(blocks), keys), before, keys)
+            Lookup(before, keys)
+            .onto_even(in_window(one_task_per_block(blocks), keys))
             .withColumns({name: F.col(name) + F.col(c) for name, c in carried.items()})
             .drop(BLOCK, *carried.values())
         )
@@ -129,7 +133,8 @@ def previous_values(
         firsts = {carried[name]: f"_first_{name}" for name in values} if or_first else None
         before = scan(aggregate(blocks, keys, **ends), by, [BLOCK], lasts, firsts).drop(*ends)
         return (
-            attach(scan(one_task_per_block(blocks), keys, order, values, None), before, keys)
+            Lookup(before, keys)
+            .onto_even(scan(one_task_per_block(blocks), keys, order, values, None))
             .withColumns({name: F.coalesce(name, c) for name, c in carried.items()})
             .drop(BLOCK, *carried.values())
         )

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemend.functions.payload import encode_array, encode_record
-from pulsemend.operators.groups import aggregate, attach, by_group_size
+from pulsemend.operators.groups import attach, by_group_size
 from pulsemend.operators.ordering import number_rows
+from pulsemend.operators.shaping import aggregate
 
 MAX_MESSAGE_BYTES = 1_000_000
 

@@ -11,15 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulsemend.operators.groups import (
-    aggregate,
-    by_group_size,
-    join_groups,
-    lookup_table,
-    named,
-    side_by_side,
-)
+from pulsemend.operators.groups import attach, by_group_size, side_by_side
 from pulsemend.operators.ordering import running_totals
+from pulsemend.operators.shaping import aggregate, named
 from pulsemend.session import checkpointed
 
 QUARTILES = {"q1": 25, "q3": 75}
@@ -109,10 +103,10 @@ def _select(
     """
     values = _bucketed(rows, by, columns)
     bucket = [*by, "_column", "_bucket"]
-    wanted = lookup_table(_wanted_buckets(values, [*by, "_column"], percents))
+    wanted = _wanted_buckets(values, [*by, "_column"], percents)
     target = [*by, "_column", "_quantile"]
     candidates = aggregate(
-        join_groups(values, wanted, bucket, "inner"),
+        attach(values, wanted, bucket, "inner"),
         [*target, "_rank", "_value"],
         _copies=F.count("*"),
     )

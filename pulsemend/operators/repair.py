@@ -2,7 +2,8 @@
 
 ``by`` names the columns that define a group, null being a value like any other; an empty ``by``
 takes all rows together. ``repair`` is the whole treatment, and ``cap_iqr``, ``cap_sigma`` and
-``fill_mean`` are its steps on their own. No operator here adds or removes a row.
+``fill_mean`` are its steps on their own. Each begins with ``mark_gaps``, and none adds or removes
+a row.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions.values import clamp, count_true
 from pulsemend.operators.conform import mark_gaps
-from pulsemend.operators.groups import aggregate, attach, attaching, by_group_size, side_by_side
+from pulsemend.operators.groups import Lookup, attach, by_group_size, side_by_side
 from pulsemend.operators.labels import DRAW_FILLED, label_counts, label_statistics, lottery_ticket
 from pulsemend.operators.quantiles import (
     QUARTILES,
@@ -22,9 +23,13 @@ from pulsemend.operators.quantiles import (
     exact_quantiles,
     window_quantiles,
 )
+from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import LABELS, MEASURES
 
+_APPLIED = {f"{name}_{part}" for name in (*MEASURES, *LABELS) for part in ("low", "high", "fill")}
+_SPREADS = {f"{name}_{part}" for name in MEASURES for part in (*QUARTILES, "mean", "stddev")}
+
 
 def repair(
     rows: DataFrame, by: Sequence[str] = (), rules: CleaningRules = STANDARD_RULES
@@ -48,7 +53,7 @@ def repair_bounded_groups(
     rows: DataFrame, by: Sequence[str], rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
     """``repair`` in a single pass, for groups that are small by nature, such as one message."""
-    return apply_statistics(_windowed(mark_gaps(rows, rules), by, rules), rows.columns)
+    return apply_statistics(_windowed(_prepared(rows, rules), by, rules), rows.columns)
 
 
 def repair_statistics(
@@ -59,20 +64,20 @@ def repair_statistics(
     The columns are ``n_rows``; ``<measure>_low`` and ``_high``, with the ``_q1`` and ``_q3`` or the
     ``_mean`` and ``_stddev`` they come from; ``<measure>_fill``; and the ``label_statistics``.
     """
-    rows = mark_gaps(rows, rules)
+    rows = _prepared(rows, rules)
     skewed, normal = _present(rows, rules.iqr_measures), _present(rows, rules.sigma_measures)
     spreads = quartiles(rows, by, skewed, rules, n_rows=F.count("*"), **mean_and_deviation(normal))
-    fences = spreads.withColumns(iqr_fences(skewed, rules) | sigma_fences(normal, rules))
-    with_fences = attaching(fences, by)
+    bounds = iqr_fences(skewed, rules) | sigma_fences(normal, rules)
+    fences = Lookup(spreads.withColumns(bounds), by)
 
     capped = _capped_measures(rows, skewed + normal)
     means = {f"{name}_fill": _or_zero(F.avg(value)) for name, value in capped.items()}
-    fills = aggregate(with_fences(rows), by, **means)
+    fills = aggregate(fences.onto(rows), by, **means)
     if labels := _present(rows, LABELS):
         counts = label_counts(rows, by, labels)
         label_fills = aggregate(counts, by, **label_statistics(labels, by, rules))
         fills = side_by_side(fills, label_fills, by)
-    return with_fences(fills)
+    return fences.onto_even(fills)
 
 
 def repair_with(
@@ -82,14 +87,14 @@ def repair_with(
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
     """Repair rows with the given ``repair_statistics``, which may stem from other rows."""
-    needed = [name for name in statistics.columns if name.endswith(("_low", "_high", "_fill"))]
-    informed = attach(mark_gaps(rows, rules), statistics.select(*by, *needed), by)
+    needed = [name for name in statistics.columns if name in _APPLIED]
+    informed = attach(_prepared(rows, rules), statistics.select(*by, *needed), by)
     return apply_statistics(informed, rows.columns)
 
 
 def apply_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Select ``columns`` from rows that carry statistics, capped and filled where those allow."""
-    available = set(rows.columns)
+    available = _APPLIED.intersection(rows.columns)
 
     def repaired(name: str) -> Column:
         value = _capped(name) if f"{name}_low" in available else F.col(name)
@@ -101,7 +106,8 @@ def apply_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def cap_iqr(
     rows: DataFrame, by: Sequence[str] = (), rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
-    """Hold the skewed measures within their group's quartile fences. Gaps must already be null."""
+    """Hold the skewed measures within their group's quartile fences."""
+    rows = _prepared(rows, rules)
 
     def capped(with_quartiles: DataFrame) -> DataFrame:
         fenced = with_quartiles.withColumns(iqr_fences(rules.iqr_measures, rules))
@@ -120,19 +126,23 @@ def cap_iqr(
 def cap_sigma(
     rows: DataFrame, by: Sequence[str] = (), rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
-    """Hold the bell-shaped measures near their group's mean. Gaps must already be null.
+    """Hold the bell-shaped measures near their group's mean.
 
     Adds ``<measure>_mean`` and ``<measure>_stddev``, which include the outliers.
     """
-    moments = mean_and_deviation(rules.sigma_measures)
+    rows, moments = _prepared(rows, rules), mean_and_deviation(rules.sigma_measures)
     table = aggregate(rows, by, **moments).withColumns(sigma_fences(rules.sigma_measures, rules))
     return apply_statistics(attach(rows, table, by), [*rows.columns, *moments])
 
 
 def fill_mean(
-    rows: DataFrame, by: Sequence[str] = (), measures: Sequence[str] = MEASURES
+    rows: DataFrame,
+    by: Sequence[str] = (),
+    measures: Sequence[str] = MEASURES,
+    rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Fill null measures with their group's mean, else 0, and count them in ``n_filled``."""
+    """Fill missing measures with their group's mean, else 0, and count them in ``n_filled``."""
+    rows = _prepared(rows, rules)
     means = aggregate(rows, by, **{f"{name}_fill": _or_zero(F.avg(name)) for name in measures})
     counted = rows.withColumn("n_filled", count_true(map(F.isnull, measures)))
     return apply_statistics(attach(counted, means, by), counted.columns)
@@ -180,6 +190,12 @@ def sigma_fences(measures: Sequence[str], rules: CleaningRules) -> dict[str, Col
     return fences
 
 
+def _prepared(rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    if taken := (_APPLIED | _SPREADS).intersection(rows.columns):
+        raise ValueError(f"these column names are needed for statistics: {sorted(taken)}")
+    return mark_gaps(rows, rules)
+
+
 def _windowed(rows: DataFrame, by: Sequence[str], rules: CleaningRules) -> DataFrame:
     """Fences and fills as columns of every row, from two windows that share one shuffle."""
     skewed, normal = _present(rows, rules.iqr_measures), _present(rows, rules.sigma_measures)

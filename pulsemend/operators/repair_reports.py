@@ -10,16 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemend.operators.conform import mark_gaps
-from pulsemend.operators.groups import (
+from pulsemend.operators.groups import attach, by_group_size
+from pulsemend.operators.repair import iqr_fences, quartiles, repair
+from pulsemend.operators.shaping import (
     aggregate,
     aggregate_per_measure,
-    attach,
-    by_group_size,
     per_measure,
     stack,
     with_blank_row,
 )
-from pulsemend.operators.repair import iqr_fences, quartiles, repair
 from pulsemend.rules import NEGLIGIBLE, STANDARD_RULES, CleaningRules
 from pulsemend.schema import LABELS, MEASURES
 

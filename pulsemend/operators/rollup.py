@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemend.operators.conform import mark_gaps
-from pulsemend.operators.groups import aggregate, aggregate_per_measure
+from pulsemend.operators.shaping import aggregate, aggregate_per_measure
 from pulsemend.schema import MEASURES
 
 ROLLUP_KEY = ("date", "measure")

@@ -17,7 +17,8 @@ from pulsemend.functions.clock import (
     start_of_hour,
 )
 from pulsemend.functions.values import finite
-from pulsemend.operators.groups import aggregate, join_groups, lookup_table
+from pulsemend.operators.groups import attach
+from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import MIN_SIGMA_VALUES, NEGLIGIBLE
 
 
@@ -76,9 +77,7 @@ def trailing_outliers(
         .where((F.col("n_baseline") >= min_values) & (is_outlier("lowest") | is_outlier("highest")))
         .select("id", "time", "n_baseline", "baseline_mean", "baseline_stddev")
     )
-    return join_groups(known, lookup_table(suspects), ["id", "time"], "inner").where(
-        is_outlier(measure)
-    )
+    return attach(known, suspects, ["id", "time"], "inner").where(is_outlier(measure))
 
 
 def merge_periods(periods: DataFrame, max_gap_hours: int, **aggregates: Column) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions.clock import reading_time
 from pulsemend.functions.values import all_present, any_of, finite, without_gaps
-from pulsemend.operators.groups import aggregate, attach, join_groups, latest, stack
+from pulsemend.operators.groups import attach, join_groups
+from pulsemend.operators.shaping import aggregate, latest, stack
 from pulsemend.rules import BLANK_LABEL_RULES, STANDARD_RULES
 from pulsemend.schema import KEY_FIELDS, LABELS, MEASURES
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemend.functions.clock import utc_clock
-from pulsemend.operators.groups import aggregate
 from pulsemend.operators.ingest_reports import payload_volumes
+from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import BLANK_LABEL_RULES, STANDARD_RULES, CleaningRules
 from pulsemend.schema import CLEAN_READING, MEASURES, TYPED_READING
 from pulsemend.session import new_folder

@@ -11,12 +11,12 @@ from pulsemend.operators.conform import conform
 from pulsemend.operators.messages import decode
 from pulsemend.schema import FIELDS
 from pulsemend.session import new_folder
-from pulsemend.sources.tables import read_table
+from pulsemend.sources.tables import read_for_parsing, read_table
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of every decodable message, whichever JSON dialect its sender speaks."""
-    return decode(read_table(spark, data_dir, "topic_messages"))
+    return decode(read_for_parsing(spark, data_dir, "topic_messages"))
 
 
 def conform_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +34,15 @@ def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages and records each topic and day had, and at which step they were lost."""
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = read_for_parsing(spark, data_dir, "topic_messages")
     dated = messages.withColumn("sent_date", F.col("sent_at").cast("date"))
     return ingest_reports.funnel(dated, ["topic", "sent_date"])
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that each topic really carries, including those nobody reads."""
-    return ingest_reports.field_census(read_table(spark, data_dir, "topic_messages"), ["topic"])
+    messages = read_for_parsing(spark, data_dir, "topic_messages")
+    return ingest_reports.field_census(messages, ["topic"])
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

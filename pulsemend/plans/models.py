@@ -13,7 +13,7 @@ from pulsemend.models.chained import fill_jointly
 from pulsemend.models.clipping import clip_until_stable
 from pulsemend.models.effects import fill_from_effects
 from pulsemend.models.mahalanobis import MahalanobisModel
-from pulsemend.operators.groups import aggregate
+from pulsemend.operators.shaping import aggregate
 from pulsemend.schema import MEASURES
 from pulsemend.session import checkpointed, new_folder
 from pulsemend.sources.files import write_table

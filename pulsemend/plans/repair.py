@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pulsemend.functions.values import floor_double
 from pulsemend.jobs import repair as jobs
 from pulsemend.operators import labels, repair, repair_reports, series
-from pulsemend.operators.conform import mark_gaps
 from pulsemend.operators.drift import daily_drift
-from pulsemend.operators.groups import with_blank_row
+from pulsemend.operators.shaping import with_blank_row
 from pulsemend.rules import STANDARD_RULES
 from pulsemend.schema import LABELS, MEASURES, TIMED_FIELDS
 from pulsemend.session import new_folder
@@ -76,44 +75,44 @@ def quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calories, distance and steps held within the quartile fences of their hour slot."""
-    rows = _marked(spark, data_dir, "reading_id", "time", *STANDARD_RULES.iqr_measures)
+    rows = _readings(spark, data_dir, "reading_id", "time", *STANDARD_RULES.iqr_measures)
     return repair.cap_iqr(rows, ["time"])
 
 
 def cap_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart rates held within three deviations of the mean of their age and gender cohort."""
-    rows = _marked(spark, data_dir, "reading_id", "bpm", "age", "gender")
+    rows = _readings(spark, data_dir, "reading_id", "bpm", "age", "gender")
     capped = repair.cap_sigma(rows, ["age", "gender"]).drop("age", "gender")
     return capped.withColumnsRenamed({"bpm_mean": "cohort_mean", "bpm_stddev": "cohort_stddev"})
 
 
 def fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures with each gap filled by the uncapped mean of its hour slot."""
-    rows = _marked(spark, data_dir, "reading_id", "time", *MEASURES)
+    rows = _readings(spark, data_dir, "reading_id", "time", *MEASURES)
     return repair.fill_mean(rows, ["time"]).drop("time")
 
 
 def fill_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and gender with each gap, however spelled, filled by the date's commonest value."""
-    rows = _marked(spark, data_dir, "reading_id", "date", "age", "gender")
+    rows = _readings(spark, data_dir, "reading_id", "date", "age", "gender")
     return labels.fill_mode(rows, ["date"]).drop("date")
 
 
 def fill_random_category(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The bmi band with the gaps of each hour slot filled by one seeded draw."""
-    rows = _marked(spark, data_dir, "reading_id", "time", "bmi")
+    rows = _readings(spark, data_dir, "reading_id", "time", "bmi")
     return labels.fill_by_draw(rows, ["time"], "bmi", replace(STANDARD_RULES, seed=seed))
 
 
 def fill_labels_from_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels with each gap filled from the same subject's neighbouring readings."""
-    rows = _marked(spark, data_dir, "reading_id", "id", "date", "hour", *LABELS)
+    rows = _readings(spark, data_dir, "reading_id", "id", "date", "hour", *LABELS)
     return labels.fill_from_subject(rows).drop("date", "hour")
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's values of age, gender and bmi ranked by frequency, stray spellings included."""
-    return labels.label_frequencies(_marked(spark, data_dir, "id", "date", *LABELS), ["date"])
+    return labels.label_frequencies(_readings(spark, data_dir, "id", "date", *LABELS), ["date"])
 
 
 def fill_by_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +147,3 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "batch_readings").select(*columns)
-
-
-def _marked(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return mark_gaps(_readings(spark, data_dir, *columns))

@@ -18,7 +18,7 @@ from pulsemend.functions.values import (
     parse_number,
     without_gaps,
 )
-from pulsemend.operators.groups import aggregate, computed_once, named, stack, with_blank_row
+from pulsemend.operators.shaping import aggregate, computed_once, named, stack, with_blank_row
 from pulsemend.schema import EXPORT_COLUMNS, FIELDS
 from pulsemend.sources.files import folder_name
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemend.functions.values import column_named
-from pulsemend.operators.groups import broadcast_if_small, join_groups, one_row
+from pulsemend.operators.groups import broadcast_if_small, join_groups
+from pulsemend.operators.shaping import one_row
 from pulsemend.session import checkpointed
 
 _PART = "part"

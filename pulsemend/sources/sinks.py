@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemend.operators.groups import latest
+from pulsemend.operators.shaping import latest
 from pulsemend.sources.files import read_or_empty
 
 
@@ -31,7 +31,7 @@ class Sink(Protocol):
     """Anything that can store the rows of a micro-batch."""
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
-        """Store ``rows``. After a failure this is called again with the same ``batch``."""
+        """Store all ``rows`` before returning. After a failure the same ``batch`` comes again."""
 
 
 @dataclass(frozen=True)

@@ -39,3 +39,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, min_batches: int
     if min_batches > 1:
         return stream_in_batches(spark, path, schema, min_batches)
     return stream_files(spark, path, schema)
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for costly parsing: a table of fewer splits than cores is spread over them."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table

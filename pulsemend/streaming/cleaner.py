@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemend.operators.conform import conform
-from pulsemend.operators.groups import attaching, one_row
+from pulsemend.operators.groups import Lookup
 from pulsemend.operators.messages import unpack
 from pulsemend.operators.repair import (
     apply_statistics,
@@ -25,6 +25,7 @@ from pulsemend.operators.repair import (
     repair_statistics,
 )
 from pulsemend.operators.repair_reports import profile
+from pulsemend.operators.shaping import one_row
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import MESSAGE
 from pulsemend.sources.feeds import stream_files
@@ -88,11 +89,11 @@ def clean_per_trigger(
         batch_id = F.lit(batch.number).cast("bigint").alias("batch_id")
         with_own_draw = replace(rules, seed=rules.seed + batch.number)
         with cached(readings):
-            with_statistics = attaching(repair_statistics(readings, (), with_own_draw), ())
+            statistics = Lookup(repair_statistics(readings, (), with_own_draw), ())
             if profiles:
-                summary = profile(with_statistics(one_row(readings.sparkSession)), ())
+                summary = profile(statistics.onto(one_row(readings.sparkSession)), ())
                 as_sink(profiles).write(summary.select(batch_id, "*"), batch)
-            repaired = apply_statistics(with_statistics(readings), readings.columns)
+            repaired = apply_statistics(statistics.onto(readings), readings.columns)
             _store(repaired.select(batch_id, "*"), store, batch, report)
 
     messages = _messages(spark, source, message_key, files_per_trigger)

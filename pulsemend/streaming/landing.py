@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsemend.functions.payload import payload_text
 from pulsemend.operators.conform import conform
-from pulsemend.operators.groups import aggregate
 from pulsemend.operators.ingest_reports import dead_letters
 from pulsemend.operators.messages import unpack
+from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import FIELDS, MESSAGE
 from pulsemend.sources.files import folder_name, read_or_empty

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsemend.functions.clock import HOUR_SECONDS, seconds_between, start_of_hour
 from pulsemend.functions.values import finite
-from pulsemend.operators.groups import aggregate, broadcast_if_small
+from pulsemend.operators.groups import broadcast_if_small
 from pulsemend.operators.series import merge_periods, timed_values
+from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import MIN_SIGMA_VALUES, STANDARD_RULES, CleaningRules
 from pulsemend.session import checkpointed, stage
 from pulsemend.sources.files import KeyedTable, hash_partition

@@ -2,17 +2,19 @@
 
 import math
 import random
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, repeat
 
 import pytest
 from pyspark.sql import functions as F
 
 from pulsemend.operators import ordering, quantiles
-from pulsemend.operators.groups import attach, by_group_size, latest
+from pulsemend.operators.groups import attach, by_group_size
+from pulsemend.operators.shaping import latest
 from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS, temporary_settings
 from tests.support import frame, plan_of, values
 
 SCHEMA = "row_index bigint, key string, x double, weight bigint"
+ONLY_HINTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture(scope="module")
@@ -67,13 +69,20 @@ def test_a_hot_key_is_spread_over_blocks(rows):
 
 @pytest.mark.parametrize(("allowed", "broadcast"), [(10_000, True), (100, False)])
 def test_statistics_are_broadcast_only_if_measured_small(spark, rows, allowed, broadcast):
-    overrides = {BROADCAST_BYTES: allowed, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with temporary_settings(spark, overrides):
+    with temporary_settings(spark, {BROADCAST_BYTES: allowed, **ONLY_HINTS}):
         informed = attach(rows, rows.groupBy("key").count(), ["key"])
         assert set(values(informed.where("key is null"), "count")) == {120}
         assert ("Broadcast" in plan_of(informed)) == broadcast
 
 
+def test_hot_keys_get_their_statistics_by_broadcast_when_the_rest_are_too_many(spark, rows, table):
+    with temporary_settings(spark, {BROADCAST_BYTES: 50, LARGE_GROUP_ROWS: 60, **ONLY_HINTS}):
+        informed = attach(rows, rows.groupBy("key").count(), ["key"])
+        sizes = per_row(table, lambda group: repeat(len(group)))
+        assert dict(values(informed, "row_index", "count")) == sizes
+        assert "SortMergeJoin" in plan_of(informed) and "BroadcastHashJoin" in plan_of(informed)
+
+
 def test_latest_takes_a_whole_row_nulls_included(rows, table):
     found = values(latest(rows, ["key"], ["row_index"]))
     assert found == sorted(tuple(group[-1].values()) for group in groups_of(table))

@@ -99,13 +99,13 @@ def test_dead_letters_give_the_first_reason_that_applies(spark):
 
 def test_the_census_tells_json_types_apart(spark):
     record = {"a": "7", "b": 7, "c": math.nan, "d": "true", "e": False, "f": None, "": "", '"': "{"}
-    payloads = [[record, None], '{"g":1,"g":{"x":1,"x":2},"id":[]}', '[{"lost":1},2]']
+    payloads = [[record, None], '{"g":1,"g":{"x":1,"x":2},"id":[]," h ":" 1"}', '[{"lost":1},2]']
     census = field_census(messages(spark, payloads), ["topic"])
     assert dict(values(census, "field", "json_type")) == {
-        **dict.fromkeys(["a", "d", "", '"'], "string"),
+        **dict.fromkeys(["a", "d", "", '"', " h "], "string"),
         **{"b": "number", "c": "number", "e": "boolean", "f": "null", "g": "object", "id": "array"},
     }
-    assert values(census, "n_records") == [1] * 10
+    assert values(census, "n_records") == [1] * 11
 
 
 def test_a_reading_needs_its_keys_and_two_more_fields(spark):

@@ -92,6 +92,13 @@ def test_the_draw_is_uniform_over_distinct_values_and_fixed_by_the_seed(spark):
     assert sum(a == b for a, b in zip(first, draws(rows, 1))) == pytest.approx(1000, abs=100)
 
 
+def test_other_columns_pass_through_unless_they_clash_with_a_statistic(spark):
+    rows = frame(spark, "bpm double, tide double, tide_low double", [{"tide": 1, "tide_low": 5}])
+    assert values(repair(rows)) == [(0, 1, 5)]
+    with pytest.raises(ValueError, match="bpm_low"):
+        repair(rows.withColumnRenamed("tide_low", "bpm_low"))
+
+
 def test_contradictory_rules_are_refused():
     with pytest.raises(ValueError, match="not by both"):
         CleaningRules(sigma_measures=("steps",))
