@@ -27,18 +27,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemend.jobs.history import publish_history, replay_history
 from pulsemend.jobs.repair import backfill_days
+from pulsemend.operators.messages import message_key
 from pulsemend.plans import cleaning, history, ingest, models, monitoring, repair, steps, store
 from pulsemend.rules import BLANK_LABEL_RULES, STANDARD_RULES, CleaningRules
-from pulsemend.schema import MESSAGE
 from pulsemend.session import build_session
 from pulsemend.sources import services
 from pulsemend.sources.csv_export import Export
-from pulsemend.sources.feeds import stream_files
 from pulsemend.sources.tables import TABLE_SCHEMAS
 from pulsemend.streaming import cleaner, landing
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_KAFKA = "kafka://"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -61,47 +62,52 @@ def named_queries() -> dict[str, Query]:
 def clean(args: argparse.Namespace) -> None:
     """Stream messages, drop unusable readings, cap outliers, fill gaps and store the result."""
     spark = build_session()
-    messages, key = _open_messages(spark, args)
-    places = (spark, messages, _target(args.store, (*key, "pos")), args.checkpoint)
-    shared = {"message_key": key, "every": args.every}
+    messages = _messages(spark, args)
+    places = (messages, _target(args.store, (*message_key(messages), "pos")), args.checkpoint)
     if args.per_trigger:
         rules = replace(_rules(args), exact_quartiles=False)
-        job = cleaner.clean_per_trigger(*places, profiles=args.profiles, rules=rules, **shared)
+        job = cleaner.clean_per_trigger(
+            spark, *places, profiles=args.profiles, rules=rules, every=args.every
+        )
     else:
-        job = cleaner.clean_per_message(*places, rules=_rules(args), **shared)
+        job = cleaner.clean_per_message(spark, *places, rules=_rules(args), every=args.every)
     job.awaitTermination()
 
 
 def conform(args: argparse.Namespace) -> None:
     """Stream messages into typed, usable but unrepaired readings."""
-    messages, key = _open_messages(build_session(), args)
-    table, rules = _target(args.store, (*key, "pos")), _rules(args)
+    messages = _messages(build_session(), args)
+    table = _target(args.store, (*message_key(messages), "pos"))
     landing.append_conformed(
-        messages, table, args.checkpoint, message_key=key, rules=rules, every=args.every
+        messages, table, args.checkpoint, rules=_rules(args), every=args.every
     ).awaitTermination()
 
 
 def dead_letters(args: argparse.Namespace) -> None:
     """Stream the messages that yield no usable reading into a table, with the reason."""
-    messages, key = _open_messages(build_session(), args)
+    messages = _messages(build_session(), args)
+    table = _target(args.store, message_key(messages))
     landing.catch_dead_letters(
-        messages, _target(args.store, key), args.checkpoint, rules=_rules(args), every=args.every
+        messages, table, args.checkpoint, rules=_rules(args), every=args.every
     ).awaitTermination()
 
 
 def archive(args: argparse.Namespace) -> None:
     """Stream raw messages into a folder per topic and day."""
-    messages, _ = _open_messages(build_session(), args)
-    for job in landing.archive_topics(
+    messages = _messages(build_session(), args)
+    jobs = landing.archive_topics(
         messages, args.store, args.checkpoint, preview=args.preview, every=args.every
-    ):
+    )
+    for job in jobs:
         job.awaitTermination()
 
 
 def publish(args: argparse.Namespace) -> None:
     """Publish a CSV history export as hourly JSON messages."""
-    spark = build_session()
-    publish_history(spark, _export(spark, args), _target(args.topic), args.quarantine)
+    spark, topic = build_session(), args.topic
+    if topic.startswith(_KAFKA):
+        topic = services.kafka_sink(*_kafka_address(topic), _kafka_options(), args.partitions)
+    publish_history(spark, _export(spark, args), topic, args.quarantine)
 
 
 def replay(args: argparse.Namespace) -> None:
@@ -169,7 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     export = argparse.ArgumentParser(add_help=False)
     export.add_argument("export", help="a CSV file, or a folder of them")
     export.add_argument("--infer", action="store_true", help="take the columns from the files")
-    add(publish, export, topic="a folder or a kafka:// address", quarantine="a new folder")
+    topic = add(publish, export, topic="a folder or a kafka:// address", quarantine="a new folder")
+    topic.add_argument("--partitions", type=int, help="of the topic, to fill each in time order")
     add(replay, export, rules, store="the location to append to", work="a new folder")
 
     days = add(backfill, rules, records="a table of landed records", table="the clean table")
@@ -192,18 +199,13 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> Export:
     return Export.inferred(spark, args.export) if args.infer else Export(args.export)
 
 
-def _open_messages(
-    spark: SparkSession, args: argparse.Namespace
-) -> tuple[DataFrame, Sequence[str]]:
-    """The stream of messages, and the columns that identify one."""
-    if not args.source.startswith("kafka://"):
-        return stream_files(spark, args.source, MESSAGE, args.limit), ("message_id",)
-    servers, topics = _kafka_address(args.source)
-    options = {"startingOffsets": args.starting_offsets, **_kafka_options()}
-    if args.limit:
-        options["maxOffsetsPerTrigger"] = str(args.limit)
-    source = services.KafkaSource(servers, topics.split(","), options=options)
-    return source.read(spark), services.BROKER_KEY
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    source = args.source
+    if source.startswith(_KAFKA):
+        servers, topics = _kafka_address(source)
+        options = {"startingOffsets": args.starting_offsets, **_kafka_options()}
+        source = services.KafkaSource(servers, topics.split(","), options=options)
+    return services.open_messages(spark, source, args.limit)
 
 
 def _target(location: str, document_key: Sequence[str] = ()) -> services.ConnectorSink | str:
@@ -211,7 +213,7 @@ def _target(location: str, document_key: Sequence[str] = ()) -> services.Connect
     outer, _, inner = name.partition(".")
     match service + colon:
         case "kafka:":
-            return services.kafka_sink(*_kafka_address(location), _kafka_options())
+            raise SystemExit("a Kafka address takes messages from publish, and is no store")
         case "mongodb:" | "cassandra:" if not (outer and inner) or "/" in outer:
             raise SystemExit(f"write {service}:DATABASE.NAME; the address goes in the environment")
         case "mongodb:":
@@ -233,7 +235,7 @@ def _target(location: str, document_key: Sequence[str] = ()) -> services.Connect
 
 
 def _kafka_address(location: str) -> tuple[str, str]:
-    servers, _, topics = location.removeprefix("kafka://").partition("/")
+    servers, _, topics = location.removeprefix(_KAFKA).partition("/")
     if not (servers and topics):
         raise SystemExit("a Kafka address has the form kafka://HOST:PORT/TOPIC")
     return servers, topics

@@ -55,15 +55,16 @@ def predict_bands(readings: DataFrame, min_readings: int = MIN_READINGS) -> Data
     return best.select("id", "known_bmi", predicted.alias("predicted_bmi"))
 
 
-def accuracy(predictions: DataFrame) -> tuple[float | None, float | None]:
-    """The share of known bands that were predicted rightly, and that of the commonest band."""
+def accuracy(predictions: DataFrame) -> DataFrame:
+    """One row: the share of known bands predicted rightly, and that of the commonest band."""
     bands = aggregate(
         predictions.where(F.isnotnull("known_bmi")),
         ["known_bmi"],
         n=F.count("*"),
         right=F.count_if(F.col("predicted_bmi") == F.col("known_bmi")),
     )
-    return tuple(bands.agg(F.sum("right") / F.sum("n"), F.max("n") / F.sum("n")).first())
+    n = F.sum("n")
+    return aggregate(bands, [], accuracy=F.sum("right") / n, commonest_band_share=F.max("n") / n)
 
 
 def _subjects(rows: DataFrame, min_readings: int) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +17,11 @@ from pulsemend.models.chained import (
 )
 from pulsemend.models.features import band_value, is_male
 from pulsemend.models.moments import array_literal, dot
-from pulsemend.models.storage import load_arrays, save_arrays
+from pulsemend.models.storage import load_arrays, report_evaluation, save_arrays
 from pulsemend.operators.conform import mark_gaps
+from pulsemend.operators.shaping import aggregate
 from pulsemend.schema import MEASURES
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True, eq=False)
 class CalorieModel:
@@ -82,20 +80,29 @@ def with_role(rows: DataFrame) -> DataFrame:
     return rows.withColumn("role", role)
 
 
-def held_out_errors(predicted: DataFrame) -> tuple[float | None, float | None]:
-    """The mean absolute error on the test rows, of the model and of the train mean."""
-    train_mean = predicted.where(F.col("role") == "train").agg(F.avg("calories")).scalar()
-    errors = [F.avg(F.abs(F.col("calories") - fill)) for fill in (F.col("predicted"), train_mean)]
-    return tuple(predicted.where(F.col("role") == "test").agg(*errors).first())
+def held_out_errors(predicted: DataFrame) -> DataFrame:
+    """One row: the number of test rows, and the mean absolute error of model and mean on them."""
+    calories = F.col("calories")
+    train_mean = predicted.where(F.col("role") == "train").agg(F.avg(calories)).scalar()
+    return aggregate(
+        predicted.where(F.col("role") == "test"),
+        [],
+        n_test=F.count("*"),
+        model_error=F.avg(F.abs(calories - F.col("predicted"))),
+        mean_fill_error=F.avg(F.abs(calories - train_mean)),
+    )
+
 
+def predict_calories(readings: DataFrame, path: str) -> DataFrame:
+    """Fit a model, and add ``role`` and ``predicted`` to every row.
 
-def predict_calories(readings: DataFrame, model_path: str) -> DataFrame:
-    """Fit and save a model, then add ``role`` and the loaded model's ``predicted`` to every row."""
-    spark = readings.sparkSession
+    The model is saved to ``path/model`` and used as loaded; its errors go to ``path/evaluation``.
+    """
+    spark, saved = readings.sparkSession, f"{path}/model"
     rows = with_role(mark_gaps(readings))
-    CalorieModel.fit(rows.where(F.col("role") == "train")).save(spark, model_path)
-    predicted = rows.withColumn("predicted", CalorieModel.load(spark, model_path).prediction())
-    log.info("held-out error of the model: %s; of the mean fill: %s", *held_out_errors(predicted))
+    CalorieModel.fit(rows.where(F.col("role") == "train")).save(spark, saved)
+    predicted = rows.withColumn("predicted", CalorieModel.load(spark, saved).prediction())
+    report_evaluation(held_out_errors(predicted), f"{path}/evaluation")
     return predicted
 
 

@@ -1,16 +1,21 @@
-"""A fitted model as a Parquet table of one row, with an array column for each parameter."""
+"""Fitted models and their evaluations, each kept as a Parquet table of one row."""
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pulsemend.models.moments import array_literal
 from pulsemend.operators.shaping import one_row
+from pulsemend.sources.files import write_table
+
+log = logging.getLogger(__name__)
 
 
 def save_arrays(spark: SparkSession, path: str, **parameters: np.ndarray) -> None:
-    """Write the parameters to a new location."""
+    """Write the parameters to a new location, as one array column each."""
     columns = [array_literal(values).alias(name) for name, values in parameters.items()]
     one_row(spark).select(*columns).write.parquet(path)
 
@@ -19,3 +24,8 @@ def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     """Read what ``save_arrays`` wrote."""
     saved = spark.read.parquet(path).first().asDict()
     return {name: np.array(values, dtype=float) for name, values in saved.items()}
+
+
+def report_evaluation(figures: DataFrame, path: str) -> None:
+    """Write and log how a model did on held-out data."""
+    log.info("held-out evaluation in %s: %s", path, write_table(figures, path).first().asDict())

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from pulsemend.functions.payload import parse_readings, payload_text, records_of
 from pulsemend.functions.values import parse_number
 from pulsemend.operators.shaping import computed_once
-from pulsemend.schema import NUMBER_FIELDS
+from pulsemend.schema import BROKER_KEY, NUMBER_FIELDS
+
+
+def message_key(messages: DataFrame) -> Sequence[str]:
+    """The columns that identify a message: its id, or else its place in the broker's log."""
+    return ("message_id",) if "message_id" in messages.columns else BROKER_KEY
 
 
 def with_text(messages: DataFrame) -> DataFrame:
@@ -23,16 +28,18 @@ def with_records(messages: DataFrame) -> DataFrame:
     return computed_once(_parsed(messages), {"records": records_of("_parsed")}).drop("_parsed")
 
 
-def unpack(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -> DataFrame:
+def unpack(messages: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """One row per record: ``keep``, its place ``pos`` from 0, and the eleven fields as text.
 
-    A null element gives a row of nulls. An empty or undecodable message gives no rows.
+    ``keep`` is the ``message_key`` by default. A null element gives a row of nulls, and an empty
+    or undecodable message gives no rows.
     """
+    keep = message_key(messages) if keep is None else keep
     records = F.posexplode(records_of("_parsed")).alias("pos", "record")
     return _parsed(messages).select(*keep, records).select(*keep, "pos", "record.*")
 
 
-def decode(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -> DataFrame:
+def decode(messages: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """``unpack`` with the hour and the measures read as numbers. Nothing is filtered out."""
     return unpack(messages, keep).withColumns({name: parse_number(name) for name in NUMBER_FIELDS})
 

@@ -11,12 +11,12 @@ from pulsemend.functions.payload import encode_array, encode_record
 from pulsemend.operators.groups import attach, by_group_size
 from pulsemend.operators.ordering import number_rows
 from pulsemend.operators.shaping import aggregate
+from pulsemend.session import LARGE_GROUP_ROWS, limit
 
 MAX_MESSAGE_BYTES = 1_000_000
 
-# A task packs one record of a slot for every so many bytes of the message limit. Records are over
-# 100 bytes long, so a slot is only shared between tasks if it needs dozens of messages anyway.
-_LIMIT_BYTES_PER_SHARD_RECORD = 5
+# The keys and punctuation of an encoded record take more than this.
+_MIN_RECORD_BYTES = 100
 
 
 def pack_by_count(rows: DataFrame, max_records: int, order: str = "row_index") -> DataFrame:
@@ -43,7 +43,8 @@ def pack_by_size(rows: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFra
     itself over the limit is not dropped, but sent alone. The rows of a huge slot are dealt out by
     their position, so they should come straight from a stored table.
     """
-    shard_rows = max(max_bytes // _LIMIT_BYTES_PER_SHARD_RECORD, 1)
+    # A slot is only shared between tasks if it needs several messages anyway.
+    shard_rows = max(limit(rows.sparkSession, LARGE_GROUP_ROWS), max_bytes // _MIN_RECORD_BYTES)
 
     def pack(part: DataFrame, together: Sequence[str] = ("slot",)) -> DataFrame:
         # Rows are shuffled before they are encoded, while they are a third of the size.

@@ -63,7 +63,8 @@ def stream_clean_live_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the broker-to-database job offline, and return the documents it would store.
 
     The table stands in for Kafka and a folder of JSON documents for MongoDB. To use the services,
-    run ``python -m pulsemend clean`` with their addresses.
+    give the same job a ``KafkaSource`` and a ``mongodb_sink`` or ``cassandra_sink``, as
+    ``python -m pulsemend clean`` does.
     """
     work = new_folder(spark, "documents")
     sink = json_document_sink(f"{work}/collection", ("message_id", "pos"))

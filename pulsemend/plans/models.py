@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +11,13 @@ from pulsemend.models.chained import fill_jointly
 from pulsemend.models.clipping import clip_until_stable
 from pulsemend.models.effects import fill_from_effects
 from pulsemend.models.mahalanobis import MahalanobisModel
+from pulsemend.models.storage import report_evaluation
 from pulsemend.operators.shaping import aggregate
 from pulsemend.schema import MEASURES
 from pulsemend.session import checkpointed, new_folder
 from pulsemend.sources.files import write_table
 from pulsemend.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def sigma_clip_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each micro-batch's heart-rate fences after its outliers have stopped inflating them."""
@@ -47,7 +44,7 @@ def learned_calorie_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_bmi_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's bmi band as predicted from their readings and other people's bands."""
     predictions = checkpointed(bmi.predict_bands(_readings(spark, data_dir)))
-    log.info("held-out accuracy: %s; of the commonest band: %s", *bmi.accuracy(predictions))
+    report_evaluation(bmi.accuracy(predictions), new_folder(spark, "bmi-evaluation"))
     return predictions
 
 

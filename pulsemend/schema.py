@@ -38,6 +38,8 @@ MESSAGE = (
     "message_id bigint, topic string, partition_no bigint, offset_no bigint, "
     "sent_at timestamp_ntz, value binary"
 )
+# What identifies a message that comes from a broker, and so has no ``message_id``.
+BROKER_KEY = ("topic", "partition_no", "offset_no")
 SLOT_MESSAGE = "slot timestamp_ntz, n_records int, value binary"
 
 # The columns of a wide history export, in file order. The first is unnamed in the header.

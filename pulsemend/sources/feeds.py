@@ -26,8 +26,7 @@ def stream_files(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _TRIGGER_BYTES_PER_CORE)
+        reader = reader.option("maxBytesPerTrigger", _trigger_bytes(spark))
     # The file source takes a plain path for a folder; a pattern also matches a single file.
     if path.endswith(".parquet"):
         path = path.removesuffix("parquet") + "{parquet}"
@@ -42,11 +41,15 @@ def stream_in_batches(
     The file source cannot split a file, so a table of too few files is first copied into more.
     """
     table = spark.read.schema(schema).parquet(path)
-    n_rows, n_files = table.agg(F.count("*"), F.count_distinct("_metadata.file_path")).first()
+    files = table.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    n_files, n_rows, n_bytes = files.agg(F.count("*"), F.sum("count"), F.sum("file_size")).first()
+    if not n_files:
+        return stream_files(spark, path, schema)
     if n_files < batches or n_files < len(table.inputFiles()):
         path = new_folder(spark, "feed")
         table.write.option("maxRecordsPerFile", _share(n_rows, batches)).parquet(path)
         n_files = count_files(spark, path, schema)
+    batches = max(batches, math.ceil(n_bytes / _trigger_bytes(spark)))
     return stream_files(spark, path, schema, files_per_trigger=_share(n_files, batches))
 
 
@@ -66,6 +69,10 @@ def increments(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     return [rows.where(value <= ends[0]), *later]
 
 
+def _trigger_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * _TRIGGER_BYTES_PER_CORE
+
+
 def _share(items: int, parts: int) -> int:
     """A part size that cuts ``items`` into as few parts as it can, but not fewer than ``parts``."""
     size = math.ceil(items / parts)

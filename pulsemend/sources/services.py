@@ -8,7 +8,7 @@ the class path.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampNTZType
 
 from pulsemend.functions.clock import epoch_microseconds, utc_clock
-from pulsemend.schema import TIMED_FIELDS
+from pulsemend.schema import BROKER_KEY, MESSAGE, TIMED_FIELDS
+from pulsemend.sources.feeds import stream_files
 from pulsemend.sources.sinks import MicroBatch
 
 # The names under which the connectors register with Spark.
@@ -25,9 +26,6 @@ KAFKA_FORMAT = "kafka"
 MONGODB_FORMAT = "mongodb"
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
 
-# What identifies a message that comes from a broker.
-BROKER_KEY = ("topic", "partition_no", "offset_no")
-
 
 @dataclass(frozen=True)
 class KafkaSource:
@@ -56,6 +54,24 @@ class KafkaSource:
         return from_broker(spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
 
+# A stream with a binary ``value``, a subscription, or the location of Parquet messages.
+Source = DataFrame | KafkaSource | str
+
+
+def open_messages(
+    spark: SparkSession, source: Source, limit_per_trigger: int | None = None
+) -> DataFrame:
+    """The stream of a source. The limit counts messages for a broker, and files for a location."""
+    if isinstance(source, str):
+        return stream_files(spark, source, MESSAGE, limit_per_trigger)
+    if isinstance(source, KafkaSource):
+        paced = {"maxOffsetsPerTrigger": str(limit_per_trigger)} if limit_per_trigger else {}
+        return replace(source, options={**source.options, **paced}).read(spark)
+    if limit_per_trigger:
+        raise ValueError("a stream that is already open brings its own limit per trigger")
+    return source
+
+
 def from_broker(records: DataFrame) -> DataFrame:
     """Kafka's records under the column names of a message table, with ``sent_at`` in UTC."""
     return records.select(
@@ -132,10 +148,15 @@ def cassandra_sink(
     )
 
 
-def kafka_sink(servers: str, topic: str, options: Mapping[str, str] | None = None) -> ConnectorSink:
-    """A Kafka topic for packed messages, which are keyed by their ``slot``."""
+def kafka_sink(
+    servers: str,
+    topic: str,
+    options: Mapping[str, str] | None = None,
+    partitions: int | None = None,
+) -> ConnectorSink:
+    """A Kafka topic for packed messages, each of its ``partitions`` in time order if given."""
     settings = {"kafka.bootstrap.servers": servers, "topic": topic, **(options or {})}
-    return ConnectorSink(KAFKA_FORMAT, settings, as_keyed_records)
+    return ConnectorSink(KAFKA_FORMAT, settings, partial(as_keyed_records, partitions=partitions))
 
 
 def console_sink(max_rows: int = 20) -> ConnectorSink:
@@ -143,9 +164,17 @@ def console_sink(max_rows: int = 20) -> ConnectorSink:
     return ConnectorSink("console", {"numRows": str(max_rows)})
 
 
-def as_keyed_records(messages: DataFrame) -> DataFrame:
-    """Packed messages as the ``key`` and ``value`` that a broker takes."""
-    return messages.select(F.col("slot").cast("string").alias("key"), "value")
+def as_keyed_records(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Packed messages as the ``key``, which is their slot, and the ``value`` that a broker takes.
+
+    Tasks write at the same time, so order needs one task for each of the topic's ``partitions``.
+    """
+    records = messages.select(F.col("slot").cast("string").alias("key"), "value")
+    if not partitions:
+        return records
+    partition = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
+    placed = records.withColumn("partition", partition).repartitionById(partitions, "partition")
+    return placed.sortWithinPartitions("key")
 
 
 def as_documents(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,14 +1,14 @@
 """The streaming cleaner: decode messages, keep the usable readings, repair them and store them.
 
 The three variants differ in which readings share statistics. In all of them ``source`` is a folder
-of Parquet messages or a stream with a binary ``value``, and ``store`` is a folder or a ``Sink``.
+of Parquet messages, a ``KafkaSource`` or an open stream, and ``store`` is a folder or a ``Sink``.
 Broken messages give no rows and never stop the job; ``landing.catch_dead_letters`` keeps them.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsemend.operators.conform import conform
 from pulsemend.operators.groups import Lookup
-from pulsemend.operators.messages import unpack
+from pulsemend.operators.messages import message_key, unpack
 from pulsemend.operators.repair import (
     apply_statistics,
     repair,
@@ -27,8 +27,7 @@ from pulsemend.operators.repair import (
 from pulsemend.operators.repair_reports import profile
 from pulsemend.operators.shaping import one_row
 from pulsemend.rules import STANDARD_RULES, CleaningRules
-from pulsemend.schema import MESSAGE
-from pulsemend.sources.feeds import stream_files
+from pulsemend.sources.services import Source, open_messages
 from pulsemend.sources.sinks import MicroBatch, Sink, as_sink
 from pulsemend.streaming.runner import cached, for_each_batch
 
@@ -44,45 +43,44 @@ def log_row_count(batch: MicroBatch, n_rows: int) -> None:
 
 def clean_per_message(
     spark: SparkSession,
-    source: DataFrame | str,
+    source: Source,
     store: Sink | str,
     checkpoint: str,
     *,
-    message_key: Sequence[str] = ("message_id",),
     rules: CleaningRules = STANDARD_RULES,
     report: Report = log_row_count,
     every: str | None = None,
 ) -> StreamingQuery:
     """Repair each message on its own, so that results do not depend on how triggers fall.
 
-    Rows are stored with ``message_key`` and ``pos``, their place in the message.
+    Rows are stored with the ``message_key`` and ``pos``, their place in the message.
     """
 
     def clean(messages: DataFrame, batch: MicroBatch) -> None:
-        readings = _readings(messages, message_key, rules)
-        _store(repair_bounded_groups(readings, message_key, rules), store, batch, report)
+        readings = _readings(messages, rules)
+        _store(repair_bounded_groups(readings, message_key(messages), rules), store, batch, report)
 
-    return for_each_batch(_messages(spark, source, message_key), clean, checkpoint, every)
+    messages = open_messages(spark, source)
+    needed = messages.select(*message_key(messages), "value")
+    return for_each_batch(needed, clean, checkpoint, every)
 
 
 def clean_per_trigger(
     spark: SparkSession,
-    source: DataFrame | str,
+    source: Source,
     store: Sink | str,
     checkpoint: str,
     *,
     profiles: Sink | str | None = None,
-    message_key: Sequence[str] = ("message_id",),
-    files_per_trigger: int | None = None,
+    limit_per_trigger: int | None = None,
     rules: CleaningRules = replace(STANDARD_RULES, exact_quartiles=False),
     report: Report = log_row_count,
     every: str | None = None,
 ) -> StreamingQuery:
     """Repair each micro-batch with statistics over all of its readings. Nothing carries over.
 
-    Rows are stored with ``message_key``, ``pos`` and ``batch_id``, and each batch's size and fill
-    values go to ``profiles``. ``files_per_trigger`` limits the batches of a folder; a stream brings
-    its own limit.
+    Rows are stored with the ``message_key``, ``pos`` and ``batch_id``. Each batch's size and fill
+    values go to ``profiles``. ``limit_per_trigger`` counts a broker's messages or a folder's files.
     """
 
     def clean(readings: DataFrame, batch: MicroBatch) -> None:
@@ -96,13 +94,13 @@ def clean_per_trigger(
             repaired = apply_statistics(statistics.onto(readings), readings.columns)
             _store(repaired.select(batch_id, "*"), store, batch, report)
 
-    messages = _messages(spark, source, message_key, files_per_trigger)
-    return for_each_batch(_readings(messages, message_key, rules), clean, checkpoint, every)
+    messages = open_messages(spark, source, limit_per_trigger)
+    return for_each_batch(_readings(messages, rules), clean, checkpoint, every)
 
 
 def clean_per_slot(
     spark: SparkSession,
-    source: DataFrame | str,
+    source: Source,
     store: Sink | str,
     checkpoint: str,
     *,
@@ -120,27 +118,16 @@ def clean_per_slot(
         with cached(readings):
             _store(repair(readings, ["time"], rules), store, batch, report)
 
-    readings = conform(unpack(_messages(spark, source, ()), ()), rules).drop("pos")
+    readings = conform(unpack(open_messages(spark, source), ()), rules).drop("pos")
     return for_each_batch(readings, clean, checkpoint, every)
 
 
-def _messages(
-    spark: SparkSession,
-    source: DataFrame | str,
-    key: Sequence[str],
-    files_per_trigger: int | None = None,
-) -> DataFrame:
-    if isinstance(source, str):
-        source = stream_files(spark, source, MESSAGE, files_per_trigger)
-    return source.select(*key, "value")
-
-
-def _readings(messages: DataFrame, key: Sequence[str], rules: CleaningRules) -> DataFrame:
+def _readings(messages: DataFrame, rules: CleaningRules) -> DataFrame:
     """Parsing costs ten times a shuffle, so even a topic of one partition is parsed on all cores.
 
     A window over each message then reuses this partitioning.
     """
-    return conform(unpack(messages.repartition(*key), key), rules)
+    return conform(unpack(messages.repartition(*message_key(messages))), rules)
 
 
 def _store(rows: DataFrame, store: Sink | str, batch: MicroBatch, report: Report) -> None:

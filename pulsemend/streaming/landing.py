@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,12 +30,11 @@ def append_conformed(
     table: ConnectorSink | str,
     checkpoint: str,
     *,
-    message_key: Sequence[str] = ("message_id",),
     rules: CleaningRules = STANDARD_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append typed, usable but unrepaired readings. No shuffle, no state, nothing rewritten."""
-    readings = conform(unpack(messages, message_key), rules)
+    readings = conform(unpack(messages), rules)
     return start(appending(readings, table), checkpoint, every)
 
 

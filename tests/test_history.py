@@ -16,15 +16,12 @@ from pulsemend.operators import history, packing
 from pulsemend.plans import history_sql, steps
 from pulsemend.plans import history as plans
 from pulsemend.schema import CLEAN_READING, EXPORT_COLUMNS, FIELDS, MEASURES
-from pulsemend.session import temporary_settings
+from pulsemend.session import LARGE_GROUP_ROWS, temporary_settings
 from pulsemend.sources import csv_export
 from pulsemend.sources.csv_export import Export, Layout
 from pulsemend.sources.sinks import BatchTable
 from pulsemend.sources.tables import read_table
-from tests.support import RECORD, assert_same_table, at, frame, run_sql, values
-
-HEADER = ",".join(["", *list(EXPORT_COLUMNS)[1:]])
-LINE = "0,ann,2024-02-12,7.0,-1.5,,80.5,100.0,,70.0,,134.0,,,,False,,<30,FEMALE,21.0"
+from tests.support import HEADER, LINE, RECORD, assert_same_table, at, frame, run_sql, values
 
 
 def row(hour=7.0, **fields):
@@ -170,11 +167,13 @@ def test_a_slot_is_split_only_when_it_outgrows_a_message(spark):
     assert len(parts) > 1 and max(map(len, parts)) < len(whole)
 
 
-def test_a_huge_slot_is_packed_tightly_and_loses_nothing(spark, either_path):
+@pytest.mark.parametrize("task_rows", [400, 250_000])
+def test_a_huge_slot_is_packed_tightly_and_loses_nothing(spark, task_rows):
     rng = random.Random(2)
     ids = ["copy"] * 1500 + ["é" * rng.randrange(60) for _ in range(500)] + ["x" * 900, "y" * 3000]
     rows = history.slotted(frame(spark, "history_rows", [row(id=name) for name in ids]))
-    payloads = values(packing.pack_by_size(rows, max_bytes=2000), "value")
+    with temporary_settings(spark, {LARGE_GROUP_ROWS: task_rows}):
+        payloads = values(packing.pack_by_size(rows, max_bytes=2000), "value")
     assert sorted(record["id"] for p in payloads for record in strict_json(p)) == sorted(ids)
     assert [len(strict_json(p)) for p in payloads if len(p) > 2000] == [1]
     assert sum(map(len, payloads)) / len(payloads) > 1500

@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceStreamReader,
@@ -19,12 +20,21 @@ from pyspark.sql.datasource import (
 
 from pulsemend import cli
 from pulsemend.plans import cleaning, cleaning_sql
-from pulsemend.schema import TIMED_FIELDS
+from pulsemend.schema import SLOT_MESSAGE, TIMED_FIELDS
 from pulsemend.session import temporary_settings
 from pulsemend.sources import services
 from pulsemend.sources.tables import table_path
-from tests.support import RECORD, assert_same_table, frame, reading, run_sql, values
-from tests.test_history import HEADER, LINE
+from tests.support import (
+    HEADER,
+    LINE,
+    RECORD,
+    assert_same_table,
+    at,
+    frame,
+    reading,
+    run_sql,
+    values,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -124,6 +134,14 @@ def test_publishing_to_a_broker_keys_messages_by_slot(spark, tmp_path):
     assert [sent["calories"] for sent in json.loads(record["value"])] == [80.5, 80.5]
 
 
+def test_each_topic_partition_can_be_written_in_time_order_by_one_task(spark):
+    packed = frame(spark, SLOT_MESSAGE, [{"slot": at(h), "value": b"[]"} for h in range(40, 0, -1)])
+    records = services.as_keyed_records(packed, partitions=3)
+    tasks = records.withColumn("task", F.spark_partition_id()).collect()
+    assert [(r.task, r.key) for r in tasks] == sorted((r.partition, r.key) for r in tasks)
+    assert {record.partition for record in tasks} == {0, 1, 2}
+
+
 def test_a_wide_column_table_gets_only_its_own_columns(spark, tmp_path):
     database = register_stand_in(spark, "org.apache.spark.sql.cassandra", tmp_path / "cassandra")
     sink = services.cassandra_sink("health", "readings", cloud_bundle="b.zip", password="made-up")

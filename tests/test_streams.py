@@ -204,7 +204,7 @@ def test_batches_without_readings_are_reported_and_stop_nothing(spark, tmp_path)
         scene.out,
         scene.checkpoint,
         profiles=scene.side,
-        files_per_trigger=1,
+        limit_per_trigger=1,
         report=lambda batch, n_rows: counts.append((batch.number, n_rows)),
     ).awaitTermination()
 
