@@ -230,7 +230,7 @@ def _target(location: str, document_key: Sequence[str] = ()) -> services.Connect
                 password=os.environ.get("CASSANDRA_PASSWORD"),
             )
         case "console:":
-            return services.console_sink()
+            return services.ConsoleSink()
     return location
 
 

@@ -97,7 +97,7 @@ def _parse_with_end_mark(text: Column, body: Column, record_type: str) -> Column
     ``from_json`` stops at the end of the first value and ignores the rest. The mark in the second
     array is reached only if nothing trails the payload.
     """
-    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    is_object = ~text.startswith("[") & text.rlike(r"\A\s*+\{")
     pair = F.concat(
         F.when(is_object, "[[").otherwise("["),
         body,

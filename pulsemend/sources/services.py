@@ -1,4 +1,4 @@
-"""Kafka, MongoDB, Cassandra and the console, through their Spark connectors.
+"""Kafka, MongoDB and Cassandra through their Spark connectors, and the console.
 
 Addresses and secrets always come from the caller. They are passed as options of one reader or
 writer, not as session settings, and are left out of ``repr``. The connector packages must be on
@@ -159,9 +159,26 @@ def kafka_sink(
     return ConnectorSink(KAFKA_FORMAT, settings, partial(as_keyed_records, partitions=partitions))
 
 
-def console_sink(max_rows: int = 20) -> ConnectorSink:
-    """Prints the first rows of whatever is written to it."""
-    return ConnectorSink("console", {"numRows": str(max_rows)})
+@dataclass(frozen=True)
+class ConsoleSink:
+    """Prints the size and the first rows of whatever is written to it.
+
+    Spark's own streaming console gathers a whole micro-batch in one process to show its start.
+    """
+
+    max_rows: int = 20
+
+    def write(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
+        """Print a table or one micro-batch."""
+        heading = f"Batch {batch.number}: " if batch else ""
+        print(f"{heading}{rows.count()} rows")
+        rows.show(self.max_rows)
+
+    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer that prints each micro-batch of a stream."""
+        return rows.writeStream.foreachBatch(
+            lambda batch, number: self.write(batch, MicroBatch("console", number))
+        )
 
 
 def as_keyed_records(messages: DataFrame, partitions: int | None = None) -> DataFrame:

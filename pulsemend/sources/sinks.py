@@ -8,6 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from pulsemend.operators.shaping import latest
 from pulsemend.sources.files import read_or_empty
@@ -34,6 +35,13 @@ class Sink(Protocol):
         """Store all ``rows`` before returning. After a failure the same ``batch`` comes again."""
 
 
+class StreamSink(Protocol):
+    """Anything that a stream can be appended to as it is."""
+
+    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer of ``rows`` that only lacks its checkpoint and trigger."""
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table with a partition per micro-batch, so that a replay only replaces itself."""

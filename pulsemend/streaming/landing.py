@@ -14,12 +14,12 @@ from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import FIELDS, MESSAGE
 from pulsemend.sources.files import folder_name, read_or_empty
-from pulsemend.sources.services import ConnectorSink, console_sink
-from pulsemend.sources.sinks import Sink, as_sink
+from pulsemend.sources.services import ConnectorSink, ConsoleSink
+from pulsemend.sources.sinks import Sink, StreamSink, as_sink
 from pulsemend.streaming.runner import for_each_update, start
 
 
-def appending(rows: DataFrame, target: ConnectorSink | str) -> DataStreamWriter:
+def appending(rows: DataFrame, target: StreamSink | str) -> DataStreamWriter:
     """A writer that appends to a connector, or exactly once to a Parquet table at a location."""
     sink = ConnectorSink("parquet", {"path": target}) if isinstance(target, str) else target
     return sink.stream_writer(rows)
@@ -27,7 +27,7 @@ def appending(rows: DataFrame, target: ConnectorSink | str) -> DataStreamWriter:
 
 def append_conformed(
     messages: DataFrame,
-    table: ConnectorSink | str,
+    table: StreamSink | str,
     checkpoint: str,
     *,
     rules: CleaningRules = STANDARD_RULES,
@@ -40,7 +40,7 @@ def append_conformed(
 
 def catch_dead_letters(
     messages: DataFrame,
-    table: ConnectorSink | str,
+    table: StreamSink | str,
     checkpoint: str,
     *,
     rules: CleaningRules = STANDARD_RULES,
@@ -68,7 +68,7 @@ def archive_topics(
     writers = {"archive": appending(placed, archive).partitionBy(*folders)}
     if preview:
         readable = messages.withColumn("value", payload_text("value"))
-        writers["preview"] = console_sink().stream_writer(readable)
+        writers["preview"] = ConsoleSink().stream_writer(readable)
     return [start(writer, f"{checkpoint}/{name}", every) for name, writer in writers.items()]
 
 

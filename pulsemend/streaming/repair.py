@@ -20,8 +20,7 @@ from pulsemend.sources.files import (
     replace_partitions,
     write_table,
 )
-from pulsemend.sources.services import ConnectorSink
-from pulsemend.sources.sinks import MicroBatch
+from pulsemend.sources.sinks import MicroBatch, StreamSink
 from pulsemend.streaming.landing import appending
 from pulsemend.streaming.runner import for_each_batch, start
 
@@ -70,7 +69,7 @@ def save_baseline(documents: DataFrame, path: str, rules: CleaningRules = STANDA
 def repair_from_baseline(
     readings: DataFrame,
     baseline: str,
-    table: ConnectorSink | str,
+    table: StreamSink | str,
     checkpoint: str,
     *,
     every: str | None = None,

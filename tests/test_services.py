@@ -158,6 +158,17 @@ def test_a_wide_column_table_gets_only_its_own_columns(spark, tmp_path):
     assert "made-up" not in repr(sink)
 
 
+@pytest.mark.parametrize("command", ["clean", "conform"])
+def test_the_console_shows_the_start_of_a_batch_but_counts_all_of_it(
+    awkward_dir, tmp_path, capsys, caplog, command
+):
+    n_rows = run_sql(cleaning_sql.STREAM_CLEAN_TO_STORE, awkward_dir).num_rows
+    cli.main([command, table_path(awkward_dir, "topic_messages"), "console:", str(tmp_path)])
+    printed = capsys.readouterr().out
+    assert f"Batch 0: {n_rows} rows" in printed and "only showing top 20 rows" in printed
+    assert command == "conform" or f"stored {n_rows} readings" in caplog.text
+
+
 def test_a_subscription_names_topics_or_a_pattern():
     for arguments in ({}, {"topics": ["heart"], "pattern": ".*"}):
         with pytest.raises(ValueError, match="either"):
