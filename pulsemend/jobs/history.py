@@ -86,7 +86,10 @@ def trim_subject_lead_ins(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_in_time_order(rows: DataFrame, path: str) -> DataFrame:
-    """Write the readings, with ``slot`` and ``seq_no``, as files whose names follow that order."""
+    """Write the readings, with ``slot`` and ``seq_no``, as files whose names follow that order.
+
+    Spark numbers files with five digits, so this holds for up to 100,000 shuffle partitions.
+    """
     return write_table(history.in_time_order(rows.select("row_index", *FIELDS)), path)
 
 

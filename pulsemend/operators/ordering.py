@@ -152,7 +152,7 @@ def ordered_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def one_task_per_block(blocks: DataFrame) -> DataFrame:
     """Ready ``ordered_blocks`` for a window. Its own hashing would put several in some tasks."""
-    return blocks.repartitionById(blocks.rdd.getNumPartitions(), BLOCK)
+    return blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), BLOCK)
 
 
 def _ranged(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -75,6 +75,11 @@ def day_partition(time: str) -> Column:
     return F.coalesce(F.col(time).cast("date").cast("string"), F.lit("undated"))
 
 
+def hour_partition(time: str) -> Column:
+    """Like ``day_partition`` for tables so large that an hour fills many files."""
+    return F.concat_ws("T", day_partition(time), F.hour(time))
+
+
 def month_partition(time: str) -> Column:
     """Like ``day_partition`` for tables so small that a day would not fill a file."""
     return F.substring(day_partition(time), 1, len("yyyy-MM"))

@@ -16,6 +16,7 @@ from pulsemend.session import checkpointed
 from pulsemend.sources.files import (
     KeyedTable,
     day_partition,
+    hour_partition,
     read_partitions,
     replace_partitions,
     write_table,
@@ -25,9 +26,10 @@ from pulsemend.streaming.landing import appending
 from pulsemend.streaming.runner import for_each_batch, start
 
 
-def slot_table(path: str) -> KeyedTable:
+def slot_table(path: str, hourly_folders: bool = False) -> KeyedTable:
     """The clean table of ``keep_slots_repaired``, in which an update replaces a whole slot."""
-    return KeyedTable(path, ["time"], day_partition("time"), f"reading_id bigint, {CLEAN_READING}")
+    partition = hour_partition("time") if hourly_folders else day_partition("time")
+    return KeyedTable(path, ["time"], partition, f"reading_id bigint, {CLEAN_READING}")
 
 
 def keep_slots_repaired(
@@ -36,23 +38,25 @@ def keep_slots_repaired(
     clean: str,
     checkpoint: str,
     *,
+    hourly_folders: bool = False,
     rules: CleaningRules = STANDARD_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``clean`` equal to a repair of every hour slot with all of its readings so far.
 
     Each micro-batch is added to ``raw``. The slots it touched are then repaired afresh from their
-    raw values, read from just the days concerned, and replaced in ``clean``.
+    raw values and replaced in ``clean``. Only their days' folders are read and rewritten, or only
+    their own if the tables were started with ``hourly_folders``.
     """
-    table = slot_table(clean)
+    table = slot_table(clean, hourly_folders)
 
     def repair_touched_slots(rows: DataFrame, batch: MicroBatch) -> None:
-        place = {"day": table.partition, "micro_batch": F.lit(str(batch))}
+        place = {"part": table.partition, "micro_batch": F.lit(str(batch))}
         replace_partitions(rows.withColumns(place), raw, list(place))
         slots = checkpointed(rows.select("time").distinct())
         touched = table.partitions_of(slots)
-        days = read_partitions(rows.sparkSession, raw, rows.schema, "day", touched)
-        whole_slots = join_groups(days, broadcast_if_small(slots), ["time"], "left_semi")
+        nearby = read_partitions(rows.sparkSession, raw, rows.schema, "part", touched)
+        whole_slots = join_groups(nearby, broadcast_if_small(slots), ["time"], "left_semi")
         table.replace(slots, repair(whole_slots, ["time"], rules))
 
     needed = readings.select("reading_id", *TIMED_FIELDS)

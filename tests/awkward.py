@@ -29,6 +29,17 @@ ODD_NOTES = ['say "hi", \\ twice', '"', "a\\", " #x ", "NA", "a\rb", "🏃"]
 ODD_DATES = ["2024-03-10T05:00", "2024-03-10 x", "2024-02-30", "2024-3-9", "9/3/2024", "2010-01-01"]
 ODD_DATES += ["2024-03-091", " 2024-03-09"]
 
+# Besides its numbered first column, what each table always has.
+NEVER_NULL = {
+    "batch_readings": "batch_id received_at id date hour",
+    "stored_readings": "stored_at id date hour",
+    "wire_readings": "received_at",
+    "topic_messages": "topic partition_no offset_no sent_at",
+    "consumed_ranges": "topic partition_no from_offset until_offset",
+    "history_rows": "",
+    "export_lines": "file_name line",
+}
+
 
 def awkward_tables() -> dict[str, list[dict]]:
     """The seven input tables, the same on every call."""
@@ -45,6 +56,36 @@ def awkward_tables() -> dict[str, list[dict]]:
     }
 
 
+def hollow_tables() -> dict[str, list[dict]]:
+    """``awkward_tables`` with null in every column that may hold one."""
+    return {
+        table: [{name: row[name] for name in NEVER_NULL[table].split()} for row in rows]
+        for table, rows in awkward_tables().items()
+    }
+
+
+def extreme_tables() -> dict[str, list[dict]]:
+    """``awkward_tables`` with ids, dates, hours and texts from the far ends of their types."""
+    rng, tables = random.Random(1), awkward_tables()
+    far_times = [datetime(2, 1, 1), datetime(1582, 10, 10, 3), datetime(9999, 12, 30, 23)]
+    for i, row in enumerate(tables["batch_readings"] + tables["stored_readings"]):
+        far_time = rng.choice(far_times)
+        changes = [
+            {"hour": rng.choice([math.nan, math.inf, -math.inf, -0.0, 0.0])},
+            {"date": far_time.date(), "time": far_time},
+            {rng.choice(["bpm", "calories"]): rng.choice([1e6, -1e6, 5e-324, -0.0])},
+            {"batch_id": rng.choice([2**63 - 1, -(2**63)])},
+            {"id": rng.choice(["a/b", "\0", "x" * 5000]), "bmi": "'\\"},
+        ]
+        row.update(_sometimes(rng, {}, changes, 0.3), reading_id=(i - 300) * 2**53)
+    for i, row in enumerate(tables["topic_messages"]):
+        row.update(message_id=(i - 30) * 2**57, offset_no=row["offset_no"] // 5 * 5)
+    for i, row in enumerate(tables["history_rows"]):
+        far_dates = [time.date().isoformat() for time in far_times]
+        row.update(row_index=(100 - i) * 2**55, date=_sometimes(rng, row["date"], far_dates, 0.1))
+    return tables
+
+
 def _moment(rng: random.Random) -> datetime:
     return START + timedelta(hours=rng.randrange(60), milliseconds=rng.choice([0, 0, 1500]))
 

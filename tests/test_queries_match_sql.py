@@ -1,48 +1,66 @@
-"""Every query that SQL can state gives that result: on ordinary, awkward and empty tables."""
+"""Every query that SQL can state gives that result, on all kinds of tables and in any session."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from pulsemend.cli import named_queries
 from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS, temporary_settings
-from tests.support import assert_same_table, run_sql
+from tests.awkward import extreme_tables, hollow_tables
+from tests.support import assert_same_table, run_sql, write_tables
 
 AREAS = ("cleaning", "history", "ingest", "repair", "store", "monitoring", "steps")
+QUERIES = named_queries()
+STATEMENTS = {
+    name.lower(): sql
+    for area in AREAS
+    for name, sql in vars(import_module(f"pulsemend.plans.{area}_sql")).items()
+    if name.isupper() and name.lower() in QUERIES
+}
 
-
-def stated_queries() -> list:
-    cases = []
-    for area in AREAS:
-        queries = vars(import_module(f"pulsemend.plans.{area}"))
-        statements = vars(import_module(f"pulsemend.plans.{area}_sql"))
-        for name, query in queries.items():
-            if callable(query) and isinstance(statements.get(name.upper()), str):
-                cases.append(pytest.param(query, statements[name.upper()], id=name))
-    return cases
-
-
-pytestmark = pytest.mark.parametrize(("query", "sql"), stated_queries())
-
-
-def test_on_ordinary_tables(spark, data_root, query, sql):
-    data_dir = f"{data_root}/sf0.01"
-    assert_same_table(query(spark, data_dir), run_sql(sql, data_dir))
-
-
-def test_on_awkward_tables_in_an_unfriendly_session(spark, awkward_dir, query, sql):
-    """Some groups count as large, nothing may be broadcast, and the zone skips an hour."""
-    unfriendly = {
+# Each kind of table, and the session settings that it is run with.
+SETTINGS = {
+    "ordinary": {},
+    "awkward": {
         LARGE_GROUP_ROWS: 12,
         BROADCAST_BYTES: 0,
         "spark.sql.session.timeZone": "America/New_York",
+    },
+    "extreme": {},
+    "hollow": {"spark.sql.ansi.enabled": False, "spark.sql.adaptive.enabled": False},
+    "empty": {},
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_root, awkward_dir, empty_dir, tmp_path_factory):
+    """Futures of the actual and expected results; jobs this small can run side by side."""
+    folders = {
+        "ordinary": f"{data_root}/sf0.01",
+        "awkward": awkward_dir,
+        "extreme": write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables()),
+        "hollow": write_tables(tmp_path_factory.mktemp("hollow"), **hollow_tables()),
+        "empty": empty_dir,
     }
-    expected = run_sql(sql, awkward_dir)
-    assert expected.num_rows > 0
-    with temporary_settings(spark, unfriendly):
-        assert_same_table(query(spark, awkward_dir), expected)
+
+    def run(name, tables):
+        session = spark.newSession()
+        with temporary_settings(session, SETTINGS[tables]):
+            actual = QUERIES[name](session, folders[tables]).toArrow()
+        return actual, run_sql(STATEMENTS[name], folders[tables])
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.name: pool.submit(run, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same_table(query(spark, empty_dir), run_sql(sql, empty_dir))
+@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(request, results, name, tables):
+    actual, expected = results[request.node.name].result()
+    assert expected.num_rows > 0 or tables not in ("ordinary", "awkward")
+    assert_same_table(actual, expected)

@@ -171,6 +171,23 @@ def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     assert sessions_after(3) == [(at(0), at(5), 4)]
 
 
+def test_a_late_reading_rewrites_only_its_own_hour(spark, tmp_path):
+    scene = Scene(spark, tmp_path, "batch_readings")
+
+    def files_after(*rows):
+        scene.deliver(list(rows))
+        repair.keep_slots_repaired(
+            scene.stream(), scene.side, scene.out, scene.checkpoint, hourly_folders=True
+        ).awaitTermination()
+        return set(Path(scene.out).glob("*/*.parquet"))
+
+    before = files_after(reading(1, bpm=60.0), reading(1, bpm=None), reading(2))
+    after = files_after(reading(1, bpm=90.0))
+    assert [file.parent.name for file in after - before] == ["part=2024-02-12T1"]
+    clean = repair.slot_table(scene.out).read(spark)
+    assert values(clean, "bpm", order="reading_id") == [60, 75, 70, 90]
+
+
 def test_appending_again_adds_only_what_is_new(spark, awkward_dir, tmp_path):
     scene = Scene(spark, tmp_path, "topic_messages")
     for part in [*shuffled_thirds(awkward_dir, "topic_messages"), None]:
