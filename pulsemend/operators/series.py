@@ -111,7 +111,9 @@ def _with_trailing_moments(slots: DataFrame, trailing_hours: int) -> DataFrame:
         }
     )
     drift = F.col("offsets") / F.col("n_baseline")
-    scatter = F.greatest(F.col("squares") - F.col("offsets") * drift, F.lit(0.0))
+    remainder = F.col("squares") - F.col("offsets") * drift
+    # For a stuck sensor the two terms cancel, and the root would magnify what is left of them.
+    scatter = F.when(remainder > 1e-13 * F.col("squares"), remainder).otherwise(0.0)
     return sums.withColumns(
         {
             "baseline_mean": F.col("centre") + drift,
