@@ -51,12 +51,13 @@ class CalorieModel:
         # Sums differ in their last digits with the order of addition; a rerun should not.
         return cls(ranges, np.round(table, 6))
 
-    def prediction(self) -> Column:
-        """Finite, non-negative calories for a row whose gaps are null."""
-        inputs = _inputs(self.ranges)
-        weights = array_literal(self.weights)[gap_pattern(inputs)]
-        known = [F.coalesce(value, F.lit(0.0)) for value in inputs]
-        return F.greatest(dot(weights, [F.lit(1.0), *known]), F.lit(0.0))
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted``, finite and not negative, to rows whose gaps are null."""
+        inputs = {f"_input_{i}": value for i, value in enumerate(_inputs(self.ranges))}
+        weights = array_literal(self.weights)[gap_pattern([*map(F.col, inputs)])]
+        known = [F.coalesce(name, F.lit(0.0)) for name in inputs]
+        predicted = F.greatest(dot(weights, [F.lit(1.0), *known]), F.lit(0.0))
+        return rows.withColumns(inputs).withColumn("predicted", predicted).drop(*inputs)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new location."""
@@ -101,7 +102,7 @@ def predict_calories(readings: DataFrame, path: str) -> DataFrame:
     spark, saved = readings.sparkSession, f"{path}/model"
     rows = with_role(mark_gaps(readings))
     CalorieModel.fit(rows.where(F.col("role") == "train")).save(spark, saved)
-    predicted = rows.withColumn("predicted", CalorieModel.load(spark, saved).prediction())
+    predicted = CalorieModel.load(spark, saved).predict(rows)
     report_evaluation(held_out_errors(predicted), f"{path}/evaluation")
     return predicted
 

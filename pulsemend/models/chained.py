@@ -58,9 +58,10 @@ def gap_pattern(variables: Sequence[Column]) -> Column:
 def fit_joint_moments(rows: DataFrame, variables: Sequence[Column]) -> Moments:
     """The moments that the variables have once chained regression has filled all their gaps."""
     size = len(variables)
-    zeroed = {f"_x{i}": F.coalesce(variable, F.lit(0.0)) for i, variable in enumerate(variables)}
-    coded = rows.withColumns({"_pattern": gap_pattern(variables), **zeroed})
-    found = aggregate(coded, ["_pattern"], **moment_aggregates([*map(F.col, zeroed)])).collect()
+    given = rows.select(*[variable.alias(f"x{i}") for i, variable in enumerate(variables)])
+    columns = [*map(F.col, given.columns)]
+    coded = given.withColumn("pattern", gap_pattern(columns)).fillna(0.0)
+    found = aggregate(coded, ["pattern"], **moment_aggregates(columns)).collect()
     if not found:
         return Moments(1, np.zeros(size), np.zeros((size, size)))
     patterns, counts, means, triangles = map(np.array, zip(*sorted(found)))

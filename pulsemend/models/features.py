@@ -15,6 +15,8 @@ def is_male() -> Column:
 def band_value(label: str) -> Column:
     """A typical value of a band such as ``22.0``; ``<19`` and ``>=25`` lie 2 beyond their bound."""
     band = F.col(label)
-    bound = F.btrim(band, F.lit("<>=≥ ")).try_cast("double")
-    beyond = F.when(band.contains("<"), -2).when(band.contains(">") | band.contains("≥"), 2)
-    return F.when(bound.between(0, 200), bound + beyond.otherwise(0))
+    is_below, is_above = band.startswith("<"), band.startswith(">") | band.startswith("≥")
+    sign_length = (is_below | is_above).cast("int") + band.contains("=").cast("int")
+    bound = F.substr(band, sign_length + 1).try_cast("double")
+    beyond = F.when(is_below, -2).when(is_above, 2).otherwise(0)
+    return F.when(F.abs(bound) < 200, bound + beyond)

@@ -19,7 +19,7 @@ from pulsemend.operators.conform import is_usable, typed_field, with_verdict
 from pulsemend.operators.groups import join_groups
 from pulsemend.operators.messages import with_records, with_text
 from pulsemend.operators.quantiles import exact_quantiles
-from pulsemend.operators.shaping import aggregate, stack
+from pulsemend.operators.shaping import aggregate, computed_once, stack
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import FIELDS, GAP_SPELLINGS
 
@@ -94,7 +94,7 @@ def field_census(messages: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     record = F.when(has_repeats, F.map_from_entries(last_of_each_key)).otherwise(F.col("record"))
-    fields = records.withColumn("record", record).select(*by, "sent_at", F.explode("record"))
+    fields = computed_once(records, {"record": record}).select(*by, "sent_at", F.explode("record"))
     census = aggregate(
         fields,
         [*by, entry_key("key").alias("field"), entry_type("value").alias("json_type")],

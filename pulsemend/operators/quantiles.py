@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulsemend.operators.groups import attach, by_group_size, side_by_side
 from pulsemend.operators.ordering import running_totals
 from pulsemend.operators.shaping import aggregate, named
-from pulsemend.session import checkpointed
+from pulsemend.session import LARGE_GROUP_ROWS, checkpointed, limit
 
 QUARTILES = {"q1": 25, "q3": 75}
 
@@ -64,6 +64,8 @@ def exact_quantiles(
         groups = aggregate(part, by, _rows=F.count("*"), **aggregates)
         return side_by_side(groups, _select(part, by, columns, percents), by).drop("_rows")
 
+    if not by and rows.count() <= limit(rows.sparkSession, LARGE_GROUP_ROWS):
+        return in_memory(rows)
     return by_group_size(rows, by, in_memory, by_selection)
 
 

@@ -11,7 +11,6 @@ from pulsemend.functions.values import floor_double
 from pulsemend.jobs import repair as jobs
 from pulsemend.operators import labels, repair, repair_reports, series
 from pulsemend.operators.drift import daily_drift
-from pulsemend.operators.shaping import with_blank_row
 from pulsemend.rules import STANDARD_RULES
 from pulsemend.schema import LABELS, MEASURES, TIMED_FIELDS
 from pulsemend.session import new_folder
@@ -63,8 +62,10 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def quartile_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, fences and outlier counts for each date and for ``all`` readings."""
     rows = _readings(spark, data_dir, "date", *STANDARD_RULES.iqr_measures)
-    scopes = F.explode(F.array_compact(F.array(F.col("date").cast("string"), F.lit("all"))))
-    return repair_reports.fence_table(with_blank_row(rows).withColumn("scope", scopes), ["scope"])
+    daily = repair_reports.fence_table(rows, ["date"])
+    overall = repair_reports.fence_table(rows, [])
+    dated = daily.select(F.col("date").cast("string").alias("scope"), *overall.columns)
+    return dated.union(overall.select(F.lit("all"), "*"))
 
 
 def quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,7 +143,7 @@ def test_exact_quantiles_are_the_values_at_their_ranks(rows, table, either_path)
     }
 
 
-def test_exact_quantiles_of_a_whole_table(rows, table):
+def test_exact_quantiles_of_a_whole_table(rows, table, either_path):
     found = quantiles.exact_quantiles(rows, [], ["x"])
     assert values(found) == [(at_percent(table, 25), at_percent(table, 75))]
 
