@@ -6,6 +6,8 @@ as the calendar at most, even for an id that thousands of devices share.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,19 +82,21 @@ def trailing_outliers(
     return attach(known, suspects, ["id", "time"], "inner").where(is_outlier(measure))
 
 
-def merge_periods(periods: DataFrame, max_gap_hours: int, **aggregates: Column) -> DataFrame:
-    """Join each subject's periods that overlap or lie at most ``max_gap_hours`` apart.
+def merge_periods(
+    periods: DataFrame, by: Sequence[str], max_gap_hours: int, **aggregates: Column
+) -> DataFrame:
+    """Join each group's periods that overlap or lie at most ``max_gap_hours`` apart.
 
     A period runs from ``first_time`` to ``last_time``; ``aggregates`` combine the other columns.
     Merging in several steps gives the same result as merging at once.
     """
-    in_order = Window.partitionBy("id").orderBy("first_time", "last_time")
+    in_order = Window.partitionBy(*by).orderBy("first_time", "last_time")
     reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("first_time") <= reached + hours(max_gap_hours), 0).otherwise(1)
     marked = periods.withColumn("_opens", opens)
     numbered = marked.withColumn("_run", F.sum("_opens").over(in_order))
     bounds = {"first_time": F.min("first_time"), "last_time": F.max("last_time")}
-    return aggregate(numbered, ["id", "_run"], **bounds, **aggregates).drop("_run")
+    return aggregate(numbered, [*by, "_run"], **bounds, **aggregates).drop("_run")
 
 
 def _with_trailing_moments(slots: DataFrame, trailing_hours: int) -> DataFrame:

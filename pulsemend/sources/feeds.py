@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemend.session import new_folder
+from pulsemend.sources.files import is_file
 
 # A backlog is worked off in micro-batches of about this much input for each core of the cluster.
 _TRIGGER_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -28,8 +29,9 @@ def stream_files(
     else:
         reader = reader.option("maxBytesPerTrigger", _trigger_bytes(spark))
     # The file source takes a plain path for a folder; a pattern also matches a single file.
-    if path.endswith(".parquet"):
-        path = path.removesuffix("parquet") + "{parquet}"
+    if is_file(spark, path):
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
     return reader.parquet(path)
 
 

@@ -6,7 +6,7 @@ appended to or has single partitions replaced by newer versions of themselves.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(_existing(spark, [path]))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    return any(system.isFile(location) for _, system, location in _located(spark, [path]))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at ``path``, or no rows if nothing was written there yet."""
     return _read_existing(spark, path, [path], schema)
@@ -155,10 +160,16 @@ class KeyedTable:
 
 
 def _existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    as_location = spark._jvm.org.apache.hadoop.fs.Path
+    return [path for path, system, location in _located(spark, paths) if system.exists(location)]
+
+
+def _located(spark: SparkSession, paths: Sequence[str]) -> Iterator[tuple]:
+    """Each path with Hadoop's file system and path objects, which PySpark does not wrap."""
     settings = spark._jsparkSession.sessionState().newHadoopConf()
-    locations = {path: as_location(path) for path in paths}
-    return [path for path, at in locations.items() if at.getFileSystem(settings).exists(at)]
+    as_location = spark._jvm.org.apache.hadoop.fs.Path
+    for path in paths:
+        location = as_location(path)
+        yield path, location.getFileSystem(settings), location
 
 
 def _read_existing(

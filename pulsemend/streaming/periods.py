@@ -7,6 +7,8 @@ periods. Old readings are never read again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,38 +20,36 @@ from pulsemend.operators.series import merge_periods, timed_values
 from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import MIN_SIGMA_VALUES, STANDARD_RULES, CleaningRules
 from pulsemend.session import checkpointed, stage
-from pulsemend.sources.files import KeyedTable, hash_partition
+from pulsemend.sources.files import KeyedTable, day_partition, hash_partition
 from pulsemend.sources.sinks import MicroBatch
 from pulsemend.streaming.runner import for_each_batch
 
+MAX_SILENCE_HOURS = 2
+
 _PERIOD = "id string, first_time timestamp_ntz, last_time timestamp_ntz"
 
 
 def track_wear_sessions(
-    readings: DataFrame,
-    path: str,
-    checkpoint: str,
-    *,
-    max_silence_hours: int = 2,
-    every: str | None = None,
+    readings: DataFrame, path: str, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each subject's periods of wear, which end at a silence over ``max_silence_hours``."""
-    if max_silence_hours < 1:
-        raise ValueError("readings are hourly, so the silence allowed is at least one hour")
-    table = _session_table(path)
-    totals = {"n_rows": F.sum("n_rows"), "steps_total": F.sum("steps_total")}
+    """Keep each subject's periods of wear, which end at a silence of over two hours.
+
+    The table holds them cut at midnight, so a micro-batch rewrites only the days it has readings
+    for, however long the sessions or the history. ``read_wear_sessions`` joins the pieces.
+    """
+    table, subject_day = _session_table(path), ["id", "day"]
 
     def add(rows: DataFrame, batch: MicroBatch) -> None:
         def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
-            # Totals are added up, so a replay must skip the subjects that it already reached.
+            # Totals are added up, so a replay must skip the days that it already reached.
             reached = F.max(F.col("merged_batch").eqNullSafe(str(batch)))
             periods = (
                 stored.unionByName(new, allowMissingColumns=True)
-                .withColumn("reached", reached.over(Window.partitionBy("id")))
+                .withColumn("day", F.col("first_time").cast("date"))
+                .withColumn("reached", reached.over(Window.partitionBy(*subject_day)))
                 .where(F.isnotnull("merged_batch") | ~F.col("reached"))
             )
-            merged = merge_periods(periods, max_silence_hours, **totals)
-            return merged.withColumn("merged_batch", F.lit(str(batch)))
+            return _sessions(periods, subject_day).withColumn("merged_batch", F.lit(str(batch)))
 
         worn_hours = aggregate(
             rows,
@@ -66,8 +66,8 @@ def track_wear_sessions(
 
 
 def read_wear_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """The sessions of ``track_wear_sessions``."""
-    return _session_table(path).read(spark).drop("merged_batch")
+    """The whole sessions of ``track_wear_sessions``."""
+    return _sessions(_session_table(path).read(spark), ["id"])
 
 
 def track_bpm_alerts(
@@ -95,7 +95,7 @@ def track_bpm_alerts(
     figures = {"bpm_peak": F.max("bpm_peak"), "bpm_limit": F.min("bpm_limit")}
 
     def join_neighbours(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return merge_periods(stored.unionByName(new), max_gap_hours=1, **figures)
+        return merge_periods(stored.unionByName(new), ["id"], max_gap_hours=1, **figures)
 
     def add(rows: DataFrame, _: MicroBatch) -> None:
         hour = start_of_hour("time").alias("first_time")
@@ -126,9 +126,14 @@ def read_bpm_alerts(spark: SparkSession, path: str, min_hours: int = 2) -> DataF
     )
 
 
+def _sessions(periods: DataFrame, by: Sequence[str]) -> DataFrame:
+    totals = {"n_rows": F.sum("n_rows"), "steps_total": F.sum("steps_total")}
+    return merge_periods(periods, by, MAX_SILENCE_HOURS, **totals)
+
+
 def _session_table(path: str) -> KeyedTable:
     schema = f"{_PERIOD}, n_rows bigint, steps_total bigint, merged_batch string"
-    return KeyedTable(path, ["id"], hash_partition("id"), schema)
+    return KeyedTable(path, ["id", "first_time"], day_partition("first_time"), schema)
 
 
 def _run_table(path: str) -> KeyedTable:

@@ -82,8 +82,7 @@ def repair_from_baseline(
 
     A reading whose hour has no baseline keeps its values, and its gaps become 0.
     """
-    # The baseline has at most one row per hour of the day.
-    statistics = F.broadcast(readings.sparkSession.read.parquet(baseline))
+    statistics = broadcast_if_small(readings.sparkSession.read.parquet(baseline))
     rows = mark_gaps(readings)
     matched = rows.join(statistics, hour_of_day("hour") == F.col("hour_of_day"), "left")
     repaired = apply_statistics(matched, rows.columns).fillna(0.0, list(MEASURES))

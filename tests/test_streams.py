@@ -158,7 +158,7 @@ def test_any_order_a_crash_and_a_restart_change_nothing(
     assert_same_table(read(scene), run_sql(sql, awkward_dir))
 
 
-def test_a_late_reading_joins_two_sessions(spark, tmp_path):
+def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path):
     scene = Scene(spark, tmp_path, "batch_readings")
 
     def sessions_after(*hours):
@@ -167,8 +167,8 @@ def test_a_late_reading_joins_two_sessions(spark, tmp_path):
         sessions = periods.read_wear_sessions(spark, scene.out)
         return values(sessions, "first_time", "last_time", "n_rows")
 
-    assert sessions_after(0, 1, 5) == [(at(0), at(1), 2), (at(5), at(5), 1)]
-    assert sessions_after(3) == [(at(0), at(5), 4)]
+    assert sessions_after(20, 21, 25) == [(at(20), at(21), 2), (at(25), at(25), 1)]
+    assert sessions_after(23) == [(at(20), at(25), 4)]
 
 
 def test_a_late_reading_rewrites_only_its_own_hour(spark, tmp_path):
@@ -274,6 +274,13 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, min_ba
     assert [folder in file for batch in files for file in batch] == [True] * 12
 
 
+def test_a_partitioned_table_is_streamed_with_its_folder_columns(spark, awkward_dir, tmp_path):
+    messages = read_table(spark, awkward_dir, "topic_messages")
+    messages.write.partitionBy("partition_no").parquet(table_path(tmp_path, "topic_messages"))
+    expected = run_sql(cleaning_sql.DEAD_LETTER_MESSAGES, awkward_dir)
+    assert_same_table(cleaning.dead_letter_messages(spark, str(tmp_path)), expected)
+
+
 def test_a_new_checkpoint_does_not_overwrite_earlier_batches(spark, tmp_path):
     table = BatchTable(str(tmp_path / "table"))
     for stream, value in [("old", 1), ("new", 2), ("new", 3)]:
