@@ -74,6 +74,7 @@ class CalorieModel:
 def with_role(rows: DataFrame) -> DataFrame:
     """Add ``role``: ``fill`` for a gap, ``test`` on the last quarter of dates, else ``train``."""
     day = F.unix_date("date")
+    # The calendar bounds this list.
     days = sorted(number for (number,) in rows.select(day).distinct().collect())
     n_held_out = len(days) // 4
     is_held_out = day >= days[-n_held_out] if n_held_out else F.lit(False)

@@ -61,6 +61,7 @@ def fit_joint_moments(rows: DataFrame, variables: Sequence[Column]) -> Moments:
     given = rows.select(*[variable.alias(f"x{i}") for i, variable in enumerate(variables)])
     columns = [*map(F.col, given.columns)]
     coded = given.withColumn("pattern", gap_pattern(columns)).fillna(0.0)
+    # There are at most 2 ** size patterns, whatever the number of rows.
     found = aggregate(coded, ["pattern"], **moment_aggregates(columns)).collect()
     if not found:
         return Moments(1, np.zeros(size), np.zeros((size, size)))

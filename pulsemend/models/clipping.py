@@ -69,8 +69,10 @@ def _clip_in_memory(values: DataFrame, by: Sequence[str], factor: float) -> Data
 
 
 def _clip_by_scanning(values: DataFrame, by: Sequence[str], factor: float) -> DataFrame:
-    """Large groups stay where they are. What remains of a group is always an interval of values,
-    so each pass is a scan that aggregates within the intervals of the groups still changing.
+    """Large groups stay where they are.
+
+    What remains of a group is always an interval of values, so each pass is a scan that aggregates
+    within the intervals of the groups that are still changing.
     """
     value = F.col("value")
     figures = {

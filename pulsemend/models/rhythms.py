@@ -44,7 +44,8 @@ def cluster_profiles(
 ) -> DataFrame:
     """Add ``cluster``, its ``mean_profile``, and the profile's ``sq_distance`` from that.
 
-    There are ``k`` non-empty clusters, or as many as there are distinct profiles.
+    There are ``k`` non-empty clusters, or as many as there are distinct profiles. No more than
+    ``seeding_sample`` profiles are ever collected, and only to choose where the iteration starts.
     """
     profiles = checkpointed(profiles)
     distinct = aggregate(profiles, ["profile"], copies=F.count("*"))

@@ -147,6 +147,7 @@ class KeyedTable:
         ``changes`` are read twice, first for their keys alone.
         """
         spark = changes.sparkSession
+        self._check_no_swap_was_cut_short(spark)
         touched = self.partitions_of(changes) if exists(spark, self.path) else []
         stored = read_partitions(spark, self.path, self.schema, _PART, touched)
         replace_partitions(self._placed(combine(stored, changes)), self.path, [_PART])
@@ -155,6 +156,19 @@ class KeyedTable:
         """The names of the partitions that ``rows`` belong in."""
         return [name for (name,) in rows.select(self.partition).distinct().collect()]
 
+    def _check_no_swap_was_cut_short(self, spark: SparkSession) -> None:
+        """Refuse to go on if a crash came between dropping a partition and moving its successor in.
+
+        Merging into that hole would silently lose the partition's rows.
+        """
+        ((_, system, pattern),) = _located(spark, [f"{self.path}/.spark-staging-*/{_PART}=*"])
+        for staged in (status.getPath() for status in system.globStatus(pattern) or ()):
+            if not exists(spark, f"{self.path}/{staged.getName()}"):
+                raise RuntimeError(
+                    f"an update of {self.path} was cut short, and {staged.getName()} is missing; "
+                    f"its rows are in {staged.toString()}"
+                )
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*_as_struct(self.schema).names, self.partition.alias(_PART))
 

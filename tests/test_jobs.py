@@ -49,6 +49,16 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, path):
     assert files_in(path("out/part=2024-02-12")) == untouched != []
 
 
+def test_an_update_that_was_cut_short_is_not_papered_over(spark, path):
+    schema = "time timestamp_ntz"
+    keyed = KeyedTable(path(), ["time"], day_partition("time"), schema)
+    rows = frame(spark, schema, [{"time": at(0)}])
+    # Made up for the test: what a crash leaves when the old partition is already gone.
+    rows.write.parquet(path("out/.spark-staging-1/part=2024-02-12"))
+    with pytest.raises(RuntimeError, match="part=2024-02-12 is missing"):
+        keyed.upsert(rows)
+
+
 def test_every_record_is_either_accepted_or_quarantined(spark, table, path, awkward_dir):
     records = table("wire_readings").drop("received_at")
     rejected = ingest.split_records(records, path("accepted"), path("rejected"))

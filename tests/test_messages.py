@@ -4,12 +4,15 @@ import json
 import math
 import random
 
+from pulsemend.functions.values import parse_number
 from pulsemend.operators.conform import conform, is_usable, with_verdict
 from pulsemend.operators.ingest_reports import dead_letters, field_census
 from pulsemend.operators.messages import decode, unpack, with_records
+from pulsemend.plans.ingest_sql import DECODE_MESSAGES
+from pulsemend.plans.steps import unnest_readings
 from pulsemend.rules import BLANK_LABEL_RULES
-from pulsemend.schema import FIELDS
-from tests.support import RECORD, frame, message, values
+from pulsemend.schema import FIELDS, NUMBER_FIELDS
+from tests.support import RECORD, assert_same_table, frame, message, run_sql, values
 
 KEYS = {name: RECORD[name] for name in ("id", "date", "hour")}
 
@@ -79,6 +82,12 @@ def test_quoted_records_unpack_to_themselves(spark):
     assert values(unpacked, *FIELDS) == [tuple(RECORD.values())] * 2
 
 
+def test_unnested_text_spells_the_decoded_values(spark, any_data_dir):
+    texts = unnest_readings(spark, any_data_dir)
+    numbers = texts.withColumns({name: parse_number(name) for name in NUMBER_FIELDS})
+    assert_same_table(numbers, run_sql(DECODE_MESSAGES, any_data_dir))
+
+
 def test_one_bad_byte_spoils_a_message(spark):
     payload = json.dumps([RECORD]).encode().replace(b"ann", b"an\xff")
     dead = dead_letters(messages(spark, [payload]))
