@@ -7,6 +7,8 @@ of ``parse_readings`` or ``parse_entries`` in a column, then apply ``records_of`
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +19,11 @@ _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _COLON = r"\s*+:\s*+"
 _NUMBER = r"-?+(?:(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|Infinity)"
-_AFTER_ARRAY, _AFTER_OBJECT = "end of array", "end of object"
+# The marks that follow a payload. They are random so that no sender can forge them.
+_AFTER_ARRAY, _AFTER_OBJECT = secrets.token_hex(12), secrets.token_hex(12)
+_NOT_A_STRING = r"[-\dI\[{]"
+# In a text field, a value that is nested deeper than this loses its spacing and number spelling.
+_MAX_NESTING = 32
 
 
 def payload_text(value: Column | str) -> Column:
@@ -28,14 +34,14 @@ def payload_text(value: Column | str) -> Column:
 def parse_readings(text: Column | str) -> Column:
     """Parse each record into a struct of the eleven fields, all as text.
 
-    A bare number in ``id``, ``date`` or a label is quoted first, or Spark would respell it.
+    Spark would respell a number, array or object in ``id``, ``date`` or a label. In the few
+    messages that may have one, it is quoted first.
     """
     text = as_column(text)
     # Five searches for a fixed word each are several times faster than one for any of them.
-    has_bare_number = any_of(text.rlike(f'"{name}"{_COLON}{_NUMBER}') for name in TEXT_FIELDS)
-    any_text_field = f'"(?:{"|".join(TEXT_FIELDS)})"'
-    quoted = F.regexp_replace(text, f"({any_text_field}{_COLON})({_NUMBER})", '$1"$2"')
-    body = F.when(has_bare_number, quoted).otherwise(text)
+    plainly = any_of(text.rlike(f'"{name}"{_COLON}{_NOT_A_STRING}') for name in TEXT_FIELDS)
+    escapes_a_letter = text.contains("\\u006") | text.contains("\\u007")
+    body = F.when(plainly | escapes_a_letter, _with_text_fields_quoted(text)).otherwise(text)
     return _parse_with_end_mark(text, body, f"struct<{WIRE_RECORD}>")
 
 
@@ -91,6 +97,31 @@ def encode_array(records: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(records, ","), F.lit("]"))
 
 
+def _with_text_fields_quoted(text: Column) -> Column:
+    """The payload with the JSON text of each record's non-string text fields put in a string.
+
+    It is cut into stretches that each end in such a value. Nested values are stepped over whole,
+    so keys inside them are left alone.
+    """
+    string = _STRING.replace("((", "(?:(")
+    nested = "(?!)"
+    for _ in range(_MAX_NESTING):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{string}|{nested})*+[\]}}]'
+    names = ["".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) for name in TEXT_FIELDS]
+    key = f'"(?:{"|".join(names)})"{_COLON}(?={_NOT_A_STRING})'
+    others = f'(?:[^"]++|(?!{key}){string}(?:{_COLON}{nested})?+)*+'
+    stretch = F.lit(rf"\G({others}(?:{key}|(?s:.*+)))({_NUMBER}|{nested})?+")
+
+    def quoted(before: Column, value: Column) -> Column:
+        as_string = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+        # A nested value also stays under a key that nobody reads, to have its syntax checked.
+        checked = F.when(value.rlike(r"\A[\[{]"), F.concat(F.lit(',"":'), value))
+        return F.concat_ws("", before, F.when(value != "", as_string), checked)
+
+    befores, values = (F.regexp_extract_all(text, stretch, group) for group in (1, 2))
+    return F.array_join(F.zip_with(befores, values, quoted), "")
+
+
 def _parse_with_end_mark(text: Column, body: Column, record_type: str) -> Column:
     """Parse ``body``, a rewritten form of ``text``, as the first element of a pair of arrays.
 

@@ -71,6 +71,20 @@ def test_text_fields_keep_what_was_sent(spark):
     assert values(decoded, "bmi", order="message_id") == list(sent.values())
 
 
+def test_nested_values_and_escaped_keys_keep_their_json_text(spark):
+    nested = ['{"id":5,"x":1.50}', "[22.50, 1e2]", '[ {"a":"]\\"é"},\n[NaN] ]', "[" * 9 + "]" * 9]
+    payloads = [f'[{{"x":{{"bmi":[1]}},"bmi":{value},"id":1.0}}]' for value in nested]
+    payloads.append('[{"\\u0062\\u006Di":22.50,"id":"1.0"}]')
+    found = values(decode(messages(spark, payloads)), "bmi", "id", order="message_id")
+    assert found == [(value, "1.0") for value in [*nested, "22.50"]]
+    assert_decodes_like_python(spark, ['{"id":[1,,]}', '{"id":[}}', '{"id":{"a"}}', '{"id":[1]'])
+
+
+def test_a_payload_cannot_pass_for_complete_by_imitating_the_end_mark(spark):
+    forged = messages(spark, [json.dumps([RECORD]) + ',[{"id":"end of array"}]] junk'])
+    assert decode(forged).isEmpty() and values(dead_letters(forged), "reason") == ["malformed"]
+
+
 def test_keys_match_exactly_and_the_last_repeat_counts(spark):
     payload = '[{"bpm":1,"bpm":"2"},{"BPM":3,"device":{"bpm":4}},null,{"bpm":5,"bpm":null}]'
     decoded = decode(messages(spark, [payload]))
