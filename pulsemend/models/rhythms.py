@@ -1,19 +1,21 @@
 """Grouping subjects by when in the day they move, with k-means.
 
 MLlib's k-means makes one start that depends on how the rows are partitioned. Here many starts are
-tried on a bounded sample chosen by hash, and the best one is then iterated over all profiles, so a
-rerun finds the same groups.
+seeded by hash, so a rerun finds the same groups. They are iterated together, each pass over the
+profiles serving all of them, and the one with the least cost on all profiles wins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemend.models.moments import array_literal
 from pulsemend.operators.shaping import aggregate
-from pulsemend.operators.sketches import sample_exactly
 from pulsemend.session import checkpointed
 
 DAY_HOURS = 24
@@ -21,6 +23,8 @@ DAY_HOURS = 24
 _STARTS = 30
 # Iteration ends when a pass lowers the sum of squared distances by less than this share.
 _TOLERANCE = 1e-5
+# Starts are compared once they have come this close; only the winner goes all the way.
+_START_TOLERANCE = 1e-3
 
 
 def activity_profiles(readings: DataFrame) -> DataFrame:
@@ -39,22 +43,18 @@ def activity_profiles(readings: DataFrame) -> DataFrame:
     return subjects.where(F.size("profile") == DAY_HOURS)
 
 
-def cluster_profiles(
-    profiles: DataFrame, k: int = 4, seed: int = 0, seeding_sample: int = 2048
-) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
     """Add ``cluster``, its ``mean_profile``, and the profile's ``sq_distance`` from that.
 
-    There are ``k`` non-empty clusters, or as many as there are distinct profiles. No more than
-    ``seeding_sample`` profiles are ever collected, and only to choose where the iteration starts.
+    There are ``k`` non-empty clusters, or as many as there are distinct profiles. Only centres are
+    ever collected.
     """
     profiles = checkpointed(profiles)
-    distinct = aggregate(profiles, ["profile"], copies=F.count("*"))
-    size = max(seeding_sample, k)
-    sample = sorted(sample_exactly(distinct, "profile", size, distinct.count(), seed).collect())
     centres = means = np.zeros((1, DAY_HOURS))
-    if sample:
-        points, copies = (np.array(column, dtype=float) for column in zip(*sample))
-        centres, means = _refine(profiles, _best_start(points, copies, min(k, len(points)), seed))
+    if (starts := seed_starts(profiles, k, seed)).size:
+        starts, costs = iterate_starts(profiles, starts)
+        # Starts that found the same groups differ only by rounding, and the first of them wins.
+        centres, means = _refine(profiles, starts[np.argmax(costs <= costs.min() * (1 + 1e-9))])
     return (
         profiles.withColumn("cluster", _nearest(centres))
         .withColumn("mean_profile", array_literal(means)[F.col("cluster")])
@@ -62,6 +62,61 @@ def cluster_profiles(
     )
 
 
+def seed_starts(profiles: DataFrame, k: int, seed: int) -> np.ndarray:
+    """The k-means++ centres of every start, indexed by start, cluster and hour.
+
+    Each pass draws one more centre for every start, by a race that a profile wins with a chance in
+    proportion to its squared distance from the centres so far.
+    """
+    entrants = profiles.withColumn("start", F.explode(F.lit(list(range(_STARTS)))))
+    starts, odds = np.zeros((_STARTS, 0, DAY_HOURS)), F.lit(1.0)
+    for turn in range(k):
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(turn), "start", "id"), 12)
+        finish = F.struct(-F.log((bits + 0.5) / 2**52) / F.col("odds"), "id")
+        running = entrants.withColumn("odds", odds).where(F.col("odds") > 0)
+        winners = sorted(aggregate(running, ["start"], won=F.min_by("profile", finish)).collect())
+        if not winners:
+            break
+        starts = np.concatenate([starts, [[winner.won] for winner in winners]], axis=1)
+        odds = F.array_min(F.transform(array_literal(starts)[F.col("start")], _squared_distance))
+    return starts
+
+
+def iterate_starts(profiles: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's iteration of all starts: their centres, and what each costs on all profiles."""
+    accepted, costs = starts.copy(), np.full(len(starts), np.inf)
+    moving, centres = np.arange(len(starts)), starts
+    while len(moving):
+        totals = _cluster_totals(profiles, centres)
+        sums, sizes, cost = totals[..., :-2], totals[..., -2:-1], totals[..., -1].sum(axis=1)
+        is_whole = sizes.all(axis=(1, 2))
+        accepted[moving[is_whole]], costs[moving[is_whole]] = centres[is_whole], cost[is_whole]
+        means = sums / np.maximum(sizes, 1)
+        gain = (sizes * (means - centres) ** 2).sum(axis=(1, 2))
+        goes_on = is_whole & (gain > _START_TOLERANCE * cost + 1e-20)
+        moving, centres = moving[goes_on], means[goes_on]
+    return accepted, costs
+
+
+def _cluster_totals(profiles: DataFrame, starts: np.ndarray) -> np.ndarray:
+    """For each start and cluster: the sum of its members' profiles, their number and their cost."""
+    shape = (*starts.shape[:2], DAY_HOURS + 2)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape)
+        for batch in batches:
+            points = batch["profile"].flatten().to_numpy().reshape(-1, DAY_HOURS)
+            for centres, own in zip(starts, totals):
+                distances = ((points[:, None, :] - centres) ** 2).sum(axis=2)
+                terms = np.column_stack([points, np.ones(len(points)), distances.min(axis=1)])
+                np.add.at(own, distances.argmin(axis=1), terms)
+        yield pa.record_batch({"place": np.arange(totals.size), "total": totals.ravel()})
+
+    partial = profiles.select("profile").mapInArrow(add_up, "place bigint, total double")
+    found = sorted(aggregate(partial, ["place"], total=F.sum("total")).collect())
+    return np.array([entry.total for entry in found]).reshape(shape)
+
+
 def _refine(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's iteration over all profiles: the final centres, and the means of their members."""
     mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(DAY_HOURS)])
@@ -80,33 +135,6 @@ def _refine(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.nd
         centres = means
 
 
-def _best_start(points: np.ndarray, copies: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The cheapest of several k-means++ starts, each iterated on the sample."""
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def one_start() -> np.ndarray:
-        centres, odds = np.empty((0, points.shape[1])), copies
-        for _ in range(k):
-            centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-            odds = copies * distances(centres).min(axis=1)
-        nearest = distances(centres).argmin(axis=1)
-        while True:
-            members = (nearest == np.arange(k)[:, None]) * copies
-            moved = members @ points / members.sum(axis=1, keepdims=True)
-            before, nearest = nearest, distances(moved).argmin(axis=1)
-            if len(set(nearest)) < k:
-                return centres
-            if (before == nearest).all():
-                return moved
-            centres = moved
-
-    starts = [one_start() for _ in range(_STARTS)]
-    return min(starts, key=lambda centres: copies @ distances(centres).min(axis=1))
-
-
 def _nearest(centres: np.ndarray) -> Column:
     ranked = F.transform(
         array_literal(centres),

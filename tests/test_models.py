@@ -166,13 +166,42 @@ def lloyd_cost(points, rng):
     return distances.min(axis=1).sum()
 
 
-@pytest.mark.parametrize("seeding_sample", [2048, 60])
-def test_rhythm_clusters_rival_the_best_of_ten_starts(spark, data_root, seeding_sample):
+def test_every_start_is_scored_on_all_profiles(spark):
+    points = np.random.default_rng(0).random((3000, rhythms.DAY_HOURS)) ** 4
+    rows = [{"id": str(i), "profile": point} for i, point in enumerate(points.tolist())]
+    profiles = frame(spark, "id string, profile array<double>", rows)
+    starts, costs = rhythms.iterate_starts(profiles, rhythms.seed_starts(profiles, 3, seed=0))
+    distances = ((points[:, None, None, :] - starts) ** 2).sum(axis=3)
+    assert len(set(costs)) > 20 and np.allclose(costs, distances.min(axis=2).sum(axis=0))
+
+
+def test_evaluations_and_mean_profiles_are_written(spark, data_root, tmp_path, monkeypatch):
+    def written(*names):
+        return pd.read_parquet(tmp_path.joinpath(*names))
+
+    data_dir = f"{data_root}/sf0.01"
+    monkeypatch.setattr(models, "new_folder", lambda _, purpose: str(tmp_path / purpose))
+    subjects = models.daily_rhythm_clusters(spark, data_dir).toPandas()
+    calories = models.learned_calorie_fill(spark, data_dir).toPandas()
+    bands = models.learned_bmi_fill(spark, data_dir).toPandas()
+
+    cohorts = written("rhythms").set_index("cluster")
+    assert dict(cohorts.n_subjects) == dict(subjects.cluster.value_counts())
+    assert {len(profile) for profile in cohorts.mean_profile} == {24}
+    tested, errors = calories[calories.role == "test"], written("calorie-model", "evaluation")
+    assert errors.n_test[0] == len(tested)
+    assert errors.model_error[0] == pytest.approx((tested.calories - tested.predicted).abs().mean())
+    known = bands.dropna(subset="known_bmi")
+    right = (known.known_bmi == known.predicted_bmi).mean()
+    assert written("bmi-evaluation").accuracy[0] == pytest.approx(right)
+
+
+def test_rhythm_clusters_rival_the_best_of_ten_starts(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     used = readings_of(data_dir).dropna(subset=["time", "steps"])
     profiles = (used.steps > 0).groupby([used.id, used.time.dt.hour]).mean().unstack().dropna()
     subjects = rhythms.activity_profiles(read_table(spark, data_dir, "batch_readings"))
-    clustered = rhythms.cluster_profiles(subjects, seeding_sample=seeding_sample)
+    clustered = rhythms.cluster_profiles(subjects)
     found = clustered.toPandas().set_index("id").sort_index()
 
     assert list(found.index) == list(profiles.index) and set(found.cluster) == {0, 1, 2, 3}
