@@ -6,11 +6,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType, StructField
 
 from pulsemend.functions.values import literal, total
 from pulsemend.operators.shaping import aggregate
-from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS, checkpointed, limit
+from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS, checkpointed, limit, stage
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -24,26 +24,29 @@ def by_group_size(
     small: Transform,
     large: Transform,
     large_saves_shuffle: bool = False,
+    large_rereads: bool = False,
 ) -> DataFrame:
     """Apply ``small`` to the groups that fit in one task and ``large`` to the others.
 
     Both must compute the same thing. ``small`` may bring a group together, as a window does, since
     it never sees one above ``spark.pulsemend.largeGroupRows``. ``large`` must keep groups spread
     out and be right for any size, as it gets all rows if large groups are the rule or ``by`` is
-    empty. With ``large_saves_shuffle`` it also gets all rows of a big table with few groups.
+    empty. With ``large_saves_shuffle`` it also gets all rows of a big table with few groups. With
+    ``large_rereads``, large groups that are picked out of a table are first copied, so that each
+    further pass reads them alone.
 
     The sizes cost one pre-aggregated pass over the key columns, which runs at once.
     """
     if not by:
         return large(rows)
-    fingerprint, max_rows = F.xxhash64(*by), limit(rows.sparkSession, LARGE_GROUP_ROWS)
-    sizes = aggregate(rows, [fingerprint.alias("group")], size=F.count("*"))
+    name, max_rows = _group_name(rows, by), limit(rows.sparkSession, LARGE_GROUP_ROWS)
+    sizes = aggregate(rows, [name.alias("name")], size=F.count("*"))
     # One row for all small groups together, which sorts first, and one for each large group.
-    if_large = F.when(F.col("size") > max_rows, F.col("group")).alias("group")
+    if_large = F.when(F.col("size") > max_rows, F.struct("name")).alias("group")
     census = aggregate(sizes, [if_large], n_groups=F.count("*"), n_rows=F.sum("size"))
     found = census.orderBy("group").take(_FEW_GROUPS + 2)
 
-    oversized = [entry.group for entry in found if entry.group is not None]
+    oversized = [entry.group.name for entry in found if entry.group is not None]
     n_groups, n_rows = (sum(entry[name] for entry in found) for name in ("n_groups", "n_rows"))
     if large_saves_shuffle and n_groups <= _FEW_GROUPS and n_rows > 4 * max_rows:
         return large(rows)
@@ -51,8 +54,10 @@ def by_group_size(
         return small(rows)
     if len(oversized) == n_groups or len(oversized) > _FEW_GROUPS:
         return large(rows)
-    is_large = fingerprint.isin(oversized)
-    return small(rows.where(~is_large)).unionByName(large(rows.where(is_large)))
+    is_large = name.isNotNull() & name.isin([group for group in oversized if group is not None])
+    is_large = is_large | name.isNull() if None in oversized else is_large
+    picked = stage(rows.where(is_large), "large-groups") if large_rereads else rows.where(is_large)
+    return small(rows.where(~is_large)).unionByName(large(picked))
 
 
 class Lookup:
@@ -120,9 +125,11 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def side_by_side(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Put two tables with one row per group next to each other."""
-    return join_groups(left, right, by) if by else attach(left, right, by)
+def _group_name(rows: DataFrame, by: Sequence[str]) -> Column:
+    """A lone text or integer key, on which Parquet can skip data, or else a hash of the keys."""
+    (key, *others) = rows.select(*by).schema
+    is_plain = not others and isinstance(key.dataType, (StringType, IntegralType))
+    return F.col(by[0]) if is_plain else F.xxhash64(*by)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

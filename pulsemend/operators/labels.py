@@ -45,7 +45,7 @@ def drawn(field: str, by: Sequence[str], rules: CleaningRules) -> Column:
     return F.min_by("label", F.when(_takes_part(field, rules.gaps_compete), ticket))
 
 
-def lottery_ticket(label: Column | str, by: Sequence[str], seed: int) -> Column:
+def lottery_ticket(label: Column | str, by: Sequence[str], seed: int | str) -> Column:
     """A label's ticket in its group's draw, which the lowest ticket wins.
 
     Copies of a label hold the same ticket, so frequency plays no part, and a retried task draws

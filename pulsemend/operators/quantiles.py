@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulsemend.operators.groups import attach, by_group_size, side_by_side
+from pulsemend.operators.groups import attach, by_group_size
 from pulsemend.operators.ordering import running_totals
-from pulsemend.operators.shaping import aggregate, named
+from pulsemend.operators.shaping import aggregate, named, stack
 from pulsemend.session import LARGE_GROUP_ROWS, checkpointed, limit
 
 QUARTILES = {"q1": 25, "q3": 75}
@@ -61,14 +61,56 @@ def exact_quantiles(
         return aggregate(part, by, **aggregates, **quantiles)
 
     def by_selection(part: DataFrame) -> DataFrame:
-        groups = aggregate(part, by, _rows=F.count("*"), **aggregates)
-        return side_by_side(groups, _select(part, by, columns, percents), by).drop("_rows")
+        return selected_quantiles(part, by, columns, percents, **aggregates)
 
     if not by and rows.count() <= limit(rows.sparkSession, LARGE_GROUP_ROWS):
         return in_memory(rows)
     return by_group_size(rows, by, in_memory, by_selection)
 
 
+def selected_quantiles(
+    rows: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str],
+    percents: Mapping[str, int] = QUARTILES,
+    **aggregates: Column,
+) -> DataFrame:
+    """``exact_quantiles`` for groups known to be large: two scans, and no row moves or is sorted.
+
+    A histogram shows which bucket holds each wanted rank. Only the distinct values of those buckets
+    are then counted and put in order, which stays distributed even if one bucket holds everything.
+    """
+    targets = {f"{column}_{name}": column for column in columns for name in percents}
+    wanted = _wanted_buckets(_bucketed(rows, by, columns), [*by, "_column"], percents)
+    own_target = F.concat_ws("_", "_column", "_quantile")
+    places = {
+        f"_{target}{part}": F.min(F.when(own_target == target, F.col(part)))
+        for target in targets
+        for part in ("_bucket", "_rank")
+    }
+
+    # Each row is entered once without a target, for the aggregates, and once for each that it hits.
+    entries = {"": {"_rank": F.lit(None), "_value": F.lit(0.0)}}
+    for target, column in targets.items():
+        value = F.col(column).cast("double")
+        hit = F.when(_bucket_of(value) == F.col(f"_{target}_bucket"), value)
+        entries[target] = {"_rank": F.col(f"_{target}_rank"), "_value": hit}
+    placed = attach(rows, aggregate(wanted, by, **places), by)
+    entered = placed.select("*", stack("_target", entries)).where(F.isnotnull("_value"))
+    entry = [*by, "_target", "_rank", "_value"]
+    counted = checkpointed(aggregate(entered, entry, _copies=F.count("*"), **aggregates))
+
+    ranked = running_totals(counted, [*by, "_target"], ["_value"], {"_reached": "_copies"})
+    target, is_reached = F.col("_target"), F.col("_reached") >= F.col("_rank")
+    figures = {name: F.max(F.when(target == "", F.col(name))) for name in aggregates}
+    for name in targets:
+        figures[name] = F.min(F.when((target == name) & is_reached, F.col("_value")))
+    if not by and aggregates and counted.isEmpty():
+        no_values = dict.fromkeys(targets, F.lit(None).cast("double"))
+        return aggregate(rows, by, **aggregates).withColumns(no_values)
+    return aggregate(ranked, by, **figures)
+
+
 def coarse_quantiles(
     rows: DataFrame, columns: Sequence[str], percents: Mapping[str, int]
 ) -> dict[str, dict[str, float]]:
@@ -83,44 +125,19 @@ def coarse_quantiles(
     return quantiles
 
 
+def _bucket_of(value: Column) -> Column:
+    """A logarithmic bucket that never falls as values rise."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)
+
+
 def _bucketed(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """A row per non-null value, with a logarithmic ``_bucket`` that never falls as values rise."""
-    value = F.col("_value")
-    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)
+    """A row per non-null value, with its ``_bucket``."""
     return (
         rows.select(*by, *named({column: F.col(column).cast("double") for column in columns}))
         .unpivot(list(by), list(columns), "_column", "_value")
-        .where(value.isNotNull())
-        .withColumn("_bucket", bucket)
-    )
-
-
-def _select(
-    rows: DataFrame, by: Sequence[str], columns: Sequence[str], percents: Mapping[str, int]
-) -> DataFrame:
-    """Exact quantiles in two scans, without moving or sorting a group's rows.
-
-    A histogram shows which bucket holds each wanted rank. Only the distinct values of those buckets
-    are then counted and put in order, which stays distributed even if one bucket holds everything.
-    """
-    values = _bucketed(rows, by, columns)
-    bucket = [*by, "_column", "_bucket"]
-    wanted = _wanted_buckets(values, [*by, "_column"], percents)
-    target = [*by, "_column", "_quantile"]
-    candidates = aggregate(
-        attach(values, wanted, bucket, "inner"),
-        [*target, "_rank", "_value"],
-        _copies=F.count("*"),
+        .where(F.isnotnull("_value"))
+        .withColumn("_bucket", _bucket_of(F.col("_value")))
     )
-    ranked = running_totals(checkpointed(candidates), target, ["_value"], {"_reached": "_copies"})
-    quantiles = {
-        f"{column}_{name}": F.min(
-            F.when((F.col("_column") == column) & (F.col("_quantile") == name), F.col("_value"))
-        )
-        for column in columns
-        for name in percents
-    }
-    return aggregate(ranked.where(F.col("_reached") >= F.col("_rank")), by, **quantiles)
 
 
 def _wanted_buckets(

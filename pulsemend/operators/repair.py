@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions.values import clamp, count_true
 from pulsemend.operators.conform import mark_gaps
-from pulsemend.operators.groups import Lookup, attach, by_group_size, side_by_side
-from pulsemend.operators.labels import DRAW_FILLED, label_counts, label_statistics, lottery_ticket
+from pulsemend.operators.groups import Lookup, Transform, attach, by_group_size
+from pulsemend.operators.labels import DRAW_FILLED, label_statistics, lottery_ticket
 from pulsemend.operators.quantiles import (
     QUARTILES,
     approximate_quantiles,
     exact_quantiles,
+    selected_quantiles,
     window_quantiles,
 )
 from pulsemend.operators.shaping import aggregate
@@ -40,44 +41,44 @@ def repair(
     other columns pass through. Small groups are shuffled once and repaired in a window. The rows
     of large groups never move: their statistics are aggregated and sent to them.
     """
-    return by_group_size(
-        rows,
-        by,
-        lambda part: repair_bounded_groups(part, by, rules),
-        lambda part: repair_with(part, repair_statistics(part, by, rules), by, rules),
-        large_saves_shuffle=True,
-    )
+
+    def large(part: DataFrame) -> DataFrame:
+        return repair_with(part, repair_statistics(part, by, rules, all_large=True), by, rules)
+
+    return _routed(rows, by, rules, lambda part: repair_bounded_groups(part, by, rules), large)
 
 
 def repair_bounded_groups(
     rows: DataFrame, by: Sequence[str], rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
-    """``repair`` in a single pass, for groups that are small by nature, such as one message."""
+    """``repair`` in a single pass, for groups that are small by nature, such as one message.
+
+    Quartiles are always exact here.
+    """
     return apply_statistics(_windowed(_prepared(rows, rules), by, rules), rows.columns)
 
 
 def repair_statistics(
-    rows: DataFrame, by: Sequence[str] = (), rules: CleaningRules = STANDARD_RULES
+    rows: DataFrame,
+    by: Sequence[str] = (),
+    rules: CleaningRules = STANDARD_RULES,
+    *,
+    all_large: bool = False,
 ) -> DataFrame:
-    """What ``repair`` uses, one row per group: one scan for the fences, and one for the fills.
+    """What ``repair`` uses, one row per group: first the fences, and then the fills in one scan.
 
     The columns are ``n_rows``; ``<measure>_low`` and ``_high``, with the ``_q1`` and ``_q3`` or the
     ``_mean`` and ``_stddev`` they come from; ``<measure>_fill``; and the ``label_statistics``.
+    ``all_large`` is as for ``quartiles``.
     """
     rows = _prepared(rows, rules)
     skewed, normal = _present(rows, rules.iqr_measures), _present(rows, rules.sigma_measures)
-    spreads = quartiles(rows, by, skewed, rules, n_rows=F.count("*"), **mean_and_deviation(normal))
+    moments = {"n_rows": F.count("*"), **mean_and_deviation(normal)}
+    spreads = quartiles(rows, by, skewed, rules, all_large=all_large, **moments)
     bounds = iqr_fences(skewed, rules) | sigma_fences(normal, rules)
     fences = Lookup(spreads.withColumns(bounds), by)
-
     capped = _capped_measures(rows, skewed + normal)
-    means = {f"{name}_fill": _or_zero(F.avg(value)) for name, value in capped.items()}
-    fills = aggregate(fences.onto(rows), by, **means)
-    if labels := _present(rows, LABELS):
-        counts = label_counts(rows, by, labels)
-        label_fills = aggregate(counts, by, **label_statistics(labels, by, rules))
-        fills = side_by_side(fills, label_fills, by)
-    return fences.onto_even(fills)
+    return fences.onto_even(_fills(fences.onto(rows), by, capped, rules))
 
 
 def repair_with(
@@ -118,9 +119,10 @@ def cap_iqr(
         return capped(_with_window_quartiles(part, group, rules.iqr_measures, {}))
 
     def large(part: DataFrame) -> DataFrame:
-        return capped(attach(part, quartiles(part, by, rules.iqr_measures, rules), by))
+        found = quartiles(part, by, rules.iqr_measures, rules, all_large=True)
+        return capped(attach(part, found, by))
 
-    return by_group_size(rows, by, small, large, large_saves_shuffle=True)
+    return _routed(rows, by, rules, small, large)
 
 
 def cap_sigma(
@@ -153,11 +155,17 @@ def quartiles(
     by: Sequence[str],
     measures: Sequence[str],
     rules: CleaningRules = STANDARD_RULES,
+    *,
+    all_large: bool = False,
     **aggregates: Column,
 ) -> DataFrame:
-    """``<measure>_q1`` and ``_q3`` per group, as exact as the rules ask, and further aggregates."""
+    """``<measure>_q1`` and ``_q3`` per group, as exact as the rules ask, and further aggregates.
+
+    ``all_large`` treats every group as large, which saves counting them and changes no value.
+    """
     if measures and rules.exact_quartiles:
-        return exact_quantiles(rows, by, measures, QUARTILES, **aggregates)
+        exactly = selected_quantiles if all_large and by else exact_quantiles
+        return exactly(rows, by, measures, QUARTILES, **aggregates)
     for name in measures:
         aggregates |= approximate_quantiles(name, QUARTILES)
     return aggregate(rows, by, **aggregates)
@@ -190,6 +198,33 @@ def sigma_fences(measures: Sequence[str], rules: CleaningRules) -> dict[str, Col
     return fences
 
 
+def _routed(
+    rows: DataFrame, by: Sequence[str], rules: CleaningRules, small: Transform, large: Transform
+) -> DataFrame:
+    """Split the work by group size only where both paths give the same values."""
+    if not rules.exact_quartiles:
+        return large(rows)
+    return by_group_size(rows, by, small, large, large_saves_shuffle=True, large_rereads=True)
+
+
+def _fills(
+    rows: DataFrame, by: Sequence[str], capped: dict[str, Column], rules: CleaningRules
+) -> DataFrame:
+    """The means of the capped measures, whose sums ride along with the counts of the labels."""
+    if not (labels := _present(rows, LABELS)):
+        means = {f"{name}_fill": _or_zero(F.avg(value)) for name, value in capped.items()}
+        return aggregate(rows, by, **means)
+    sums, means, is_first = {}, {}, F.col("field") == labels[0]
+    for name in capped:
+        value = F.when(is_first, F.col(f"_{name}"))
+        sums |= {f"_{name}_sum": F.sum(value), f"_{name}_n": F.count(value)}
+        means[f"{name}_fill"] = _or_zero(F.try_divide(F.sum(f"_{name}_sum"), F.sum(f"_{name}_n")))
+    riding = {f"_{name}": value for name, value in capped.items()}
+    stacked = rows.withColumns(riding).unpivot([*by, *riding], labels, "field", "label")
+    counts = aggregate(stacked, [*by, "field", "label"], n_rows=F.count("*"), **sums)
+    return aggregate(counts, by, **means, **label_statistics(labels, by, rules))
+
+
 def _prepared(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     if taken := (_APPLIED | _SPREADS).intersection(rows.columns):
         raise ValueError(f"these column names are needed for statistics: {sorted(taken)}")

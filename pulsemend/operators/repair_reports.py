@@ -15,6 +15,7 @@ from pulsemend.operators.repair import iqr_fences, quartiles, repair
 from pulsemend.operators.shaping import (
     aggregate,
     aggregate_per_measure,
+    one_row,
     per_measure,
     stack,
     with_blank_row,
@@ -41,12 +42,19 @@ def quartile_table(
     return wide.select(*by, per_measure(measures, ["n", "q1", "q3"]))
 
 
-def fence_table(
-    rows: DataFrame, by: Sequence[str], rules: CleaningRules = STANDARD_RULES
-) -> DataFrame:
-    """``quartile_table`` with the fences and the numbers of values strictly beyond them."""
-    rows, measures = mark_gaps(rows, rules), rules.iqr_measures
-    fences = quartiles(rows, by, measures, rules).withColumns(iqr_fences(measures, rules))
+def fence_table(rows: DataFrame, key: str, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """``quartile_table`` with the fences and the numbers of values strictly beyond them.
+
+    ``scope`` is each value of ``key`` as text, and ``all``. A row counts toward both of its scopes
+    in the same three scans.
+    """
+    measures, by = rules.iqr_measures, ["scope"]
+    scopes = F.explode(F.array(F.col(key).cast("string"), F.lit("all"))).alias("scope")
+    # A row without values gives ``all`` its place even if there are no others.
+    blank = one_row(rows.sparkSession).select(F.lit("all").alias("scope"))
+    rows = mark_gaps(rows, rules).select(scopes, *measures).unionByName(blank, True)
+    spreads = quartiles(rows, by, measures, rules, all_large=True)
+    fences = spreads.withColumns(iqr_fences(measures, rules))
     figures = {}
     for name in measures:
         value, low, high = F.col(name), F.col(f"{name}_low"), F.col(f"{name}_high")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulsemend.functions.values import floor_double
 from pulsemend.jobs import repair as jobs
@@ -61,11 +60,7 @@ def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quartile_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, fences and outlier counts for each date and for ``all`` readings."""
-    rows = _readings(spark, data_dir, "date", *STANDARD_RULES.iqr_measures)
-    daily = repair_reports.fence_table(rows, ["date"])
-    overall = repair_reports.fence_table(rows, [])
-    dated = daily.select(F.col("date").cast("string").alias("scope"), *overall.columns)
-    return dated.union(overall.select(F.lit("all"), "*"))
+    return repair_reports.fence_table(read_table(spark, data_dir, "batch_readings"), "date")
 
 
 def quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ class CleaningRules:
         min_fields: How many of the eleven fields a reading needs to be worth repairing.
         iqr_measures: Skewed measures, capped ``iqr_factor`` interquartile ranges past a quartile.
         sigma_measures: Bell-shaped measures, capped ``sigma_factor`` deviations from the mean.
-        exact_quartiles: If false, large groups use quartiles within 1% rank error, which takes
-            one pass over their rows instead of three.
+        exact_quartiles: If false, groups of every size use a sketch, which saves a pass. Its
+            quartiles are within 1% rank error, and within that may vary with the order of rows.
         default_age: The commonest label of a group that has none; likewise for gender and bmi.
         gaps_compete: Whether a missing label can itself be the commonest value or be drawn.
         seed: Fixes the draw that fills ``bmi``.
@@ -41,7 +41,7 @@ class CleaningRules:
     default_gender: str = "MALE"
     default_bmi: str = "<30"
     gaps_compete: bool = False
-    seed: int = 0
+    seed: int | str = 0
 
     def __post_init__(self) -> None:
         if self.iqr_factor < 0 or self.sigma_factor < 0:

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsemend.operators import labels
-from pulsemend.operators.repair import repair, repair_bounded_groups
+from pulsemend.operators.repair import cap_iqr, repair, repair_bounded_groups
 from pulsemend.plans import repair as plans
 from pulsemend.rules import BLANK_LABEL_RULES, STANDARD_RULES, CleaningRules
 from pulsemend.schema import MEASURES
+from pulsemend.session import LARGE_GROUP_ROWS, temporary_settings
 from pulsemend.sources.tables import read_table
 from tests.plain import assert_repaired_with_close_quartiles, is_near_quantile, present
-from tests.support import frame, reading, values
+from tests.support import assert_same_table, frame, reading, values
 
 
 def repaired(spark, batches, rules=STANDARD_RULES):
@@ -122,3 +123,15 @@ def test_sketched_quartiles_stay_within_their_rank_error(spark, data_root):
         ascending = sorted(present(readings.get_group(batch_id)[measure]))
         assert n == len(ascending)
         assert is_near_quantile(q1, ascending, 0.25) and is_near_quantile(q3, ascending, 0.75)
+
+
+@pytest.mark.parametrize("operator", [repair, cap_iqr])
+@pytest.mark.parametrize("exact", [True, False])
+def test_the_rules_alone_choose_between_exact_and_sketched_quartiles(
+    spark, data_root, operator, exact
+):
+    rows = read_table(spark, f"{data_root}/sf0.01", "batch_readings").drop("temperature")
+    rules = replace(STANDARD_RULES, exact_quartiles=exact)
+    expected = operator(rows, ["date"], rules).toArrow()
+    with temporary_settings(spark, {LARGE_GROUP_ROWS: 100}):
+        assert_same_table(operator(rows, ["date"], rules), expected)
