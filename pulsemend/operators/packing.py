@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemend.functions.payload import encode_array, encode_record
 from pulsemend.operators.groups import attach, by_group_size
-from pulsemend.operators.ordering import number_rows
+from pulsemend.operators.ordering import number_rows, running_totals
 from pulsemend.operators.shaping import aggregate
-from pulsemend.session import LARGE_GROUP_ROWS, limit
+from pulsemend.session import stage
 
 MAX_MESSAGE_BYTES = 1_000_000
 
-# The keys and punctuation of an encoded record take more than this.
-_MIN_RECORD_BYTES = 100
-
 
 def pack_by_count(rows: DataFrame, max_records: int, order: str = "row_index") -> DataFrame:
     """Cut each slot, in ``order``, into JSON arrays of ``max_records``; the last may be short."""
@@ -39,56 +34,51 @@ def pack_by_count(rows: DataFrame, max_records: int, order: str = "row_index") -
 def pack_by_size(rows: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> DataFrame:
     """One message per slot, or several if one would exceed ``max_bytes``.
 
-    The columns are ``slot``, ``n_records`` and the UTF-8 ``value``. A record that is
-    itself over the limit is not dropped, but sent alone. The rows of a huge slot are dealt out by
-    their position, so they should come straight from a stored table.
-    """
-    # A slot is only shared between tasks if it needs several messages anyway.
-    shard_rows = max(limit(rows.sparkSession, LARGE_GROUP_ROWS), max_bytes // _MIN_RECORD_BYTES)
-
-    def pack(part: DataFrame, together: Sequence[str] = ("slot",)) -> DataFrame:
-        # Rows are shuffled before they are encoded, while they are a third of the size.
-        records = _with_record(part.repartition(*together)).select(*together, "_record")
-        messages = aggregate(
-            _with_message_number(records, together, max_bytes),
-            [*together, "_message"],
-            n_records=F.count("*").cast("int"),
-            value=encode_array(F.collect_list("_record")).cast("binary"),
-        )
-        return messages.select("slot", "n_records", "value")
-
-    def pack_in_shards(part: DataFrame) -> DataFrame:
-        shards = aggregate(part, ["slot"], _shards=F.ceil(F.count("*") / shard_rows))
-        # Unlike a hash of the content, the position also spreads a slot of identical copies.
-        numbered = part.withColumn("_place", F.monotonically_increasing_id())
-        shard = F.pmod(F.xxhash64("_place"), F.col("_shards"))
-        dealt = attach(numbered, shards, ["slot"]).withColumn("_shard", shard)
-        return pack(dealt, ["slot", "_shard"])
-
-    return by_group_size(rows, ["slot"], pack, pack_in_shards)
-
-
-def _with_message_number(records: DataFrame, together: Sequence[str], max_bytes: int) -> DataFrame:
-    """Add ``_message``, which cuts the records of each group into messages by their running size.
-
-    A record joins the message in which it starts, so messages stop short by the longest record.
-    Bulky records would make that wasteful, and get a message each.
+    The columns are ``slot``, ``n_records`` and the UTF-8 ``value``. A record that is itself over
+    the limit is not dropped, but sent alone. A slot is cut in order of its records' sizes and
+    texts, so the same rows always give the same bytes.
     """
     # A record costs its text and a comma or closing bracket; the opening bracket takes one more.
-    room, size = max_bytes - 1, F.col("_size")
+    room, size, order = max_bytes - 1, F.col("_size"), ["_size", "_record"]
     is_bulky = size > room // 4
-    packed_size = F.when(~is_bulky, size)
-    in_order = Window.partitionBy(*together).orderBy("_size")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    start = F.sum(packed_size).over(so_far) - size
+    of_slot = {"_total": F.sum(size), "_longest": F.max(F.when(~is_bulky, size))}
+    # A record joins the message in which it starts, so messages stop short by the longest record.
+    # Bulky records would make that wasteful, and get a message each.
     message = (
-        F.when(F.sum(size).over(whole) <= room, 0)
-        .when(is_bulky, -F.row_number().over(in_order))
-        .otherwise(F.floor(start / (room - F.max(packed_size).over(whole) + 1)))
+        F.when(F.col("_total") <= room, 0)
+        .when(is_bulky, -F.col("_end"))
+        .otherwise(F.floor((F.col("_end") - size) / (room - F.col("_longest") + 1)))
     )
-    measured = records.withColumn("_size", F.octet_length("_record") + 1)
-    return measured.withColumn("_message", message)
+
+    def encoded(part: DataFrame) -> DataFrame:
+        records = _with_record(part).select("slot", "_record")
+        return records.withColumn("_size", F.octet_length("_record") + 1)
+
+    def packed(placed: DataFrame) -> DataFrame:
+        return aggregate(
+            placed,
+            ["slot", message.alias("_message")],
+            n_records=F.count("*").cast("int"),
+            value=encode_array(F.sort_array(F.collect_list("_record"))).cast("binary"),
+        ).drop("_message")
+
+    def in_window(part: DataFrame) -> DataFrame:
+        slot = Window.partitionBy("slot").orderBy(*order)
+        so_far = slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        figures = {name: figure.over(whole) for name, figure in of_slot.items()}
+        # Rows are shuffled before they are encoded, while they are a third of the size.
+        records = encoded(part.repartition("slot"))
+        return packed(records.withColumns({"_end": F.sum(size).over(so_far), **figures}))
+
+    def in_blocks(part: DataFrame) -> DataFrame:
+        # The position only tells identical copies apart, so that they too can be spread.
+        copies = encoded(part).withColumn("_copy", F.monotonically_increasing_id())
+        records = stage(copies, "records")
+        placed = running_totals(records, ["slot"], [*order, "_copy"], {"_end": "_size"})
+        return packed(attach(placed, aggregate(records, ["slot"], **of_slot), ["slot"]))
+
+    return by_group_size(rows, ["slot"], in_window, in_blocks)
 
 
 def _with_record(rows: DataFrame) -> DataFrame:
