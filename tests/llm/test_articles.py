@@ -76,7 +76,7 @@ def test_smoothing_carries_a_region_over_a_short_line():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> </html> <h1> <header> <![ <!-- &# < x".split())))
+@given(st.lists(st.sampled_from("<p> </p> <li> <td> </html> <h1> <nav> <![ <!-- &# < x".split())))
 def test_any_markup_can_be_read(bits):
     assert all(line.text == line.text.strip() != "" for line in read_lines("".join(bits)))
 
