@@ -25,7 +25,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemend.jobs.history import publish_history, replay_history
+from pulsemend.jobs.history import convert_export, publish_history, replay_history
+from pulsemend.jobs.ingest import queue_salvaged
 from pulsemend.jobs.repair import backfill_days
 from pulsemend.operators.messages import message_key
 from pulsemend.plans import cleaning, history, ingest, models, monitoring, repair, steps, store
@@ -35,6 +36,7 @@ from pulsemend.sources import services
 from pulsemend.sources.csv_export import Export
 from pulsemend.sources.tables import TABLE_SCHEMAS
 from pulsemend.streaming import cleaner, landing
+from pulsemend.streaming.dashboard import feed_dashboard
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -62,7 +64,7 @@ def named_queries() -> dict[str, Query]:
 def clean(args: argparse.Namespace) -> None:
     """Stream messages, drop unusable readings, cap outliers, fill gaps and store the result."""
     spark = build_session()
-    messages = _messages(spark, args)
+    messages = _messages(spark, args, budgeted=not args.per_trigger)
     places = (messages, _target(args.store, (*message_key(messages), "pos")), args.checkpoint)
     if args.per_trigger:
         rules = replace(_rules(args), exact_quartiles=False)
@@ -102,18 +104,40 @@ def archive(args: argparse.Namespace) -> None:
         job.awaitTermination()
 
 
+def monitor(args: argparse.Namespace) -> None:
+    """Stream messages through the cleaner into a store, and on into daily cohort figures."""
+    spark = build_session()
+    messages = _messages(spark, args)
+    *_, figures = feed_dashboard(messages, args.folder, rules=_rules(args), every=args.every)
+    if args.every:
+        spark.streams.awaitAnyTermination()
+    else:
+        figures.awaitTermination()
+
+
+def salvage(args: argparse.Namespace) -> None:
+    """Queue the complete records of cut-off messages for cleaning."""
+    messages = build_session().read.schema(TABLE_SCHEMAS["topic_messages"]).parquet(args.messages)
+    queue_salvaged(messages, args.queue)
+
+
+def convert(args: argparse.Namespace) -> None:
+    """Write CSV files as one Parquet table, matching columns by name and inferring their types."""
+    convert_export(build_session(), args.export, args.table, args.quarantine)
+
+
 def publish(args: argparse.Namespace) -> None:
     """Publish a CSV history export as hourly JSON messages."""
     spark, topic = build_session(), args.topic
     if topic.startswith(_KAFKA):
         topic = services.kafka_sink(*_kafka_address(topic), _kafka_options(), args.partitions)
-    publish_history(spark, _export(spark, args), topic, args.quarantine)
+    publish_history(spark, _export(args), topic, args.quarantine)
 
 
 def replay(args: argparse.Namespace) -> None:
     """Take a CSV history export through messages and the cleaner into a store."""
     spark = build_session()
-    replay_history(spark, _export(spark, args), _target(args.store), args.work, rules=_rules(args))
+    replay_history(spark, _export(args), _target(args.store), args.work, rules=_rules(args))
 
 
 def backfill(args: argparse.Namespace) -> None:
@@ -151,13 +175,14 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument, help=meaning)
         return added
 
-    stream = argparse.ArgumentParser(add_help=False)
-    stream.add_argument("source", help="a folder of Parquet messages, or a kafka:// address")
+    source = argparse.ArgumentParser(add_help=False)
+    source.add_argument("source", help="a folder of Parquet messages, or a kafka:// address")
+    source.add_argument("--every", help='keep running, with a trigger such as "30 seconds"')
+    source.add_argument("--limit", type=int, help="files, or Kafka messages, per micro-batch")
+    source.add_argument("--starting-offsets", default="earliest", help="for a new Kafka stream")
+    stream = argparse.ArgumentParser(add_help=False, parents=[source])
     stream.add_argument("store", help="the location to append to")
     stream.add_argument("checkpoint", help="the folder that a restart resumes from")
-    stream.add_argument("--every", help='keep running, with a trigger such as "30 seconds"')
-    stream.add_argument("--limit", type=int, help="files, or Kafka messages, per micro-batch")
-    stream.add_argument("--starting-offsets", default="earliest", help="for a new Kafka stream")
 
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--blank-labels", action="store_true", help="only blank labels are gaps")
@@ -171,10 +196,13 @@ def _parser() -> argparse.ArgumentParser:
     add(conform, stream, rules)
     add(dead_letters, stream, rules)
     add(archive, stream).add_argument("--preview", action="store_true", help="print each batch")
+    add(monitor, source, rules, folder="for the store, the dashboard table and the checkpoints")
+    add(salvage, messages="a table of messages", queue="the folder to add them to")
+    add(convert, export="CSV files", table="a new folder", quarantine="a new folder")
 
     export = argparse.ArgumentParser(add_help=False)
     export.add_argument("export", help="a CSV file, or a folder of them")
-    export.add_argument("--infer", action="store_true", help="take the columns from the files")
+    export.add_argument("--infer", action="store_true", help="read each file by its own header")
     topic = add(publish, export, topic="a folder or a kafka:// address", quarantine="a new folder")
     topic.add_argument("--partitions", type=int, help="of the topic, to fill each in time order")
     add(replay, export, rules, store="the location to append to", work="a new folder")
@@ -195,17 +223,17 @@ def _rules(args: argparse.Namespace) -> CleaningRules:
     return replace(BLANK_LABEL_RULES if args.blank_labels else STANDARD_RULES, seed=args.seed)
 
 
-def _export(spark: SparkSession, args: argparse.Namespace) -> Export:
-    return Export.inferred(spark, args.export) if args.infer else Export(args.export)
+def _export(args: argparse.Namespace) -> Export:
+    return Export(args.export, layout=None) if args.infer else Export(args.export)
 
 
-def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _messages(spark: SparkSession, args: argparse.Namespace, budgeted: bool = True) -> DataFrame:
     source = args.source
     if source.startswith(_KAFKA):
         servers, topics = _kafka_address(source)
         options = {"startingOffsets": args.starting_offsets, **_kafka_options()}
         source = services.KafkaSource(servers, topics.split(","), options=options)
-    return services.open_messages(spark, source, args.limit)
+    return services.open_messages(spark, source, args.limit, budgeted=budgeted)
 
 
 def _target(location: str, document_key: Sequence[str] = ()) -> services.ConnectorSink | str:

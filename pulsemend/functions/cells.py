@@ -29,3 +29,17 @@ def has_cells(line: Column | str, count: int) -> Column:
 def split_cells(line: Column | str, names: Iterable[str]) -> Column:
     """A well-formed line as a struct of unquoted texts. A backslash is an ordinary character."""
     return F.from_csv(line, ", ".join(f"{quoted(name)} string" for name in names), _DIALECT)
+
+
+def cells_of(line: Column | str) -> Column:
+    """The array of a line's unquoted cells, however many; null if the line is malformed."""
+    line = as_column(line)
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"), F.transform(cells, unquoted)
+    )

@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
-from pulsemend.functions.values import column_named
+from pulsemend.functions.values import column_named, literal
 from pulsemend.operators import history
 from pulsemend.operators.packing import MAX_MESSAGE_BYTES, pack_by_size
-from pulsemend.operators.shaping import aggregate
+from pulsemend.operators.shaping import aggregate, named, one_row
 from pulsemend.rules import STANDARD_RULES, CleaningRules
-from pulsemend.schema import FIELDS, SLOT_MESSAGE
+from pulsemend.schema import EXPORT_COLUMNS, EXPORT_LINE, FIELDS, SLOT_MESSAGE
 from pulsemend.session import checkpointed, stage
 from pulsemend.sources.csv_export import Export, rejected_lines, typed_cells
-from pulsemend.sources.files import write_table
+from pulsemend.sources.csv_headers import read_by_header
+from pulsemend.sources.files import exists, matching, read_or_empty, write_table
 from pulsemend.sources.services import ConnectorSink
 from pulsemend.sources.sinks import Sink
 from pulsemend.streaming.cleaner import clean_per_slot
 
 log = logging.getLogger(__name__)
 
+# A topic folder is made of deliveries: runs of whole slots that each make one micro-batch.
+DELIVERY_ROWS = 100_000_000
+_MIN_DELIVERIES = 3
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -39,10 +46,16 @@ def load_export(
     """The typed rows of an export. Lines that do not fit its layout go to ``quarantine``.
 
     A header that differs from the schema is quarantined and logged, or with ``strict_headers``
-    raises a ``ValueError``.
+    raises a ``ValueError``. An export without a layout is read by name. Its reading fields then
+    keep their usual types, so that one stray word does not turn a measure into text.
     """
     lines = export.lines(spark)
-    rejected = write_table(rejected_lines(lines, export.layout), quarantine)
+    if export.layout is None:
+        usual = {name: EXPORT_COLUMNS[name] for name in FIELDS}
+        rows = _typed_by_header(lines, quarantine, usual).drop("file_name", "line_id")
+        absent = {n: F.lit(None).cast(kind) for n, kind in usual.items() if n not in rows.columns}
+        return rows.withColumns(absent)
+    rejected = write_table(rejected_lines(lines, export.layout, strict_headers), quarantine)
     wrong_header = rejected.where(F.col("reason") == "wrong_header").first()
     if wrong_header:
         complaint = f"the header of {wrong_header.file_name} does not match the declared schema"
@@ -52,6 +65,18 @@ def load_export(
     return typed_cells(lines, export.layout)
 
 
+def convert_export(spark: SparkSession, location: str, table: str, quarantine: str) -> DataFrame:
+    """Write an export of undeclared names and types as one typed ``table``, and return that.
+
+    ``location`` holds CSV files, or if it ends in ``.parquet`` a table of their lines.
+    """
+    if location.rstrip("/").endswith(".parquet"):
+        lines = spark.read.schema(EXPORT_LINE).parquet(location)
+    else:
+        lines = Export(location, layout=None).lines(spark)
+    return write_table(_typed_by_header(lines, quarantine), table)
+
+
 def prune_columns(table: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Write the table without its index and its sparse columns, and return the density report.
 
@@ -86,11 +111,20 @@ def trim_subject_lead_ins(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_in_time_order(rows: DataFrame, path: str) -> DataFrame:
-    """Write the readings, with ``slot`` and ``seq_no``, as files whose names follow that order.
+    """Write the readings, with ``slot`` and ``seq_no``, as files whose paths follow that order."""
+    ordered = history.in_time_order(rows.select("row_index", *FIELDS))
+    placed = ordered.withColumn("volume", volume_of(F.spark_partition_id()))
+    writer = placed.sortWithinPartitions("volume", "seq_no").write.partitionBy("volume")
+    writer.option("maxRecordsPerFile", 0).parquet(path)
+    return read_or_empty(rows.sparkSession, path, ordered.schema)
+
+
+def volume_of(task: Column) -> Column:
+    """The folder for a task's file. Spark pads task numbers to five digits only.
 
-    Spark numbers files with five digits, so this holds for up to 100,000 shuffle partitions.
+    Within a folder they are all of one length, so paths sort in task order however many there are.
     """
-    return write_table(history.in_time_order(rows.select("row_index", *FIELDS)), path)
+    return F.lpad(F.floor(task / 100_000).cast("string"), 5, "0")
 
 
 def publish_history(
@@ -99,29 +133,34 @@ def publish_history(
     topic: ConnectorSink | str,
     quarantine: str,
     *,
+    strict_headers: bool = True,
     max_bytes: int = MAX_MESSAGE_BYTES,
+    delivery_rows: int = DELIVERY_ROWS,
 ) -> Publication:
     """Publish a CSV export, from its first hour with calories on, as one JSON message per hour.
 
-    ``topic`` is a broker's sink or a folder that stands in for it. Malformed lines and rows without
-    a slot go to ``lines`` and ``rows`` under ``quarantine``. The CSV is typed only once.
+    ``topic`` is a broker's sink, or a folder that stands in for it and gets a subfolder for every
+    ``delivery_rows`` readings or so. Malformed lines and rows without a slot go to ``lines`` and
+    ``rows`` under ``quarantine``. The CSV is typed once, and then summed up in one pass.
+
+    Raises:
+        ValueError: With ``strict_headers``, if a header differs from the export's layout. Nothing
+            has been published by then.
     """
-    typed = load_export(spark, export, f"{quarantine}/lines")
+    typed = load_export(spark, export, f"{quarantine}/lines", strict_headers=strict_headers)
     rows = stage(history.with_slot(typed), "history")
     write_table(rows.where(F.isnull("slot")).drop("slot"), f"{quarantine}/rows")
 
-    density = history.column_density(rows.drop("row_index", "slot"))
-    sparse = tuple(verdict.column_name for verdict in density.collect() if not verdict.kept)
-    readings = history.trim_lead_in(rows.select("slot", *FIELDS))
-    messages = pack_by_size(readings, max_bytes)
+    slots, sparse = history.slots_to_publish(rows.drop("row_index"))
+    cutoff = _time(slots[0].slot if slots else None)
+    messages = pack_by_size(rows.where(F.col("slot") >= cutoff).select("slot", *FIELDS), max_bytes)
     if isinstance(topic, str):
-        write_table(messages, topic)
+        delivered = messages.withColumn("delivery", _delivery(slots, delivery_rows))
+        delivered.write.partitionBy("delivery").parquet(topic)
     else:
         topic.write(messages)
-
-    n_slots = readings.select("slot").distinct().count()
-    log.info("published %d slots; sparse columns: %s", n_slots, ", ".join(sparse) or "none")
-    return Publication(n_slots, sparse)
+    log.info("published %d slots; sparse columns: %s", len(slots), ", ".join(sparse) or "none")
+    return Publication(len(slots), sparse)
 
 
 def replay_history(
@@ -130,16 +169,53 @@ def replay_history(
     store: Sink | str,
     work: str,
     *,
-    max_bytes: int = MAX_MESSAGE_BYTES,
     rules: CleaningRules = STANDARD_RULES,
+    **publishing: int | bool,
 ) -> Publication:
     """Publish a CSV export and stream the messages through the cleaner, slot by slot, to ``store``.
 
-    The messages, the quarantine and the stream's checkpoint are kept under ``work``.
+    Each delivery is one micro-batch with its own checkpoint, so no slot is torn and the result does
+    not depend on their size. The messages, the quarantine and the checkpoints are kept under
+    ``work``. Once publishing is complete, a run that stopped goes on when given the same ``work``.
+    ``publishing`` are options of ``publish_history``.
     """
-    topic = f"{work}/topic"
-    published = publish_history(spark, export, topic, f"{work}/quarantine", max_bytes=max_bytes)
-    # The topic is complete by now. Without a limit per trigger, no slot is torn between batches.
-    messages = spark.readStream.schema(SLOT_MESSAGE).parquet(topic)
-    clean_per_slot(spark, messages, store, f"{work}/checkpoint", rules=rules).awaitTermination()
+    topic, receipt = f"{work}/topic", f"{work}/publication"
+    if exists(spark, f"{receipt}/_SUCCESS"):
+        n_slots, sparse = spark.read.parquet(receipt).first()
+        published = Publication(n_slots, tuple(sparse))
+    else:
+        published = publish_history(spark, export, topic, f"{work}/quarantine", **publishing)
+        sparse = F.lit(list(published.sparse_columns)).cast("array<string>")
+        facts = named({"n_slots": F.lit(published.n_slots), "sparse_columns": sparse})
+        one_row(spark).select(*facts).write.parquet(receipt)
+    for delivery in matching(spark, f"{topic}/delivery=*"):
+        messages = spark.readStream.schema(SLOT_MESSAGE).parquet(delivery)
+        checkpoint = f"{work}/checkpoints/{delivery.rpartition('=')[2]}"
+        clean_per_slot(spark, messages, store, checkpoint, rules=rules).awaitTermination()
     return published
+
+
+def _delivery(slots: Sequence[Row], delivery_rows: int) -> Column:
+    """The name of the delivery that holds ``slot``; names sort in time order."""
+    total = sum(slot.n_rows for slot in slots)
+    deliveries = max(_MIN_DELIVERIES, math.ceil(total / delivery_rows))
+    firsts, before = [], 0
+    for place, slot in enumerate(slots):
+        is_due = before * deliveries >= len(firsts) * total
+        if is_due or len(slots) - place <= _MIN_DELIVERIES - len(firsts):
+            firsts.append(_time(slot.slot))
+        before += slot.n_rows
+    number = F.size(F.filter(F.array(*firsts), lambda first: first <= F.col("slot")))
+    return F.lpad(number.cast("string"), 8, "0")
+
+
+def _time(slot: object) -> Column:
+    return literal(slot, TimestampNTZType())
+
+
+def _typed_by_header(
+    lines: DataFrame, quarantine: str, declared: Mapping[str, str] | None = None
+) -> DataFrame:
+    judged = read_by_header(lines)
+    write_table(judged.rejected, quarantine)
+    return judged.typed(declared)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from pulsemend.operators.conform import conform, is_usable, with_verdict
 from pulsemend.operators.groups import broadcast_if_small
+from pulsemend.operators.messages import message_key
 from pulsemend.operators.offsets import misread_messages
+from pulsemend.operators.salvage import salvage
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.session import checkpointed
-from pulsemend.sources.files import append_missing, write_table
+from pulsemend.sources.files import append_missing, read_or_empty, write_table
 
 log = logging.getLogger(__name__)
 
@@ -45,3 +47,9 @@ def queue_skipped(messages: DataFrame, consumed: DataFrame, replay: str) -> Data
     skipped = broadcast_if_small(misread.where(F.col("status") == "skipped").select("message_id"))
     append_missing(messages.join(skipped, "message_id", "left_semi"), replay, ["message_id"])
     return misread
+
+
+def queue_salvaged(messages: DataFrame, replay: str) -> DataFrame:
+    """Add what ``salvage`` saves to the ``replay`` folder, each message once, and read it."""
+    append_missing(salvage(messages), replay, message_key(messages))
+    return read_or_empty(messages.sparkSession, replay, messages.schema)

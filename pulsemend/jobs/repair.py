@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemend.functions.values import parse_day
 from pulsemend.operators.conform import conform
 from pulsemend.operators.repair import repair
 from pulsemend.operators.repair_reports import audit_log, repair_keeping_originals
@@ -16,7 +17,9 @@ from pulsemend.schema import FIELDS, TIMED_FIELDS
 from pulsemend.session import stage
 from pulsemend.sources.files import (
     append_missing,
+    empty_partition,
     exists,
+    matching,
     read_or_empty,
     replace_partitions,
     write_table,
@@ -47,7 +50,8 @@ def backfill_days(
     """Rebuild the clean table's days from landed text records, and return the whole table.
 
     Each day is repaired with its own statistics and replaces only its own partition. The range is
-    inclusive, and open where a bound is missing. A redelivered record counts once.
+    inclusive, and every day of it is rebuilt, even to no rows. Where a bound is missing, only the
+    days that the records name are. A redelivered record counts once.
     """
     # A readable date starts with its ISO form, so the range can be pushed down on the raw text.
     if first_day:
@@ -55,9 +59,19 @@ def backfill_days(
     if last_day:
         records = records.where(F.col("date") < (last_day + timedelta(days=1)).isoformat())
     unique = records.select("record_id", *FIELDS).distinct()
-    repaired = repair(stage(conform(unique, rules), "backfill"), ["date"], rules)
+    spark, usable = records.sparkSession, stage(conform(unique, rules), "backfill")
+    stored = {folder.rpartition("=")[2] for folder in matching(spark, f"{path}/date=*")}
+    repaired = repair(usable, ["date"], rules)
     replace_partitions(repaired, path, ["date"])
-    return read_or_empty(records.sparkSession, path, repaired.schema)
+
+    if stored and (untouched := stored - _days(usable, F.col("date"))):
+        if first_day and last_day:
+            emptied = {day for day in untouched if str(first_day) <= day <= str(last_day)}
+        else:
+            emptied = untouched & _days(records, parse_day("date"))
+        for day in emptied:
+            empty_partition(spark, path, repaired.schema, date=day)
+    return read_or_empty(spark, path, repaired.schema)
 
 
 def repair_with_audit(
@@ -75,3 +89,7 @@ def repair_with_audit(
     entries = audit_log(repaired, ["reading_id", *by])
     columns = ["reading_id", "measure", *by, "action", "old_value", "new_value"]
     return write_table(entries.select(*columns), f"{path}/audit_log")
+
+
+def _days(rows: DataFrame, day: Column) -> set[str | None]:
+    return {text for (text,) in rows.select(day.cast("string")).distinct().collect()}

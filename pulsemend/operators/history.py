@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import dropwhile
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -49,6 +50,22 @@ def column_density(table: DataFrame, min_percent: int = MIN_FILLED_PERCENT) -> D
     )
 
 
+def slots_to_publish(rows: DataFrame) -> tuple[list[Row], tuple[str, ...]]:
+    """The ``slot`` and ``n_rows`` of each slot after the lead-in, in order, and the sparse columns.
+
+    One row is collected for each hour of the calendar, whatever the number of readings.
+    """
+    names = [name for name in rows.columns if name != "slot"]
+    filled = F.array(*[F.count(_value(rows, name)) for name in names])
+    census = aggregate(rows, ["slot"], n_rows=F.count("*"), filled=filled).collect()
+    needed = MIN_FILLED_PERCENT * sum(entry.n_rows for entry in census)
+    totals = map(sum, zip(*(entry.filled for entry in census)))
+    sparse = tuple(name for name, total in zip(names, totals) if 100 * total < needed)
+    slots = sorted(entry for entry in census if entry.slot is not None)
+    calories = names.index("calories")
+    return list(dropwhile(lambda entry: not entry.filled[calories], slots)), sparse
+
+
 def gap_patterns(history: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Which fields are missing together: one row per string of eleven present (1) or not (0)."""
     values = {name: _value(history, name) for name in FIELDS}

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsemend.functions.clock import hours, seconds_between, start_of_hour
 from pulsemend.operators.groups import attach
 from pulsemend.operators.ordering import previous_values, running_totals
-from pulsemend.operators.shaping import aggregate
+from pulsemend.operators.shaping import aggregate, stack
+from pulsemend.session import stage
 
 LOG_PARTITION = ("topic", "partition_no")
 
+# A block of offsets at one level is sixteen blocks of the level below.
+_LEVEL_BITS = 4
+
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """One row per run of offsets missing between two messages of a topic partition."""
@@ -36,9 +41,7 @@ def misread_messages(messages: DataFrame, consumed: DataFrame) -> DataFrame:
     starts and lowers it where it ends, and the running total along the log is ``n_reads``, so long
     and overlapping ranges cost no more than short ones.
     """
-    ranges = consumed.where(
-        F.isnotnull("committed_at") & (F.col("from_offset") < F.col("until_offset"))
-    )
+    ranges = _committed(consumed)
     bounds = ["from_offset", "until_offset"]
     edges = ranges.unpivot(list(LOG_PARTITION), bounds, "edge", "offset_no")
     change = F.sum(F.when(F.col("edge") == "from_offset", 1).otherwise(-1))
@@ -61,3 +64,81 @@ def misread_messages(messages: DataFrame, consumed: DataFrame) -> DataFrame:
     return attach(misread, progress, LOG_PARTITION).select(
         "message_id", *LOG_PARTITION, "offset_no", "n_reads", status.alias("status")
     )
+
+
+def hourly_backlog(messages: DataFrame, consumed: DataFrame) -> DataFrame:
+    """For each topic and hour in which a message is sent or done: how the consumers kept up.
+
+    ``n_waiting`` and ``oldest_waiting`` are about the messages sent but not done by the end of the
+    hour, and ``max_delay`` is in seconds. The windows hold one row per hour of the calendar.
+    """
+    sent, done = F.col("sent_at"), F.col("done_at")
+    times = {"sent": {"at": sent}, "done": {"at": done}}
+    events = with_done_at(messages, consumed).select("topic", sent, done, stack("event", times))
+    is_done = F.col("event") == "done"
+    hourly = aggregate(
+        events,
+        ["topic", start_of_hour("at").alias("hour_start")],
+        n_sent=F.count_if(~is_done),
+        n_done=F.count_if(is_done),
+        first_sent=F.min(F.when(is_done, sent)),
+        max_delay=F.max(F.when(is_done, seconds_between(sent, done))),
+    )
+    # Messages that are never done have their event in the null hour, which comes after all others.
+    topic, before = Window.partitionBy("topic"), (Window.unboundedPreceding, -1)
+    so_far = topic.orderBy(F.asc_nulls_last("hour_start"))
+    done_later = topic.orderBy(F.desc_nulls_first("hour_start")).rowsBetween(*before)
+    oldest = F.min("first_sent").over(done_later)
+    return hourly.select(
+        "topic",
+        "hour_start",
+        "n_sent",
+        "n_done",
+        F.sum(F.col("n_sent") - F.col("n_done")).over(so_far).alias("n_waiting"),
+        F.when(oldest < F.col("hour_start") + hours(1), oldest).alias("oldest_waiting"),
+        "max_delay",
+    ).where(F.isnotnull("hour_start"))
+
+
+def with_done_at(messages: DataFrame, consumed: DataFrame) -> DataFrame:
+    """Each message's ``topic``, ``sent_at`` and ``done_at``: its first commit, if that came later.
+
+    A range join would pair all ranges of a log partition with all of its messages. Instead, ranges
+    are cut into aligned blocks of 1, 16, 256 and so on offsets, and a message looks up the one
+    block of each size that it lies in.
+    """
+    block = [*LOG_PARTITION, "shift", "block"]
+    commits = stage(aggregate(_blocks(consumed), block, commit=F.min("committed_at")), "commits")
+    shifts = list(range(0, (commits.agg(F.max("shift")).first()[0] or 0) + 1, _LEVEL_BITS))
+    log = messages.select("message_id", "sent_at", *LOG_PARTITION, "offset_no")
+    asking = log.withColumn("shift", F.explode(F.lit(shifts)))
+    answered = attach(asking.withColumn("block", _block_of(F.col("offset_no"))), commits, block)
+    done = F.min(F.when(F.isnotnull("commit"), F.greatest("commit", "sent_at")))
+    return aggregate(answered, ["message_id", "topic", "sent_at"], done_at=done)
+
+
+def _blocks(consumed: DataFrame) -> DataFrame:
+    """Blocks of ``2 ** shift`` offsets that together cover each committed range exactly.
+
+    Each level gives the blocks at either end, as far as the next border of the level above.
+    """
+    start, end, mask = F.col("from_offset"), F.col("until_offset"), 2**_LEVEL_BITS - 1
+    is_ragged = F.call_function("shiftleft", _block_of(start), F.col("shift")) != start
+    first, last = _block_of(start) + is_ragged.cast("int"), _block_of(end) - 1
+    at_start = F.sequence(first, F.least(last, first.bitwiseOR(mask)))
+    at_end = F.sequence(F.greatest(first, last.bitwiseAND(~mask)), last)
+    return (
+        _committed(consumed)
+        .withColumn("shift", F.explode(F.lit(list(range(0, 64, _LEVEL_BITS)))))
+        .where(first < _block_of(end))
+        .withColumn("block", F.explode(F.array_union(at_start, at_end)))
+    )
+
+
+def _block_of(offset: Column) -> Column:
+    return F.call_function("shiftright", offset, F.col("shift"))
+
+
+def _committed(consumed: DataFrame) -> DataFrame:
+    has_offsets = F.col("from_offset") < F.col("until_offset")
+    return consumed.where(F.isnotnull("committed_at") & has_offsets)

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from pulsemend.functions.clock import utc_clock
 from pulsemend.operators.ingest_reports import payload_volumes
+from pulsemend.operators.messages import message_key
 from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import BLANK_LABEL_RULES, STANDARD_RULES, CleaningRules
 from pulsemend.schema import CLEAN_READING, MEASURES, TYPED_READING
 from pulsemend.session import new_folder
 from pulsemend.sources.files import read_or_empty
-from pulsemend.sources.services import json_document_sink
-from pulsemend.sources.sinks import BatchTable
-from pulsemend.sources.tables import read_table, stream_table
-from pulsemend.streaming import cleaner, landing
+from pulsemend.sources.services import DocumentFolder, Source, open_messages
+from pulsemend.sources.sinks import BatchTable, Sink
+from pulsemend.sources.tables import read_table, stream_table, table_path
+from pulsemend.streaming import cleaner, dashboard, landing
 from pulsemend.streaming.recovery import clean_across_a_stop
 
 _PLACE = "message_id bigint, pos int"
@@ -37,10 +38,19 @@ def stream_clean_blank_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_clean_to_store(spark, data_dir, BLANK_LABEL_RULES)
 
 
-def stream_clean_per_trigger(spark: SparkSession, data_dir: str, min_batches: int = 3) -> DataFrame:
-    """Work off the messages as a backlog, repairing each micro-batch with its pooled statistics."""
+def stream_clean_per_trigger(
+    spark: SparkSession, data_dir: str, limit_per_trigger: int | None = None
+) -> DataFrame:
+    """Work off the messages as a backlog, repairing each micro-batch with its pooled statistics.
+
+    ``limit_per_trigger`` counts the table's files. Without it, a micro-batch is a third of the
+    table, on a cluster of any size.
+    """
     work = new_folder(spark, "backlog")
-    messages = stream_table(spark, data_dir, "topic_messages", min_batches)
+    if limit_per_trigger:
+        messages = open_messages(spark, table_path(data_dir, "topic_messages"), limit_per_trigger)
+    else:
+        messages = stream_table(spark, data_dir, "topic_messages", 3, budgeted=False)
     store = BatchTable(f"{work}/store")
     job = cleaner.clean_per_trigger(
         spark, messages, store, f"{work}/checkpoint", profiles=f"{work}/profiles"
@@ -59,22 +69,50 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate(stored, ["message_id"], n_rows=F.count("*"), **sums)
 
 
-def stream_clean_live_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the broker-to-database job offline, and return the documents it would store.
+def stream_clean_live_services(
+    spark: SparkSession,
+    data_dir: str,
+    source: Source | None = None,
+    store: Sink | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Clean a broker's messages into a database, or by default rehearse that without them.
+
+    ``source`` is a ``KafkaSource`` and ``store`` a ``mongodb_sink`` or ``cassandra_sink``, with the
+    caller's addresses and secrets. With the same ``checkpoint``, a run goes on where the last one
+    stopped. The result is the number of readings stored in each micro-batch.
 
-    The table stands in for Kafka and a folder of JSON documents for MongoDB. To use the services,
-    give the same job a ``KafkaSource`` and a ``mongodb_sink`` or ``cassandra_sink``, as
-    ``python -m pulsemend clean`` does.
+    Without a source the message table is streamed. Without a store the documents go to a folder,
+    and are returned instead.
     """
-    work = new_folder(spark, "documents")
-    sink = json_document_sink(f"{work}/collection", ("message_id", "pos"))
-    messages = stream_table(spark, data_dir, "topic_messages")
-    cleaner.clean_per_message(spark, messages, sink, f"{work}/checkpoint").awaitTermination()
-    document = f"_id string, {_PLACE}, {CLEAN_READING.replace('timestamp_ntz', 'timestamp_ltz')}"
-    documents = spark.read.schema(document).json(f"{work}/collection")
+    work, sizes = new_folder(spark, "documents"), {}
+    table = table_path(data_dir, "topic_messages")
+    messages = open_messages(spark, table if source is None else source)
+    key = messages.select(*message_key(messages)).schema
+    folder = DocumentFolder(f"{work}/collection", (*key.names, "pos"))
+    cleaner.clean_per_message(
+        spark,
+        messages,
+        store or folder,
+        checkpoint or f"{work}/checkpoint",
+        report=lambda batch, n_rows: sizes.update({batch.number: n_rows}),
+    ).awaitTermination()
+    if store:
+        return spark.createDataFrame(list(sizes.items()), "batch_id bigint, n_rows bigint")
+    reading = CLEAN_READING.replace("timestamp_ntz", "timestamp_ltz")
+    document = f"_id string, {key.toDDL()}, pos int, {reading}"
+    documents = BatchTable(folder.path, "json").read(spark, document)
     return documents.withColumn("time", utc_clock("time"))
 
 
+def stream_feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the messages into a store, follow the store, and return the daily cohort figures."""
+    work = new_folder(spark, "monitoring")
+    for job in dashboard.feed_dashboard(stream_table(spark, data_dir, "topic_messages"), work):
+        job.awaitTermination()
+    return dashboard.read_dashboard(spark, work)
+
+
 def stream_append_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into a table of typed, usable but unrepaired readings, and return it."""
     work = new_folder(spark, "conformed")

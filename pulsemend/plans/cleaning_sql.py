@@ -47,3 +47,14 @@ SELECT message_id, topic, partition_no, offset_no,
     coalesce(octet_length(value), 0) AS n_bytes
 FROM {MESSAGES} WHERE message_id NOT IN (SELECT message_id FROM {conformed(RECORDS)})
 """
+
+STREAM_FEED_TO_DASHBOARD = f"""
+SELECT date, age, gender, count(*) AS n_readings, count(DISTINCT id) AS n_subjects,
+    {each("sum(@) AS @_total", ["steps", "distance", "calories"])},
+    avg(bpm) AS bpm_mean, avg(temperature) AS temperature_mean, max(bpm) AS bpm_max
+FROM (
+    FROM ({STREAM_CLEAN_TO_STORE}) JOIN topic_messages USING (message_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY id, date, hour ORDER BY sent_at DESC, message_id DESC, pos DESC) = 1)
+GROUP BY date, age, gender
+"""

@@ -12,9 +12,10 @@ from pulsemend.operators.packing import pack_by_count
 from pulsemend.schema import CLEAN_READING, FIELDS, SLOT_MESSAGE
 from pulsemend.session import new_folder
 from pulsemend.sources import csv_export
+from pulsemend.sources.csv_headers import filled_cells
 from pulsemend.sources.files import read_or_empty
 from pulsemend.sources.sinks import BatchTable
-from pulsemend.sources.tables import read_table
+from pulsemend.sources.tables import read_table, table_path
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,17 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_export(spark, export, new_folder(spark, "quarantine"))
 
 
+def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert both CSV exports by their files' own headers, and list every typed value."""
+
+    def converted(name: str) -> DataFrame:
+        location, work = table_path(data_dir, name), new_folder(spark, "converted")
+        table = jobs.convert_export(spark, location, f"{work}/table", f"{work}/quarantine")
+        return filled_cells(table).select(F.lit(name).alias("source_table"), "*")
+
+    return converted("export_lines").union(converted("mixed_export_lines"))
+
+
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each CSV column would need to hold every one of its values."""
     lines = read_table(spark, data_dir, "export_lines")
@@ -32,7 +44,7 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_history_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the CSV export as hourly JSON messages, and return their records as read back."""
     export, work = _export_files(spark, data_dir), new_folder(spark, "publication")
-    jobs.publish_history(spark, export, f"{work}/topic", f"{work}/quarantine")
+    jobs.publish_history(spark, export, f"{work}/topic", f"{work}/quarantine", strict_headers=False)
     records = decode(read_or_empty(spark, f"{work}/topic", SLOT_MESSAGE), ["slot"])
     return records.withColumn("hour", F.col("hour").cast("int")).drop("pos")
 
@@ -41,7 +53,7 @@ def history_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the CSV export through messages and the streaming cleaner, and return the store."""
     export, work = _export_files(spark, data_dir), new_folder(spark, "replay")
     store = BatchTable(f"{work}/store")
-    jobs.replay_history(spark, export, store, work)
+    jobs.replay_history(spark, export, store, work, strict_headers=False)
     return store.read(spark, CLEAN_READING)
 
 

@@ -12,14 +12,17 @@ from pulsemend.plans.sql_parts import (
 )
 from pulsemend.schema import EXPORT_COLUMNS
 
+_EXPORTS = ("export_lines", "mixed_export_lines")
 _CELL = '("(?:[^"]|"")*"|[^",]*)'
 
-# The list of cells of every well-formed data line, unquoted and with gaps as null.
+# A line's list of unquoted cells.
+_UNQUOTED = f"""list_transform(
+    regexp_extract_all(line || ',', '{_CELL},', 1),
+    lambda c: CASE WHEN c LIKE '"%' THEN replace(c[2:-2], '""', '"') ELSE c END)"""
+
+# The list of cells of every well-formed data line, with gaps as null.
 _CELLS = f"""(
-    SELECT list_transform(
-        list_transform(
-            regexp_extract_all(line || ',', '{_CELL},', 1),
-            lambda c: CASE WHEN c LIKE '"%' THEN replace(c[2:-2], '""', '"') ELSE c END),
+    SELECT list_transform({_UNQUOTED},
         lambda c: CASE WHEN c NOT IN ('', 'NaN', 'NA') THEN c END) AS cells
     FROM export_lines
     WHERE line NOT LIKE ',id,%' AND regexp_full_match(line || ',', '({_CELL},){{20}}'))"""
@@ -38,6 +41,37 @@ _TYPED_CELLS = ", ".join(
 
 CSV_SCAN = f"SELECT {_TYPED_CELLS} FROM {_CELLS}"
 
+CSV_SCAN_BY_HEADER = f"""
+WITH lines AS (
+    SELECT *, CASE WHEN regexp_full_match(line || ',', '({_CELL},)+') THEN {_UNQUOTED} END AS cells
+    FROM (
+        SELECT * REPLACE (CASE WHEN line[1] = chr(65279) THEN line[2:] ELSE line END AS line)
+        FROM ({each("SELECT '@' AS source_table, * FROM @", _EXPORTS, " UNION ALL ")}))
+    WHERE line <> ''),
+headers AS (
+    SELECT source_table, file_name, line AS header, list_reduce(
+        list_transform(cells, lambda c, i: [CASE c WHEN '' THEN 'Unnamed: ' || i - 1 ELSE c END]),
+        lambda taken, own: list_append(taken, list_filter(
+            own || list_transform(range(1, len(taken) + 1), lambda n: own[1] || '.' || n),
+            lambda name: NOT list_contains(taken, name))[1])) AS names
+    FROM lines QUALIFY line_id = min(line_id) OVER (PARTITION BY source_table, file_name)),
+filled AS (
+    SELECT *, {each(_READ_AS["bigint"], ["cell"])} AS whole, {number("cell")} AS number,
+        {each(_READ_AS["boolean"], ["cell"])} AS flag
+    FROM (
+        SELECT source_table, line_id, unnest(names) AS column_name, unnest(cells) AS cell
+        FROM lines JOIN headers USING (source_table, file_name)
+        WHERE line <> header AND len(cells) = len(names))
+    WHERE cell NOT IN ('', 'NaN', 'NA'))
+SELECT source_table, line_id, column_name, if(kind = 1, whole, NULL) AS bigint_value,
+    if(kind = 2, number, NULL) AS double_value, if(kind = 3, flag, NULL) AS boolean_value,
+    if(kind = 4, cell, NULL) AS string_value
+FROM (
+    SELECT *, CASE count(*) OVER named WHEN count(whole) OVER named THEN 1
+        WHEN count(number) OVER named THEN 2 WHEN count(flag) OVER named THEN 3 ELSE 4 END AS kind
+    FROM filled WINDOW named AS (PARTITION BY source_table, column_name))
+"""
+
 CSV_INFER_TYPES = f"""
 SELECT pos, column_name, count(cell) AS n_filled, count({number("cell")}) AS n_numeric,
     CASE n_filled WHEN 0 THEN 'empty'

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemend.jobs.ingest import queue_skipped, split_records
+from pulsemend.jobs.ingest import queue_salvaged, queue_skipped, split_records
 from pulsemend.operators import ingest_reports, offsets
 from pulsemend.operators.conform import conform
-from pulsemend.operators.messages import decode
+from pulsemend.operators.messages import decode, unpack
 from pulsemend.schema import FIELDS
 from pulsemend.session import new_folder
 from pulsemend.sources.tables import read_for_parsing, read_table
@@ -64,6 +64,18 @@ def replay_skipped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue_skipped(messages, consumed, new_folder(spark, "replay"))
 
 
+def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each topic and hour: the messages sent, finished and still waiting for the cleaner."""
+    messages = read_table(spark, data_dir, "topic_messages")
+    return offsets.hourly_backlog(messages, read_table(spark, data_dir, "consumed_ranges"))
+
+
+def recover_cut_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the complete records of cut-off messages, and return the usable readings among them."""
+    messages = read_for_parsing(spark, data_dir, "topic_messages")
+    return conform(unpack(queue_salvaged(messages, new_folder(spark, "salvaged"))))
+
+
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each micro-batch: how many hours it mixes, and how late its readings came."""
     return ingest_reports.lateness(read_table(spark, data_dir, "batch_readings"), ["batch_id"])

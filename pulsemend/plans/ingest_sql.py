@@ -99,6 +99,28 @@ LEFT JOIN (FROM consumed_ranges WHERE committed_at IS NOT NULL AND from_offset <
 GROUP BY message_id, m.topic, m.partition_no, offset_no HAVING n_reads <> 1
 """
 
+CONSUMER_BACKLOG = """
+WITH timed AS (
+    SELECT topic, sent_at, (
+        SELECT min(greatest(committed_at, m.sent_at)) FROM consumed_ranges r
+        WHERE r.topic = m.topic AND r.partition_no = m.partition_no AND committed_at IS NOT NULL
+            AND from_offset <= offset_no AND offset_no < until_offset) AS done_at,
+        date_trunc('hour', sent_at) AS sent_hour
+    FROM topic_messages m),
+hours AS (
+    SELECT topic, sent_hour AS hour_start FROM timed
+    UNION SELECT topic, date_trunc('hour', done_at) FROM timed WHERE done_at IS NOT NULL)
+SELECT topic, hour_start, count(*) FILTER (sent_hour = hour_start) AS n_sent,
+    count(*) FILTER (done_now) AS n_done, count(*) FILTER (waits) AS n_waiting,
+    min(sent_at) FILTER (waits) AS oldest_waiting,
+    max((epoch_us(done_at) - epoch_us(sent_at)) / 1e6) FILTER (done_now) AS max_delay
+FROM (
+    SELECT *, date_trunc('hour', done_at) = hour_start AS done_now,
+        sent_hour <= hour_start AND coalesce(done_at >= hour_start + INTERVAL 1 HOUR, true) AS waits
+    FROM hours JOIN timed USING (topic))
+GROUP BY topic, hour_start
+"""
+
 ARRIVAL_LATENESS = f"""
 SELECT batch_id, count(*) AS n_rows, count(DISTINCT time) AS n_slots,
     count(*) FILTER (delay < 0) AS n_early, count(*) FILTER (delay > 3600) AS n_late,

@@ -45,7 +45,7 @@ def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _locations(spark, "sliding")
     readings = stream_table(spark, data_dir, "batch_readings")
     monitors.track_sliding_activity(readings, table, checkpoint).awaitTermination()
-    return monitors.read_sliding_activity(spark, table)
+    return monitors.sliding_activity_table(table).read(spark)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def stream_join_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _locations(spark, "paired")
     messages = stream_table(spark, data_dir, "topic_messages")
     monitors.track_paired_topics(messages, table, checkpoint).awaitTermination()
-    return monitors.read_paired_topics(spark, table)
+    return monitors.paired_topics_table(table).read(spark)
 
 
 def _locations(spark: SparkSession, purpose: str) -> tuple[str, str]:

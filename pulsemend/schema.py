@@ -42,6 +42,8 @@ MESSAGE = (
 BROKER_KEY = ("topic", "partition_no", "offset_no")
 SLOT_MESSAGE = "slot timestamp_ntz, n_records int, value binary"
 
+# A CSV export that is kept as a table. ``line_id`` rises within a file.
+EXPORT_LINE = "line_id bigint, file_name string, line string"
 # The columns of a wide history export, in file order. The first is unnamed in the header.
 EXPORT_COLUMNS = {
     "row_index": "bigint",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -19,13 +18,13 @@ from pulsemend.functions.values import (
     without_gaps,
 )
 from pulsemend.operators.shaping import aggregate, computed_once, named, stack, with_blank_row
-from pulsemend.schema import EXPORT_COLUMNS, FIELDS
+from pulsemend.schema import EXPORT_COLUMNS, KEY_FIELDS
 from pulsemend.sources.files import folder_name
 
 # The texts that exports use for a missing value.
 CELL_GAPS = ("", "NaN", "NA")
 
-_PARSERS = {
+CELL_PARSERS = {
     "string": partial(without_gaps, spellings=CELL_GAPS),
     "double": parse_number,
     "bigint": parse_digits,
@@ -51,41 +50,27 @@ STANDARD_LAYOUT = Layout(",".join(["", *list(EXPORT_COLUMNS)[1:]]), EXPORT_COLUM
 
 @dataclass(frozen=True)
 class Export:
-    """A CSV file or a folder of them. Without ``line_end``, any usual line end is accepted."""
+    """A CSV file or a folder of them.
+
+    Without a ``layout``, each file is read by its own header. Without ``line_end``, any usual line
+    end is accepted.
+    """
 
     path: str
-    layout: Layout = STANDARD_LAYOUT
+    layout: Layout | None = STANDARD_LAYOUT
     line_end: str | None = None
 
-    @classmethod
-    def inferred(cls, spark: SparkSession, path: str) -> Export:
-        """An export with the columns that its header names, typed by a pass over all values.
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """``file_name`` and ``line`` for every line of the files, headers included.
 
-        An unnamed first column is ``row_index``. The reading fields keep their usual types, so one
-        stray word does not turn a measure into text.
+        Where headers have to be found, there is also a ``line_id`` that sorts in file order.
         """
-        lines = cls(path).lines(spark)
-        first = lines.where(F.col("_metadata.file_block_start") == 0).first()
-        if first is None:
-            raise ValueError(f"there is no header in {path}")
-        index, *others = next(csv.reader([first.line]))
-        names = [index or "row_index", *others]
-        if len({name.lower() for name in names if name}) < len(names):
-            raise ValueError(f"the header of {first.file_name} has blank or repeated names")
-
-        cells = text_cells(lines, Layout(first.line, dict.fromkeys(names, "string")))
-        found = infer_types(cells).replace("empty", "string", ["inferred_type"]).orderBy("pos")
-        columns = {
-            name: EXPORT_COLUMNS[name] if name in FIELDS else kind
-            for name, kind in found.select("column_name", "inferred_type").collect()
-        }
-        return cls(path, Layout(first.line, columns))
-
-    def lines(self, spark: SparkSession) -> DataFrame:
-        """``file_name`` and ``line`` for every line of the files, headers included."""
         text = spark.read.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)
-        file_name = F.col("_metadata.file_path").alias("file_name")
-        return text.select(file_name, F.col("value").alias("line"))
+        columns = {"file_name": F.col("_metadata.file_path"), "line": F.col("value")}
+        if self.layout is None:
+            within = F.monotonically_increasing_id().alias("within")
+            columns["line_id"] = F.struct("_metadata.file_block_start", within)
+        return text.select(*named(columns))
 
 
 def write_lines(lines: DataFrame, path: str) -> Export:
@@ -99,12 +84,19 @@ def write_lines(lines: DataFrame, path: str) -> Export:
     return Export(path, line_end="\n")
 
 
-def rejected_lines(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
-    """The lines that do not fit the layout; ``reason`` is ``malformed`` or ``wrong_header``."""
+def rejected_lines(
+    lines: DataFrame, layout: Layout = STANDARD_LAYOUT, any_header: bool = False
+) -> DataFrame:
+    """The lines that do not fit the layout; ``reason`` is ``malformed`` or ``wrong_header``.
+
+    With ``any_header``, a line that names the key fields is a header however it starts.
+    """
     line = F.col("line")
+    names_keys = line.rlike(r"\A" + "".join(rf'(?=(?:.*,)?"?{k}"?(?:,|$))' for k in KEY_FIELDS))
+    is_header = layout.is_header(line) | (F.lit(any_header) & line.contains("hour") & names_keys)
     header_fault = F.when(line != layout.header, "wrong_header")
     line_fault = F.when((line != "") & ~has_cells(line, len(layout.columns)), "malformed")
-    reason = F.when(layout.is_header(line), header_fault).otherwise(line_fault)
+    reason = F.when(is_header, header_fault).otherwise(line_fault)
     return lines.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
@@ -113,7 +105,8 @@ def typed_cells(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame
     line = F.col("line")
     data = lines.where(~layout.is_header(line) & has_cells(line, len(layout.columns)))
     split = computed_once(data, {"cells": split_cells(line, layout.columns)})
-    typed = {name: _PARSERS[kind](F.col("cells")[name]) for name, kind in layout.columns.items()}
+    cells = F.col("cells")
+    typed = {name: CELL_PARSERS[kind](cells[name]) for name, kind in layout.columns.items()}
     return split.select(*named(typed))
 
 
@@ -128,7 +121,8 @@ def infer_types(cells: DataFrame) -> DataFrame:
         name: {"pos": F.lit(pos), "cell": column_named(name)}
         for pos, name in enumerate(cells.columns)
     }
-    readable = {kind: F.count(_PARSERS[kind]("cell")) for kind in ("bigint", "double", "boolean")}
+    narrowest_first = ("bigint", "double", "boolean")
+    readable = {kind: F.count(CELL_PARSERS[kind]("cell")) for kind in narrowest_first}
     counts = aggregate(
         with_blank_row(cells).select(stack("column_name", columns)),
         ["pos", "column_name"],

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulsemend.session import new_folder
+from pulsemend.session import new_folder, temporary_settings
 from pulsemend.sources.files import is_file
 
 # A backlog is worked off in micro-batches of about this much input for each core of the cluster.
 _TRIGGER_BYTES_PER_CORE = 256 * 1024 * 1024
+# A Parquet file without rows holds only a schema, which takes less than this.
+_EMPTY_FILE_BYTES = 64 * 1024
+# With these, files are split in the same places on any cluster.
+_FIXED_SPLITS = {"spark.sql.files.minPartitionNum": 1, "spark.sql.files.maxPartitionBytes": "128m"}
 
 
 def stream_files(
@@ -21,13 +25,19 @@ def stream_files(
     path: str,
     schema: StructType | str,
     files_per_trigger: int | None = None,
+    *,
+    budgeted: bool = True,
 ) -> DataFrame:
-    """The rows of a Parquet file, or of the files that are in or later reach a folder."""
+    """The rows of a Parquet file, or of the files that are in or later reach a folder.
+
+    Without ``files_per_trigger``, a ``budgeted`` stream takes 256 MiB per core in a micro-batch. A
+    job whose values depend on how triggers fall must turn that off, and then takes all there is.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    else:
-        reader = reader.option("maxBytesPerTrigger", _trigger_bytes(spark))
+    elif budgeted:
+        reader = reader.option("maxBytesPerTrigger", trigger_bytes(spark))
     # The file source takes a plain path for a folder; a pattern also matches a single file.
     if is_file(spark, path):
         folder, slash, name = path.rpartition("/")
@@ -36,23 +46,28 @@ def stream_files(
 
 
 def stream_in_batches(
-    spark: SparkSession, path: str, schema: StructType | str, batches: int
+    spark: SparkSession, path: str, schema: StructType | str, batches: int, *, budgeted: bool = True
 ) -> DataFrame:
     """A table as a stream of at least ``batches`` micro-batches, if it has that many rows.
 
-    The file source cannot split a file, so a table of too few files is first copied into more.
+    There are more if it is ``budgeted`` and large. The file source cannot split a file, so a table
+    with rows in fewer than ``batches`` files is first copied into more.
     """
     table = spark.read.schema(schema).parquet(path)
-    files = table.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    n_files, n_rows, n_bytes = files.agg(F.count("*"), F.sum("count"), F.sum("file_size")).first()
-    if not n_files:
+    if len(table.inputFiles()) >= batches:
+        listing, size = spark.read.format("binaryFile").load(path), F.col("length")
+        n_large, n_bytes = listing.agg(F.count_if(size > _EMPTY_FILE_BYTES), F.sum(size)).first()
+        small = table.where(F.col("_metadata.file_size") <= _EMPTY_FILE_BYTES)
+        n_filled = n_large + small.select("_metadata.file_path").distinct().count()
+        if n_filled >= batches:
+            needed = math.ceil(n_bytes / trigger_bytes(spark)) if budgeted else 0
+            return stream_files(spark, path, schema, _share(n_filled, max(batches, needed)))
+    if not (n_rows := table.count()):
         return stream_files(spark, path, schema)
-    if n_files < batches or n_files < len(table.inputFiles()):
-        path = new_folder(spark, "feed")
-        table.write.option("maxRecordsPerFile", _share(n_rows, batches)).parquet(path)
-        n_files = count_files(spark, path, schema)
-    batches = max(batches, math.ceil(n_bytes / _trigger_bytes(spark)))
-    return stream_files(spark, path, schema, files_per_trigger=_share(n_files, batches))
+    copy = new_folder(spark, "feed")
+    with temporary_settings(spark, _FIXED_SPLITS):
+        table.write.option("maxRecordsPerFile", _share(n_rows, batches)).parquet(copy)
+    return stream_files(spark, copy, schema, _share(count_files(spark, copy, schema), batches))
 
 
 def count_files(spark: SparkSession, path: str, schema: StructType | str) -> int:
@@ -71,7 +86,8 @@ def increments(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     return [rows.where(value <= ends[0]), *later]
 
 
-def _trigger_bytes(spark: SparkSession) -> int:
+def trigger_bytes(spark: SparkSession) -> int:
+    """How much of a backlog this cluster takes in a micro-batch, where that changes no value."""
     return spark.sparkContext.defaultParallelism * _TRIGGER_BYTES_PER_CORE
 
 

@@ -31,9 +31,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return any(system.isFile(location) for _, system, location in _located(spark, [path]))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with ``*``, in order of their names."""
+    ((_, system, location),) = _located(spark, [pattern])
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
+def bytes_under(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder, which need not exist."""
+    ((_, system, location),) = _located(spark, [path])
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def read_or_empty(
+    spark: SparkSession, path: str, schema: StructType | str, format: str = "parquet"
+) -> DataFrame:
     """The table at ``path``, or no rows if nothing was written there yet."""
-    return _read_existing(spark, path, [path], schema)
+    return _read_existing(spark, path, [path], schema, format)
 
 
 def read_partitions(
@@ -55,6 +69,12 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     writer.mode("overwrite").parquet(path)
 
 
+def empty_partition(spark: SparkSession, path: str, schema: StructType, **key: object) -> None:
+    """Replace one partition with a version without rows, which ``replace_partitions`` cannot."""
+    folder = "/".join([path, *(f"{name}={value}" for name, value in key.items())])
+    _read_existing(spark, path, [], schema).drop(*key).write.mode("overwrite").parquet(folder)
+
+
 def append_missing(
     rows: DataFrame, path: str, keys: Sequence[str], within: Column | None = None
 ) -> None:
@@ -90,11 +110,6 @@ def month_partition(time: str) -> Column:
     return F.substring(day_partition(time), 1, len("yyyy-MM"))
 
 
-def hash_partition(key: str, count: int = 8) -> Column:
-    """``count`` ``KeyedTable`` partitions by a hash of ``key``; each may hold many files."""
-    return F.pmod(F.xxhash64(key), F.lit(count)).cast("string")
-
-
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A Parquet table that is updated by key, rewriting only the partitions that a change touches.
@@ -118,6 +133,12 @@ class KeyedTable:
         """The whole table."""
         return read_or_empty(spark, self.path, self.schema)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The whole partitions that ``rows`` belong in."""
+        spark = rows.sparkSession
+        touched = self.partitions_of(rows) if exists(spark, self.path) else []
+        return read_partitions(spark, self.path, self.schema, _PART, touched)
+
     def create(self, rows: DataFrame) -> None:
         """Write the first rows of a table that does not exist yet."""
         _writer(self._placed(rows), [_PART]).parquet(self.path)
@@ -146,10 +167,8 @@ class KeyedTable:
 
         ``changes`` are read twice, first for their keys alone.
         """
-        spark = changes.sparkSession
-        self._check_no_swap_was_cut_short(spark)
-        touched = self.partitions_of(changes) if exists(spark, self.path) else []
-        stored = read_partitions(spark, self.path, self.schema, _PART, touched)
+        self._check_no_swap_was_cut_short(changes.sparkSession)
+        stored = self.read_around(changes)
         replace_partitions(self._placed(combine(stored, changes)), self.path, [_PART])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -161,12 +180,12 @@ class KeyedTable:
 
         Merging into that hole would silently lose the partition's rows.
         """
-        ((_, system, pattern),) = _located(spark, [f"{self.path}/.spark-staging-*/{_PART}=*"])
-        for staged in (status.getPath() for status in system.globStatus(pattern) or ()):
-            if not exists(spark, f"{self.path}/{staged.getName()}"):
+        for staged in matching(spark, f"{self.path}/.spark-staging-*/{_PART}=*"):
+            name = staged.rpartition("/")[2]
+            if not exists(spark, f"{self.path}/{name}"):
                 raise RuntimeError(
-                    f"an update of {self.path} was cut short, and {staged.getName()} is missing; "
-                    f"its rows are in {staged.toString()}"
+                    f"an update of {self.path} was cut short, and {name} is missing; "
+                    f"its rows are in {staged}"
                 )
 
     def _placed(self, rows: DataFrame) -> DataFrame:
@@ -187,12 +206,16 @@ def _located(spark: SparkSession, paths: Sequence[str]) -> Iterator[tuple]:
 
 
 def _read_existing(
-    spark: SparkSession, table: str, paths: Sequence[str], schema: StructType | str
+    spark: SparkSession,
+    table: str,
+    paths: Sequence[str],
+    schema: StructType | str,
+    format: str = "parquet",
 ) -> DataFrame:
     schema, found = _as_struct(schema), _existing(spark, paths)
     if found:
         reader = spark.read.schema(schema).option("basePath", table)
-        return reader.parquet(*found).select(*map(column_named, schema.names))
+        return reader.load(found, format).select(*map(column_named, schema.names))
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return one_row(spark).select(*nulls).limit(0)
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import TimestampNTZType
 from pulsemend.functions.clock import epoch_microseconds, utc_clock
 from pulsemend.schema import BROKER_KEY, MESSAGE, TIMED_FIELDS
 from pulsemend.sources.feeds import stream_files
-from pulsemend.sources.sinks import MicroBatch
+from pulsemend.sources.sinks import BatchTable, MicroBatch
 
 # The names under which the connectors register with Spark.
 KAFKA_FORMAT = "kafka"
@@ -59,11 +59,18 @@ Source = DataFrame | KafkaSource | str
 
 
 def open_messages(
-    spark: SparkSession, source: Source, limit_per_trigger: int | None = None
+    spark: SparkSession,
+    source: Source,
+    limit_per_trigger: int | None = None,
+    *,
+    budgeted: bool = True,
 ) -> DataFrame:
-    """The stream of a source. The limit counts messages for a broker, and files for a location."""
+    """The stream of a source. The limit counts messages for a broker, and files for a location.
+
+    ``budgeted`` is as for ``stream_files``.
+    """
     if isinstance(source, str):
-        return stream_files(spark, source, MESSAGE, limit_per_trigger)
+        return stream_files(spark, source, MESSAGE, limit_per_trigger, budgeted=budgeted)
     if isinstance(source, KafkaSource):
         paced = {"maxOffsetsPerTrigger": str(limit_per_trigger)} if limit_per_trigger else {}
         return replace(source, options={**source.options, **paced}).read(spark)
@@ -117,9 +124,16 @@ def mongodb_sink(
     return ConnectorSink(MONGODB_FORMAT, options, partial(as_documents, key=document_key))
 
 
-def json_document_sink(path: str, document_key: Sequence[str]) -> ConnectorSink:
+@dataclass(frozen=True)
+class DocumentFolder:
     """The documents of ``mongodb_sink`` as JSON lines, for a dry run or a later import."""
-    return ConnectorSink("json", {"path": path}, partial(as_documents, key=document_key))
+
+    path: str
+    document_key: Sequence[str]
+
+    def write(self, rows: DataFrame, batch: MicroBatch) -> None:
+        """Add the batch's folder. A replay only replaces itself."""
+        BatchTable(self.path, "json").write(as_documents(rows, self.document_key), batch)
 
 
 def cassandra_sink(

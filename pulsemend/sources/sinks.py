@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pulsemend.operators.shaping import latest
-from pulsemend.sources.files import read_or_empty
+from pulsemend.sources.feeds import trigger_bytes
+from pulsemend.sources.files import bytes_under, matching, read_or_empty
+
+_FIRST_GENERATION = "0" * 10
 
 
 @dataclass(frozen=True)
@@ -44,24 +48,77 @@ class StreamSink(Protocol):
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table with a partition per micro-batch, so that a replay only replaces itself."""
+    """A table with a partition per micro-batch, so that a replay only replaces itself."""
 
     path: str
+    format: str = "parquet"
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Add the batch's partition."""
         identity = {"stream": F.lit(batch.stream), "micro_batch": F.lit(batch.number)}
         writer = rows.withColumns(identity).write.partitionBy(*identity)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path, self.format, "overwrite")
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The given columns of all batches; ``micro_batch bigint`` may be among them."""
-        return read_or_empty(spark, self.path, schema)
+        return read_or_empty(spark, self.path, schema, self.format)
+
+    def follow(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The rows as a stream, as batches are added. Those of a replayed batch may come twice."""
+        # A file only ever goes missing because a replay has put the same rows into a new one.
+        reader = spark.readStream.schema(schema).option("ignoreMissingFiles", True)
+        reader = reader.option("maxBytesPerTrigger", trigger_bytes(spark))
+        return reader.load(f"{self.path}/stream=*/micro_batch=*", self.format)
+
 
-    def read_current(self, spark: SparkSession, schema: str, keys: Sequence[str]) -> DataFrame:
-        """The newest row of each key, for a table that logs the updates of one stream."""
-        updates = self.read(spark, f"{schema}, micro_batch bigint")
-        return latest(updates, keys, ["micro_batch"]).drop("micro_batch")
+@dataclass(frozen=True)
+class UpdateLog:
+    """A table keyed by ``keys``, in which an upsert costs what it changes and not what is there.
+
+    It is a snapshot and the micro-batches since, of which the newest row of each key counts. Once
+    these outweigh the snapshot, both are folded into the snapshot of a new generation. A read so
+    takes at most about twice the table, and writes stay within about three times the changes. Only
+    the newest complete generation is ever read; a retention rule may remove the others. There must
+    be one writer at a time.
+    """
+
+    path: str
+    keys: Sequence[str]
+    schema: str
+
+    def write(self, rows: DataFrame, batch: MicroBatch) -> None:
+        """Upsert rows with distinct keys."""
+        spark = rows.sparkSession
+        generation = self._newest(spark)
+        earlier = matching(spark, f"{generation}/updates/stream=*")
+        # The batch numbers of different streams say nothing about their order.
+        if not all(folder.endswith(f"={batch.stream}") for folder in earlier):
+            generation, earlier = self._fold(spark, generation), []
+        BatchTable(f"{generation}/updates").write(rows, batch)
+        logged = bytes_under(spark, f"{generation}/updates")
+        if earlier and logged >= bytes_under(spark, f"{generation}/snapshot"):
+            self._fold(spark, generation)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of every key."""
+        return self._read(spark, self._newest(spark))
+
+    def _newest(self, spark: SparkSession) -> str:
+        complete = matching(spark, f"{self.path}/*/snapshot/_SUCCESS")
+        return f"{self.path}/{complete[-1].split('/')[-3] if complete else _FIRST_GENERATION}"
+
+    def _read(self, spark: SparkSession, generation: str) -> DataFrame:
+        numbered = f"{self.schema}, micro_batch bigint"
+        updates = read_or_empty(spark, f"{generation}/updates", numbered)
+        snapshot = read_or_empty(spark, f"{generation}/snapshot", numbered)
+        # The rows of the snapshot have no batch number, and so give way to any update.
+        return latest(updates.union(snapshot), self.keys, ["micro_batch"]).drop("micro_batch")
+
+    def _fold(self, spark: SparkSession, generation: str) -> str:
+        number = int(generation.rpartition("/")[2].partition("-")[0]) + 1
+        successor = f"{self.path}/{number:0{len(_FIRST_GENERATION)}d}-{uuid.uuid4().hex}"
+        self._read(spark, generation).write.parquet(f"{successor}/snapshot")
+        return successor
 
 
 def as_sink(store: Sink | str) -> Sink:

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemend.schema import CLEAN_READING, EXPORT_COLUMNS, MESSAGE, TYPED_READING, WIRE_RECORD
+from pulsemend.schema import (
+    CLEAN_READING,
+    EXPORT_COLUMNS,
+    EXPORT_LINE,
+    MESSAGE,
+    TYPED_READING,
+    WIRE_RECORD,
+)
 from pulsemend.sources.feeds import stream_files, stream_in_batches
 
 TABLE_SCHEMAS = {
@@ -19,7 +26,8 @@ TABLE_SCHEMAS = {
     ),
     "stored_readings": f"doc_id string, stored_at timestamp_ntz, {CLEAN_READING}",
     "history_rows": ", ".join(f"{name} {kind}" for name, kind in EXPORT_COLUMNS.items()),
-    "export_lines": "line_id bigint, file_name string, line string",
+    "export_lines": EXPORT_LINE,
+    "mixed_export_lines": EXPORT_LINE,
 }
 
 
@@ -33,12 +41,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, min_batches: int = 1) -> DataFrame:
-    """The table as a stream of at least ``min_batches`` micro-batches."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, min_batches: int = 1, *, budgeted: bool = True
+) -> DataFrame:
+    """The table as a stream of at least ``min_batches`` micro-batches; see ``stream_files``."""
     path, schema = table_path(data_dir, name), TABLE_SCHEMAS[name]
     if min_batches > 1:
-        return stream_in_batches(spark, path, schema, min_batches)
-    return stream_files(spark, path, schema)
+        return stream_in_batches(spark, path, schema, min_batches, budgeted=budgeted)
+    return stream_files(spark, path, schema, budgeted=budgeted)
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

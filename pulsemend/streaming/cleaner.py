@@ -8,7 +8,7 @@ Broken messages give no rows and never stop the job; ``landing.catch_dead_letter
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,16 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemend.operators.conform import conform
-from pulsemend.operators.groups import Lookup
 from pulsemend.operators.messages import message_key, unpack
-from pulsemend.operators.repair import (
-    apply_statistics,
-    repair,
-    repair_bounded_groups,
-    repair_statistics,
-)
+from pulsemend.operators.repair import repair, repair_bounded_groups, repair_statistics, repair_with
 from pulsemend.operators.repair_reports import profile
-from pulsemend.operators.shaping import one_row
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.sources.services import Source, open_messages
 from pulsemend.sources.sinks import MicroBatch, Sink, as_sink
@@ -47,21 +40,23 @@ def clean_per_message(
     store: Sink | str,
     checkpoint: str,
     *,
+    keep: Sequence[str] = (),
     rules: CleaningRules = STANDARD_RULES,
     report: Report = log_row_count,
     every: str | None = None,
 ) -> StreamingQuery:
     """Repair each message on its own, so that results do not depend on how triggers fall.
 
-    Rows are stored with the ``message_key`` and ``pos``, their place in the message.
+    Rows are stored with the ``message_key``, the message's columns in ``keep``, and ``pos``, their
+    place in the message.
     """
 
     def clean(messages: DataFrame, batch: MicroBatch) -> None:
-        readings = _readings(messages, rules)
+        readings = _readings(messages, rules, keep)
         _store(repair_bounded_groups(readings, message_key(messages), rules), store, batch, report)
 
     messages = open_messages(spark, source)
-    needed = messages.select(*message_key(messages), "value")
+    needed = messages.select(*message_key(messages), *keep, "value")
     return for_each_batch(needed, clean, checkpoint, every)
 
 
@@ -81,20 +76,20 @@ def clean_per_trigger(
 
     Rows are stored with the ``message_key``, ``pos`` and ``batch_id``. Each batch's size and fill
     values go to ``profiles``. ``limit_per_trigger`` counts a broker's messages or a folder's files.
+    It decides which readings share statistics, so nothing else ever cuts a backlog. With the
+    default rules, a batch takes two aggregations: one for the fences and one for the fills.
     """
 
     def clean(readings: DataFrame, batch: MicroBatch) -> None:
         batch_id = F.lit(batch.number).cast("bigint").alias("batch_id")
-        with_own_draw = replace(rules, seed=rules.seed + batch.number)
-        with cached(readings):
-            statistics = Lookup(repair_statistics(readings, (), with_own_draw), ())
+        own_draw = replace(rules, seed=f"{rules.seed}|{batch.number}")
+        with cached(readings), cached(statistics := repair_statistics(readings, (), own_draw)):
             if profiles:
-                summary = profile(statistics.onto(one_row(readings.sparkSession)), ())
-                as_sink(profiles).write(summary.select(batch_id, "*"), batch)
-            repaired = apply_statistics(statistics.onto(readings), readings.columns)
+                as_sink(profiles).write(profile(statistics, ()).select(batch_id, "*"), batch)
+            repaired = repair_with(readings, statistics, (), rules)
             _store(repaired.select(batch_id, "*"), store, batch, report)
 
-    messages = open_messages(spark, source, limit_per_trigger)
+    messages = open_messages(spark, source, limit_per_trigger, budgeted=False)
     return for_each_batch(_readings(messages, rules), clean, checkpoint, every)
 
 
@@ -118,16 +113,18 @@ def clean_per_slot(
         with cached(readings):
             _store(repair(readings, ["time"], rules), store, batch, report)
 
-    readings = conform(unpack(open_messages(spark, source), ()), rules).drop("pos")
+    messages = open_messages(spark, source, budgeted=False)
+    readings = conform(unpack(messages, ()), rules).drop("pos")
     return for_each_batch(readings, clean, checkpoint, every)
 
 
-def _readings(messages: DataFrame, rules: CleaningRules) -> DataFrame:
+def _readings(messages: DataFrame, rules: CleaningRules, keep: Sequence[str] = ()) -> DataFrame:
     """Parsing costs ten times a shuffle, so even a topic of one partition is parsed on all cores.
 
     A window over each message then reuses this partitioning.
     """
-    return conform(unpack(messages.repartition(*message_key(messages))), rules)
+    key = message_key(messages)
+    return conform(unpack(messages.repartition(*key), [*key, *keep]), rules)
 
 
 def _store(rows: DataFrame, store: Sink | str, batch: MicroBatch, report: Report) -> None:

@@ -1,19 +1,18 @@
 """Live views kept by stateful aggregations.
 
 A micro-batch writes the complete new value of each key it changed, so a replay writes the same
-again. Views that stay small are upserted into a keyed table. Views with a row per subject and hour
-would have to rewrite days of rows for a few late ones; they log their updates instead, and
-``BatchTable.read_current`` gives the newest.
+again. A view that stays small is rewritten in place. Views that grow with the subjects are kept in
+an ``UpdateLog``, so that a few late readings cost a few rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemend.operators import monitors
-from pulsemend.sources.files import KeyedTable, hash_partition, month_partition
-from pulsemend.sources.sinks import BatchTable
+from pulsemend.sources.files import KeyedTable, month_partition
+from pulsemend.sources.sinks import UpdateLog
 from pulsemend.streaming.runner import for_each_update
 
 _HOURLY_VITALS = (
@@ -43,13 +42,13 @@ def track_hourly_vitals(
     readings: DataFrame, path: str, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the totals of every hour that a micro-batch changed."""
-    view = monitors.hourly_vitals(readings)
-    return _upserting(view, hourly_vitals_table(path), checkpoint, every)
+    view, table = monitors.hourly_vitals(readings), hourly_vitals_table(path)
+    return for_each_update(view, lambda changed, _: table.upsert(changed), checkpoint, every)
 
 
-def latest_vitals_table(path: str) -> KeyedTable:
+def latest_vitals_table(path: str) -> UpdateLog:
     """The table that ``track_latest_vitals`` keeps."""
-    return KeyedTable(path, ["id"], hash_partition("id"), _LATEST_VITALS)
+    return UpdateLog(path, ["id"], _LATEST_VITALS)
 
 
 def track_latest_vitals(
@@ -57,36 +56,30 @@ def track_latest_vitals(
 ) -> StreamingQuery:
     """Upsert the current vitals of every subject that a micro-batch heard from."""
     view = monitors.latest_vitals(readings)
-    return _upserting(view, latest_vitals_table(path), checkpoint, every)
+    return for_each_update(view, latest_vitals_table(path).write, checkpoint, every)
+
+
+def sliding_activity_table(path: str) -> UpdateLog:
+    """The table that ``track_sliding_activity`` keeps."""
+    return UpdateLog(path, ["id", "window_start"], _SLIDING_ACTIVITY)
 
 
 def track_sliding_activity(
     readings: DataFrame, path: str, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Log each subject's 24-hour windows as they change."""
+    """Upsert each subject's 24-hour windows as they change."""
     windows = monitors.sliding_activity(readings)
-    return for_each_update(windows, BatchTable(path).write, checkpoint, every)
+    return for_each_update(windows, sliding_activity_table(path).write, checkpoint, every)
 
 
-def read_sliding_activity(spark: SparkSession, path: str) -> DataFrame:
-    """The current state of every window of ``track_sliding_activity``."""
-    return BatchTable(path).read_current(spark, _SLIDING_ACTIVITY, ["id", "window_start"])
+def paired_topics_table(path: str) -> UpdateLog:
+    """The table that ``track_paired_topics`` keeps."""
+    return UpdateLog(path, ["id", "time"], _PAIRED_TOPICS)
 
 
 def track_paired_topics(
     messages: DataFrame, path: str, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Log the joint view of the heart and sleep topics as it changes."""
+    """Upsert the joint view of the heart and sleep topics as it changes."""
     pairs = monitors.pair_topics(messages)
-    return for_each_update(pairs, BatchTable(path).write, checkpoint, every)
-
-
-def read_paired_topics(spark: SparkSession, path: str) -> DataFrame:
-    """The current state of every subject and hour of ``track_paired_topics``."""
-    return BatchTable(path).read_current(spark, _PAIRED_TOPICS, ["id", "time"])
-
-
-def _upserting(
-    view: DataFrame, table: KeyedTable, checkpoint: str, every: str | None
-) -> StreamingQuery:
-    return for_each_update(view, lambda changed, _: table.upsert(changed), checkpoint, every)
+    return for_each_update(pairs, paired_topics_table(path).write, checkpoint, every)

@@ -20,7 +20,7 @@ from pulsemend.operators.series import merge_periods, timed_values
 from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import MIN_SIGMA_VALUES, STANDARD_RULES, CleaningRules
 from pulsemend.session import checkpointed, stage
-from pulsemend.sources.files import KeyedTable, day_partition, hash_partition
+from pulsemend.sources.files import KeyedTable, day_partition
 from pulsemend.sources.sinks import MicroBatch
 from pulsemend.streaming.runner import for_each_batch
 
@@ -83,7 +83,7 @@ def track_bpm_alerts(
 
     The limit is the upper sigma fence of the subject's stored ``documents``, or that of the whole
     store for a subject with too few. Single high hours are kept too, as a late neighbour may yet
-    make an alert of them.
+    make an alert of them. Like sessions, runs are stored cut at midnight.
     """
     bpm = finite("bpm")
     fence = F.avg(bpm) + rules.sigma_factor * F.stddev_samp(bpm)
@@ -92,10 +92,10 @@ def track_bpm_alerts(
     known_well = subjects.where(F.col("n") >= MIN_SIGMA_VALUES).drop("n")
     limits = broadcast_if_small(stage(known_well, "bpm-limits"))
     table = _run_table(path)
-    figures = {"bpm_peak": F.max("bpm_peak"), "bpm_limit": F.min("bpm_limit")}
 
     def join_neighbours(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return merge_periods(stored.unionByName(new), ["id"], max_gap_hours=1, **figures)
+        periods = stored.unionByName(new).withColumn("day", F.col("first_time").cast("date"))
+        return _runs(periods, ["id", "day"])
 
     def add(rows: DataFrame, _: MicroBatch) -> None:
         hour = start_of_hour("time").alias("first_time")
@@ -104,7 +104,8 @@ def track_bpm_alerts(
             .join(limits, "id", "left")
             .withColumn("bpm_limit", F.coalesce("own_limit", general_limit))
             .where(F.col("bpm_peak") > F.col("bpm_limit"))
-            .select("id", "first_time", F.col("first_time").alias("last_time"), *figures)
+            .withColumn("last_time", F.col("first_time"))
+            .drop("own_limit")
         )
         table.merge(checkpointed(high_hours), join_neighbours)
 
@@ -115,7 +116,7 @@ def track_bpm_alerts(
 def read_bpm_alerts(spark: SparkSession, path: str, min_hours: int = 2) -> DataFrame:
     """The runs of ``track_bpm_alerts`` that last long enough to be an alert."""
     n_hours = (seconds_between("first_time", "last_time") / HOUR_SECONDS).cast("bigint") + 1
-    runs = _run_table(path).read(spark)
+    runs = _runs(_run_table(path).read(spark), ["id"])
     return runs.where(n_hours >= min_hours).select(
         "id",
         F.col("first_time").alias("first_hour"),
@@ -131,6 +132,11 @@ def _sessions(periods: DataFrame, by: Sequence[str]) -> DataFrame:
     return merge_periods(periods, by, MAX_SILENCE_HOURS, **totals)
 
 
+def _runs(periods: DataFrame, by: Sequence[str]) -> DataFrame:
+    figures = {"bpm_peak": F.max("bpm_peak"), "bpm_limit": F.min("bpm_limit")}
+    return merge_periods(periods, by, max_gap_hours=1, **figures)
+
+
 def _session_table(path: str) -> KeyedTable:
     schema = f"{_PERIOD}, n_rows bigint, steps_total bigint, merged_batch string"
     return KeyedTable(path, ["id", "first_time"], day_partition("first_time"), schema)
@@ -138,4 +144,4 @@ def _session_table(path: str) -> KeyedTable:
 
 def _run_table(path: str) -> KeyedTable:
     schema = f"{_PERIOD}, bpm_peak double, bpm_limit double"
-    return KeyedTable(path, ["id"], hash_partition("id"), schema)
+    return KeyedTable(path, ["id", "first_time"], day_partition("first_time"), schema)

@@ -26,7 +26,7 @@ from pulsemend.streaming.landing import appending
 from pulsemend.streaming.runner import for_each_batch, start
 
 
-def slot_table(path: str, hourly_folders: bool = False) -> KeyedTable:
+def slot_table(path: str, hourly_folders: bool = True) -> KeyedTable:
     """The clean table of ``keep_slots_repaired``, in which an update replaces a whole slot."""
     partition = hour_partition("time") if hourly_folders else day_partition("time")
     return KeyedTable(path, ["time"], partition, f"reading_id bigint, {CLEAN_READING}")
@@ -38,15 +38,15 @@ def keep_slots_repaired(
     clean: str,
     checkpoint: str,
     *,
-    hourly_folders: bool = False,
+    hourly_folders: bool = True,
     rules: CleaningRules = STANDARD_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``clean`` equal to a repair of every hour slot with all of its readings so far.
 
     Each micro-batch is added to ``raw``. The slots it touched are then repaired afresh from their
-    raw values and replaced in ``clean``. Only their days' folders are read and rewritten, or only
-    their own if the tables were started with ``hourly_folders``.
+    raw values and replaced in ``clean``. Only their own folders are read and rewritten. Tables too
+    small to fill a file each hour may be started without ``hourly_folders``, and are kept by day.
     """
     table = slot_table(clean, hourly_folders)
 

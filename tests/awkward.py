@@ -38,6 +38,7 @@ NEVER_NULL = {
     "consumed_ranges": "topic partition_no from_offset until_offset",
     "history_rows": "",
     "export_lines": "file_name line",
+    "mixed_export_lines": "file_name line",
 }
 
 
@@ -53,6 +54,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         "consumed_ranges": [_range(rng) for _ in range(40)],
         "history_rows": [_history_row(rng) for _ in range(250)],
         "export_lines": _export_lines(rng),
+        "mixed_export_lines": _mixed_export_lines(),
     }
 
 
@@ -159,7 +161,7 @@ def _range(rng: random.Random) -> dict:
         "partition_no": rng.randrange(2),
         "from_offset": start,
         "until_offset": start + rng.choice([-3, 0, 1, 8, 25]),
-        "committed_at": _sometimes(rng, START, [None]),
+        "committed_at": _sometimes(rng, START + timedelta(minutes=37 * start), [None]),
     }
 
 
@@ -195,3 +197,14 @@ def _export_lines(rng: random.Random) -> list[dict]:
     everything = [header, *lines, header, lines[2], commas, '"a"b' + commas, *broken]
     names = ["a.csv", "_b.csv", "in/c=1.csv"]
     return [{"file_name": names[i // 80], "line": line} for i, line in enumerate(everything)]
+
+
+def _mixed_export_lines() -> list[dict]:
+    header = ',a,a,a.1,"b, c",A,line_id,é`'
+    files = {
+        "1.csv": ["", f"﻿{header}", "0,007,1,True,NA,x,5,", header, "1,2,3", '1,"2', "﻿"],
+        "2.csv": ['"a.1",Unnamed: 2,,a,A', '"7.0","",9223372036854775808,-9," ""q"" "', ",,,,"],
+        "3.csv": ['a,"b', "1,2"],
+        "4.csv": ["only,header"],
+    }
+    return [{"file_name": name, "line": line} for name, lines in files.items() for line in lines]

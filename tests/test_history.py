@@ -7,10 +7,14 @@ import logging
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from pulsemend import cli
 from pulsemend.jobs import history as jobs
 from pulsemend.operators import history, packing
 from pulsemend.plans import history_sql, steps
@@ -83,10 +87,10 @@ def test_an_export_of_unknown_layout_is_read_by_its_header(spark, tmp_path):
     header = f',{",".join(FIELDS)},"mood, am",v1.level,worn,unused'
     file.write_text(f"{header}\n0,{reading},1,2,True,\n1,{reading},glum,2.5,False,NA\n")
 
-    export = Export.inferred(spark, str(file))
+    export = Export(str(file), layout=None)
     rows = jobs.load_export(spark, export, str(tmp_path / "rejects"), strict_headers=True)
     assert rows.dtypes == [
-        ("row_index", "bigint"),
+        ("Unnamed: 0", "bigint"),
         *[(name, EXPORT_COLUMNS[name]) for name in FIELDS],
         ("mood, am", "string"),
         ("v1.level", "double"),
@@ -130,12 +134,54 @@ def test_files_in_name_order_follow_the_sequence(spark, awkward_dir, tmp_path):
     rows = read_table(spark, awkward_dir, "history_rows")
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         jobs.write_in_time_order(rows, str(tmp_path / "t"))
-    files = [pq.read_table(path) for path in sorted((tmp_path / "t").glob("*.parquet"))]
+    files = [pq.read_table(path) for path in sorted((tmp_path / "t").rglob("*.parquet"))]
     assert len(files) > 1 and set(FIELDS) < set(files[0].column_names)
     sequence = [n for file in files for n in file["seq_no"].to_pylist()]
     assert sequence == list(range(1, rows.count() + 1))
 
 
+def test_paths_keep_their_order_beyond_five_digits(spark):
+    tasks = [0, 10_001, 99_999, 100_000, 999_999, 1_000_000, 2**31 - 1]
+    volumes = spark.range(1).select(*[jobs.volume_of(F.lit(task)) for task in tasks]).first()
+    paths = [f"volume={volume}/part-{task:05d}-" for volume, task in zip(volumes, tasks)]
+    assert paths == sorted(paths)
+
+
+@pytest.mark.parametrize("swapped", [(9, 11), (0, 9)])
+def test_columns_in_another_order_are_refused_or_read_by_name(spark, tmp_path, swapped):
+    def reordered(line):
+        cells, (one, other) = line.split(","), swapped
+        cells[one], cells[other] = cells[other], cells[one]
+        return ",".join(cells)
+
+    export, topic, store = (str(tmp_path / name) for name in ("export", "topic", "store"))
+    Path(export).mkdir()
+    Path(export, "a.csv").write_text(f"{HEADER}\n{LINE}\n")
+    Path(export, "b.csv").write_text(f"\n{reordered(HEADER)}\n{reordered(LINE)}\n")
+    for command, target in [("publish", topic), ("replay", store)]:
+        with pytest.raises(ValueError, match="b.csv"):
+            cli.main([command, export, target, f"{tmp_path}/refused-{command}"])
+        assert not Path(target).exists()
+    cli.main(["replay", export, store, f"{tmp_path}/work", "--infer"])
+    assert values(spark.read.parquet(store), "bpm", "steps") == [(70, 134)] * 2
+
+
+def test_converting_an_export_gives_a_column_per_name_and_a_quarantine(spark, tmp_path):
+    export, table, rejects = (tmp_path / name for name in ("export", "table", "rejects"))
+    export.mkdir()
+    for name, text in {"a": 'x,y,X\n1,2,a\n3\n"4', "b": "y,z\n2.5,\n", "c": '"x\n1'}.items():
+        (export / name).write_text(text)
+    cli.main(["convert", str(export), str(table), str(rejects)])
+    rows = spark.read.parquet(str(table)).drop("file_name", "line_id")
+    assert rows.dtypes == [("x", "bigint"), ("y", "double"), ("X.1", "string"), ("z", "string")]
+    assert rows.orderBy("y").collect() == [(1, 2, "a", None), (None, 2.5, None, None)]
+    assert dict(values(spark.read.parquet(str(rejects)), "line", "reason")) == {
+        "3": "cell_count",
+        '"4': "malformed",
+        **dict.fromkeys(['"x', "1"], "malformed_header"),
+    }
+
+
 def test_messages_of_bounded_count_hold_their_slot_in_order(spark, awkward_dir, either_path):
     slots = defaultdict(list)
     for member in sorted(history.slotted(read_table(spark, awkward_dir, "history_rows")).collect()):
@@ -179,12 +225,42 @@ def test_a_huge_slot_is_packed_tightly_and_loses_nothing(spark, task_rows):
     assert sum(map(len, payloads)) / len(payloads) > 1500
 
 
-def test_a_slot_of_many_messages_is_still_repaired_as_one(spark, awkward_dir, tmp_path):
+def test_the_same_rows_give_the_same_bytes_in_any_order_and_on_either_path(spark):
+    members = [row(id="é" * (n % 50), bpm=float(n % 7)) for n in range(600)]
+    members += [row(id="x" * 900)] * 2 + [row(8.0, id=name) for name in "abc"]
+
+    def packed(rows):
+        slotted = history.slotted(frame(spark, "history_rows", rows))
+        return values(packing.pack_by_size(slotted, 2000))
+
+    expected = packed(members)
+    assert packed(members[::-1]) == expected
+    with temporary_settings(spark, {LARGE_GROUP_ROWS: 50}):
+        assert packed(members[::-1]) == expected
+
+
+def test_slots_of_many_messages_stay_whole_across_batches_and_a_stop(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "export_lines")
     export = csv_export.write_lines(lines, str(tmp_path / "export"))
     store = BatchTable(str(tmp_path / "store"))
-    published = jobs.replay_history(spark, export, store, str(tmp_path), max_bytes=900)
+    handled = []
+
+    class FailingOnce:
+        def write(self, rows, batch):
+            store.write(rows, batch)
+            handled.append(batch)
+            if len(handled) == 2:
+                raise ConnectionError("made-up outage")
+
+    def replay():
+        options = {"max_bytes": 900, "strict_headers": False}
+        return jobs.replay_history(spark, export, FailingOnce(), str(tmp_path), **options)
+
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        replay()
+    published = replay()
 
+    assert len(handled) == 4 and handled[1] == handled[2] and len(set(handled)) == 3
     topic = spark.read.parquet(str(tmp_path / "topic"))
     assert topic.count() > published.n_slots == topic.select("slot").distinct().count()
     assert {"ecg", "note"} < set(published.sparse_columns)

@@ -147,3 +147,14 @@ def test_increments_cover_every_row_once_and_in_order(spark, ids):
     parts = increments(frame(spark, "x bigint", [{"x": x} for x in ids]), "x", 3)
     assert len(parts) == 3
     assert [x for part in parts for x in values(part)] == ids
+
+
+@pytest.mark.parametrize("bounded", [True, False])
+def test_a_backfill_replaces_a_day_that_has_lost_its_last_row(spark, path, bounded):
+    next_day = RECORD | {"date": "2024-02-13"}
+    repair.backfill_days(frame(spark, "wire_readings", [RECORD, next_day]), path())
+    untouched = files_in(path("out/date=2024-02-12"))
+    records = frame(spark, "wire_readings", [] if bounded else [next_day | {"id": None}])
+    bounds = [DAY + timedelta(days=1)] * 2 if bounded else []
+    assert values(repair.backfill_days(records, path(), *bounds), "date") == [DAY]
+    assert files_in(path("out/date=2024-02-12")) == untouched

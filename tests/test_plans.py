@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +10,12 @@ from pulsemend.operators.conform import conform, mark_gaps
 from pulsemend.operators.labels import fill_from_subject
 from pulsemend.operators.messages import unpack
 from pulsemend.operators.repair import repair, repair_bounded_groups
-from pulsemend.plans import history, ingest
+from pulsemend.plans import cleaning, history, ingest
 from pulsemend.plans import repair as repair_plans
 from pulsemend.session import LARGE_GROUP_ROWS, temporary_settings
+from pulsemend.sources.files import write_table
 from pulsemend.sources.tables import read_table
+from pulsemend.streaming import cleaner
 from tests.support import plan_of
 
 
@@ -21,6 +24,19 @@ def table(spark, awkward_dir):
     return lambda name: read_table(spark, awkward_dir, name)
 
 
+@pytest.fixture
+def meter(spark):
+    """A count, and a function that wraps a table so that every row read from it adds one."""
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("boolean")
+    def count(ids: pa.Array) -> pa.Array:
+        n_read.add(len(ids))
+        return pa.repeat(True, len(ids))
+
+    return n_read, lambda rows: rows.where(count.asNondeterministic()("id"))
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
@@ -70,3 +86,44 @@ def test_a_fill_reads_only_its_own_columns(spark, awkward_dir):
 def test_the_lead_in_is_trimmed_by_a_plain_filter(spark, awkward_dir):
     plan = plan_of(history.trim_lead_in(spark, awkward_dir))
     assert shuffles(plan) == 0 and "Join" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "passes"), [("repair_batches", 5), ("repair_per_subject", 5), ("quartile_fences", 3)]
+)
+def test_large_groups_take_few_passes_over_the_table(
+    spark, data_root, monkeypatch, meter, name, passes
+):
+    n_read, metered = meter
+    readings = read_table(spark, f"{data_root}/sf0.1", "batch_readings")
+    monkeypatch.setattr(repair_plans, "read_table", lambda *_: metered(readings))
+    with temporary_settings(spark, {LARGE_GROUP_ROWS: 2500}):
+        getattr(repair_plans, name)(spark, "").write.format("noop").mode("append").save()
+    assert 0 < n_read.value <= passes * readings.count()
+
+
+def test_a_hot_key_among_small_groups_is_picked_out_once(spark, table, meter):
+    (n_read, metered), readings = meter, table("batch_readings")
+    with temporary_settings(spark, {LARGE_GROUP_ROWS: readings.count() // 4 + 1}):
+        plan = plan_of(repaired := repair(metered(readings), ["id"]))
+        assert len(repaired.collect()) * 3 == n_read.value
+    assert "Union" in plan and shuffles(plan) == 1
+
+
+def test_a_micro_batch_is_aggregated_twice(spark, awkward_dir, monkeypatch, meter):
+    (n_read, metered), plain = meter, cleaner.repair_statistics
+    monkeypatch.setattr(cleaner, "repair_statistics", lambda rows, *by: plain(metered(rows), *by))
+    stored = cleaning.stream_clean_per_trigger(spark, awkward_dir)
+    assert n_read.value == 2 * stored.count()
+
+
+def test_the_list_of_bmi_values_stays_out_of_a_whole_table_repair(table):
+    assert "bmi_values" not in repair(table("batch_readings"))._jdf.queryExecution().toString()
+
+
+def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
+    day = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 100)
+    rows = spark.range(300_000, numPartitions=8).withColumn("day", day)
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"}):
+        write_table(rows, str(tmp_path / "table"), ["day"])
+    assert len(list(tmp_path.glob("table/day=0/*.parquet"))) >= 4

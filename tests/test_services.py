@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceStreamReader,
+    DataSourceStreamWriter,
     DataSourceWriter,
     InputPartition,
     WriterCommitMessage,
@@ -23,6 +24,7 @@ from pulsemend.plans import cleaning, cleaning_sql
 from pulsemend.schema import SLOT_MESSAGE, TIMED_FIELDS
 from pulsemend.session import temporary_settings
 from pulsemend.sources import services
+from pulsemend.sources.sinks import MicroBatch
 from pulsemend.sources.tables import table_path
 from tests.support import (
     HEADER,
@@ -75,6 +77,9 @@ def register_stand_in(spark, format_name: str, folder: Path, payloads=()):
             note(self.options, rows)
             return WriterCommitMessage()
 
+    class StreamWriter(DataSourceStreamWriter):
+        __init__, write = Writer.__init__, Writer.write
+
     class StandIn(DataSource):
         @classmethod
         def name(cls):
@@ -90,6 +95,9 @@ def register_stand_in(spark, format_name: str, folder: Path, payloads=()):
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
+        def streamWriter(self, schema, overwrite):
+            return StreamWriter(self.options)
+
     def received():
         notes = [json.loads(file.read_text()) for file in folder.iterdir()]
         return notes[0]["options"], [row for content in notes for row in content["rows"]]
@@ -122,6 +130,37 @@ def test_cleaning_from_a_broker_into_a_document_database(spark, tmp_path, monkey
     assert {document["bpm"] for document in documents} == {70}
 
 
+def test_the_named_query_takes_a_broker_a_database_and_a_checkpoint(spark, tmp_path):
+    register_stand_in(spark, services.KAFKA_FORMAT, tmp_path / "kafka", [json.dumps([RECORD] * 2)])
+    database = register_stand_in(spark, "mongodb", tmp_path / "mongodb")
+    source = services.KafkaSource("a.invalid:9092", ["heart"])
+    store = services.mongodb_sink("mongodb://user:made-up@db.invalid", "health", "readings")
+    checkpoint = str(tmp_path / "progress")
+    for stored in ([(0, 2)], []):
+        sizes = cleaning.stream_clean_live_services(spark, "", source, store, checkpoint)
+        assert values(sizes) == stored
+    assert sorted(document["_id"] for document in database()[1]) == ["heart:3:0:0", "heart:3:0:1"]
+
+
+def test_a_stream_is_appended_through_the_databases_own_streaming_writer(
+    spark, tmp_path, monkeypatch
+):
+    register_stand_in(spark, services.KAFKA_FORMAT, tmp_path / "kafka", [json.dumps([{}, RECORD])])
+    database = register_stand_in(spark, "mongodb", tmp_path / "mongodb")
+    monkeypatch.setenv("MONGODB_URI", "mongodb://user:made-up@db.invalid")
+    cli.main(["conform", "kafka://a.invalid:1/heart", "mongodb:health.raw", f"{tmp_path}/progress"])
+    options, (document,) = database()
+    assert (options["collection"], options["operationtype"]) == ("raw", "replace")
+    assert (document["_id"], document["steps"]) == ("heart:3:0:1", 134)
+
+
+def test_a_replayed_batch_adds_no_rehearsed_document(spark, tmp_path):
+    folder = services.DocumentFolder(str(tmp_path), ["id"])
+    for number in (0, 1, 1):
+        folder.write(spark.range(number, number + 1), MicroBatch("stream", number))
+    assert values(spark.read.json(folder.path), "_id") == ["0", "1"]
+
+
 def test_publishing_to_a_broker_keys_messages_by_slot(spark, tmp_path):
     broker = register_stand_in(spark, services.KAFKA_FORMAT, tmp_path / "kafka")
     export = tmp_path / "export.csv"

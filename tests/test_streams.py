@@ -1,5 +1,6 @@
 """Streams give their batch result however rows arrive, across restarts and replayed batches."""
 
+import hashlib
 import os
 import random
 from collections import Counter, defaultdict
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from pulsemend.operators.conform import conform
 from pulsemend.operators.messages import unpack
 from pulsemend.plans import cleaning, cleaning_sql, monitoring_sql
+from pulsemend.rules import CleaningRules
 from pulsemend.schema import CLEAN_READING, MESSAGE, TYPED_READING, WIRE_RECORD
+from pulsemend.sources import feeds
 from pulsemend.sources.feeds import stream_files
-from pulsemend.sources.sinks import BatchTable, MicroBatch
+from pulsemend.sources.sinks import BatchTable, MicroBatch, UpdateLog
 from pulsemend.sources.tables import TABLE_SCHEMAS, read_table, stream_table, table_path
-from pulsemend.streaming import cleaner, landing, monitors, periods, repair, runner
+from pulsemend.streaming import cleaner, dashboard, landing, monitors, periods, repair, runner
 from tests.plain import assert_repaired_with_close_quartiles
 from tests.support import (
     RECORD,
@@ -102,7 +105,7 @@ JOBS = {
     "sliding": (
         "batch_readings",
         lambda s, _: monitors.track_sliding_activity(s.stream(), s.out, s.checkpoint),
-        lambda s: monitors.read_sliding_activity(s.spark, s.out),
+        lambda s: monitors.sliding_activity_table(s.out).read(s.spark),
         monitoring_sql.STREAM_SLIDING_ACTIVITY,
     ),
     "resends": (
@@ -132,7 +135,7 @@ JOBS = {
     "topics": (
         "topic_messages",
         lambda s, _: monitors.track_paired_topics(s.stream(), s.out, s.checkpoint),
-        lambda s: monitors.read_paired_topics(s.spark, s.out),
+        lambda s: monitors.paired_topics_table(s.out).read(s.spark),
         monitoring_sql.STREAM_JOIN_TOPICS,
     ),
 }
@@ -176,9 +179,8 @@ def test_a_late_reading_rewrites_only_its_own_hour(spark, tmp_path):
 
     def files_after(*rows):
         scene.deliver(list(rows))
-        repair.keep_slots_repaired(
-            scene.stream(), scene.side, scene.out, scene.checkpoint, hourly_folders=True
-        ).awaitTermination()
+        job = repair.keep_slots_repaired(scene.stream(), scene.side, scene.out, scene.checkpoint)
+        job.awaitTermination()
         return set(Path(scene.out).glob("*/*.parquet"))
 
     before = files_after(reading(1, bpm=60.0), reading(1, bpm=None), reading(2))
@@ -264,13 +266,14 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path, min_ba
     folder, files = table_path(tmp_path, "topic_messages"), []
     messages = frame(spark, MESSAGE, [message([RECORD])] * 12)
     messages.repartitionByRange(6, "message_id").write.parquet(folder)
+    pq.write_table(arrow_table("topic_messages", []), f"{folder}/without-rows.parquet")
     stream = stream_table(spark, str(tmp_path), "topic_messages", min_batches)
     runner.for_each_batch(
         stream.select("_metadata.file_path"),
         lambda rows, _: files.append(values(rows)),
         str(tmp_path / "checkpoint"),
     ).awaitTermination()
-    assert len(files) == min_batches
+    assert sum(map(bool, files)) == min_batches
     assert [folder in file for batch in files for file in batch] == [True] * 12
 
 
@@ -303,6 +306,107 @@ def test_a_running_job_picks_up_later_deliveries(spark, tmp_path):
     assert values(stored) == [("ann", job.id)]
 
 
+def test_only_the_callers_limit_cuts_a_backlog_whose_batches_decide_values(
+    spark, tmp_path, monkeypatch
+):
+    scene = Scene(spark, tmp_path, "topic_messages")
+    for bpm in (60, None, 80, None, 100, None):
+        scene.deliver([message([RECORD | {"bpm": bpm}])])
+    Path(table_path(tmp_path, "topic_messages")).symlink_to(scene.inbox)
+    monkeypatch.setattr(feeds, "_TRIGGER_BYTES_PER_CORE", 1)
+
+    def fills(stored):
+        return values(stored, "bpm", order="message_id")[1::2]
+
+    assert fills(cleaning.stream_clean_per_trigger(spark, str(tmp_path))) == [60, 80, 100]
+    assert fills(cleaning.stream_clean_per_trigger(spark, str(tmp_path), 4)) == [70, 70, 100]
+    cleaner.clean_per_trigger(spark, str(scene.inbox), scene.out, scene.side).awaitTermination()
+    assert fills(BatchTable(scene.out).read(spark, STORED)) == [80, 80, 80]
+
+
+def test_each_trigger_draws_by_its_seed_and_its_number_apart(spark, tmp_path):
+    scene, bands = Scene(spark, tmp_path, "topic_messages"), [f"{n}.0" for n in range(40)]
+    for _ in range(2):
+        scene.deliver([message([RECORD | {"bmi": band} for band in [None, *bands]])])
+    places = (scene.stream(), scene.out, scene.checkpoint)
+    cleaner.clean_per_trigger(spark, *places, rules=CleaningRules(seed=5)).awaitTermination()
+    filled = BatchTable(scene.out).read(spark, STORED).where("pos = 0")
+    assert values(filled, "bmi", order="message_id") == [
+        min(bands, key=lambda band: hashlib.md5(f"5|{batch}|{band}".encode()).digest())
+        for batch in range(2)
+    ]
+
+
+def test_an_update_log_costs_what_changes_to_write_and_the_table_to_read(spark, tmp_path):
+    log = UpdateLog(str(tmp_path), ["id"], "id bigint, x string")
+
+    def upsert(start, stop, batch):
+        x = F.concat(F.lit(f"{batch}:"), F.sha2(F.col("id").cast("string"), 256))
+        log.write(spark.range(start, stop, numPartitions=1).withColumn("x", x), batch)
+        return rows_in(tmp_path.rglob("*.parquet"))
+
+    def rows_in(files):
+        return sum(pq.read_metadata(str(file).removeprefix("file://")).num_rows for file in files)
+
+    upsert(0, 1000, MicroBatch("s", 0))
+    before = upsert(0, 30, MicroBatch("s", 1))
+    assert upsert(0, 30, MicroBatch("s", 2)) - before == 30
+    for number in range(3, 13):
+        written = upsert(0, 400, MicroBatch("s", number))
+        assert rows_in(log.read(spark).inputFiles()) <= 2000
+    assert written <= 3 * (1060 + 4000)
+    upsert(0, 1, MicroBatch("restarted", 0))
+    origins = Counter(x.partition(":")[0] for x in values(log.read(spark), "x"))
+    assert origins == {"restarted-0": 1, "s-12": 399, "s-0": 600}
+
+
+def test_a_late_high_hour_rewrites_only_its_day_and_joins_runs_across_midnight(spark, tmp_path):
+    scene = Scene(spark, tmp_path, "batch_readings")
+    stored = frame(spark, "stored_readings", [reading(), reading()])
+
+    def files_after(*hours):
+        scene.deliver([reading(hour, bpm=150.0) for hour in hours])
+        periods.track_bpm_alerts(scene.stream(), stored, scene.out, scene.side).awaitTermination()
+        return set(Path(scene.out).glob("*/*.parquet"))
+
+    before = files_after(22, 24, 100)
+    assert [file.parent.name for file in files_after(23) - before] == ["part=2024-02-12"]
+    alerts = periods.read_bpm_alerts(spark, scene.out)
+    assert values(alerts, "first_hour", "n_hours") == [(at(22), 3)]
+
+
+@pytest.mark.parametrize("failing_stage", ["clean", "update"])
+def test_a_revision_moves_a_record_between_cohorts_despite_a_crash(
+    spark, tmp_path, monkeypatch, failing_stage
+):
+    scene, handled_by, outages = Scene(spark, tmp_path, "topic_messages"), runner._handled_by, []
+
+    def crashing(stream, handle):
+        def handle_then_crash(rows, batch):
+            handle(rows, batch)
+            if outages and handle.__name__ == failing_stage:
+                raise outages.pop()
+
+        return handled_by(stream, handle_then_crash)
+
+    def run():
+        for job in dashboard.feed_dashboard(scene.stream(), scene.out):
+            job.awaitTermination()
+        return set(Path(scene.out).glob("dashboard/*/*.parquet"))
+
+    monkeypatch.setattr(runner, "_handled_by", crashing)
+    scene.deliver([message([RECORD, RECORD | {"date": "2024-02-13"}])])
+    before = run()
+    revised, stale = RECORD | {"gender": "MALE", "bpm": 90}, RECORD | {"bpm": 1}
+    scene.deliver([message([revised], sent_at=at(9)), message([stale], sent_at=at(1))])
+    outages.append(ConnectionError("made-up outage"))
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        run()
+    assert [file.parent.name for file in run() - before] == ["part=2024-02-12"]
+    figures = values(dashboard.read_dashboard(spark, scene.out), "gender", "n_readings", "bpm_max")
+    assert figures == [("FEMALE", 1, 70), ("MALE", 1, 90)]
+
+
 def test_a_checkpoint_is_required(spark, tmp_path):
     with pytest.raises(ValueError, match="checkpoint"):
         cleaner.clean_per_message(spark, str(tmp_path), str(tmp_path / "store"), "")
