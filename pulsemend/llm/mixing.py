@@ -39,7 +39,7 @@ def plan_mix(
     key: str = "doc_id",
     text: str = "text",
     source: str = "source",
-    block_rows: int = 4096,
+    block_rows: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
     """Add ``size`` in words, the source's ``source_size`` and ``target``, and ``copies`` to take.
@@ -67,7 +67,7 @@ def mix(
     key: str = "doc_id",
     text: str = "text",
     source: str = "source",
-    block_rows: int = 4096,
+    block_rows: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
     """Each row, unchanged, as often as ``plan_mix`` says."""
@@ -78,22 +78,31 @@ def mix(
 def fly(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Settle all but as many chances as ``totals`` has columns, keeping ``chances @ totals``.
 
-    ``totals`` has one or two columns. Each step takes disjoint sets of one more unit than that,
-    and moves each set along its null vector until a chance reaches 0 or 1. Earlier units go first.
+    Each step pushes the first undecided unit and lets all others make up for it, in proportion to
+    the room they have, until some chance reaches 0 or 1. So units are decided roughly in order.
     """
-    chances, size = chances.copy(), totals.shape[1] + 1
-    while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) >= size:
-        sets = undecided[: max(len(undecided) // (2 * size), 1) * size].reshape(-1, size)
-        direction = np.linalg.qr(totals[sets], mode="complete").Q[:, :, -1]
-        now, speed = chances[sets], np.maximum(np.abs(direction), 1e-300)
-        ahead = (np.where(direction > 0, 1 - now, now) / speed).min(axis=1)
-        back = (np.where(direction > 0, now, 1 - now) / speed).min(axis=1)
-        step = np.where(random.random(len(sets)) * (ahead + back) < back, ahead, -back)
-        now += step[:, None] * direction
-        chances[sets] = np.where(np.abs(now - now.round()) < _SETTLED, now.round(), now)
+    chances = chances.copy()
+    while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > totals.shape[1]:
+        now = chances[undecided]
+        room = np.sqrt(now * (1 - now))
+        direction = room * _null_vector(totals[undecided] * room[:, None])
+        speed = np.maximum(np.abs(direction), 1e-300)
+        ahead = (np.where(direction > 0, 1 - now, now) / speed).min()
+        back = (np.where(direction > 0, now, 1 - now) / speed).min()
+        now += direction * (ahead if random.random() * (ahead + back) < back else -back)
+        chances[undecided] = np.where(np.abs(now - now.round()) < _SETTLED, now.round(), now)
     return chances
 
 
+def _null_vector(constraints: np.ndarray) -> np.ndarray:
+    """The projection into the constraints' null space of the first unit vector that has one."""
+    basis = np.linalg.qr(constraints).Q
+    first = np.argmax(np.einsum("ij,ij->i", basis, basis) < 1 - 1e-6)
+    vector = -basis @ basis[first]
+    vector[first] += 1
+    return vector
+
+
 def _planned(
     documents: DataFrame,
     weights: Weights,
