@@ -9,7 +9,8 @@ its edges so that short headings and closing lines stay.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import dropwhile, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import DataFrame
 from pulsemend.llm.frames import annotate, text_of
 from pulsemend.llm.page_lines import Element, Line, read_lines
 
-# How much more text counts inside an element that declares itself to be the article.
-_DECLARED_WEIGHT = 4
+# How much more text counts in an element declared to be the content, and again under a headline.
+_HINT_WEIGHT = 4
+_OPENING_LINES = 4
 # Elements built like the heaviest one are further sections if they hold this share of its text.
 _SECTION_SHARE = 0.2
 
@@ -35,19 +37,28 @@ def extract_articles(pages: DataFrame, html: str = "html", smoothing: float = 1.
     article, gives the empty text. Pages are read one by one, so nothing is shuffled and repeated
     rows get equal texts.
     """
-    if smoothing <= 0:
-        raise ValueError("smoothing must be positive")
-    radius = int(np.ceil(3 * smoothing))
-    kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / smoothing) ** 2)
-    kernel /= kernel.sum()
+    kernel = gaussian(smoothing)
 
     def extract(sources: pa.Array) -> list[tuple[str]]:
-        articles = (_article(read_lines(source), kernel) for source in sources.to_pylist())
-        return [("\n\n".join(line.text for line in lines),) for lines in articles]
+        return [(article_text(source, kernel),) for source in sources.to_pylist()]
 
     return annotate(pages, text_of(html), extract, "text string")
 
 
+def article_text(html: str, kernel: np.ndarray) -> str:
+    """The article of one page."""
+    return "\n\n".join(line.text for line in _article(read_lines(html), kernel))
+
+
+def gaussian(deviation: float) -> np.ndarray:
+    """A kernel that reaches three deviations to either side."""
+    if deviation <= 0:
+        raise ValueError("the smoothing must be positive")
+    radius = int(np.ceil(3 * deviation))
+    kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / deviation) ** 2)
+    return kernel / kernel.sum()
+
+
 def content_regions(ratios: np.ndarray, kernel: np.ndarray) -> np.ndarray:
     """Which lines fall in the high cluster of the smoothed ratios.
 
@@ -67,44 +78,51 @@ def content_regions(ratios: np.ndarray, kernel: np.ndarray) -> np.ndarray:
 
 
 def _article(lines: list[Line], kernel: np.ndarray) -> list[Line]:
-    ratios = np.array([line.prose / max(line.tags, 1) for line in lines])
-    if not ratios.any():
+    if not lines:
         return []
+    ratios = np.array([line.prose / max(line.tags, 1) for line in lines])
     in_region = content_regions(ratios, kernel)
-    content = [i for i in np.flatnonzero(in_region).tolist() if lines[i].prose]
-    if not content:
+    if not (content := np.flatnonzero(in_region & (ratios > 0)).tolist()):
         return []
-
-    holders = _holders([lines[i] for i in content])
+    usable = [i for i in range(len(lines)) if not _is_furniture(lines, i, in_region)]
+    holders = _holders(lines, content, usable)
     is_held = np.zeros(len(lines), bool)
     for holder in holders:
         is_held[holder.first_line : holder.end_line] = True
-    boxes = {lines[i].element.box for i in content if is_held[i]}.union(holders)
-    usable = [i for i in range(len(lines)) if not _is_furniture(lines, i, in_region)]
-    edges = [i for i in usable if is_held[i] and (lines[i].element.box in boxes or lines[i].heads)]
-    if not edges:
-        return []
-    chosen = [i for i in usable if is_held[i] and edges[0] <= i <= edges[-1]]
-    just_before = [i for i in usable if i < edges[0]][-2:]
-    headline = [i for i in just_before if lines[i].element.tag == "h1"]
-    if any(lines[i].element.tag == "h1" for i in chosen):
-        headline = []
-    return [lines[i] for i in headline + chosen]
-
-
-def _holders(content: list[Line]) -> list[Element]:
-    """The element that holds the article, or its sections if no single element is known to."""
-    weights, shapes = Counter(), {}
-    for line in content:
-        box = line.element.box
-        weights[box] += line.prose * (_DECLARED_WEIGHT if box.article else 1)
-        shapes.setdefault(box, Counter())[line.element.shape] += line.prose
+    # An article inside the article is a reader's comment or a teaser.
+    held = [i for i in usable if is_held[i] and lines[i].box.article is holders[0].article]
+
+    # The regions are widened to the edges of the boxes they reach, but not across a whole page.
+    reached = set(holders)
+    if not holders[0].is_page:
+        reached.update(lines[i].box for i in content if is_held[i])
+    edges = [i for i in held if lines[i].box in reached]
+    body = [i for i in held if i <= edges[-1] and (i >= edges[0] or lines[i].heads)]
+    return [lines[i] for i in _opening(lines, usable, body) + body]
+
+
+def _holders(lines: list[Line], content: list[int], usable: list[int]) -> list[Element]:
+    """The element that holds the article, or else its sections, the heaviest first."""
+    headed = {lines[j].box for i, j in pairwise(usable) if lines[i].element.tag == "h1"}
+    weights, shapes = Counter(), defaultdict(Counter)
+    for line in (lines[i] for i in content):
+        box = line.box
+        weights[box] += line.prose * _HINT_WEIGHT ** (bool(box.article) + (box in headed))
+        shapes[box][line.element.shape] += line.prose
     [(heaviest, most)] = weights.most_common(1)
-    if heaviest.article:
+    if heaviest.article and heaviest.article.tag == "article":
         return [heaviest.article]
     [(shape, _)] = shapes[heaviest].most_common(1)
     least = 0 if heaviest.is_named else _SECTION_SHARE * most
-    return [box for box, weight in weights.items() if shape in shapes[box] and weight >= least]
+    return [box for box, own in weights.most_common() if shape in shapes[box] and own >= least]
+
+
+def _opening(lines: list[Line], usable: list[int], body: list[int]) -> list[int]:
+    """The headline and the lead, where they stand shortly before the element with the body."""
+    if any(lines[i].element.tag == "h1" for i in body):
+        return []
+    before = [i for i in usable if i < body[0]][-_OPENING_LINES:]
+    return list(dropwhile(lambda i: lines[i].element.tag != "h1", before))
 
 
 def _is_furniture(lines: list[Line], i: int, in_region: np.ndarray) -> bool:

@@ -39,7 +39,11 @@ _FURNITURE_WORDS = _ADVERT_WORDS | set(
     "recommended related replies reply search share sharing side sidebar signup social subscribe "
     "toolbar topbar widget".split()
 )
+# A form with more characters of text than this is a frame around the page.
+_LONGEST_FORM = 1000
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as "has-comments" or "tag-social" describe an element without saying what it is.
+_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The parser fails on decimal references of thousands of digits. Eight name no character either.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -55,22 +59,15 @@ class Element:
 
     def __init__(self, tag: str, attributes: dict, parent: Element | None, first_line: int) -> None:
         self.tag, self.parent, self.first_line, self.end_line = tag, parent, first_line, None
-        words, classes, is_hidden = set(), "", False
-        if attributes:
-            classes, role = attributes.get("class") or "", attributes.get("role") or ""
-            names = f"{classes} {attributes.get('id') or ''} {role}"
-            words = {word.lower() for word in _NAME_WORD.findall(names)}
-            style = attributes.get("style") or ""
-            is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(style))
+        classes, words = attributes.get("class") or "", _declared_words(attributes)
         is_main = tag == "main" or attributes.get("role") == "main"
         is_block = tag in _BLOCKS
 
+        self.is_page = tag in ("html", "body")
         self.is_named = bool(classes) or tag == "section"
-        self.is_furniture = tag in _FURNITURE or (
-            is_block
-            and tag not in ("html", "body", *_HEADINGS)
-            and not words.isdisjoint(_FURNITURE_WORDS)
-        )
+        self.is_header = tag == "header" or "header" in words
+        may_declare = is_block and not self.is_page and tag not in _HEADINGS
+        self.is_furniture = tag in _FURNITURE or (may_declare and bool(words & _FURNITURE_WORDS))
         self.wraps_article = is_main
         if parent is None:
             self.block = self.box = self
@@ -82,7 +79,7 @@ class Element:
         self.shape = hash((parent.shape, tag, classes))
         self.is_link = parent.is_link or (tag == "a" and "href" in attributes)
         is_advert = not is_block and not words.isdisjoint(_ADVERT_WORDS)
-        self.is_unread = parent.is_unread or tag in _UNREAD or is_advert or is_hidden
+        self.is_unread = parent.is_unread or tag in _UNREAD or is_advert or _is_hidden(attributes)
 
 
 class Line(NamedTuple):
@@ -94,6 +91,16 @@ class Line(NamedTuple):
     links: int
     linked: int
 
+    @property
+    def box(self) -> Element:
+        """The box that it is part of. One that wraps this line alone is just its paragraph."""
+        box = self.element.box
+        while box.end_line - box.first_line == 1 and box.tag == "div":
+            if box is box.article or box.parent.box.is_page:
+                break
+            box = box.parent.box
+        return box
+
     @property
     def prose(self) -> int:
         """How many of its characters speak for its being content."""
@@ -162,6 +169,8 @@ class _Reader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_line()
+        while self._current:
+            self._current.end_line, self._current = len(self.lines), self._current.parent
 
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag``, and whatever was left open inside it."""
@@ -182,10 +191,23 @@ class _Reader(HTMLParser):
         self._pieces, self._links, self._linked, self._after_break = [], 0, 0, False
 
 
+def _declared_words(attributes: dict) -> set[str]:
+    if not attributes:
+        return set()
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    return {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
+
+
+def _is_hidden(attributes: dict) -> bool:
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
+        return True
+    return bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+
+
 def _settle_furniture(elements: list[Element], lines: list[Line]) -> None:
     """Pass furniture down to what it holds, sparing the article's wrappers and its own heading.
 
-    A form or a class such as ``with-sidebar`` may be put around a whole page. Such a wrapper is
+    A form or a class such as ``sidebar-layout`` may be put around a whole page. Such a wrapper is
     known by the ``main`` element, or by a headline that is followed by most of the page's text.
     """
     before = [0]
@@ -195,13 +217,16 @@ def _settle_furniture(elements: list[Element], lines: list[Line]) -> None:
     for element in reversed(elements[1:]):
         if element in titled:
             titled.add(element.parent)
-            held = before[-1 if element.end_line is None else element.end_line]
-            holds_most = 2 * (held - before[element.first_line]) > before[-1]
-            element.wraps_article |= holds_most and element.tag not in _FURNITURE - {"form"}
+        held = before[element.end_line] - before[element.first_line]
+        if element.is_furniture and 2 * held > before[-1]:
+            if element.tag == "form":
+                element.wraps_article |= element in titled or held > _LONGEST_FORM
+            elif element.tag not in _FURNITURE and not element.is_header:
+                element.wraps_article |= element in titled
         element.parent.wraps_article |= element.wraps_article
     for element in elements[1:]:
         box = element.box
-        is_own_heading = element.tag in _HEADINGS and box.tag == "header" and box.article
+        is_own_heading = element.tag in _HEADINGS and box.is_header and box.article
         around = box.parent if is_own_heading else element.parent
         is_declared = element.is_furniture or around.is_furniture
         element.is_furniture = is_declared and not element.wraps_article

@@ -4,14 +4,16 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pulsemend.llm.articles import content_regions, extract_articles
-from pulsemend.llm.page_lines import read_lines
+from pulsemend.llm.articles import article_text, content_regions, extract_articles, gaussian
 from tests.llm.corpus import assert_clashes_survive, in_order, table, with_clashes, words
 
 ONE, TWO, THREE, OTHER = (" ".join(words(50, seed)) + "." for seed in range(4))
 BODY = f"<p>{ONE}</p><h2>Part</h2><p>{TWO}</p><ul><li>a</li><li>b</li></ul><p>End.</p>"
 ARTICLE = ["Title", ONE, "Part", TWO, "a", "b", "End."]
 LINKS = "<ul>" + '<li><a href="/x">Some other page</a></li>' * 6 + "</ul>"
+TAGS = "p div li td h1 html header nav main article form section span".split()
+SCRAPS = [scrap for tag in TAGS for scrap in (f"<{tag}>", f"</{tag}>", f"<{tag} role=main>")]
+SCRAPS += ["<a href=x>", "<br>", "<![", "<!--", "&#", "<", " ", "x", "y", ONE]
 
 
 def blocks(spark, pages):
@@ -29,12 +31,18 @@ def test_the_same_article_is_found_in_every_layout(spark):
         f"<div>{LINKS}</div><div>{story}</div><div>{LINKS}</div><div>{remark * 9}</div>"
         "<div>&copy; Nobody</div>",
         f"<table><tr><td>{LINKS}<td>{story}<tr><td>Contact us</table>",
-        f'<body class="has-sidebar"><form><div class="with-sidebar"><div>{story}</div>'
+        f'<body class="has-sidebar"><form><div class="sidebar-layout"><div>{story}</div>'
         f'<div class="sidebar">{OTHER}</div></div></form></body>',
         f"<main><article><header><h1>Title</h1><p>By Sam</p></header>{BODY}{LINKS}"
         f'<div class="ad">{OTHER}</div><form><p>Join us</p></form><p hidden>{OTHER}</p>'
         f'<section class="comments"><article><p>{OTHER * 9}</p></article></section></article>',
         f"<h1>Title</h1><div>{BODY}</div>{LINKS}",
+        f"{LINKS}<div>{''.join(f'<div>{block}</div>' for block in ARTICLE)}</div><div>Hi</div>",
+        f"<main><div>{story}</div><div>{remark * 9}</div></main>",
+        f'<article class="has-comments">{story}<article>{OTHER}</article></article>',
+        f"<div>{story}</div>{LINKS}<div><div><h4>Sam</h4><p>{OTHER * 3}</p></div></div>",
+        f"<div>{OTHER}</div>{story}<div>{remark * 2}</div>",
+        f'<div><h1>Title</h1><p>{ONE}</p><div class="rest"><h2>Part</h2><p>{TWO}<li>a<li>b<p>End.',
         f"<section><h1>Title</h1><p>{ONE}</p></section><section><h2>Part</h2><p>{TWO}</p>"
         "<ul><li>a<li>b</ul><p>End.</section>",
         f"<title>No</title><style>p{{}}</style><script>x='</p>'</script>{LINKS}{story}<!-- no -->",
@@ -75,10 +83,11 @@ def test_smoothing_carries_a_region_over_a_short_line():
     assert found[4:7].all() and not found[:3].any() and not found[8:].any()
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> </html> <h1> <nav> <![ <!-- &# < x".split())))
-def test_any_markup_can_be_read(bits):
-    assert all(line.text == line.text.strip() != "" for line in read_lines("".join(bits)))
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=40))
+def test_any_markup_can_be_read(scraps):
+    text = article_text("".join(scraps), gaussian(1))
+    assert text == text.strip() and "  " not in text and "\n\n\n" not in text
 
 
 def test_clashing_columns_and_an_empty_table(spark):
