@@ -122,7 +122,7 @@ def read_lines(html: str) -> list[Line]:
     reader = _Reader()
     # Marked sections are comments to a browser, while some versions of the parser reject them.
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! [").lstrip("\ufeff"))
-    reader.close()
+    reader.finish()
     _settle_furniture(reader.elements, reader.lines)
     return reader.lines
 
@@ -166,8 +166,9 @@ class _Reader(HTMLParser):
             if self._current.is_link:
                 self._linked += len(" ".join(data.split()))
 
-    def close(self) -> None:
-        super().close()
+    def finish(self) -> None:
+        """End the page. Unlike ``close``, this does not turn a tag that was cut off into text."""
+        self.feed(" ")
         self._end_line()
         while self._current:
             self._current.end_line, self._current = len(self.lines), self._current.parent

@@ -61,7 +61,9 @@ def test_text_is_decoded_and_spaced(spark):
             "Source",
             THREE,
         ],
-        "just 1 < 2 text": ["just 1 < 2 text"],
+        "just 1 < 2 R&D": ["just 1 < 2 R&D"],
+        '<p>cut off <a href="x': ["cut off"],
+        "<p>never closed" + "<a " * 100_000: ["never closed"],
         "<p>a<![if x]>b&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;": ["ab\ufffdA"],
     }
     assert blocks(spark, cases) == list(cases.values())
