@@ -63,9 +63,14 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_or_empty(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that occur in ``rows`` and leave all others as they are."""
-    writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+) -> None:
+    """Replace the partitions that occur in ``rows`` and leave all others as they are.
+
+    Each file is put in order of ``sort_by``, so that a filter on it can skip most of the file.
+    """
+    writer = _writer(rows, partition_by, sort_by).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
 
 
@@ -136,7 +141,7 @@ class KeyedTable:
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The whole partitions that ``rows`` belong in."""
         spark = rows.sparkSession
-        touched = self.partitions_of(rows) if exists(spark, self.path) else []
+        touched = self._partitions_of(rows) if exists(spark, self.path) else []
         return read_partitions(spark, self.path, self.schema, _PART, touched)
 
     def create(self, rows: DataFrame) -> None:
@@ -145,20 +150,20 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Replace all stored rows of each key in ``changes`` with its rows there."""
-        if exists(changes.sparkSession, self.path):
-            changes = checkpointed(changes)
-            self.replace(changes, changes)
-        else:
+        if not exists(changes.sparkSession, self.path):
             self.create(changes)
+            return
+        changes = checkpointed(changes)
+        keys = broadcast_if_small(changes.select(*self.keys))
 
-    def replace(self, outdated: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of the keys in ``outdated``, which should be a stored table."""
-        keys = broadcast_if_small(outdated.select(*self.keys))
+        def swap(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return join_groups(stored, keys, self.keys, "left_anti").unionByName(new)
 
-        def swap(stored: DataFrame, _: DataFrame) -> DataFrame:
-            return join_groups(stored, keys, self.keys, "left_anti").unionByName(rows)
+        self.merge(changes, swap)
 
-        self.merge(outdated, swap)
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that they belong in."""
+        replace_partitions(self._placed(rows), self.path, [_PART])
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -168,11 +173,9 @@ class KeyedTable:
         ``changes`` are read twice, first for their keys alone.
         """
         self._check_no_swap_was_cut_short(changes.sparkSession)
-        stored = self.read_around(changes)
-        replace_partitions(self._placed(combine(stored, changes)), self.path, [_PART])
+        self.overwrite_partitions(combine(self.read_around(changes), changes))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions that ``rows`` belong in."""
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [name for (name,) in rows.select(self.partition).distinct().collect()]
 
     def _check_no_swap_was_cut_short(self, spark: SparkSession) -> None:
@@ -220,11 +223,14 @@ def _read_existing(
     return one_row(spark).select(*nulls).limit(0)
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def _writer(
+    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+) -> DataFrameWriter:
     if not partition_by:
         return rows.write
     # Rebalancing gives a small partition one file and splits a huge one over many tasks.
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    dealt = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    return dealt.write.partitionBy(*partition_by)
 
 
 def _as_struct(schema: StructType | str) -> StructType:

@@ -63,8 +63,7 @@ def track_daily_figures(
 
     def update(rows: DataFrame, _: MicroBatch) -> None:
         counting.merge(rows, lambda old, new: latest(old.unionByName(new), KEY_FIELDS, order))
-        figures = _daily_figures(counting.read_around(rows))
-        _dashboard_table(path).merge(rows, lambda *_: figures)
+        _dashboard_table(path).overwrite_partitions(_daily_figures(counting.read_around(rows)))
 
     return for_each_batch(records, update, checkpoint, every)
 

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsemend.functions.clock import hour_of_day
 from pulsemend.operators.conform import mark_gaps
-from pulsemend.operators.groups import broadcast_if_small, join_groups
+from pulsemend.operators.groups import broadcast_if_small
 from pulsemend.operators.repair import apply_statistics, repair, repair_statistics
 from pulsemend.rules import STANDARD_RULES, CleaningRules
 from pulsemend.schema import CLEAN_READING, MEASURES, TIMED_FIELDS
-from pulsemend.session import checkpointed
+from pulsemend.session import temporary_settings
 from pulsemend.sources.files import (
     KeyedTable,
     day_partition,
@@ -25,6 +25,9 @@ from pulsemend.sources.sinks import MicroBatch, StreamSink
 from pulsemend.streaming.landing import appending
 from pulsemend.streaming.runner import for_each_batch, start
 
+# A few rows in each of many folders are still many files, which one task would write in turn.
+_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}
+
 
 def slot_table(path: str, hourly_folders: bool = True) -> KeyedTable:
     """The clean table of ``keep_slots_repaired``, in which an update replaces a whole slot."""
@@ -44,20 +47,22 @@ def keep_slots_repaired(
 ) -> StreamingQuery:
     """Keep ``clean`` equal to a repair of every hour slot with all of its readings so far.
 
-    Each micro-batch is added to ``raw``. The slots it touched are then repaired afresh from their
-    raw values and replaced in ``clean``. Only their own folders are read and rewritten. Tables too
-    small to fill a file each hour may be started without ``hourly_folders``, and are kept by day.
+    Each micro-batch is added to ``raw``, which is kept by day and never rewritten. The hours that
+    it touched are then repaired afresh from their raw values, and only their folders are replaced
+    in ``clean``. A table too small to fill a file each hour may be started without
+    ``hourly_folders``, and is then repaired by day.
     """
     table = slot_table(clean, hourly_folders)
 
     def repair_touched_slots(rows: DataFrame, batch: MicroBatch) -> None:
-        place = {"part": table.partition, "micro_batch": F.lit(str(batch))}
-        replace_partitions(rows.withColumns(place), raw, list(place))
-        slots = checkpointed(rows.select("time").distinct())
-        touched = table.partitions_of(slots)
-        nearby = read_partitions(rows.sparkSession, raw, rows.schema, "part", touched)
-        whole_slots = join_groups(nearby, broadcast_if_small(slots), ["time"], "left_semi")
-        table.replace(slots, repair(whole_slots, ["time"], rules))
+        spark, arrivals = rows.sparkSession, rows.withColumn("folder", table.partition)
+        place = {"day": day_partition("time"), "micro_batch": F.lit(str(batch))}
+        replace_partitions(arrivals.withColumns(place), raw, list(place), sort_by=["folder"])
+        touched = dict(rows.select(table.partition, place["day"]).distinct().collect())
+        nearby = read_partitions(spark, raw, arrivals.schema, "day", sorted(set(touched.values())))
+        whole_slots = nearby.where(F.col("folder").isin(list(touched))).drop("folder")
+        with temporary_settings(spark, _ON_ALL_CORES):
+            table.overwrite_partitions(repair(whole_slots, ["time"], rules))
 
     needed = readings.select("reading_id", *TIMED_FIELDS)
     return for_each_batch(needed, repair_touched_slots, checkpoint, every)
