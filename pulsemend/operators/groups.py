@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType,
 
 from pulsemend.functions.values import literal, total
 from pulsemend.operators.shaping import aggregate
-from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS, checkpointed, limit, stage
+from pulsemend.session import BROADCAST_BYTES, LARGE_GROUP_ROWS, checkpointed, limit
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -56,7 +56,7 @@ def by_group_size(
         return large(rows)
     is_large = name.isNotNull() & name.isin([group for group in oversized if group is not None])
     is_large = is_large | name.isNull() if None in oversized else is_large
-    picked = stage(rows.where(is_large), "large-groups") if large_rereads else rows.where(is_large)
+    picked = checkpointed(rows.where(is_large)) if large_rereads else rows.where(is_large)
     return small(rows.where(~is_large)).unionByName(large(picked))
 
 

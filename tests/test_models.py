@@ -76,6 +76,13 @@ def test_effects_of_too_many_slots_are_found_by_iteration(spark):
     assert dict(found) == pytest.approx(ridge_fills(rows.toPandas()), abs=1e-7)
 
 
+def test_the_iteration_also_reaches_the_minimum_for_dozens_of_slots(spark, awkward_dir):
+    rows = read_table(spark, awkward_dir, "batch_readings")
+    found = values(fill_from_effects(rows, max_direct_slots=2), "reading_id", "bpm_fill")
+    assert rows.select("time").distinct().count() > 36
+    assert dict(found) == pytest.approx(ridge_fills(readings_of(awkward_dir)), abs=1e-6)
+
+
 def test_chained_fills_keep_the_spread_and_correlations_of_hidden_values(spark):
     rng = np.random.default_rng(0)
     effort = rng.normal(size=(20_000, 1))
