@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from pulsemend.llm.arrays import struct_of
 from pulsemend.llm.components import connected_components, smallest_reachable
+from pulsemend.llm.crowds import NO_CROWD, Crowds, find_crowds
 from pulsemend.llm.frames import annotate, column, look_up, unpack
 from pulsemend.llm.multi_index import Grid, fit_grid
 from pulsemend.llm.tiles import compare_tiles, deal_tiles
-from pulsemend.llm.vectors import is_usable, matrix_of, unit_rows
+from pulsemend.llm.vectors import is_usable, matrix_of, on_sphere, unit_rows
 from pulsemend.operators.groups import attach
 from pulsemend.operators.shaping import aggregate
 from pulsemend.session import stage
 
-_CELL = ["label", "width", "cell"]
-_VERIFIED = "fingerprint string, n_links bigint, id bigint, component bigint"
+_MEETING = ["label", "width", "cell", "crowd"]
+_PLACE = "cells array<bigint>, crowd int, nearby array<int>"
+_LINKED = "fingerprint string, n_links bigint, id bigint, component bigint"
 # The grid is sized for cells of about this many vectors of the commonest label.
 _CELL_ROWS = 64
 _SAMPLED_PER_WORD = 16
@@ -47,8 +49,8 @@ def embedding_duplicates(
     Equal vectors are first merged into one with a weight. The grid is fitted on at most
     ``sample_rows`` of them, and all are indexed. Each visits its nearest cells until a pair right
     at the threshold would meet with the chance ``recall``; closer pairs are safer still. Every
-    link is verified in double precision. A crowded cell is split into tiles of about ``tile_rows``
-    a side, which return a count for each vector and never pairs.
+    link is verified in double precision, or follows from both ends lying in one tight crowd. A full
+    cell is split into tiles of about ``tile_rows`` a side, which return counts and never pairs.
 
     A row links with nothing if its id or label is null, or its vector is null, empty or zero or
     holds a null or non-finite component; it is kept. Vectors of different lengths never link.
@@ -67,17 +69,14 @@ def embedding_duplicates(
 
     shared = {name: F.first(name) for name in ("label", "vector")}
     merged = aggregate(usable, ["fingerprint"], id=F.min("id"), weight=F.count("*"), **shared)
-    distinct = stage(merged, "distinct-vectors")
-    grid = _fitted_grid(distinct, threshold, recall, sample_rows, seed)
-    verified = stage(_verify_cells(distinct, grid, threshold, tile_rows), "verified")
-
-    repeated = distinct.where(F.col("weight") > 1)
-    firsts = repeated.select("fingerprint", F.col("id").alias("component"))
-    copies = attach(usable.select("id", "fingerprint"), firsts, ["fingerprint"], "inner")
-    links = copies.select("id", "component").unionByName(verified.select("id", "component"))
-    among_copies = repeated.select("fingerprint", (F.col("weight") - 1).alias("n_links"))
-    credits = verified.select("fingerprint", "n_links").unionByName(among_copies)
-    counts = aggregate(credits, ["fingerprint"], n_links=F.sum("n_links"))
+    distinct = stage(merged.withColumn("width", F.size("vector")), "distinct-vectors")
+    index = _fit_index(distinct, threshold, recall, sample_rows, seed)
+    indexed = stage(annotate(distinct, F.col("vector"), partial(_locate, *index), _PLACE), "cells")
+    tiled = deal_tiles(_seats(indexed), _MEETING, tile_rows)
+    verified = compare_tiles(tiled, _MEETING, partial(_verify, threshold), _LINKED)
+    linked = verified.unionByName(_within_crowds(indexed))
+    linked = stage(linked.unionByName(_among_copies(usable, distinct)), "linked")
+    counts = aggregate(linked, ["fingerprint"], n_links=F.sum("n_links"))
 
     counted = look_up(rows, counts, {"fingerprint": fingerprint}, id=own_id)
     component = F.coalesce("component", "id")
@@ -86,36 +85,58 @@ def embedding_duplicates(
         "component_id": component,
         "kept": component.eqNullSafe(F.col("id")),
     }
-    return unpack(attach(counted, connected_components(links), ["id"]), outputs)
+    return unpack(attach(counted, connected_components(linked), ["id"]), outputs)
 
 
-def _fitted_grid(
+def _fit_index(
     distinct: DataFrame, threshold: float, recall: float, sample_rows: int, seed: int
-) -> Grid:
+) -> tuple[Grid, Crowds]:
     per_label = aggregate(distinct, ["label"], n_rows=F.count("*"))
     total, most = per_label.agg(F.sum("n_rows"), F.max("n_rows")).first()
-    if not total:
-        return Grid(np.zeros((1, 1)), np.zeros((1, 1)))
-    ticket = F.pmod(F.xxhash64(F.lit(seed), "fingerprint"), F.lit(total))
-    drawn = distinct.where(ticket < 2 * sample_rows + 64).orderBy(ticket, "fingerprint")
-    sample = drawn.limit(sample_rows).select("vector").toArrow()["vector"].combine_chunks()
-    size = max(4, min(math.ceil(math.sqrt(most / _CELL_ROWS)), len(sample) // _SAMPLED_PER_WORD))
-    return fit_grid(sample, size, threshold, recall, seed)
+    sample, size = np.eye(2), 4
+    if total:
+        ticket = F.pmod(F.xxhash64(F.lit(seed), "fingerprint"), F.lit(total))
+        drawn = distinct.where(ticket < 2 * sample_rows + 64).orderBy(ticket, "fingerprint")
+        sample = on_sphere(drawn.limit(sample_rows).toArrow()["vector"].combine_chunks())
+        wanted = math.ceil(math.sqrt(most / _CELL_ROWS))
+        size = max(size, min(wanted, len(sample) // _SAMPLED_PER_WORD))
+    return fit_grid(sample, size, threshold, recall, seed), find_crowds(sample, threshold)
 
 
-def _verify_cells(distinct: DataFrame, grid: Grid, threshold: float, tile_rows: int) -> DataFrame:
-    """Seat every vector as a host in its own cell and a guest in all it visits, and compare."""
+def _locate(grid: Grid, crowds: Crowds, vectors: pa.Array) -> pa.Array:
+    units = on_sphere(vectors, grid.width)
+    crowd, nearby = crowds.place(units)
+    return struct_of(cells=grid.visits(units), crowd=crowd, nearby=nearby)
 
-    def visits(vectors: pa.Array) -> pa.Array:
-        return struct_of(cells=grid.visits(vectors))
 
-    indexed = stage(annotate(distinct, F.col("vector"), visits, "cells array<bigint>"), "cells")
+def _seats(indexed: DataFrame) -> DataFrame:
+    """A vector hosts in its own cell and crowd. Where it visits, it meets the other crowds."""
     own_then_all = F.posexplode(F.concat(F.slice("cells", 1, 1), "cells")).alias("turn", "cell")
-    seats = indexed.select("*", own_then_all).withColumns(
-        {"width": F.size("vector"), "host": F.col("turn") == 0}
+    is_host = F.col("turn") == 0
+    crowds = F.when(is_host, F.array("crowd")).otherwise(F.array_append("nearby", NO_CROWD))
+    return (
+        indexed.select("*", own_then_all)
+        .withColumn("crowd", F.explode(crowds))
+        .withColumn("host", is_host)
+        .drop("turn", "nearby")
     )
-    tiled = deal_tiles(seats.drop("turn"), _CELL, tile_rows)
-    return compare_tiles(tiled, _CELL, partial(_verify, threshold), _VERIFIED)
+
+
+def _within_crowds(indexed: DataFrame) -> DataFrame:
+    """Each member of a crowd links with all the rest of it."""
+    members, crowd = indexed.where(F.col("crowd") != NO_CROWD), ["label", "width", "crowd"]
+    totals = aggregate(members, crowd, total=F.sum("weight"), component=F.min("id"))
+    n_links = (F.col("total") - F.col("weight")).alias("n_links")
+    return attach(members, totals, crowd).select("fingerprint", n_links, "id", "component")
+
+
+def _among_copies(usable: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Equal vectors link with each other: one count for them all, and a link for each."""
+    firsts = distinct.where(F.col("weight") > 1).withColumn("component", F.col("id"))
+    counts = firsts.select("fingerprint", (F.col("weight") - 1).alias("n_links"), "id", "component")
+    copies, leaders = usable.select("fingerprint", "id"), firsts.select("fingerprint", "component")
+    links = attach(copies, leaders, ["fingerprint"], "inner")
+    return counts.unionByName(links, allowMissingColumns=True)
 
 
 def _verify(threshold: float, hosts: pa.Table, guests: pa.Table) -> pa.Table:
@@ -125,7 +146,8 @@ def _verify(threshold: float, hosts: pa.Table, guests: pa.Table) -> pa.Table:
     the guest's cell itself, where it would count it as a guest. So both count each link once.
     """
     cosines = unit_rows(matrix_of(hosts["vector"])) @ unit_rows(matrix_of(guests["vector"])).T
-    is_link = (cosines >= threshold) & (hosts["id"].to_numpy()[:, None] != guests["id"].to_numpy())
+    as_host = pc.index_in(guests["fingerprint"], hosts["fingerprint"]).fill_null(-1).to_numpy()
+    is_link = (cosines >= threshold) & (np.arange(hosts.num_rows)[:, None] != as_host)
 
     homes, home_of = np.unique(pc.list_element(guests["cells"], 0), return_inverse=True)
     visits = hosts["cells"].combine_chunks()

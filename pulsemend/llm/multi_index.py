@@ -6,10 +6,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from pulsemend.llm.arrays import offsets
-from pulsemend.llm.vectors import matrix_of, unit_rows
+from pulsemend.llm.vectors import unit_rows
 
 _ROUNDS = 10
 _TRIAL_PAIRS = 32_768
@@ -33,23 +32,28 @@ class Grid:
         """The number of words in each codebook."""
         return len(self.first)
 
-    def visits(self, vectors: pa.Array) -> pa.Array:
-        """The list of cells that each vector visits, nearest first, so its own comes first.
+    @property
+    def width(self) -> int:
+        """The length of the vectors that it indexes."""
+        return self.first.shape[1] + self.second.shape[1]
+
+    def visits(self, units: np.ndarray) -> pa.Array:
+        """The list of cells that each unit vector visits, nearest first, so its own comes first.
 
         This is the multi-sequence algorithm, for all vectors in step. With both codebooks sorted
         by distance, ``queue`` holds the next cell of each row of the grid, and a cell enters it
         once the cells above it and to its left have been visited.
         """
-        distances = self._distances(_on_sphere(vectors, self.first.shape[1] + self.second.shape[1]))
+        distances = self._distances(units)
         row_words, column_words = (np.argsort(half, axis=1, kind="stable") for half in distances)
-        beyond = np.full((len(vectors), 1), np.inf)
+        beyond = np.full((len(units), 1), np.inf)
         down, across = (np.hstack([np.sort(half, axis=1), beyond]) for half in distances)
         visited = np.zeros(down.shape, np.int32)
         queue = np.full(down.shape, np.inf)
         queue[:, 0] = down[:, 0] + across[:, 0]
         reach = queue[:, 0] + self.slack
 
-        active, visitors, cells = np.arange(len(vectors)), [], []
+        active, visitors, cells = np.arange(len(units)), [], []
         while len(active):
             row = queue[active, : len(cells) + 1].argmin(axis=1)
             in_reach = queue[active, row] <= reach[active]
@@ -84,16 +88,14 @@ class Grid:
         return _to_words(units[:, :cut], self.first), _to_words(units[:, cut:], self.second)
 
 
-def fit_grid(sample: pa.Array, size: int, cosine: float, recall: float, seed: int) -> Grid:
+def fit_grid(units: np.ndarray, size: int, cosine: float, recall: float, seed: int) -> Grid:
     """Fit each codebook by k-means, and the slack at which ``recall`` of the hardest pairs meet.
 
     Those are pairs at exactly ``cosine``. They are made by turning sampled vectors by that angle,
     in directions in which the sample itself varies.
     """
     random = np.random.default_rng(seed)
-    width = max(2, np.bincount(pc.list_value_length(sample).to_numpy()).argmax())
-    units = _on_sphere(sample, width)
-    grid = Grid(*(_k_means(half, size, random) for half in np.hsplit(units, [width // 2])))
+    grid = Grid(*(_k_means(half, size, random) for half in np.array_split(units, 2, axis=1)))
 
     needed = []
     for _ in range(_TRIAL_PAIRS // _AT_ONCE):
@@ -118,11 +120,3 @@ def _k_means(points: np.ndarray, size: int, random: np.random.Generator) -> np.n
 def _to_words(points: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Squared distances, less each point's own squared length, which changes no comparison."""
     return np.square(words).sum(axis=1) - 2 * points @ words.T
-
-
-def _on_sphere(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors at length 1. Those of another width are then cut or padded with zeros."""
-    widths, units = pc.list_value_length(vectors).to_numpy(), np.zeros((len(vectors), width))
-    for own in np.unique(widths):
-        units[widths == own, :own] = unit_rows(matrix_of(vectors.filter(widths == own)))[:, :width]
-    return units

@@ -31,3 +31,13 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1. A zero row stays zero."""
     lengths = norms(matrix)
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
+
+
+def on_sphere(vectors: pa.Array, width: int | None = None) -> np.ndarray:
+    """Vectors at length 1, then cut or padded with zeros to ``width`` or to the commonest width."""
+    widths = pc.list_value_length(vectors).to_numpy()
+    width = width or max(2, np.bincount(widths).argmax())
+    units = np.zeros((len(vectors), width))
+    for own in np.unique(widths):
+        units[widths == own, :own] = unit_rows(matrix_of(vectors.filter(widths == own)))[:, :width]
+    return units

@@ -3,9 +3,9 @@
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
+from pulsemend.llm.crowds import NO_CROWD, find_crowds
 from pulsemend.llm.embedding_duplicates import embedding_duplicates
 from pulsemend.llm.multi_index import fit_grid
 from pulsemend.llm.vectors import unit_rows
@@ -27,16 +27,26 @@ def turned(units, cosine, random):
 
 def test_cells_are_visited_nearest_first():
     units = unit_rows(np.random.default_rng(0).standard_normal((300, 9)))
-    vectors = pa.array(units.tolist())
-    grid = fit_grid(vectors, 6, 0.98, 0.9, seed=0)
+    grid = fit_grid(units, 6, 0.98, 0.9, seed=0)
     centres = np.array([[*first, *second] for first in grid.first for second in grid.second])
     for slack in (0.0, 0.5, 99.0):
-        for unit, cells in zip(units, replace(grid, slack=slack).visits(vectors).to_pylist()):
+        for unit, cells in zip(units, replace(grid, slack=slack).visits(units).to_pylist()):
             distances = np.square(centres - unit).sum(axis=1)
             expected = np.argsort(distances)[: (distances <= distances.min() + slack).sum()]
             assert cells == expected.tolist()
 
 
+def test_a_tight_third_of_all_vectors_is_one_crowd_that_never_meets_itself():
+    random = np.random.default_rng(3)
+    others = unit_rows(random.standard_normal((2000, 32)))
+    copies, edge = (turned(np.repeat(others[:1], 1000, axis=0), c, random) for c in (0.998, 0.97))
+    crowds = find_crowds(random.permutation(np.vstack([others, copies])), 0.98)
+    cases = [(copies, 0, []), (edge, NO_CROWD, [0]), (others[1:], NO_CROWD, [])]
+    for units, crowd, nearby in cases:
+        own, near = crowds.place(units)
+        assert set(own) == {crowd} and near.to_pylist() == [nearby] * len(units)
+
+
 def test_pairs_at_the_threshold_are_found_and_those_below_are_not(spark):
     random = np.random.default_rng(1)
     units = unit_rows(random.standard_normal((4000, 64)))
