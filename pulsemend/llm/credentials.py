@@ -16,7 +16,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemend.llm.frames import ROW, column, look_up, text_of, unpack
+from pulsemend.functions.values import column_named
+from pulsemend.llm.frames import ROW, look_up, text_of, unpack
 from pulsemend.operators.shaping import aggregate
 from pulsemend.session import stage
 
@@ -107,7 +108,7 @@ def find_secrets(
     in_order = F.sort_array(F.collect_list(F.struct("start", "part", span)))
     spans = _reported_spans(documents, key, text, parts, reach)
     lists = aggregate(spans, ["document"], secrets=in_order["span"])
-    found = look_up(documents, lists, {"document": _identity(key, text)})
+    found = look_up(documents, lists, document=_identity(key, text))
     return unpack(found, {"secrets": F.coalesce("secrets", F.array())})
 
 
@@ -151,7 +152,7 @@ def mask_secrets(
     # With four bytes to every character, a cut does not have to walk the text from its start.
     original = F.col(ROW)[text]
     masked = _let(F.encode(F.make_valid_utf8(original), "UTF-32"), rejoined)
-    found = look_up(documents, cuts, {"document": _identity(key, text)})
+    found = look_up(documents, cuts, document=_identity(key, text))
     return unpack(found, {text: F.when(F.isnull("rest"), original).otherwise(masked)})
 
 
@@ -258,7 +259,7 @@ def _matches(number: int, part: Part) -> Column:
 
 
 def _identity(key: str, text: str) -> Column:
-    return F.struct(column(key).alias("key"), F.xxhash64(column(text)).alias("text"))
+    return F.struct(column_named(key).alias("key"), F.xxhash64(column_named(text)).alias("text"))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

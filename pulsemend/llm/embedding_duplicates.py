@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsemend.functions.values import column_named
 from pulsemend.llm.arrays import struct_of
 from pulsemend.llm.components import connected_components, smallest_reachable
 from pulsemend.llm.crowds import NO_CROWD, Crowds, find_crowds
-from pulsemend.llm.frames import annotate, column, look_up, unpack
+from pulsemend.llm.frames import annotate, id_of, pack, unpack
 from pulsemend.llm.multi_index import Grid, fit_grid
 from pulsemend.llm.tiles import compare_tiles, deal_tiles
 from pulsemend.llm.vectors import is_usable, matrix_of, on_sphere, unit_rows
@@ -59,8 +60,8 @@ def embedding_duplicates(
     """
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("threshold and recall must be above 0 and at most 1")
-    own_id, values = column(key).cast("bigint"), column(vector)
-    group = F.lit(0) if label is None else column(label)
+    own_id, values = id_of(key), column_named(vector)
+    group = F.lit(0) if label is None else column_named(label)
     halves = [F.hex(F.xxhash64(F.lit(half), group, values)) for half in (1, 2)]
     takes_part = own_id.isNotNull() & group.isNotNull() & is_usable(values)
     fingerprint = F.when(takes_part, F.concat_ws("-", *halves))
@@ -78,14 +79,14 @@ def embedding_duplicates(
     linked = stage(linked.unionByName(_among_copies(usable, distinct)), "linked")
     counts = aggregate(linked, ["fingerprint"], n_links=F.sum("n_links"))
 
-    counted = look_up(rows, counts, {"fingerprint": fingerprint}, id=own_id)
+    counted = attach(pack(rows, id=own_id, fingerprint=fingerprint), counts, ["fingerprint"])
     component = F.coalesce("component", "id")
     outputs = {
         "n_links": F.coalesce("n_links", F.lit(0)),
         "component_id": component,
         "kept": component.eqNullSafe(F.col("id")),
     }
-    return unpack(attach(counted, connected_components(linked), ["id"]), outputs)
+    return unpack(counted.join(connected_components(linked), "id", "left"), outputs)
 
 
 def _fit_index(

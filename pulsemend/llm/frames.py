@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from pulsemend.operators.groups import attach
+from pulsemend.functions.values import column_named
+from pulsemend.operators.groups import Lookup
 
 ROW = "row"
 
@@ -20,14 +21,14 @@ _SLICE_LENGTH = 2 * 1024 * 1024
 _SLICE_ROWS = 2048
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, dots and backticks included."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def id_of(name: str) -> Column:
+    """The column as a 64-bit integer."""
+    return column_named(name).cast("bigint")
 
 
 def text_of(name: str) -> Column:
     """The column as valid UTF-8, with null as the empty text."""
-    return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(column_named(name).cast("string"), F.lit("")))
 
 
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
@@ -43,14 +44,13 @@ def unpack(packed: DataFrame, outputs: Mapping[str, Column]) -> DataFrame:
     return _spread(packed.select(f"{ROW}.*", together.alias(spare)), spare)
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], **working: Column
-) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
     """``pack`` the rows and give each the columns of the row of ``table`` that has its keys.
 
-    Null keys match each other, a row without a match gets nulls, and a key may be hot.
+    The keys should identify a document. Null matches null, and a row without a match gets nulls.
+    A table that is measured to be small is broadcast, so that no text has to move.
     """
-    return attach(pack(rows, **keys, **working), table, list(keys))
+    return Lookup(table, list(keys)).onto_even(pack(rows, **keys))
 
 
 def annotate(

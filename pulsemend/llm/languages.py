@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsemend.functions.values import column_named
 from pulsemend.llm.arrays import ranges, run_starts
-from pulsemend.llm.frames import ROW, annotate, column, pack, slices, text_of
+from pulsemend.llm.frames import ROW, annotate, pack, slices, text_of
 
 UNDETERMINED = "und"
 
@@ -59,8 +60,8 @@ def learn_profiles(
                     yield from _emptied(tallies)
         yield from _emptied(tallies)
 
-    labelled = documents.where(column(language).isNotNull()).select(
-        column(language).cast("string").alias("language"), text_of(text).alias("text")
+    labelled = documents.where(column_named(language).isNotNull()).select(
+        column_named(language).cast("string").alias("language"), text_of(text).alias("text")
     )
     counts = labelled.mapInArrow(count, "language string, gram bigint, n bigint")
     commonest_first = Window.partitionBy("language").orderBy(F.desc("n"), "gram")
@@ -100,7 +101,7 @@ def keep_languages(
     """
     if profiles.isEmpty():
         return documents.where(text_of(text).rlike(r"\p{L}"))
-    judged = identify_languages(pack(documents, text=column(text)), profiles)
+    judged = identify_languages(pack(documents, text=column_named(text)), profiles)
     found = F.col("lang_pred")
     is_wanted = found != UNDETERMINED if languages is None else found.isin(list(languages))
     return judged.where(is_wanted & (F.col("score") >= min_score)).select(f"{ROW}.*")

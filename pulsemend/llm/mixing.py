@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemend.llm.frames import ROW, column, look_up, text_of, unpack
+from pulsemend.functions.values import column_named
+from pulsemend.llm.frames import ROW, look_up, text_of, unpack
 from pulsemend.operators.groups import Lookup
 from pulsemend.operators.ordering import number_rows
 from pulsemend.operators.shaping import aggregate
@@ -116,8 +117,11 @@ def _planned(
 ) -> DataFrame:
     if scale < 0 or max_copies < 1 or block_rows < 8:
         raise ValueError("scale must be at least 0, max_copies 1 and block_rows 8")
-    ticket = F.xxhash64(F.lit(seed), column(key), column(text))
-    unit = {"id": column(key), "source": column(source).cast("string"), "ticket": ticket}
+    unit = {
+        "id": column_named(key),
+        "source": column_named(source).cast("string"),
+        "ticket": F.xxhash64(F.lit(seed), column_named(key), column_named(text)),
+    }
     size = F.regexp_count(text_of(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
     sized = documents.select(*[unit[name].alias(name) for name in _UNIT], size.alias("size"))
     units = stage(aggregate(sized, _UNIT, size=F.max("size"), n_rows=F.count("*")), "sizes")
@@ -132,7 +136,7 @@ def _planned(
 
     settled = _settle(rated, sources.agg(F.max("blocks")).first()[0] or 1, block_rows)
     plan = settled.withColumn("copies", (F.col("certain") + F.col("chance")).cast("int"))
-    return look_up(documents, plan.select(*_UNIT, *_OUTPUTS), unit)
+    return look_up(documents, plan.select(*_UNIT, *_OUTPUTS), **unit)
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:

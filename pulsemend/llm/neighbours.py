@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsemend.functions.values import column_named
 from pulsemend.llm.arrays import offsets, ranges, run_starts, sorted_distinct
-from pulsemend.llm.frames import column
+from pulsemend.llm.frames import id_of
 from pulsemend.llm.tiles import compare_tiles, deal_tiles
 from pulsemend.llm.vectors import is_usable, matrix_of, norms, unit_rows
 
@@ -54,7 +55,7 @@ def nearest_neighbours(
         raise ValueError("k must be positive, and recall above 0 and at most 1")
 
     def seated(table: DataFrame, host: bool) -> DataFrame:
-        own = table.select(column(key).cast("bigint").alias("id"), column(vector).alias("vector"))
+        own = table.select(id_of(key).alias("id"), column_named(vector).alias("vector"))
         usable = own.where(F.isnotnull("id") & is_usable(F.col("vector")))
         return usable.withColumns({"width": F.size("vector"), "host": F.lit(host)})
 

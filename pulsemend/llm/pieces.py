@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from pulsemend.functions.values import column_named
 from pulsemend.llm.arrays import (
     offsets,
     ranges,
@@ -25,7 +26,7 @@ from pulsemend.llm.arrays import (
     strings_from,
     struct_of,
 )
-from pulsemend.llm.frames import annotate, column, text_of
+from pulsemend.llm.frames import annotate, text_of
 
 _SPACE_MARK = "▁"
 _NO_PAIR = np.iinfo(np.int32).max
@@ -57,7 +58,7 @@ def decode(rows: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
     def decoded(lists: pa.Array) -> pa.Array:
         return struct_of(decoded=model.decode(lists))
 
-    return annotate(rows, column(ids), decoded, "decoded string")
+    return annotate(rows, column_named(ids), decoded, "decoded string")
 
 
 def round_trip(documents: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:

@@ -18,7 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemend.llm.frames import column, pack, unpack
+from pulsemend.functions.values import column_named
+from pulsemend.llm.frames import pack, unpack
 from pulsemend.operators.groups import Lookup
 from pulsemend.operators.shaping import aggregate
 from pulsemend.session import LARGE_GROUP_ROWS, checkpointed, limit
@@ -156,7 +157,8 @@ def _identified(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """The packed rows with an ``identity`` that no two of them share, and their number."""
 
     def with_identity(position: Column) -> DataFrame:
-        return pack(rows, identity=F.struct(column(key).alias("key"), position.alias("position")))
+        identity = F.struct(column_named(key).alias("key"), position.alias("position"))
+        return pack(rows, identity=identity)
 
     by_key = with_identity(F.lit(0))
     total, distinct = by_key.agg(F.count("*"), F.count_distinct("identity")).first()

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from pulsemend.llm.arrays import offsets
 from pulsemend.llm.components import LINK, connected_components
-from pulsemend.llm.frames import ROW, annotate, column, look_up, text_of
+from pulsemend.llm.frames import ROW, annotate, id_of, look_up, text_of
 from pulsemend.llm.minhash import SKETCH, Sketcher, bitmaps, estimate
 from pulsemend.llm.tiles import compare_tiles, deal_tiles
-from pulsemend.operators.groups import attach
+from pulsemend.operators.groups import Lookup, attach
 from pulsemend.operators.shaping import aggregate
 from pulsemend.session import stage
 
@@ -55,7 +55,7 @@ def text_duplicates(
     gives no rows. ``documents`` is read twice, so it should be a stored table.
     """
     sketcher = Sketcher(shingle_words, threshold, seed)
-    texts = documents.select(column(key).cast("bigint").alias("id"), text_of(text).alias("text"))
+    texts = documents.select(id_of(key).alias("id"), text_of(text).alias("text"))
     sketches = annotate(texts, F.col("text"), sketcher.sketch, SKETCH).drop("text")
     sketches = stage(sketches, "sketches")
     linkable = sketches.where(F.isnotnull("id") & (F.col("n_shingles") > 0))
@@ -69,12 +69,12 @@ def text_duplicates(
     members = stage(_bucket_members(originals), "buckets")
     exact = Fraction(threshold).limit_denominator()
     linker = _Linker(members, originals, texts, sketcher, exact, tile_rows)
-    joined = stage(connected_components(linker.links(_around_leaders(members))), "components")
+    joined = connected_components(linker.links(_around_leaders(members)))
     further = linker.links(_around_outsiders(members, joined))
     components = connected_components(joined.unionByName(further).unionByName(copies))
 
     component = F.coalesce("component", "id")
-    return attach(sketches.select("id", "n_shingles"), components, ["id"]).select(
+    return sketches.join(components, "id", "left").select(
         F.col("id").alias(key),
         "n_shingles",
         component.alias("component_id"),
@@ -97,7 +97,7 @@ def drop_text_duplicates(
     groups = groups.toDF("id", "n_shingles", "component", "kept").where(F.isnotnull("id"))
     per_id = aggregate(groups, ["id"], kept=F.every("kept"), n_rows=F.count("*"))
     exceptions = stage(per_id.where(~F.col("kept") | (F.col("n_rows") > 1)), "duplicates")
-    judged = look_up(documents, exceptions, {"id": column(key).cast("bigint")})
+    judged = look_up(documents, exceptions, id=id_of(key))
     kept = judged.where(F.isnull("kept")).select(ROW)
     if not exceptions.where("kept").isEmpty():
         least = F.min_by(ROW, F.struct(F.col(ROW)[text]))
@@ -149,10 +149,13 @@ class _Linker:
         threshold: Fraction,
         tile_rows: int,
     ) -> None:
-        wanted = members.select("id").distinct()
-        theirs = sketches.select("id", "n_shingles", "parity").join(wanted, "id", "left_semi")
-        suspects = attach(texts, theirs.distinct(), ["id"], "inner")
-        self._suspects = stage(suspects.distinct(), "suspects")
+        wanted = Lookup(members.select("id").distinct(), ["id"])
+
+        def of_members(rows: DataFrame, purpose: str) -> DataFrame:
+            return stage(wanted.onto_even(rows, "left_semi").distinct(), purpose)
+
+        self._sketches = of_members(sketches.select("id", "n_shingles", "parity"), "odd-sketches")
+        self._texts = of_members(texts, "texts")
         self._screen = partial(_screen, sketcher)
         self._confirm = partial(_confirm, sketcher, threshold)
         self._tile_rows = tile_rows
@@ -164,10 +167,10 @@ class _Linker:
         in common, so that a text travels about once and not once for each band.
         """
         tiled = deal_tiles(stage(seats, "seats"), ["bucket"], self._tile_rows)
-        with_sketches = tiled.join(self._suspects.drop("text"), "id")
+        with_sketches = tiled.join(self._sketches, "id")
         passed = compare_tiles(with_sketches, ["bucket"], self._screen, _SCREENED).distinct()
         tiled = deal_tiles(stage(passed, "screened"), ["home"], self._tile_rows, _rows_of_text())
-        with_texts = tiled.join(self._suspects.drop("n_shingles"), "id")
+        with_texts = tiled.join(self._sketches.drop("n_shingles"), "id").join(self._texts, "id")
         return compare_tiles(with_texts, ["home"], self._confirm, LINK)
 
 
