@@ -100,7 +100,7 @@ class Lookup:
         """Join to rows that are known to have no hot key, without counting them."""
         if not self._by:
             return rows.withColumns(self._constants)
-        table = F.broadcast(self._table) if self._is_small else self._table
+        table = F.broadcast(_in_one_wave(self._table)) if self._is_small else self._table
         return join_groups(rows, table, self._by, how)
 
 
@@ -132,8 +132,13 @@ def _group_name(rows: DataFrame, by: Sequence[str]) -> Column:
     return F.col(by[0]) if is_plain else F.xxhash64(*by)
 
 
+def _in_one_wave(table: DataFrame) -> DataFrame:
+    """A stored table in no more tasks than there are cores, however finely it was shuffled."""
+    return table.coalesce(table.sparkSession.sparkContext.defaultParallelism)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
-    size = table.agg(F.sum(total(map(_bytes_of, table.schema)))).first()[0] or 0
+    size = _in_one_wave(table).agg(F.sum(total(map(_bytes_of, table.schema)))).first()[0] or 0
     return size <= limit(table.sparkSession, BROADCAST_BYTES)
 
 
