@@ -26,17 +26,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     their outer end, so even a component that holds most of the graph stays spread out.
     """
     per_task = limit(links.sparkSession, LARGE_GROUP_ROWS)
-    links = links.select("id", "component").mapInArrow(_stars_per_batch, LINK)
     while True:
-        links = stage(links, "links")
-        tasks = max(1, math.ceil(links.count() / per_task))
-        stars = stage(links.repartition(tasks, "id").mapInArrow(_stars_per_task, LINK), "stars")
+        links = stage(links.select("id", "component"), "links")
+        if (tasks := math.ceil(links.count() / per_task)) <= 1:
+            # So few links need no shuffle, and their stars no test.
+            return stage(links.coalesce(1).mapInArrow(_stars_per_task, LINK), "stars")
+        dealt = links.mapInArrow(_stars_per_batch, LINK).repartition(tasks, "id")
+        stars = stage(dealt.mapInArrow(_stars_per_task, LINK), "stars")
         # They are final once no id points to two centres, and no centre points anywhere.
         ends = stars.unionByName(stars.select(F.col("component").alias("id"), "component"))
         centres = aggregate(ends, ["id"], least=F.min("component"), most=F.max("component"))
         unsettled = stage(centres.where(F.col("least") < F.col("most")), "unsettled")
         if unsettled.isEmpty():
-            return stars.distinct()
+            return stage(stars.distinct(), "stars")
         moves = unsettled.select(F.col("id").alias("component"), "least")
         moved = attach(stars, moves, ["component"])
         links = moved.select("id", F.coalesce("least", "component").alias("component"))
