@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemend.functions.values import column_named
-from pulsemend.llm.frames import ROW, look_up, text_of, unpack
-from pulsemend.operators.groups import Lookup
+from pulsemend.llm.frames import ROW, pack, text_of, unpack
+from pulsemend.operators.groups import Lookup, join_groups
 from pulsemend.operators.ordering import number_rows
 from pulsemend.operators.shaping import aggregate
 from pulsemend.session import stage
@@ -136,7 +136,7 @@ def _planned(
 
     settled = _settle(rated, sources.agg(F.max("blocks")).first()[0] or 1, block_rows)
     plan = settled.withColumn("copies", (F.col("certain") + F.col("chance")).cast("int"))
-    return look_up(documents, plan.select(*_UNIT, *_OUTPUTS), **unit)
+    return join_groups(pack(documents, **unit), plan.select(*_UNIT, *_OUTPUTS), _UNIT)
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
