@@ -26,6 +26,7 @@ from pulsemend.session import temporary_settings
 from pulsemend.sources import services
 from pulsemend.sources.sinks import MicroBatch
 from pulsemend.sources.tables import table_path
+from pulsemend.streaming.dashboard import read_dashboard
 from tests.support import (
     HEADER,
     LINE,
@@ -154,6 +155,13 @@ def test_a_stream_is_appended_through_the_databases_own_streaming_writer(
     assert (document["_id"], document["steps"]) == ("heart:3:0:1", 134)
 
 
+def test_the_command_line_feeds_the_dashboard_from_a_broker(spark, tmp_path):
+    payloads = [json.dumps([RECORD | {"bpm": bpm}]) for bpm in (90, 60)]
+    register_stand_in(spark, services.KAFKA_FORMAT, tmp_path / "kafka", payloads)
+    cli.main(["monitor", "kafka://a.invalid:9092/heart", str(tmp_path / "out")])
+    assert values(read_dashboard(spark, str(tmp_path / "out")), "bpm_max") == [60]
+
+
 def test_a_replayed_batch_adds_no_rehearsed_document(spark, tmp_path):
     folder = services.DocumentFolder(str(tmp_path), ["id"])
     for number in (0, 1, 1):

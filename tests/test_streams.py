@@ -407,6 +407,19 @@ def test_a_revision_moves_a_record_between_cohorts_despite_a_crash(
     assert figures == [("FEMALE", 1, 70), ("MALE", 1, 90)]
 
 
+def test_a_running_dashboard_follows_a_store_that_starts_empty(spark, tmp_path):
+    scene = Scene(spark, tmp_path, "topic_messages")
+    jobs = dashboard.feed_dashboard(scene.stream(), scene.out, every="0 seconds")
+    try:
+        frame(spark, MESSAGE, [message([RECORD])]).write.mode("append").parquet(str(scene.inbox))
+        for job in jobs:
+            job.processAllAvailable()
+    finally:
+        for job in jobs:
+            job.stop()
+    assert values(dashboard.read_dashboard(spark, scene.out), "steps_total") == [134]
+
+
 def test_a_checkpoint_is_required(spark, tmp_path):
     with pytest.raises(ValueError, match="checkpoint"):
         cleaner.clean_per_message(spark, str(tmp_path), str(tmp_path / "store"), "")
