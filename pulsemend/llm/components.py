@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the same two columns, in either order of size. A round gives each task about
     ``spark.pulsemend.largeGroupRows`` links, which it turns into stars, and then moves every link
-    on to the centre that its own centre points to. Paths halve in each round. Links are dealt by
+    on to the centre that its own centre points to. So paths shrink quickly. Links are dealt by
     their outer end, so even a component that holds most of the graph stays spread out.
     """
     per_task = limit(links.sparkSession, LARGE_GROUP_ROWS)

@@ -178,12 +178,10 @@ def _tag_statements(
     """The tokens of each tag, with confidence 1 if they form an expression and 0.5 if not."""
     if not (tags := [found for found in findings if found.label is None]):
         return
-    is_blank = np.frombuffer(blanked + b" ", np.uint8) == 32
-    word_ends = np.flatnonzero(is_blank[1:] & ~is_blank[:-1]) + 1
-    limits = [word_ends[tag.word - 1] for tag in tags[1:]] + [len(text)]
+    is_blank = np.frombuffer(b" " + blanked + b" ", np.uint8) == 32
+    word_starts, word_ends = np.flatnonzero(np.diff(is_blank)).reshape(-1, 2).T
+    limits = [word_starts[tag.word] for tag in tags[1:]] + [len(text)]
     for tag, limit in zip(tags, limits):
-        # A closing bracket may lie between the last word and the next tag.
-        limit = re.compile(rb" *").match(blanked, limit).end()
         tokens = _expression_at(text[word_ends[tag.word + tag.length - 1] : limit])
         try:
             to_postfix(tokens)
