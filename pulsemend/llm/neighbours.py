@@ -88,19 +88,21 @@ class Forest:
         self._ids, self._vectors, self._radius = ids, vectors, norms(vectors).max()
         shape = (vectors.shape[1] + 1, trees * _BITS)
         self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
+        self._rough = (vectors / self._radius).astype(np.float32)
         strings = self._hash(vectors / self._radius)
         self._rows = np.argsort(strings, axis=1).astype(np.int32)
         self._strings = np.sort(strings, axis=1)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> pa.Table:
         """Up to ``k`` rows of ``query_id``, ``neighbour_id`` and ``score`` for each query."""
-        strings = self._hash(unit_rows(queries))
+        units = unit_rows(queries)
+        strings = self._hash(units)
         low = self._places(strings, "left")
-        high, depth = low.copy(), self._longest_prefix(strings, low)
+        high, depth = low.copy(), self._longest_prefix(strings, low, low)
         top_score = norms(queries) * self._radius
         seen = ids[:, None] == self._ids
         best = [(np.empty(0, np.int64), np.empty(0))] * len(ids)
-        kth_score = np.full(len(ids), -np.inf)
+        kth_cosine = np.full(len(ids), -1.0)
 
         active = np.arange(len(ids))
         while len(active):
@@ -109,17 +111,19 @@ class Forest:
             gained = self._rows_in([lower, high[:, active]], [low[:, active], higher])
             low[:, active], high[:, active] = lower, higher
             for query, rows in zip(active, gained):
-                if len(rows := sorted_distinct(rows[~seen[query, rows]])):
-                    seen[query, rows] = True
+                rows = sorted_distinct(rows.compress(~seen[query].take(rows)))
+                seen[query].put(rows, True)
+                if len(rows := self._contenders(rows, units[query], kth_cosine[query])):
                     scores = np.einsum("ij,j->i", self._vectors[rows], queries[query])
                     _, scores = best[query] = _top(k, best[query], (rows, scores))
-                    kth_score[query] = scores[-1] if len(scores) == k else -np.inf
+                    kth_cosine[query] = scores[-1] / top_score[query] if len(scores) == k else -1
 
-            cosine = np.clip(kth_score[active] / top_score[active], -1, 1)
-            same_prefix = (1 - np.arccos(cosine) / np.pi) ** depth[active]
+            # Levels that add no row in any tree count as searched.
+            depth[active] = self._longest_prefix(own, lower, higher)
+            cosine = np.clip(kth_cosine[active], -1, 1)
+            same_prefix = (1 - np.arccos(cosine) / np.pi) ** (depth[active] + 1)
             is_sure = (1 - same_prefix) ** len(self._strings) < 1 - recall
-            active = active[~is_sure & (depth[active] > 0)]
-            depth[active] -= 1
+            active = active[~is_sure & (depth[active] >= 0)]
 
         rows, scores = zip(*best)
         return pa.table(
@@ -130,6 +134,11 @@ class Forest:
             }
         )
 
+    def _contenders(self, rows: np.ndarray, unit: np.ndarray, cosine: float) -> np.ndarray:
+        """The rows that single precision, with all its rounding, cannot put below ``cosine``."""
+        rough = np.einsum("ij,j->i", self._rough.take(rows, axis=0), unit.astype(np.float32))
+        return rows.compress(~(rough < cosine - (len(unit) + 2) * 2.0**-22))
+
     def _hash(self, in_ball: np.ndarray) -> np.ndarray:
         """The string of every vector in every tree, as a matrix with a row per tree."""
         lift = np.sqrt(np.maximum(1 - np.square(in_ball).sum(axis=1), 0))
@@ -141,18 +150,22 @@ class Forest:
     def _places(self, strings: np.ndarray, side: str) -> np.ndarray:
         return np.stack([tree.searchsorted(own, side) for tree, own in zip(self._strings, strings)])
 
-    def _longest_prefix(self, strings: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """How deep each query can descend. A tree's best match lies next to the query's place."""
-        beside = [np.clip(places + step, 0, len(self._ids) - 1) for step in (-1, 0)]
-        differing = [np.take_along_axis(self._strings, at, axis=1) ^ strings for at in beside]
-        return (np.min(differing, axis=(0, 1))[:, None] <= _BEYOND[1:]).sum(axis=1)
+    def _longest_prefix(self, strings: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Each query's longest match outside its ranges, which lies next to one; -1 without any."""
+        longest = np.full(strings.shape[1], -1)
+        for beside in (low - 1, high):
+            at = np.clip(beside, 0, len(self._ids) - 1)
+            differing = np.take_along_axis(self._strings, at, axis=1) ^ strings
+            shared = _BITS - _BEYOND[::-1].searchsorted(differing)
+            longest = np.maximum(longest, np.where(at == beside, shared, -1).max(axis=0))
+        return longest
 
     def _rows_in(self, starts: list[np.ndarray], stops: list[np.ndarray]) -> list[np.ndarray]:
         """For each query, the rows in its ranges of all trees."""
         tree_start = np.arange(len(self._rows))[:, None] * len(self._ids)
         firsts = np.concatenate([start + tree_start for start in starts]).T
         lengths = (np.concatenate(stops) - np.concatenate(starts)).T
-        rows = self._rows.ravel()[ranges(firsts.ravel(), lengths.ravel())]
+        rows = self._rows.take(ranges(firsts.ravel(), lengths.ravel()))
         return np.split(rows, offsets(lengths.sum(axis=1))[1:-1])
 
 
