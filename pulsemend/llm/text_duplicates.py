@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemend.llm.arrays import offsets
+from pulsemend.llm.buckets import bucket_members
 from pulsemend.llm.components import LINK, connected_components
 from pulsemend.llm.frames import ROW, annotate, id_of, look_up, text_of
 from pulsemend.llm.minhash import SKETCH, Sketcher, bitmaps, estimate
 from pulsemend.llm.tiles import compare_tiles, deal_tiles
-from pulsemend.operators.groups import Lookup, attach
+from pulsemend.operators.groups import attach, broadcast_if_small
 from pulsemend.operators.shaping import aggregate
 from pulsemend.session import stage
 
@@ -59,16 +60,12 @@ def text_duplicates(
     sketches = annotate(texts, F.col("text"), sketcher.sketch, SKETCH).drop("text")
     sketches = stage(sketches, "sketches")
     linkable = sketches.where(F.isnotnull("id") & (F.col("n_shingles") > 0))
+    classed = stage(_merge_equal_sets(linkable), "classes")
+    copies = classed.where(F.isnotnull("component")).select("id", "component")
 
-    equal_sets = aggregate(linkable, ["fingerprint"], component=F.min("id"), last=F.max("id"))
-    firsts = equal_sets.where(F.col("component") < F.col("last")).drop("last")
-    classed = attach(linkable, firsts, ["fingerprint"])
-    is_copy = F.coalesce(F.col("component") < F.col("id"), F.lit(False))
-    copies, originals = classed.where(is_copy).select("id", "component"), classed.where(~is_copy)
-
-    members = stage(_bucket_members(originals), "buckets")
+    members = stage(bucket_members(classed, tile_rows), "buckets")
     exact = Fraction(threshold).limit_denominator()
-    linker = _Linker(members, originals, texts, sketcher, exact, tile_rows)
+    linker = _Linker(members, linkable, texts, sketcher, exact, tile_rows)
     joined = connected_components(linker.links(_around_leaders(members)))
     further = linker.links(_around_outsiders(members, joined))
     components = connected_components(joined.unionByName(further).unionByName(copies))
@@ -105,16 +102,16 @@ def drop_text_duplicates(
     return kept.select(f"{ROW}.*")
 
 
-def _bucket_members(originals: DataFrame) -> DataFrame:
-    """Each ``id`` of each ``bucket`` that has several, with the least of them as ``leader``.
-
-    Buckets are renamed after their members, so that bands which agree on them make one bucket.
-    """
-    entries = originals.select("id", F.explode("bands").alias("band"))
-    membership = F.xxhash64(F.sum(F.hash("id").cast("bigint")), F.min("id"), F.max("id"))
-    buckets = aggregate(entries, ["band"], bucket=membership, leader=F.min("id"), last=F.max("id"))
-    shared = buckets.where(F.col("leader") < F.col("last")).drop("last")
-    return attach(entries, shared, ["band"], "inner").drop("band").distinct()
+def _merge_equal_sets(sketches: DataFrame) -> DataFrame:
+    """The first ``id`` of each set keeps its ``bands``; the others name it as ``component``."""
+    equal_sets = aggregate(sketches, ["fingerprint"], first=F.min("id"), last=F.max("id"))
+    firsts = equal_sets.where(F.col("first") < F.col("last")).drop("last")
+    is_copy = F.coalesce(F.col("first") < F.col("id"), F.lit(False))
+    return attach(sketches, firsts, ["fingerprint"]).select(
+        "id",
+        F.when(is_copy, F.col("first")).alias("component"),
+        F.when(~is_copy, F.col("bands")).alias("bands"),
+    )
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
@@ -149,10 +146,11 @@ class _Linker:
         threshold: Fraction,
         tile_rows: int,
     ) -> None:
-        wanted = Lookup(members.select("id").distinct(), ["id"])
+        wanted = broadcast_if_small(stage(members.select("id").distinct(), "members"))
 
         def of_members(rows: DataFrame, purpose: str) -> DataFrame:
-            return stage(wanted.onto_even(rows, "left_semi").distinct(), purpose)
+            # Where this join has to shuffle, repeats are dropped without a second shuffle.
+            return stage(rows.join(wanted, "id", "left_semi").distinct(), purpose)
 
         self._sketches = of_members(sketches.select("id", "n_shingles", "parity"), "odd-sketches")
         self._texts = of_members(texts, "texts")
