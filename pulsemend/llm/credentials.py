@@ -32,6 +32,9 @@ class Part:
     value, and ends the match. A match whose value is shorter than ``min_length`` is dropped. With
     ``needs``, the part is weak: it counts only near a part that has one of those roles, and its
     span is the value alone.
+
+    The last two fields only save time. Every match holds one of the literal ``marks``, if any are
+    given. ``probe`` is a quicker pattern that is found in every text with a match that counts.
     """
 
     kind: str
@@ -39,6 +42,13 @@ class Part:
     pattern: str
     min_length: int = 1
     needs: tuple[str, ...] = ()
+    marks: tuple[str, ...] = ()
+    probe: str | None = None
+
+    def may_be_in(self, text: Column) -> Column:
+        """False only for a text without a match that counts. Marks are found without decoding."""
+        is_found = text.rlike(self.probe or self.pattern)
+        return reduce(or_, map(text.contains, self.marks)) & is_found if self.marks else is_found
 
 
 def _setting(names: str, value: str) -> str:
@@ -46,15 +56,23 @@ def _setting(names: str, value: str) -> str:
     return rf"""[:=](?<=(?<![A-Za-z])(?i:{names})["']?\x20{{0,16}}[:=])\x20*+["']?({value})"""
 
 
-_ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_SIGNS, _URL = (":", "="), ("://",)
+_SECRET_NAME, _ASSIGNED = "(?i:password|passwd|secret|token|api_?key)", "[A-Za-z0-9+/_.=-]"
 _VALUE = r"""[^\s"',;\[<{$*][^\s"',;]*"""
 _IN_URL = r"""[^\s/:@"'<>\[]"""
 _BASE64 = "[A-Za-z0-9+/_-]"
 _MIXED = "".join(f"(?={_BASE64}*{needed})" for needed in ("[0-9]", "[a-z]", "[A-Z]"))
 
 STRONG_PARTS = (
-    Part("assign", SECRET, _ASSIGN + "([A-Za-z0-9+/_.=-]+)", min_length=12),
-    Part("access", IDENTIFIER, "(AKIA[A-Z0-9]{14,})"),
+    Part(
+        "assign",
+        SECRET,
+        rf"""{_SECRET_NAME}["']?\x20*[:=]\x20*["']?({_ASSIGNED}+)""",
+        min_length=12,
+        marks=_SIGNS,
+        probe=rf"""[:=](?<=(?:{_SECRET_NAME}|["'\x20])[:=])\x20*+["']?{_ASSIGNED}{{12}}""",
+    ),
+    Part("access", IDENTIFIER, "(AKIA[A-Z0-9]{14,})", marks=("AKIA",)),
     Part("hex", SECRET, "([0-9a-f]{16,})"),
 )
 WEAK_PARTS = (
@@ -64,6 +82,7 @@ WEAK_PARTS = (
         _setting("password|passwd|passphrase|pass|pwd|secret|token|api_?key", _VALUE),
         min_length=4,
         needs=(IDENTIFIER, ENDPOINT),
+        marks=_SIGNS,
     ),
     Part("key", SECRET, f"(?<!{_BASE64}){_MIXED}({_BASE64}{{24,}}=*)", needs=(IDENTIFIER,)),
     Part("url_password", SECRET, f"://{_IN_URL}*+:({_IN_URL}++)(?=@)", needs=(ENDPOINT,)),
@@ -72,15 +91,19 @@ WEAK_PARTS = (
         IDENTIFIER,
         _setting("user|user_?name|uid|login|(?:user|client|app|key|account)_?s?id", _VALUE),
         needs=(SECRET,),
+        marks=_SIGNS,
     ),
-    Part("url_user", IDENTIFIER, f"://({_IN_URL}++)(?=:{_IN_URL}++@)", needs=(SECRET,)),
+    Part("url_user", IDENTIFIER, f"://({_IN_URL}++)(?=:{_IN_URL}++@)", needs=(SECRET,), marks=_URL),
     Part(
         "host",
         ENDPOINT,
         _setting("host|hostname|server|endpoint", r"[\w.-]++(?!://)(?::\d+)?"),
         needs=(SECRET,),
+        marks=_SIGNS,
+    ),
+    Part(
+        "url_host", ENDPOINT, r"://(?:[^\s/@]*+@)?([\w.-]*\w(?::\d+)?)", needs=(SECRET,), marks=_URL
     ),
-    Part("url_host", ENDPOINT, r"://(?:[^\s/@]*+@)?([\w.-]*\w(?::\d+)?)", needs=(SECRET,)),
 )
 PARTS = STRONG_PARTS + WEAK_PARTS
 
@@ -186,12 +209,13 @@ def _reported_spans(
 
 def _candidates(documents: DataFrame, key: str, text: str, parts: Sequence[Part]) -> DataFrame:
     """Every match that is long enough, with its position and the number of its scope."""
-    texts = documents.select(_identity(key, text).alias("document"), text_of(text).alias("text"))
+    # Tested on the stored text, or Spark would repeat the check of its encoding for every pattern.
+    suspects = documents.where(_may_hold_secret(column_named(text).cast("string"), parts))
+    texts = suspects.select(_identity(key, text).alias("document"), text_of(text).alias("text"))
     rules = [*parts, _SCOPE_END]
     matches = F.concat(*[_matches(number, rule) for number, rule in enumerate(rules)])
     steps = (
-        texts.where(_may_hold_secret(parts))
-        .select("document", matches.alias("matches"))
+        texts.select("document", matches.alias("matches"))
         .dropDuplicates(["document"])
         .select("document", F.inline("matches"))
     )
@@ -225,11 +249,11 @@ def _candidates(documents: DataFrame, key: str, text: str, parts: Sequence[Part]
     )
 
 
-def _may_hold_secret(parts: Sequence[Part]) -> Column:
+def _may_hold_secret(text: Column, parts: Sequence[Part]) -> Column:
     """A quick test that spares most texts the full search: a strong match, or two that may link."""
 
     def any_match(chosen: list[Part]) -> Column:
-        return reduce(or_, [F.col("text").rlike(part.pattern) for part in chosen], F.lit(False))
+        return reduce(or_, [part.may_be_in(text) for part in chosen], F.lit(False))
 
     weak = [part for part in parts if part.needs]
     # Weak secrets are the costliest to look for, and as a rule they need a part of another role.

@@ -2,8 +2,12 @@
 
 import random
 import re
+from dataclasses import replace
+from itertools import product
 
-from pulsemend.llm.credentials import find_secrets, mask_secrets
+from pyspark.sql import functions as F
+
+from pulsemend.llm.credentials import PARTS, find_secrets, mask_secrets
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -51,6 +55,21 @@ def test_strong_spans_equal_plain_matching(spark):
         assert found == [(start, kind, end) for start, _, kind, end in expected]
 
 
+def test_marks_and_probes_change_no_result(spark):
+    names, signs = ["myToken", "API_KEY", "apikey", "passwd", "pwd", "note"], [":", "="]
+    values = ["g" * 11, "g" * 12, "tiger1 user=scott", "tiger1 host=db"]
+    settings = product(names, ["", '"', "'" + " " * 40], signs, ["", " '", "\t"], values)
+    texts = [*map("".join, settings), ACCESS, HEX, "x://scott:tiger1@db", *jumbled_texts()[:-1]]
+    unaided = [replace(part, marks=(), probe="^") for part in PARTS]
+    assert reported(spark, texts) == reported(spark, texts, parts=unaided)
+
+
+def test_a_secret_is_found_amid_bytes_that_are_not_utf8(spark):
+    rows = table(spark, [(0, b"\xff\xe2 " + ACCESS.encode() + b"\xc3")], "doc_id int, text binary")
+    [span] = find_secrets(rows.withColumn("text", F.col("text").cast("string"))).first().secrets
+    assert (span.kind, span.start, span.end) == ("access", 3, 3 + len(ACCESS))
+
+
 def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
     cases = {
         f"see {KEY} here": [],
