@@ -87,10 +87,12 @@ def token_digests(spark: SparkSession, data_dir: str, model_path: str | None = N
 def with_token_digests(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     """``round_trip`` plus the digest columns, by default with the model in ``$TOKENIZER_DIR``."""
     model = load_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], STANDARD_MODEL))
+    # JSON lists the ids between its brackets without first making a string of each.
+    listed = F.to_json("ids").cast("binary")
     return round_trip(documents, model).withColumns(
         {
             "n_tokens": F.size("ids").cast("bigint"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+            "ids_sha256": F.sha2(F.substring(listed, 2, F.length(listed) - 2), 256),
             "decoded_sha256": F.sha2("decoded", 256),
         }
     )
