Slot repair: read each micro-batch once

Symptom: stream_slot_rerepair read every micro-batch from its source twice.
Evidence: On 1.6 million readings, three scans totalling 1,600,000 rows did nothing but list the hours just written to the raw table.
Fix: Note those hours with an Observation while the raw rows are written; replace_partitions can now take rows that are already clustered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1029 -> 1107 s, shuffle 3.57 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 336 MB; at 6 GB of input CPU 3251 -> 3397 s, shuffle 20.78 -> 21.50 GB, spill 0.00 -> 0.00 GB, read 23.17 -> 13.05 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 772 MB; with hot keys, at 1 GB of input CPU 1045 -> 1098 s, shuffle 3.44 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 302 MB.

@@ -64,14 +64,20 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    sort_by: Sequence[str] = (),
+    *,
+    clustered: bool = False,
 ) -> None:
     """Replace the partitions that occur in ``rows`` and leave all others as they are.
 
     Each file is put in order of ``sort_by``, so that a filter on it can skip most of the file.
+    Rows that are already ``clustered`` by partition are written where they are, without a shuffle.
     """
-    writer = _writer(rows, partition_by, sort_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    writer = _writer(rows, partition_by, sort_by, clustered=clustered)
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
 def empty_partition(spark: SparkSession, path: str, schema: StructType, **key: object) -> None:
@@ -224,13 +230,17 @@ def _read_existing(
 
 
 def _writer(
-    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    sort_by: Sequence[str] = (),
+    *,
+    clustered: bool = False,
 ) -> DataFrameWriter:
     if not partition_by:
         return rows.write
     # Rebalancing gives a small partition one file and splits a huge one over many tasks.
-    dealt = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-    return dealt.write.partitionBy(*partition_by)
+    dealt = rows if clustered else rows.hint("rebalance", *partition_by)
+    return dealt.sortWithinPartitions(*partition_by, *sort_by).write.partitionBy(*partition_by)
 
 
 def _as_struct(schema: StructType | str) -> StructType:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,9 +56,7 @@ def keep_slots_repaired(
 
     def repair_touched_slots(rows: DataFrame, batch: MicroBatch) -> None:
         spark, arrivals = rows.sparkSession, rows.withColumn("folder", table.partition)
-        place = {"day": day_partition("time"), "micro_batch": F.lit(str(batch))}
-        replace_partitions(arrivals.withColumns(place), raw, list(place), sort_by=["folder"])
-        touched = dict(rows.select(table.partition, place["day"]).distinct().collect())
+        touched = _add_to_raw(arrivals, raw, batch)
         nearby = read_partitions(spark, raw, arrivals.schema, "day", sorted(set(touched.values())))
         whole_slots = nearby.where(F.col("folder").isin(list(touched))).drop("folder")
         with temporary_settings(spark, _ON_ALL_CORES):
@@ -92,3 +90,13 @@ def repair_from_baseline(
     matched = rows.join(statistics, hour_of_day("hour") == F.col("hour_of_day"), "left")
     repaired = apply_statistics(matched, rows.columns).fillna(0.0, list(MEASURES))
     return start(appending(repaired, table), checkpoint, every)
+
+
+def _add_to_raw(arrivals: DataFrame, raw: str, batch: MicroBatch) -> dict[str, str]:
+    """Store a micro-batch, and return the day of each folder in it, as noted on the way."""
+    place = {"day": day_partition("time"), "micro_batch": F.lit(str(batch))}
+    seen, folders = Observation(), F.collect_set(F.struct("folder", "day")).alias("folders")
+    # Observed after the shuffle: Spark drops an empty one from the plan with all that precedes it.
+    by_day = arrivals.withColumns(place).hint("rebalance", *place).observe(seen, folders)
+    replace_partitions(by_day, raw, list(place), sort_by=["folder"], clustered=True)
+    return dict(seen.get["folders"])

@@ -190,6 +190,19 @@ def test_a_late_reading_rewrites_only_its_own_hour(spark, tmp_path):
     assert values(clean, "bpm", order="reading_id") == [60, 75, 70, 90]
 
 
+def test_repairing_slots_reads_each_delivery_once(spark, tmp_path):
+    scene = Scene(spark, tmp_path, "batch_readings")
+    scene.deliver([])
+    scene.deliver([reading(1, bpm=60.0), reading(time=None, bpm=None)])
+    scene.deliver([reading(1, id=None, bpm=None), *[reading(time=None, reading_id=9000)] * 2])
+    job = repair.keep_slots_repaired(scene.stream(), scene.side, scene.out, scene.checkpoint)
+    job.awaitTermination()
+
+    assert [progress.numInputRows for progress in job.recentProgress] == [0, 2, 3]
+    clean = repair.slot_table(scene.out).read(spark)
+    assert values(clean, "bpm", order="reading_id") == [60, 70, 60, 70, 70]
+
+
 def test_appending_again_adds_only_what_is_new(spark, awkward_dir, tmp_path):
     scene = Scene(spark, tmp_path, "topic_messages")
     for part in [*shuffled_thirds(awkward_dir, "topic_messages"), None]:
