Trailing outliers: shuffle an ordinary subject's readings once

Symptom: trailing_bpm_outliers shuffled 109 MB for a 50 MB table.
Evidence: Aggregating by subject and time left 1.25 million wider rows of 1.6 million readings (62 MB), which were shuffled again by subject for the window (47 MB).
Fix: Count subjects first. Those that fit in a task are shuffled once as id, time and value, and all windows share one sort; large ones are still aggregated before they move.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 305 -> 267 s, shuffle 1.10 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.53 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 1271 -> 1021 s, shuffle 11.17 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 4.14 GB, longest task 12 -> 26 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 278 -> 271 s, shuffle 0.92 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.53 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -1,7 +1,7 @@
 """A subject's readings as a time series.
 
-Each operator first reduces the readings to one row per subject and hour. Its window is then as long
-as the calendar at most, even for an id that thousands of devices share.
+The readings of an id that thousands of devices share are reduced to one row per hour before they
+meet in a task, so its window is as long as the calendar at most.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pulsemend.functions.clock import (
     start_of_hour,
 )
 from pulsemend.functions.values import finite
-from pulsemend.operators.groups import attach
+from pulsemend.operators.groups import attach, by_group_size
 from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import MIN_SIGMA_VALUES, NEGLIGIBLE
 
@@ -58,27 +58,45 @@ def trailing_outliers(
 
     Adds ``n_baseline``, ``baseline_mean`` and ``baseline_stddev``. Only the few hours whose lowest
     or highest value is out of bounds are joined back to the readings.
+
+    Most subjects have about one reading an hour, which aggregating only makes wider. Those that
+    fit in a task are therefore shuffled once, as they are, and only large ones are reduced first.
     """
-    known = timed_values(readings, measure)
-    slots = aggregate(
-        known,
-        ["id", "time"],
-        n=F.count("*"),
-        mean=F.avg(measure),
-        variance=F.var_pop(measure),
-        lowest=F.min(measure),
-        highest=F.max(measure),
-    )
+    figures = {
+        "n": F.count("*"),
+        "mean": F.avg(measure),
+        "variance": F.var_pop(measure),
+        "lowest": F.min(measure),
+        "highest": F.max(measure),
+    }
+    clock = epoch_microseconds("time")
 
     def is_outlier(value: str) -> Column:
         allowed = factor * F.col("baseline_stddev") + NEGLIGIBLE
         return F.abs(F.col(value) - F.col("baseline_mean")) > allowed
 
-    suspects = (
-        _with_trailing_moments(slots, trailing_hours)
-        .where((F.col("n_baseline") >= min_values) & (is_outlier("lowest") | is_outlier("highest")))
-        .select("id", "time", "n_baseline", "baseline_mean", "baseline_stddev")
-    )
+    def suspects_among(slots: DataFrame) -> DataFrame:
+        return (
+            _with_trailing_moments(slots, trailing_hours)
+            .where(F.col("n_baseline") >= min_values)
+            .where(is_outlier("lowest") | is_outlier("highest"))
+            .select("id", "time", "n_baseline", "baseline_mean", "baseline_stddev")
+        )
+
+    def small(part: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("id").orderBy("clock")
+        slot = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+        own = {name: figure.over(slot) for name, figure in figures.items()}
+        opens = ~F.lag("time").over(in_order).eqNullSafe(F.col("time"))
+        gathered = timed_values(part, measure).repartition("id").withColumn("clock", clock)
+        return suspects_among(gathered.withColumns(own | {"opens": opens}).where("opens"))
+
+    def large(part: DataFrame) -> DataFrame:
+        slots = aggregate(timed_values(part, measure), ["id", "time"], **figures)
+        return suspects_among(slots.withColumn("clock", clock))
+
+    suspects = by_group_size(readings, ["id"], small, large)
+    known = timed_values(readings, measure)
     return attach(known, suspects, ["id", "time"], "inner").where(is_outlier(measure))
 
 
@@ -100,12 +118,15 @@ def merge_periods(
 
 
 def _with_trailing_moments(slots: DataFrame, trailing_hours: int) -> DataFrame:
-    """Pool the moments of the slots from ``trailing_hours`` before each one up to it, excluded."""
-    subject = Window.partitionBy("id")
-    trailing = subject.orderBy("clock").rangeBetween(-trailing_hours * HOUR_SECONDS * 1_000_000, -1)
+    """Pool the moments of the slots from ``trailing_hours`` before each one up to it, excluded.
+
+    All windows are ordered by ``clock``, the time in microseconds, so that they share one sort.
+    """
+    in_order = Window.partitionBy("id").orderBy("clock")
+    subject = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    trailing = in_order.rangeBetween(-trailing_hours * HOUR_SECONDS * 1_000_000, -1)
     # Squares are taken around the subject's median, where they lose no precision.
-    median = F.percentile_approx("mean", 0.5, 100).over(subject)
-    centred = slots.withColumns({"clock": epoch_microseconds("time"), "centre": median})
+    centred = slots.withColumn("centre", F.percentile_approx("mean", 0.5, 100).over(subject))
     n, offset = F.col("n"), F.col("mean") - F.col("centre")
     sums = centred.withColumns(
         {

@@ -16,7 +16,7 @@ from pulsemend.session import LARGE_GROUP_ROWS, temporary_settings
 from pulsemend.sources.files import write_table
 from pulsemend.sources.tables import read_table
 from pulsemend.streaming import cleaner
-from tests.support import plan_of
+from tests.support import plan_of, reading, write_tables
 
 
 @pytest.fixture
@@ -37,6 +37,23 @@ def meter(spark):
     return n_read, lambda rows: rows.where(count.asNondeterministic()("id"))
 
 
+@pytest.fixture
+def rows_shuffled(spark):
+    """A function that gives the number of rows shuffled since the test began."""
+    context = spark.sparkContext
+
+    def by_stage():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        store, jvm = context._jsc.sc().statusStore(), context._jvm
+        no_quantiles = context._gateway.new_array(jvm.double, 0)
+        stages = store.stageList(None, False, False, no_quantiles, None)
+        stages = jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+        return {stage.stageId(): stage.shuffleWriteRecords() for stage in stages}
+
+    earlier = by_stage()
+    return lambda: sum(n for stage, n in by_stage().items() if stage not in earlier)
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
@@ -72,6 +89,17 @@ def test_no_task_gets_all_readings_of_a_hot_subject(spark, table):
     assert filled[filled.id == "loan"].task.value_counts(normalize=True).max() < 0.4
 
 
+def test_trailing_baselines_shuffle_ordinary_readings_once_and_a_hot_subject_by_hour(
+    spark, tmp_path, rows_shuffled
+):
+    ordinary = [reading(hour, id=name) for name in ("ann", "bob") for hour in range(200)]
+    hot = [reading(hour, id="loan") for hour in range(5)] * 100
+    data_dir = write_tables(tmp_path, batch_readings=ordinary + hot)
+    with temporary_settings(spark, {LARGE_GROUP_ROWS: 200}):
+        repair_plans.trailing_bpm_outliers(spark, data_dir).collect()
+    assert 0 < rows_shuffled() < 1.1 * len(ordinary)
+
+
 def test_the_log_is_audited_without_reading_payloads(spark, awkward_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         assert "value:binary" not in plan_of(ingest.offset_gaps(spark, awkward_dir))

@@ -1,5 +1,7 @@
 """The edges of a subject's time series."""
 
+import math
+
 import pytest
 
 from pulsemend.operators.series import interpolate_hourly, trailing_outliers
@@ -27,3 +29,12 @@ def test_a_stuck_sensor_has_no_deviation_at_all(spark):
     usual = [(hour, 60.7) for hour in range(200, 300)]
     flagged = trailing_outliers(series(spark, stuck + usual))
     assert values(flagged, "time", "n_baseline", "baseline_stddev") == [(at(40), 40, 0)]
+
+
+def test_repeats_count_and_readings_without_an_id_share_a_baseline(spark, either_path):
+    usual = [reading(hour, id=None, bpm=bpm) for hour in (0, 0.5, 1) for bpm in (59.0, 61.0)] * 2
+    unusable = [reading(1, id=None, bpm=bpm) for bpm in (None, math.nan, math.inf)]
+    spikes = [reading(2, id=None, bpm=200.0, reading_id=99)] * 2
+    others = [reading(2, id=None, bpm=60.0), reading(id=None, time=None), reading(2, bpm=200.0)]
+    flagged = trailing_outliers(frame(spark, "batch_readings", usual + unusable + spikes + others))
+    assert values(flagged, "reading_id", "n_baseline", "baseline_mean") == [(99, 12, 60)] * 2
