Wear sessions: reduce readings to periods before they are merged

Symptom: stream_wear_sessions shuffled 91 MB for a 50 MB table.
Evidence: Aggregating by subject and hour left 1.4 million rows of 1.6 million readings (44 MB), which were shuffled again by subject and day (41 MB).
Fix: Aggregate two-hour spans, which cannot hold a silence, four to a row, and join them into periods in the same stage. Only those periods are merged into the table.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 331 -> 310 s, shuffle 1.09 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 374 -> 147 MB; at 6 GB of input CPU 908 -> 703 s, shuffle 6.89 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 407 -> 436 MB; with hot keys, at 1 GB of input CPU 295 -> 324 s, shuffle 0.94 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 341 -> 156 MB.

@@ -1,12 +1,13 @@
 """Periods that late readings can extend or join: wear sessions and heart-rate alerts.
 
 Spark's session windows need a watermark to emit anything, and would drop what comes later. Here a
-micro-batch is reduced to one period per subject and hour, and those are merged into a table of
-periods. Old readings are never read again.
+micro-batch is reduced to periods of its own, and those are merged into a table of periods. Old
+readings are never read again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,9 +18,9 @@ from pulsemend.functions.clock import HOUR_SECONDS, seconds_between, start_of_ho
 from pulsemend.functions.values import finite
 from pulsemend.operators.groups import broadcast_if_small
 from pulsemend.operators.series import merge_periods, timed_values
-from pulsemend.operators.shaping import aggregate
+from pulsemend.operators.shaping import aggregate, aggregate_per_measure
 from pulsemend.rules import MIN_SIGMA_VALUES, STANDARD_RULES, CleaningRules
-from pulsemend.session import checkpointed, stage
+from pulsemend.session import checkpointed, stage, temporary_settings
 from pulsemend.sources.files import KeyedTable, day_partition
 from pulsemend.sources.sinks import MicroBatch
 from pulsemend.streaming.runner import for_each_batch
@@ -27,6 +28,8 @@ from pulsemend.streaming.runner import for_each_batch
 MAX_SILENCE_HOURS = 2
 
 _PERIOD = "id string, first_time timestamp_ntz, last_time timestamp_ntz"
+# Longer blocks shuffle fewer rows, but waste memory in a task that has few readings for each.
+_SPANS_PER_BLOCK = 4
 
 
 def track_wear_sessions(
@@ -51,15 +54,9 @@ def track_wear_sessions(
             )
             return _sessions(periods, subject_day).withColumn("merged_batch", F.lit(str(batch)))
 
-        worn_hours = aggregate(
-            rows,
-            ["id", start_of_hour("time").alias("hour")],
-            first_time=F.min("time"),
-            last_time=F.max("time"),
-            n_rows=F.count("*"),
-            steps_total=F.sum("steps"),
-        )
-        table.merge(worn_hours.drop("hour"), extend)
+        with temporary_settings(rows.sparkSession, _in_small_tasks(rows.sparkSession)):
+            worn = checkpointed(_worn_periods(rows))
+        table.merge(worn, extend)
 
     timed = readings.where(F.isnotnull("time")).select("id", "time", "steps")
     return for_each_batch(timed, add, checkpoint, every)
@@ -127,6 +124,43 @@ def read_bpm_alerts(spark: SparkSession, path: str, min_hours: int = 2) -> DataF
     )
 
 
+def _worn_periods(readings: DataFrame) -> DataFrame:
+    """The sessions among these readings alone, cut into blocks of a few hours within a day.
+
+    A span of ``MAX_SILENCE_HOURS`` is too short to hold a silence, so only its bounds and totals
+    count. A block's spans are aggregated side by side, and each task so shuffles one row per
+    subject and block, however many readings it has for them.
+    """
+    span_of_day = F.floor(F.hour("time") / MAX_SILENCE_HOURS)
+    placed = readings.withColumns(
+        {
+            "day": F.col("time").cast("date"),
+            "block": F.floor(span_of_day / _SPANS_PER_BLOCK),
+            "span": span_of_day % _SPANS_PER_BLOCK,
+        }
+    )
+    subject_block, figures = ["id", "day", "block"], {}
+    for span in range(_SPANS_PER_BLOCK):
+        inside = F.col("span") == span
+        figures[f"span{span}"] = {
+            "first_time": F.min(F.when(inside, F.col("time"))),
+            "last_time": F.max(F.when(inside, F.col("time"))),
+            "n_rows": F.count_if(inside),
+            "steps_total": F.sum(F.when(inside, F.col("steps"))),
+        }
+    spans = aggregate_per_measure(placed, subject_block, figures).where(F.col("n_rows") > 0)
+    return _sessions(spans, subject_block).drop("day", "block")
+
+
+def _in_small_tasks(spark: SparkSession) -> dict[str, object]:
+    """Settings for shuffling blocks, which take more memory when unpacked than Spark can see."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": 2 * usual,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    }
+
+
 def _sessions(periods: DataFrame, by: Sequence[str]) -> DataFrame:
     totals = {"n_rows": F.sum("n_rows"), "steps_total": F.sum("steps_total")}
     return merge_periods(periods, by, MAX_SILENCE_HOURS, **totals)

@@ -10,7 +10,7 @@ from pulsemend.operators.conform import conform, mark_gaps
 from pulsemend.operators.labels import fill_from_subject
 from pulsemend.operators.messages import unpack
 from pulsemend.operators.repair import repair, repair_bounded_groups
-from pulsemend.plans import cleaning, history, ingest
+from pulsemend.plans import cleaning, history, ingest, monitoring
 from pulsemend.plans import repair as repair_plans
 from pulsemend.session import LARGE_GROUP_ROWS, temporary_settings
 from pulsemend.sources.files import write_table
@@ -100,6 +100,17 @@ def test_trailing_baselines_shuffle_ordinary_readings_once_and_a_hot_subject_by_
     assert 0 < rows_shuffled() < 1.1 * len(ordinary)
 
 
+@pytest.mark.parametrize("devices", [1, 50])
+def test_continuous_wear_shuffles_fewer_rows_than_it_has_hours(
+    spark, tmp_path, rows_shuffled, devices
+):
+    worn = [reading(hour) for hour in range(96)]
+    data_dir = write_tables(tmp_path, batch_readings=worn * devices)
+    (session,) = monitoring.stream_wear_sessions(spark, data_dir).collect()
+    assert session.n_rows == len(worn) * devices
+    assert 0 < rows_shuffled() < len(worn) / 2
+
+
 def test_the_log_is_audited_without_reading_payloads(spark, awkward_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         assert "value:binary" not in plan_of(ingest.offset_gaps(spark, awkward_dir))

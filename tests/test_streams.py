@@ -174,6 +174,19 @@ def test_a_late_reading_joins_two_sessions_across_midnight(spark, tmp_path):
     assert sessions_after(23) == [(at(20), at(25), 4)]
 
 
+def test_sessions_end_at_exact_times_and_keep_repeats_and_missing_values(spark, tmp_path):
+    scene = Scene(spark, tmp_path, "batch_readings")
+    without_steps = [reading(hour, id=None, steps=None) for hour in (0.5, 2.5)]
+    with_steps = [reading(hour, id=None, steps=1) for hour in (4.501, 6.501, 7.999, 9.999, 9.999)]
+    scene.deliver([*without_steps, *with_steps, reading(id=None, time=None), reading(3)])
+    periods.track_wear_sessions(scene.stream(), scene.out, scene.checkpoint).awaitTermination()
+    assert values(periods.read_wear_sessions(spark, scene.out)) == [
+        (None, at(0.5), at(2.5), 2, None),
+        (None, at(4.501), at(9.999), 5, 5),
+        ("ann", at(3), at(3), 1, 134),
+    ]
+
+
 def test_a_late_reading_rewrites_only_its_own_hour(spark, tmp_path):
     scene = Scene(spark, tmp_path, "batch_readings")
 
