Slot repair: repair a big batch of small slots in one pass

Symptom: stream_slot_rerepair scanned the touched slots four more times after counting them, once they held over a million rows.
Evidence: That route exists to save a shuffle, but the writer then shuffled all its rows anyway (72 MB), after four scans of 1,085,638 rows.
Fix: If no slot is oversized, repair such a batch in the shuffle and sort that gather it for writing. Smaller batches and oversized slots keep their routes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1029 -> 1107 s, shuffle 3.57 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 336 MB; at 6 GB of input CPU 3251 -> 3397 s, shuffle 20.78 -> 21.50 GB, spill 0.00 -> 0.00 GB, read 23.17 -> 13.05 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 772 MB; with hot keys, at 1 GB of input CPU 1045 -> 1098 s, shuffle 3.44 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 302 MB.

@@ -25,15 +25,16 @@ def by_group_size(
     large: Transform,
     large_saves_shuffle: bool = False,
     large_rereads: bool = False,
+    even: Transform | None = None,
 ) -> DataFrame:
     """Apply ``small`` to the groups that fit in one task and ``large`` to the others.
 
     Both must compute the same thing. ``small`` may bring a group together, as a window does, since
     it never sees one above ``spark.pulsemend.largeGroupRows``. ``large`` must keep groups spread
     out and be right for any size, as it gets all rows if large groups are the rule or ``by`` is
-    empty. With ``large_saves_shuffle`` it also gets all rows of a big table with few groups. With
-    ``large_rereads``, large groups that are picked out of a table are first copied, so that each
-    further pass reads them alone.
+    empty. With ``large_saves_shuffle`` it also gets all rows of a big table with few groups, unless
+    none of them is large and ``even`` is given to take such a table. With ``large_rereads``, large
+    groups that are picked out of a table are first copied, so that further passes read them alone.
 
     The sizes cost one pre-aggregated pass over the key columns, which runs at once.
     """
@@ -49,7 +50,7 @@ def by_group_size(
     oversized = [entry.group.name for entry in found if entry.group is not None]
     n_groups, n_rows = (sum(entry[name] for entry in found) for name in ("n_groups", "n_rows"))
     if large_saves_shuffle and n_groups <= _FEW_GROUPS and n_rows > 4 * max_rows:
-        return large(rows)
+        return even(rows) if even and not oversized else large(rows)
     if not oversized:
         return small(rows)
     if len(oversized) == n_groups or len(oversized) > _FEW_GROUPS:

@@ -33,29 +33,57 @@ _SPREADS = {f"{name}_{part}" for name in MEASURES for part in (*QUARTILES, "mean
 
 
 def repair(
-    rows: DataFrame, by: Sequence[str] = (), rules: CleaningRules = STANDARD_RULES
+    rows: DataFrame,
+    by: Sequence[str] = (),
+    rules: CleaningRules = STANDARD_RULES,
+    *,
+    folder: Column | None = None,
 ) -> DataFrame:
     """Cap outliers, then fill measures with their capped means and labels with modes or a draw.
 
     ``rows`` needs at least one measure. Whichever measures and labels it has are repaired, and
     other columns pass through. Small groups are shuffled once and repaired in a window. The rows
     of large groups never move: their statistics are aggregated and sent to them.
+
+    ``folder`` tells from the keys where a group is to be stored. It is added as a column of that
+    name, and the rows come clustered, ready to be written. As they must then move anyway, a big
+    table of small groups is repaired in that same shuffle rather than in further passes.
     """
 
+    def small(part: DataFrame) -> DataFrame:
+        return repair_bounded_groups(part, by, rules)
+
     def large(part: DataFrame) -> DataFrame:
         return repair_with(part, repair_statistics(part, by, rules, all_large=True), by, rules)
 
-    return _routed(rows, by, rules, lambda part: repair_bounded_groups(part, by, rules), large)
+    if folder is None:
+        return _routed(rows, by, rules, small, large)
+
+    def then_clustered(route: Transform) -> Transform:
+        return lambda part: route(part).withColumn("folder", folder).hint("rebalance", "folder")
+
+    def in_one_shuffle(part: DataFrame) -> DataFrame:
+        # Unlike rebalancing, this cannot split a partition, so few groups should hash to each.
+        partitions = 4 * int(part.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        clustered = part.repartition(partitions, *by).withColumn("folder", folder)
+        return repair_bounded_groups(clustered, by, rules, within=["folder"])
+
+    return _routed(rows, by, rules, then_clustered(small), then_clustered(large), in_one_shuffle)
 
 
 def repair_bounded_groups(
-    rows: DataFrame, by: Sequence[str], rules: CleaningRules = STANDARD_RULES
+    rows: DataFrame,
+    by: Sequence[str],
+    rules: CleaningRules = STANDARD_RULES,
+    *,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """``repair`` in a single pass, for groups that are small by nature, such as one message.
 
-    Quartiles are always exact here.
+    Quartiles are always exact here. ``within`` names columns that are constant in each group. They
+    change no value, but each task's rows come out sorted by them, which saves a writer its sort.
     """
-    return apply_statistics(_windowed(_prepared(rows, rules), by, rules), rows.columns)
+    return apply_statistics(_windowed(_prepared(rows, rules), by, rules, within), rows.columns)
 
 
 def repair_statistics(
@@ -199,12 +227,19 @@ def sigma_fences(measures: Sequence[str], rules: CleaningRules) -> dict[str, Col
 
 
 def _routed(
-    rows: DataFrame, by: Sequence[str], rules: CleaningRules, small: Transform, large: Transform
+    rows: DataFrame,
+    by: Sequence[str],
+    rules: CleaningRules,
+    small: Transform,
+    large: Transform,
+    even: Transform | None = None,
 ) -> DataFrame:
     """Split the work by group size only where both paths give the same values."""
     if not rules.exact_quartiles:
         return large(rows)
-    return by_group_size(rows, by, small, large, large_saves_shuffle=True, large_rereads=True)
+    return by_group_size(
+        rows, by, small, large, large_saves_shuffle=True, large_rereads=True, even=even
+    )
 
 
 def _fills(
@@ -231,10 +266,12 @@ def _prepared(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     return mark_gaps(rows, rules)
 
 
-def _windowed(rows: DataFrame, by: Sequence[str], rules: CleaningRules) -> DataFrame:
+def _windowed(
+    rows: DataFrame, by: Sequence[str], rules: CleaningRules, within: Sequence[str]
+) -> DataFrame:
     """Fences and fills as columns of every row, from two windows that share one shuffle."""
     skewed, normal = _present(rows, rules.iqr_measures), _present(rows, rules.sigma_measures)
-    group = Window.partitionBy(*by)
+    group = Window.partitionBy(*within, *by)
     first = {name: moment.over(group) for name, moment in mean_and_deviation(normal).items()}
     for label in _present(rows, LABELS):
         first[f"{label}_fill"] = _window_label_fill(label, by, group, rules)

@@ -167,9 +167,13 @@ class KeyedTable:
 
         self.merge(changes, swap)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they belong in."""
-        replace_partitions(self._placed(rows), self.path, [_PART])
+    def overwrite_partitions(self, rows: DataFrame, clustered_by: str | None = None) -> None:
+        """Make ``rows`` the whole content of the partitions that they belong in.
+
+        Rows that come ``clustered_by`` a column with their partition's name are not shuffled again.
+        """
+        placed = self._placed(rows, clustered_by)
+        replace_partitions(placed, self.path, [_PART], clustered=clustered_by is not None)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -197,8 +201,9 @@ class KeyedTable:
                     f"its rows are in {staged}"
                 )
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*_as_struct(self.schema).names, self.partition.alias(_PART))
+    def _placed(self, rows: DataFrame, column: str | None = None) -> DataFrame:
+        partition = self.partition if column is None else F.col(column)
+        return rows.select(*_as_struct(self.schema).names, partition.alias(_PART))
 
 
 def _existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:

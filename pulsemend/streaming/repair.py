@@ -60,7 +60,8 @@ def keep_slots_repaired(
         nearby = read_partitions(spark, raw, arrivals.schema, "day", sorted(set(touched.values())))
         whole_slots = nearby.where(F.col("folder").isin(list(touched))).drop("folder")
         with temporary_settings(spark, _ON_ALL_CORES):
-            table.overwrite_partitions(repair(whole_slots, ["time"], rules))
+            repaired = repair(whole_slots, ["time"], rules, folder=table.partition)
+            table.overwrite_partitions(repaired, clustered_by="folder")
 
     needed = readings.select("reading_id", *TIMED_FIELDS)
     return for_each_batch(needed, repair_touched_slots, checkpoint, every)

@@ -2,7 +2,6 @@
 
 import re
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,10 +12,10 @@ from pulsemend.operators.repair import repair, repair_bounded_groups
 from pulsemend.plans import cleaning, history, ingest, monitoring
 from pulsemend.plans import repair as repair_plans
 from pulsemend.session import LARGE_GROUP_ROWS, temporary_settings
-from pulsemend.sources.files import write_table
+from pulsemend.sources.files import hour_partition, write_table
 from pulsemend.sources.tables import read_table
 from pulsemend.streaming import cleaner
-from tests.support import plan_of, reading, write_tables
+from tests.support import assert_same_table, frame, plan_of, reading, write_tables
 
 
 @pytest.fixture
@@ -24,19 +23,6 @@ def table(spark, awkward_dir):
     return lambda name: read_table(spark, awkward_dir, name)
 
 
-@pytest.fixture
-def meter(spark):
-    """A count, and a function that wraps a table so that every row read from it adds one."""
-    n_read = spark.sparkContext.accumulator(0)
-
-    @F.arrow_udf("boolean")
-    def count(ids: pa.Array) -> pa.Array:
-        n_read.add(len(ids))
-        return pa.repeat(True, len(ids))
-
-    return n_read, lambda rows: rows.where(count.asNondeterministic()("id"))
-
-
 @pytest.fixture
 def rows_shuffled(spark):
     """A function that gives the number of rows shuffled since the test began."""
@@ -73,6 +59,19 @@ def test_repairing_messages_reuses_the_shuffle_that_spreads_them(table):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize(("n_more", "sorts"), [(0, 1), (9, 0)])
+def test_repairing_for_storage_shuffles_once_and_never_gathers_a_large_group(spark, n_more, sorts):
+    gaps = {"id": None, "bpm": None, "bmi": "", "reading_id": 7}
+    slots = [*map(reading, range(5)), reading(time=None)]
+    rows = [slot | own for slot in slots for own in ({}, {"bpm": 90.0, "bmi": "19.0"}, gaps, gaps)]
+    readings = frame(spark, "batch_readings", rows + [reading(0)] * n_more)
+    with temporary_settings(spark, {LARGE_GROUP_ROWS: 4}):
+        repaired = repair(readings, ["time"], folder=hour_partition("time"))
+    assert (shuffles(plan_of(repaired)), plan_of(repaired).count("Sort ")) == (1, sorts)
+    assert plan_of(repaired.sortWithinPartitions("folder")).count("Sort ") == 1
+    assert_same_table(repaired.drop("folder"), repair(readings, ["time"]))
+
+
 @pytest.mark.parametrize("by", [[], ["batch_id"]])
 def test_the_rows_of_large_groups_are_never_shuffled(spark, table, by):
     with temporary_settings(spark, {LARGE_GROUP_ROWS: 100}):

@@ -16,6 +16,7 @@ from pulsemend.operators.messages import unpack
 from pulsemend.plans import cleaning, cleaning_sql, monitoring_sql
 from pulsemend.rules import CleaningRules
 from pulsemend.schema import CLEAN_READING, MESSAGE, TYPED_READING, WIRE_RECORD
+from pulsemend.session import LARGE_GROUP_ROWS, temporary_settings
 from pulsemend.sources import feeds
 from pulsemend.sources.feeds import stream_files
 from pulsemend.sources.sinks import BatchTable, MicroBatch, UpdateLog
@@ -216,6 +217,22 @@ def test_repairing_slots_reads_each_delivery_once(spark, tmp_path):
     assert values(clean, "bpm", order="reading_id") == [60, 70, 60, 70, 70]
 
 
+def test_a_big_batch_of_small_slots_is_counted_and_then_repaired_in_one_pass(
+    spark, tmp_path, monkeypatch, meter
+):
+    (n_read, metered), plain = meter, repair.read_partitions
+    monkeypatch.setattr(repair, "read_partitions", lambda *place: metered(plain(*place)))
+    scene = Scene(spark, tmp_path, "batch_readings")
+    scene.deliver([reading(hour) for hour in range(6)] * 4)
+    with temporary_settings(spark, {LARGE_GROUP_ROWS: 4}):
+        job = repair.keep_slots_repaired(scene.stream(), scene.side, scene.out, scene.checkpoint)
+        job.awaitTermination()
+
+    assert n_read.value == 2 * 24
+    files = Path(scene.out).glob("*/*.parquet")
+    assert [pq.read_metadata(file).num_rows for file in files] == [4] * 6
+
+
 def test_appending_again_adds_only_what_is_new(spark, awkward_dir, tmp_path):
     scene = Scene(spark, tmp_path, "topic_messages")
     for part in [*shuffled_thirds(awkward_dir, "topic_messages"), None]:
