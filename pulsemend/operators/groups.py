Trailing outliers: reduce a shared id before its readings move

Symptom: In trailing_bpm_outliers, an id shared by many devices but under the large-group limit sent all its readings to one task.
Evidence: Over 211 partitions the largest task read 14,640 rows and the median task 575.
Fix: Ids with more readings than a year has hours are aggregated first, as long as they are few; otherwise the usual limit holds.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 305 -> 267 s, shuffle 1.10 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.53 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 1271 -> 1021 s, shuffle 11.17 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 4.14 GB, longest task 12 -> 26 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 278 -> 271 s, shuffle 0.92 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.53 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -26,6 +26,7 @@ def by_group_size(
     large_saves_shuffle: bool = False,
     large_rereads: bool = False,
     even: Transform | None = None,
+    crowded_rows: int | None = None,
 ) -> DataFrame:
     """Apply ``small`` to the groups that fit in one task and ``large`` to the others.
 
@@ -35,6 +36,7 @@ def by_group_size(
     empty. With ``large_saves_shuffle`` it also gets all rows of a big table with few groups, unless
     none of them is large and ``even`` is given to take such a table. With ``large_rereads``, large
     groups that are picked out of a table are first copied, so that further passes read them alone.
+    Groups of over ``crowded_rows`` also count as large, as long as they are few.
 
     The sizes cost one pre-aggregated pass over the key columns, which runs at once.
     """
@@ -42,12 +44,15 @@ def by_group_size(
         return large(rows)
     name, max_rows = _group_name(rows, by), limit(rows.sparkSession, LARGE_GROUP_ROWS)
     sizes = aggregate(rows, [name.alias("name")], size=F.count("*"))
+    threshold = min(crowded_rows or max_rows, max_rows)
     # One row for all small groups together, which sorts first, and one for each large group.
-    if_large = F.when(F.col("size") > max_rows, F.struct("name")).alias("group")
+    if_large = F.when(F.col("size") > threshold, F.struct("name")).alias("group")
     census = aggregate(sizes, [if_large], n_groups=F.count("*"), n_rows=F.sum("size"))
-    found = census.orderBy("group").take(_FEW_GROUPS + 2)
+    found = census.orderBy(F.isnotnull("group"), F.desc("n_rows")).take(_FEW_GROUPS + 2)
 
-    oversized = [entry.group.name for entry in found if entry.group is not None]
+    listed = [entry for entry in found if entry.group is not None]
+    are_few = len(listed) <= _FEW_GROUPS
+    oversized = [entry.group.name for entry in listed if are_few or entry.n_rows > max_rows]
     n_groups, n_rows = (sum(entry[name] for entry in found) for name in ("n_groups", "n_rows"))
     if large_saves_shuffle and n_groups <= _FEW_GROUPS and n_rows > 4 * max_rows:
         return even(rows) if even and not oversized else large(rows)

@@ -23,6 +23,9 @@ from pulsemend.operators.groups import attach, by_group_size
 from pulsemend.operators.shaping import aggregate
 from pulsemend.rules import MIN_SIGMA_VALUES, NEGLIGIBLE
 
+# If only a few ids have more readings than this, they are likely shared by many devices.
+_HOURS_IN_A_YEAR = 366 * 24
+
 
 def timed_values(readings: DataFrame, measure: str) -> DataFrame:
     """The readings that have a time and a finite ``measure``."""
@@ -95,7 +98,7 @@ def trailing_outliers(
         slots = aggregate(timed_values(part, measure), ["id", "time"], **figures)
         return suspects_among(slots.withColumn("clock", clock))
 
-    suspects = by_group_size(readings, ["id"], small, large)
+    suspects = by_group_size(readings, ["id"], small, large, crowded_rows=_HOURS_IN_A_YEAR)
     known = timed_values(readings, measure)
     return attach(known, suspects, ["id", "time"], "inner").where(is_outlier(measure))
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pulsemend.operators import series
 from pulsemend.operators.conform import conform, mark_gaps
 from pulsemend.operators.labels import fill_from_subject
 from pulsemend.operators.messages import unpack
@@ -110,6 +111,17 @@ def test_continuous_wear_shuffles_fewer_rows_than_it_has_hours(
     assert 0 < rows_shuffled() < len(worn) / 2
 
 
+@pytest.mark.parametrize(("n_ids", "is_reduced"), [(1, True), (1100, False)])
+def test_crowded_ids_are_reduced_before_they_move_unless_they_are_the_rule(
+    spark, tmp_path, monkeypatch, rows_shuffled, n_ids, is_reduced
+):
+    monkeypatch.setattr(series, "_HOURS_IN_A_YEAR", 30)
+    crowded = [reading(id=f"loan{number}") for number in range(n_ids)] * 40
+    data_dir = write_tables(tmp_path, batch_readings=[reading(), *crowded])
+    repair_plans.trailing_bpm_outliers(spark, data_dir).collect()
+    assert (rows_shuffled() < len(crowded)) == is_reduced
+
+
 def test_the_log_is_audited_without_reading_payloads(spark, awkward_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         assert "value:binary" not in plan_of(ingest.offset_gaps(spark, awkward_dir))
